@@ -1,0 +1,40 @@
+"""The policy and the moderated history of a data folder, as most jobs and reports start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatsieve.operators.moderation import is_delivered, moderate_messages, route_messages
+from chatsieve.operators.policy import Clock, Rules, block_rules, word_rules
+from chatsieve.sources.tables import read_table, read_texts
+
+
+def read_blocks(spark: SparkSession, data_dir: str, clock: Clock) -> Rules:
+    return block_rules(read_table(spark, data_dir, "block_updates"), clock)
+
+
+def read_words(spark: SparkSession, data_dir: str, clock: Clock) -> Rules:
+    return word_rules(read_table(spark, data_dir, "word_updates"), clock)
+
+
+def read_moderated(spark: SparkSession, data_dir: str, clock: Clock = Clock.ARRIVAL) -> DataFrame:
+    """Every message with its outcome and text, by default under the policy known on arrival."""
+    blocks, words = read_blocks(spark, data_dir, clock), read_words(spark, data_dir, clock)
+    return moderate_messages(read_texts(spark, data_dir), blocks, words)
+
+
+def read_deliverable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that were delivered under the block lists known on arrival, not yet masked."""
+    blocks = read_blocks(spark, data_dir, Clock.ARRIVAL)
+    return route_messages(read_texts(spark, data_dir), blocks).where(is_delivered())
+
+
+def read_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's ``seq`` and ``ts`` with the ``finished_ts`` of its first receipt, if any."""
+    sent = read_table(spark, data_dir, "messages").select("seq", "ts")
+    receipts = read_table(spark, data_dir, "receipts").select("seq", "finished_ts")
+    return (
+        sent.unionByName(receipts, allowMissingColumns=True)
+        .groupBy("seq")
+        .agg(F.min("ts").alias("ts"), F.min("finished_ts").alias("finished_ts"))
+        .where(F.col("ts").isNotNull())
+    )

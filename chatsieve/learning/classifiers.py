@@ -1,0 +1,59 @@
+"""What the two-class models share: fitting, saving, scoring and a report on their quality."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chatsieve.plans.scratch import cut_and_measure
+from chatsieve.sources.tables import write_table
+
+logger = logging.getLogger(__name__)
+
+QUALITY_TABLE = "quality"
+
+
+def save_model(model: PipelineModel, output_dir: str) -> None:
+    model.write().overwrite().save(f"{output_dir}/model")
+
+
+def load_model(output_dir: str) -> PipelineModel:
+    """The model that a job saved in its output folder."""
+    return PipelineModel.load(f"{output_dir}/model")
+
+
+def fit_classifier(stages: Sequence, examples: DataFrame) -> PipelineModel:
+    """Fit to a ``label`` of 0 or 1. Without both classes, give a model that has no opinion."""
+    examples, classes = _with_class_sizes(examples)
+    if not all(classes.values()):
+        return PipelineModel([])
+    return Pipeline(stages=list(stages)).fit(examples)
+
+
+def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """Add the probability of class 1 as the column ``name``."""
+    if not model.stages:
+        return rows.withColumn(name, F.lit(0.5))
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+def report_quality(tested: DataFrame, score: str, output_dir: str) -> None:
+    """Log and write how well ``score`` ranks ``label``: class sizes and area under the ROC curve."""
+    tested, classes = _with_class_sizes(tested.select(score, "label"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
+    area = evaluator.evaluate(tested) if all(classes.values()) else None
+    logger.info("Area under the ROC curve: %s on %s", area, classes)
+    figures = tested.sparkSession.range(1, numPartitions=1).select(
+        *(F.lit(size).cast("bigint").alias(name) for name, size in classes.items()),
+        F.lit(area).cast("double").alias("area_under_roc"),
+    )
+    write_table(figures, output_dir, QUALITY_TABLE)
+
+
+def _with_class_sizes(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    label = F.col("label")
+    return cut_and_measure(rows, positives=F.count_if(label == 1), negatives=F.count_if(label == 0))

@@ -60,8 +60,9 @@ class JsonShape:
     def is_well_formed(self, parsed: Column) -> Column:
         """Whether the payload is one object whose known fields are null or of the right type."""
         typed = (
-            F.coalesce(F.schema_of_variant(parsed["values"][name]), F.lit("VOID")).isin(
-                *_FITTING_SCHEMAS[kind]
+            F.coalesce(
+                F.schema_of_variant(parsed["values"][name]).isin(*_FITTING_SCHEMAS[kind]),
+                ~F.array_contains(parsed["names"], name),
             )
             for name, kind in self.fields.items()
         )

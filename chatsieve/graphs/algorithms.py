@@ -5,7 +5,6 @@ salted or broadcast joins, and are reduced only by aggregates that combine befor
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from chatsieve.plans.scratch import cut, cut_and_measure, table_and_measure
 
 _LINKS_PER_CHUNK = 10_000
 _RANK_STEPS_PER_CHECKPOINT = 6
+_INNER_EDGE_DISCOUNT = 10
+_SITS_OUT_ONE_IN = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -68,23 +69,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges, found = cut_and_measure(both_ways(edges).distinct(), count=F.count("*"))
         if levels and not found["count"]:
-            break
+            return _follow_roots(levels).toDF("node", "component")
         smallest = F.min(F.when(F.col("other") < F.col("node"), F.col("other")))
         trees = forest_roots(edges.groupBy("node").agg(smallest.alias("parent")))
         levels.append(Lookup.of(trees.select("node", "root")))
-        edges = edges.where(F.col("node") < F.col("other"))
-        for _ in ("node", "other"):
-            rooted = lookup_join(edges, levels[-1], ["node"], spread_by=["other"])
-            edges = rooted.select(F.col("other").alias("node"), F.col("root").alias("other"))
+        edges = _contract(edges.where(F.col("node") < F.col("other")), levels[-1])
         edges = edges.where(F.col("node") != F.col("other"))
 
-    def follow(members: DataFrame, level: Lookup) -> DataFrame:
-        joined = lookup_join(members, level, ["node"], "left", spread_by=["member"])
-        return joined.select("member", F.coalesce("root", "node").alias("node"))
-
-    members = reduce(follow, levels[1:], levels[0].rows.toDF("member", "node"))
-    return members.toDF("node", "component")
-
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours in it, with that ``core_degree``.
@@ -157,29 +148,60 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     return scores.select("node", "score", "out_links")
 
 
-def propagate_labels(edges: DataFrame, max_steps: int) -> DataFrame:
-    """Each ``node`` with the ``label`` that it shares with most of its neighbours, by ``weight``.
+def communities(edges: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Each ``node`` with its ``community``, for edges in both directions with a whole ``weight``.
 
-    ``edges`` are in both directions and cheap to read again. Every node starts with its own name,
-    and backs its current label as strongly as its strongest neighbour backs theirs. Ties go to
-    the smaller label. So two nodes do not keep swapping labels, and the result is repeatable.
+    Label propagation alone gets stuck in many tight little groups. So, as in the Louvain method,
+    the groups then become nodes and propagate labels in turn; ``steps`` has the number of steps
+    for each such level. Whether two groups merge depends only on their own edges, so communities
+    do not swell with the size of the graph as those of maximal modularity do.
     """
-    own = edges.groupBy("node").agg(F.col("node").alias("other"), F.max("weight").alias("weight"))
-    ballots = cut(edges.select(*own.columns).union(own))
-    labels = Lookup.of(own.select("other", F.col("other").alias("label")))
-    for _ in range(max_steps):
-        winners = (
-            lookup_join(ballots, labels, ["other"], spread_by=["node"])
-            .groupBy("node", "label")
-            .agg(
-                (-F.sum("weight")).alias("rank"),
-                F.bool_and(F.col("node") != F.col("other")).alias("moved"),
-            )
-            .groupBy(F.col("node").alias("other"))
-            .agg(F.min(F.struct("rank", "label", "moved")).alias("best"))
-            .select("other", "best.label", "best.moved")
+    levels = []
+    for step_count in steps:
+        if levels:
+            edges = _contract(edges, levels[-1])
+        levels.append(_propagate_labels(edges, step_count))
+    return _follow_roots(levels).toDF("node", "community")
+
+
+def _propagate_labels(edges: DataFrame, steps: int) -> Lookup:
+    """Each ``node`` with the label, ``root``, that most of its neighbours have, by weight.
+
+    The edges within a node speak for its present label, at a discount. In each step some nodes,
+    chosen by hash, sit out, so that neighbours do not keep swapping labels.
+    """
+    is_inner = F.col("node") == F.col("other")
+    weight = F.sum("weight") * F.when(is_inner, 1).otherwise(_INNER_EDGE_DISCOUNT)
+    loops = edges.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
+    ballots = cut(edges.unionByName(loops).groupBy("node", "other").agg(weight.alias("weight")))
+    labels = None
+    for step in range(steps):
+        votes = ballots.where(is_inner | (F.pmod(F.hash(F.lit(step), "other"), _SITS_OUT_ONE_IN) > 0))
+        if labels is None:
+            votes = votes.withColumn("root", F.col("node"))
+        else:
+            votes = lookup_join(votes, labels, ["node"], spread_by=["other"])
+        labels = Lookup.of(
+            votes.groupBy("other", "root")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(F.col("other").alias("node"))
+            .agg(F.max(F.struct("weight", "root"))["root"].alias("root"))
         )
-        labels = Lookup.of(winners)
-        if labels.rows.where("moved").isEmpty():
-            break
-    return labels.rows.select(F.col("other").alias("node"), "label")
+    return labels
+
+
+def _contract(edges: DataFrame, roots: Lookup) -> DataFrame:
+    """Replace both ends of each edge by their roots."""
+    for _ in range(2):
+        rooted = lookup_join(edges, roots, ["node"], spread_by=["other"])
+        edges = rooted.withColumns({"node": F.col("other"), "other": F.col("root")}).drop("root")
+    return edges
+
+
+def _follow_roots(levels: Sequence[Lookup]) -> DataFrame:
+    """Each node of the first level with what successive contractions made of it."""
+    members = levels[0].rows.toDF("member", "node")
+    for level in levels[1:]:
+        joined = lookup_join(members, level, ["node"], "left", spread_by=["member"])
+        members = joined.select("member", F.coalesce("root", "node").alias("node"))
+    return members

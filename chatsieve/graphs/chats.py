@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold, user_id
-from chatsieve.graphs.algorithms import both_ways, forest_roots, k_core, propagate_labels
+from chatsieve.graphs.algorithms import both_ways, communities, forest_roots, k_core
 from chatsieve.jobs.inputs import read_moderated, read_words
 from chatsieve.operators.masking import word_hits
 from chatsieve.operators.moderation import outcome_counts
@@ -14,8 +14,10 @@ from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.tables import read_texts
 
-# Votes are whole numbers, so that their sums do not depend on the order of adding.
-_VOTE_SCALE = 1_000_000
+_PROPAGATION_STEPS = (6, 4)
+_ORDINARY_PARTNERS = 25
+# Weights are whole numbers, so that their sums do not depend on the order of adding.
+_WEIGHT_SCALE = 1_000_000
 
 
 def word_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def abuse_core(spark: SparkSession, data_dir: str, *, min_partners: int = 3) ->
     return core.toDF("user_name", "core_partners", "partners")
 
 
-def chat_communities(spark: SparkSession, data_dir: str, *, max_steps: int = 10) -> DataFrame:
+def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide users into circles that mostly write among themselves, and rank them by trouble.
 
     One row per user who exchanged a message with another, with the figures of their circle. These
@@ -75,9 +77,7 @@ def chat_communities(spark: SparkSession, data_dir: str, *, max_steps: int = 10)
     ``trouble_share`` was blocked or masked. ``circle_rank`` is 1 for the highest trouble share,
     and equal shares have equal ranks.
 
-    Circles come from label propagation. A neighbour's vote grows with the messages exchanged and
-    is divided among all that neighbour's partners, so a help desk or a bulk sender, who is in
-    touch with everyone, does not pull everyone into one circle.
+    Circles come from label propagation, and each is named after one of the users it grew from.
     """
     traffic = cut(
         read_moderated(spark, data_dir)
@@ -85,18 +85,29 @@ def chat_communities(spark: SparkSession, data_dir: str, *, max_steps: int = 10)
         .agg(F.count("*").alias("sent"), *outcome_counts())
         .where(F.col("node") != F.col("other"))
     )
-    ties = both_ways(traffic).groupBy("node", "other").agg(F.sum("sent").alias("exchanged"))
-    vote = F.ceil(_VOTE_SCALE * F.log1p("exchanged") / F.col("count")).alias("weight")
-    edges = lookup_join(ties, ties.groupBy("other").count(), ["other"], spread_by=["node"])
-    members = propagate_labels(cut(edges.select("node", "other", vote)), max_steps)
-
-    members = members.toDF("node", "circle_id")
+    members = cut(communities(_weighted_ties(traffic), _PROPAGATION_STEPS).toDF("node", "circle_id"))
     circles = _with_dense_rank(cut(_circle_figures(traffic, members)))
     return lookup_join(members, circles, ["circle_id"], spread_by=["node"]).select(
         F.col("node").alias("user_name"), *circles.columns
     )
 
 
+def _weighted_ties(traffic: DataFrame) -> DataFrame:
+    """A tie grows with the messages exchanged, and thins out if one end has very many partners.
+
+    A help desk or a bulk sender is in touch with everyone, and must not pull all into one circle.
+    """
+    ties = cut(both_ways(traffic).groupBy("node", "other").agg(F.sum("sent").alias("exchanged")))
+    partners = ties.groupBy("node").count()
+    hubs = Lookup.of(partners.where(F.col("count") > _ORDINARY_PARTNERS))
+    ties = ties.withColumn("reach", F.lit(_ORDINARY_PARTNERS))
+    swapped = {"node": F.col("other"), "other": F.col("node"), "reach": F.greatest("reach", "count")}
+    for _ in range(2):
+        ties = lookup_join(ties, hubs, ["node"], "left", ["other"]).withColumns(swapped).drop("count")
+    weight = F.ceil(_WEIGHT_SCALE * F.log1p("exchanged") / F.col("reach"))
+    return ties.select("node", "other", weight.alias("weight"))
+
+
 def _with_dense_rank(circles: DataFrame) -> DataFrame:
     shares = circles.select("trouble_share").distinct().withColumn("calm", -F.col("trouble_share"))
     ranks = with_preceding(shares, [], ["calm"], sums={"ahead": F.lit(1)}).select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.jobs.backfill import moderate_topics, read_published
-from chatsieve.jobs.publish import policy_records, read_drafts, send_messages
+from chatsieve.jobs.publish import read_drafts, read_policy_records, send_messages
 from chatsieve.operators.moderation import BLOCKED, DELIVERED
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.quotas import SENT
@@ -26,7 +26,7 @@ def exchange_messages(
     The result is also written to the table ``draft_outcomes``.
     """
     output_dir = output_dir or fresh_dir(spark, "exchange_messages")
-    topics.write_topics(policy_records(spark, data_dir), output_dir, topics.POLICY_TOPICS)
+    topics.write_topics(read_policy_records(spark, data_dir), output_dir, topics.POLICY_TOPICS)
     sent = send_messages(spark, data_dir, output_dir).count()
     moderate_topics(spark, output_dir, output_dir, clock=Clock.SNAPSHOT)
 

@@ -92,7 +92,7 @@ def export_logs(
     """
     output_dir = output_dir or fresh_dir(spark, "export_logs")
     exported = [topics.NEW_MESSAGES, *topics.POLICY_TOPICS]
-    records = encode_messages(read_texts(spark, data_dir)).union(policy_records(spark, data_dir))
+    records = encode_messages(read_texts(spark, data_dir)).union(read_policy_records(spark, data_dir))
     topics.write_topics(records, output_dir, exported, broker=broker)
     value = F.col("value_bytes")
     text = F.when(F.col("topic") == topics.WORD_FLAGS, F.hex(value)).otherwise(value.cast("string"))
@@ -105,7 +105,7 @@ def export_logs(
     )
 
 
-def policy_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_policy_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block-list log and the word log as topic records."""
     blocks = encode_block_updates(read_table(spark, data_dir, "block_updates"))
     return blocks.union(encode_word_updates(read_table(spark, data_dir, "word_updates")))

@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold, letter_runs
-from chatsieve.learning.classifiers import (
-    fit_classifier,
-    report_quality,
-    save_model,
-    with_probability,
-)
+from chatsieve.learning.classifiers import fit_classifier, report_quality, with_probability
 from chatsieve.plans.scratch import fresh_dir, once
 from chatsieve.sources.tables import read_table, read_texts
 
@@ -36,8 +31,7 @@ def learn_abuse_score(
         LogisticRegression(regParam=0.002, standardization=False, maxIter=25),
     ]
     examples = _with_terms(labelled.where(~F.col("held_out"))).select("terms", "label")
-    model = fit_classifier(stages, examples)
-    save_model(model, output_dir)
+    model = fit_classifier(stages, examples, output_dir)
     report_quality(score_messages(model, labelled.where("held_out")), "score", output_dir)
     return score_messages(model, texts).select("seq", "score")
 

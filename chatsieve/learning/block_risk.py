@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.functions.times import DAY, WEEK
-from chatsieve.learning.classifiers import (
-    fit_classifier,
-    report_quality,
-    save_model,
-    with_probability,
-)
+from chatsieve.learning.classifiers import fit_classifier, report_quality, with_probability
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.policy import BLOCK_PAIR, Clock, block_pairs, word_rules
 from chatsieve.plans.lookups import lookup_join
@@ -62,8 +57,7 @@ def learn_block_risk(spark: SparkSession, data_dir: str, output_dir: str | None
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(regParam=0.001, maxIter=30),
     ]
-    model = fit_classifier(stages, examples)
-    save_model(model, output_dir)
+    model = fit_classifier(stages, examples, output_dir)
 
     risks = with_probability(model, pairs.where(F.col("cutoff") == cutoff), "risk").select(
         "record_key",

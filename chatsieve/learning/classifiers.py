@@ -26,12 +26,16 @@ def load_model(output_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{output_dir}/model")
 
 
-def fit_classifier(stages: Sequence, examples: DataFrame) -> PipelineModel:
-    """Fit to a ``label`` of 0 or 1. Without both classes, give a model that has no opinion."""
+def fit_classifier(stages: Sequence, examples: DataFrame, output_dir: str) -> PipelineModel:
+    """Fit to a ``label`` of 0 or 1 and save. Without both classes the model has no opinion.
+
+    The model is returned as loaded. A freshly fitted one refers to its session through its
+    training summary, and Spark cannot send a session that has observed metrics to a task.
+    """
     examples, classes = _with_class_sizes(examples)
-    if not all(classes.values()):
-        return PipelineModel([])
-    return Pipeline(stages=list(stages)).fit(examples)
+    pipeline = Pipeline(stages=list(stages) if all(classes.values()) else [])
+    save_model(pipeline.fit(examples), output_dir)
+    return load_model(output_dir)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

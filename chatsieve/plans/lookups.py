@@ -95,8 +95,8 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     shares = _SALTS_PER_TASK * shuffle_width(facts.sparkSession)
     sample = facts.select(F.xxhash64(*on).alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts, sampled = cut_and_measure(sample.groupBy("_key_hash").count(), rows=F.sum("count"))
-    salts = F.ceil(F.col("count") * shares / (sampled["rows"] or 1)).cast("int")
+    counts, sampled = cut_and_measure(sample.groupBy("_key_hash").count(), size=F.sum("count"))
+    salts = F.ceil(F.col("count") * shares / (sampled["size"] or 1)).cast("int")
     return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.plans.scratch import once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # For each declared type, what ``schema_of_variant`` may say of a value that fits it.
@@ -21,13 +23,13 @@ _FITTING_SCHEMAS = {
     "array<string>": ("VOID", "ARRAY<VOID>", "ARRAY<STRING>"),
 }
 
+MALFORMED = "malformed"
+UNKNOWN_FIELD = "unknown_field"
+
 
 @dataclass(frozen=True)
 class JsonShape:
-    """A flat JSON object: its field names, in the order they are written, with their types.
-
-    ``parse`` does the expensive work once. The other readers take its result.
-    """
+    """A flat JSON object: its field names, in the order they are written, with their types."""
 
     fields: Mapping[str, str]
 
@@ -41,10 +43,34 @@ class JsonShape:
         schema = ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
         return F.from_json(payload.cast("string"), schema)
 
-    def parse(self, payload: Column) -> Column:
-        """A struct of the object's field ``names`` and its untyped ``values``.
+    def read(self, rows: DataFrame, payload: Column, fault: str) -> DataFrame:
+        """Add a column for each field of a payload, and the column ``fault`` for what is wrong.
+
+        A payload is ``malformed`` unless it is exactly one UTF-8 JSON object whose known fields
+        are null or of their type. If it is well formed but has other fields as well, the fault is
+        ``unknown_field``. An absent field is null, and a repeated one keeps its last value.
+
+        Most payloads are exactly what ``write`` would make of them, which proves them good at a
+        fraction of the cost. Only the others are inspected.
+        """
+        quick = {name: f"_quick_{name}" for name in self.fields}
+        is_unusual = payload.cast("string") != self.write(*map(F.col, quick.values()))
+        unusual, values = F.col("_unusual"), F.col("_values")
+        fields = (
+            F.when(unusual, values[name].try_cast(kind)).otherwise(F.col(quick[name]))
+            for name, kind in self.fields.items()
+        )
+        verdict = F.when(unusual, self._fault(values, F.col("_names")))
+        return (
+            rows.select("*", once(self.read_trusted(payload), *quick.values()))
+            .select("*", once(F.when(is_unusual, self._inspect(payload)), "_unusual", "_values", "_names"))
+            .select(*rows.columns, once(F.struct(*fields, verdict), *self.fields, fault))
+        )
+
+    def _inspect(self, payload: Column) -> Column:
+        """A struct of true, the object's untyped values and its field names.
 
-        ``values`` is null unless the bytes are exactly one UTF-8 JSON object. The text is read as
+        The values are null unless the bytes are exactly one UTF-8 JSON object. The text is read as
         an element of an array, where trailing input is a syntax error. Text that closes this
         array by itself hides what is appended to it, so it cannot both make an array of one and,
         with an element appended, an array of two.
@@ -55,23 +81,16 @@ class JsonShape:
         padded = F.concat(F.lit("["), text, F.lit(",null]"))
         elements = F.from_json(padded, f"array<struct<{untyped}>>", _STANDARD_JSON)
         values = F.when(F.json_array_length(alone) == 1, F.try_element_at(elements, F.lit(-2)))
-        return F.struct(values.alias("values"), F.json_object_keys(text).alias("names"))
+        return F.struct(F.lit(True), values, F.json_object_keys(text))
 
-    def is_well_formed(self, parsed: Column) -> Column:
-        """Whether the payload is one object whose known fields are null or of the right type."""
-        typed = (
+    def _fault(self, values: Column, names: Column) -> Column:
+        fitting = (
             F.coalesce(
-                F.schema_of_variant(parsed["values"][name]).isin(*_FITTING_SCHEMAS[kind]),
-                ~F.array_contains(parsed["names"], name),
+                F.schema_of_variant(values[name]).isin(*_FITTING_SCHEMAS[kind]),
+                ~F.array_contains(names, name),
             )
             for name, kind in self.fields.items()
         )
-        return reduce(and_, typed, parsed["values"].isNotNull())
-
-    def has_unknown_field(self, parsed: Column) -> Column:
-        """Whether the object has a field outside this shape; names are case-sensitive."""
-        return F.size(F.array_except(parsed["names"], F.lit(list(self.fields)))) > 0
-
-    def field(self, parsed: Column, name: str) -> Column:
-        """A field's value: null if it is absent, the last one if it is repeated."""
-        return parsed["values"][name].try_cast(self.fields[name])
+        is_well_formed = reduce(and_, fitting, values.isNotNull())
+        has_others = F.size(F.array_except(names, F.lit(list(self.fields)))) > 0
+        return F.when(~is_well_formed, MALFORMED).when(has_others, UNKNOWN_FIELD)

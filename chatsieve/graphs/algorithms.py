@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.plans.lookups import Lookup, lookup_join
+from chatsieve.plans.lookups import Lookup, lookup_join, total_bytes
 from chatsieve.plans.scratch import cut, cut_and_measure, table_and_measure
 
 _LINKS_PER_CHUNK = 10_000
@@ -31,31 +31,37 @@ def forest_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
     ``forest`` names the columns that tell separate forests apart. In each step a node takes over
     what its furthest known ancestor knows, so a chain of length n takes log₂ n steps.
     """
-    state = parents.withColumns(
+    active = parents.withColumns(
         {
             "root": F.coalesce("parent", "node"),
             "depth": F.col("parent").isNotNull().cast("int"),
             "settled": F.col("parent").isNull(),
         }
     )
+    settled, rows_written, bytes_written = active.limit(0), 0, 0
     while True:
-        state, found = table_and_measure(state, unsettled=F.count_if(~F.col("settled")))
-        if not found["unsettled"]:
-            return state.drop("settled")
-        ancestors = state.select(
-            *forest,
-            F.col("node").alias("root"),
-            *(F.col(name).alias(f"next_{name}") for name in ("root", "depth", "settled")),
+        active, found = table_and_measure(
+            active, count=F.count("*"), bytes=total_bytes(active), settled=F.count_if("settled")
         )
-        jumped = lookup_join(
-            state.where(~F.col("settled")), ancestors, [*forest, "root"], spread_by=["node"]
+        known = active.unionByName(settled)
+        if found["settled"] == found["count"]:
+            return known.drop("settled")
+        # Settled nodes are not written again, and all that was written bounds what is known.
+        rows_written, bytes_written = rows_written + found["count"], bytes_written + found["bytes"]
+        hops = (F.col(name).alias(f"next_{name}") for name in ("root", "depth", "settled"))
+        ancestors = known.select(*forest, F.col("node").alias("root"), *hops)
+        settled = active.where("settled").unionByName(settled)
+        active = lookup_join(
+            active.where(~F.col("settled")),
+            Lookup(ancestors, rows_written, bytes_written),
+            [*forest, "root"],
+            spread_by=["node"],
         ).select(
             *parents.columns,
             F.col("next_root").alias("root"),
             (F.col("depth") + F.col("next_depth")).alias("depth"),
             F.col("next_settled").alias("settled"),
         )
-        state = state.where("settled").unionByName(jumped)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,71 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.jobs.inputs import read_blocks, read_words
-from chatsieve.operators.blocking import flag_blocked
-from chatsieve.operators.masking import mask_words
-from chatsieve.operators.moderation import is_delivered, route_messages
+from chatsieve.operators.moderation import is_delivered, moderate_messages
 from chatsieve.operators.policy import Clock, Rules
-from chatsieve.plans.scratch import cached, fresh_dir
+from chatsieve.plans.scratch import fresh_dir
 from chatsieve.sources.store import DELETED, Store
-from chatsieve.sources.tables import read_texts, write_table
+from chatsieve.sources.tables import read_output, read_texts, write_partition
 
 WITHDRAWN = "withdrawn"
 REMASKED = "remasked"
 
+_ENVELOPE = "seq bigint, ts timestamp, record_key string, receiver string, sender string"
+_REVISIONS_TABLE = "revisions"
+
 
 def remoderate_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Withdraw or re-mask the delivered messages that today's policy treats differently.
 
-    Deliveries that the archive does not know yet are added as they were first delivered. The
-    revisions are written to the table ``revisions``, merged into the archive and returned.
+    Deliveries that the archive does not know yet are added as they were first delivered. Then the
+    rows that must change are logged in the table ``revisions``, under the archive version that
+    they lead to, and merged into the archive. Returns the revisions of all runs.
     """
     output_dir = output_dir or fresh_dir(spark, "remoderate_archive")
+    archive = open_archive(spark, output_dir)
     blocks = read_blocks(spark, data_dir, Clock.ARRIVAL)
     words = read_words(spark, data_dir, Clock.ARRIVAL)
-    archive = open_archive(spark, output_dir)
-    deliverable = route_messages(read_texts(spark, data_dir), blocks).where(is_delivered())
-    shown = F.col("masked_content").alias("old_content")
-    columns = ["seq", "ts", "record_key", "receiver", "sender", "content", shown]
-    with cached(mask_words(deliverable, words).select(*columns)) as delivered:
-        revisions = write_table(find_revisions(delivered, blocks, words), output_dir, "revisions")
-        _add_deliveries(archive, delivered.withColumn("content", F.col("old_content")), revisions)
-    apply_revisions(archive, revisions)
-    return revisions
+    deliveries = moderate_messages(read_texts(spark, data_dir), blocks, words).where(is_delivered())
+    if archive.latest_version() < 0:
+        archive.commit(0, deliveries)
+    else:
+        # A withdrawn message is gone from the archive, but the log keeps it from coming back.
+        known = archive.read().select("seq").union(_read_revisions(spark, output_dir).select("seq"))
+        archive.upsert(deliveries.join(known, "seq", "anti"))
+
+    version = archive.latest_version() + 1
+    found = find_revisions(archive.read(), blocks.as_of_today(), words.as_of_today())
+    write_partition(found, output_dir, _REVISIONS_TABLE, "version", version)
+    revisions = _read_revisions(spark, output_dir)
+    pending = revisions.where(F.col("version") == version)
+    if not pending.isEmpty():
+        changes = {"content": F.col("new_content"), DELETED: F.col("revision") == WITHDRAWN}
+        archive.commit(version, pending.withColumns(changes))
+    return revisions.select("seq", "revision", "old_content", "new_content")
 
 
 def open_archive(spark: SparkSession, output_dir: str) -> Store:
     """The messages as their recipients see them."""
-    schema = "seq bigint, ts timestamp, receiver string, sender string, content string"
-    return Store(spark, f"{output_dir}/archive", schema, ["seq"])
+    return Store(spark, f"{output_dir}/archive", f"{_ENVELOPE}, content string", ["seq"])
 
 
-def find_revisions(delivered: DataFrame, blocks: Rules, words: Rules) -> DataFrame:
-    """Compare what was shown (``old_content``) with what all rules make of ``content``."""
-    flagged = flag_blocked(delivered, blocks.as_of_today())
-    again = mask_words(flagged, words.as_of_today(), only=~F.col("blocked"))
-    return again.where(~F.col("masked_content").eqNullSafe(F.col("old_content"))).select(
-        "seq",
-        F.when(F.col("blocked"), WITHDRAWN).otherwise(REMASKED).alias("revision"),
-        "old_content",
-        F.col("masked_content").alias("new_content"),
-    )
-
+def find_revisions(archived: DataFrame, blocks: Rules, words: Rules) -> DataFrame:
+    """The archived messages that the rules block or mask further.
 
-def apply_revisions(archive: Store, revisions: DataFrame) -> None:
-    """Delete withdrawn rows and update re-masked ones. Revisions already applied do nothing."""
-    pending = archive.read().join(revisions, "seq")
-    pending = pending.where(~F.col("content").eqNullSafe(F.col("new_content")))
-    changes = {"content": F.col("new_content"), DELETED: F.col("revision") == WITHDRAWN}
-    archive.upsert(pending.withColumns(changes))
+    The dictionary only grows and a mask stays a mask, so masking the archived text again gives
+    the same as masking the original. The archive does not have to keep the original.
+    """
+    return (
+        moderate_messages(archived, blocks, words)
+        .where(~is_delivered() | (F.col("content") != F.col("original_content")))
+        .select(
+            *archived.drop("content").columns,
+            F.when(is_delivered(), REMASKED).otherwise(WITHDRAWN).alias("revision"),
+            F.col("original_content").alias("old_content"),
+            F.when(is_delivered(), F.col("content")).alias("new_content"),
+        )
+    )
 
 
-def _add_deliveries(archive: Store, deliveries: DataFrame, revisions: DataFrame) -> None:
-    """Add what the archive lacks, without bringing back what an earlier run withdrew."""
-    if archive.latest_version() < 0:
-        archive.commit(0, deliveries)
-        return
-    withdrawn = revisions.where(F.col("revision") == WITHDRAWN)
-    known = archive.read().select("seq").union(withdrawn.select("seq"))
-    archive.upsert(deliveries.join(known, "seq", "anti"))
+def _read_revisions(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = f"{_ENVELOPE}, revision string, old_content string, new_content string, version bigint"
+    return read_output(spark, output_dir, _REVISIONS_TABLE, schema)

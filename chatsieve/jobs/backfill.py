@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.operators.moderation import moderate_messages, route_messages
-from chatsieve.operators.policy import Clock, Rules, block_rules, word_rules
-from chatsieve.operators.records import (
-    accepted,
-    decode_records,
-    encode_moderated,
-    quarantined,
-    read_own_messages,
-)
-from chatsieve.plans.scratch import cached, fresh_dir
+from chatsieve.operators.policy import Clock, block_rules, word_rules
+from chatsieve.operators.records import accepted, dead_letters, decode_records, read_own_messages
+from chatsieve.operators.relay import moderate_records
+from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
 from chatsieve.sources.schemas import SCHEMAS
-from chatsieve.sources.tables import QUARANTINE_TABLE, read_output, write_table
+from chatsieve.sources.tables import read_output
+
+OUTPUT_TOPICS = (
+    *topics.MODERATED_TOPICS,
+    *topics.quarantine_of(topics.NEW_MESSAGES, *topics.POLICY_TOPICS),
+)
 
 
 def moderate_topics(
@@ -28,29 +27,21 @@ def moderate_topics(
 ) -> DataFrame:
     """Backfill from a topic archive: moderate each message under the policy at its timestamp.
 
-    Writes the blocked, unblocked and processed topics, and a ``quarantine`` table with the reason
-    and raw bytes of every rejected record. Returns each routed message with its final topic.
+    One pass over the messages writes the blocked, unblocked and processed topics. Rejected records
+    go, with reason and raw bytes, to their topic's quarantine, such as ``new_messages.quarantine``.
     Offsets compare only within a partition, so the clock is ``TIMESTAMP`` or ``SNAPSHOT``.
+    Returns each routed message with the topic in which it ended.
     """
     output_dir = output_dir or fresh_dir(spark, "moderate_topics")
-    records = topics.read_topics(spark, data_dir, [topics.NEW_MESSAGES, *topics.POLICY_TOPICS])
-    with cached(decode_records(records.distinct())) as decoded:
-        blocks = block_rules(accepted(decoded, topics.BLOCK_LISTS), clock)
-        words = word_rules(accepted(decoded, topics.WORD_FLAGS), clock)
-        outgoing, rejects = moderate_records(decoded, blocks, words)
-        topics.write_topics(outgoing, output_dir, topics.MODERATED_TOPICS, broker=broker)
-        write_table(rejects, output_dir, QUARANTINE_TABLE)
+    updates = cut(decode_records(topics.read_topics(spark, data_dir, topics.POLICY_TOPICS)))
+    blocks = block_rules(accepted(updates, topics.BLOCK_LISTS), clock)
+    words = word_rules(accepted(updates, topics.WORD_FLAGS), clock)
+    messages = decode_records(topics.read_topics(spark, data_dir, [topics.NEW_MESSAGES]).distinct())
+    outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates).distinct())
+    topics.write_topics(outgoing, output_dir, OUTPUT_TOPICS, broker=broker)
     return read_routed(spark, output_dir)
 
 
-def moderate_records(decoded: DataFrame, blocks: Rules, words: Rules) -> tuple[DataFrame, DataFrame]:
-    """From decoded input records, the records to publish and the records to quarantine."""
-    messages = accepted(decoded, topics.NEW_MESSAGES)
-    moderated = moderate_messages(messages, blocks, words, topics.POSITION)
-    textless = route_messages(messages.where(F.col("content").isNull()), blocks, topics.POSITION)
-    return encode_moderated(moderated), quarantined(decoded).unionByName(quarantined(textless))
-
-
 def read_published(spark: SparkSession, output_dir: str, *names: str) -> DataFrame:
     """The messages that a job has published to the named topics, as typed rows."""
     records = read_output(spark, output_dir, topics.RECORDS_TABLE, SCHEMAS[topics.RECORDS_TABLE])

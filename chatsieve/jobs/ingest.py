@@ -1,4 +1,8 @@
-"""From raw topic records to typed tables, with bad records set aside or, strictly, stopped at."""
+"""From raw topic records to typed tables, with bad records set aside or, strictly, stopped at.
+
+A typed table is named after its topic and has two parts, written in one pass: ``status=accepted``,
+and ``status=quarantined`` with the reason and raw bytes of each refused record.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.operators.records import accepted, decode_records, quarantined
-from chatsieve.plans.lookups import Lookup, lookup_join
-from chatsieve.plans.scratch import cached, fresh_dir
+from chatsieve.operators.records import ACCEPTED, QUARANTINED, decode_records, sort_out
+from chatsieve.plans.lookups import lookup_join
+from chatsieve.plans.scratch import fresh_dir
 from chatsieve.sources import topics
 from chatsieve.sources.store import Store
-from chatsieve.sources.tables import QUARANTINE_TABLE, write_partition, write_table
+from chatsieve.sources.tables import read_output, write_partition, write_routes, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +53,8 @@ def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None
     Repeats are removed after validation, so only the bad records are shuffled.
     """
     output_dir = output_dir or fresh_dir(spark, "rejected_records")
-    rejects = quarantined(decode_records(topics.read_topics(spark, data_dir))).distinct()
-    return write_table(rejects, output_dir, QUARANTINE_TABLE, ["topic"]).select(
+    rejects = _bad_records(topics.read_topics(spark, data_dir)).distinct()
+    return write_table(rejects, output_dir, "quarantine").select(
         "topic", *topics.POSITION, "ts", "reason", F.hex("value_bytes").alias("value_hex")
     )
 
@@ -74,25 +78,20 @@ def strict_ingest(
     offset = F.col("record_offset")
 
     def with_partition(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return lookup_join(rows, Lookup.of(table), _PARTITION, "left", ["record_offset"])
-
-    records = with_partition(
-        topics.read_topics(spark, data_dir), known.select(*_PARTITION, "last_offset")
+        return lookup_join(rows, table, _PARTITION, "left", ["record_offset"])
+
+    unread = topics.read_topics(spark, data_dir)
+    if run > 0:
+        resumed = with_partition(unread, known.select(*_PARTITION, "last_offset"))
+        is_unread = F.coalesce(offset > F.col("last_offset"), F.lit(True))
+        unread = resumed.where(is_unread).drop("last_offset")
+    stops = _bad_records(unread).groupBy(*_PARTITION).agg(F.min(offset).alias("stop_offset"))
+    marked = with_partition(unread, stops).withColumn(
+        "is_consumed", F.coalesce(offset < F.col("stop_offset"), F.lit(True))
     )
-    unread = records.where(F.coalesce(offset > F.col("last_offset"), F.lit(True)))
-    with cached(decode_records(unread.drop("last_offset").distinct())) as decoded:
-        stops = quarantined(decoded).groupBy(*_PARTITION).agg(F.min(offset).alias("stop_offset"))
-        marked = with_partition(decoded, stops)
-        is_consumed = F.coalesce(offset < F.col("stop_offset"), F.lit(True))
-        consumed = marked.where(is_consumed).drop("stop_offset", "reason")
-        write_partition(consumed, output_dir, "ingested", "run", run)
-        progress = marked.groupBy(*_PARTITION).agg(
-            F.max(F.when(is_consumed, offset)).alias("last_offset"),
-            F.min("stop_offset").alias("stop_offset"),
-            F.count_if(is_consumed).alias("consumed"),
-            F.count_if(~is_consumed).alias("waiting"),
-        )
-        positions.commit(run, _advance(known, progress))
+    consumed = marked.where("is_consumed").select(*topics.RECORD_COLUMNS).distinct()
+    write_partition(decode_records(consumed).drop("reason"), output_dir, "ingested", "run", run)
+    positions.commit(run, _advance(known, marked))
 
     status = positions.read().drop("last_offset")
     stopped = status.where(F.col("stop_offset").isNotNull()).count()
@@ -113,8 +112,25 @@ def open_positions(spark: SparkSession, output_dir: str) -> Store:
     return Store(spark, f"{output_dir}/positions", schema, _PARTITION)
 
 
-def _advance(known: DataFrame, progress: DataFrame) -> DataFrame:
+def _bad_records(records: DataFrame) -> DataFrame:
+    decoded = decode_records(records)
+    return decoded.where(F.col("reason").isNotNull()).select(*topics.RECORD_COLUMNS, "reason")
+
+
+def _advance(known: DataFrame, marked: DataFrame) -> DataFrame:
     """Positions after a run. What was consumed adds up; an earlier run's stop no longer counts."""
+    is_consumed = F.col("is_consumed")
+    progress = (
+        marked.select(*_PARTITION, "record_offset", "stop_offset", is_consumed)
+        .distinct()
+        .withColumns(
+            {
+                "last_offset": F.when(is_consumed, F.col("record_offset")),
+                "consumed": is_consumed.cast("int"),
+                "waiting": (~is_consumed).cast("int"),
+            }
+        )
+    )
     earlier = known.select(*_PARTITION, "last_offset", "consumed", F.lit(0).alias("waiting"))
     return (
         progress.unionByName(earlier, allowMissingColumns=True)
@@ -131,10 +147,8 @@ def _advance(known: DataFrame, progress: DataFrame) -> DataFrame:
 def _ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None, topic: str, fields: Sequence[str]
 ) -> DataFrame:
-    """Write a topic's accepted records to a table of its name and the refused to quarantine."""
     output_dir = output_dir or fresh_dir(spark, topic)
-    records = topics.read_topics(spark, data_dir, [topic]).distinct()
-    with cached(decode_records(records)) as decoded:
-        write_partition(quarantined(decoded), output_dir, QUARANTINE_TABLE, "topic", topic)
-        typed = accepted(decoded, topic).select(*topics.POSITION, "ts", *fields)
-        return write_table(typed, output_dir, topic)
+    rows = sort_out(decode_records(topics.read_topics(spark, data_dir, [topic]).distinct()), fields)
+    write_routes(rows, output_dir, topic, "status", [ACCEPTED, QUARANTINED])
+    written = read_output(spark, output_dir, topic, rows.schema)
+    return written.where(F.col("status") == ACCEPTED).select(*topics.POSITION, "ts", *fields)

@@ -61,7 +61,7 @@ def moderate_asof(
     )
     if day is None:
         dated = history.withColumn("utc_day", utc_day("ts"))
-        write_table(dated.hint("rebalance", "utc_day"), output_dir, HISTORY_TABLE, ["utc_day"])
+        write_table(dated, output_dir, HISTORY_TABLE, ["utc_day"])
     else:
         write_partition(history, output_dir, HISTORY_TABLE, "utc_day", day)
     return read_output(spark, output_dir, HISTORY_TABLE, history.schema)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import count_masks, fold
-from chatsieve.operators.policy import BLOCK_PAIR
+from chatsieve.operators.blocking import flag_blocked
+from chatsieve.operators.moderation import BLOCKED, is_delivered
+from chatsieve.operators.policy import BLOCK_PAIR, Clock, Rules
 from chatsieve.plans.lookups import lookup_join
 from chatsieve.plans.scratch import cut_and_measure
 
@@ -32,7 +34,23 @@ def as_block_updates(offences: DataFrame) -> DataFrame:
     )
 
 
-def automatic_blocks(offences: DataFrame) -> DataFrame:
+def apply_feedback(tentative: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Correct outcomes for the blocks that the same messages trigger; also return those blocks.
+
+    ``tentative`` has each message's ``outcome`` under all other blocks, and whether it
+    ``offends``. It is read more than once. The corrected rows gain ``triggers_block``.
+    """
+    is_offence = is_delivered() & F.col("offends")
+    new_blocks = Rules.of(_automatic_blocks(tentative.where(is_offence)), Clock.ARRIVAL)
+    verdicts = (
+        flag_blocked(tentative, new_blocks)
+        .withColumn("outcome", F.when(F.col("blocked"), BLOCKED).otherwise(F.col("outcome")))
+        .withColumn("triggers_block", is_offence)
+    )
+    return verdicts, new_blocks.table.rows
+
+
+def _automatic_blocks(offences: DataFrame) -> DataFrame:
     """The block pairs that result when each delivered offence blocks later messages.
 
     ``offences`` are offending messages that no other block stops. Usually a message is checked

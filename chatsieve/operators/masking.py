@@ -17,19 +17,24 @@ from chatsieve.plans.scratch import once
 
 
 def mask_words(
-    messages: DataFrame, words: Rules, ids: Sequence[str] = ("seq",), only: Column | None = None
+    messages: DataFrame,
+    words: Rules,
+    ids: Sequence[str] = ("seq",),
+    only: Column | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``masked_content`` and the number of ``hits`` to messages that ``ids`` identify.
 
     Rows with null content, and rows outside ``only``, get null and 0.
 
     A dictionary small enough to broadcast is applied to each text where it lies. A larger one is
-    joined to the tokens, which also shuffles the messages once. The results are the same.
+    joined to the tokens, and the hits are joined back. That reads the texts apart from their rows,
+    so if ``messages`` is the result of costly work, pass the ``source`` that they came from.
     """
     only = F.lit(True) if only is None else only
     if words.table.fits_broadcast:
         return _mask_in_place(messages, words, only)
-    hits = word_hits(messages.where(only), words, ids)
+    hits = word_hits(messages.where(only) if source is None else source, words, ids)
     return mask_positions(messages, hits, ids, only)
 
 
@@ -52,7 +57,7 @@ def mask_positions(
     """Like ``mask_words``, for hits that were chosen from the messages' ``token_rows``."""
     positions = hits.groupBy(*ids).agg(F.sort_array(F.collect_list("position")).alias("_positions"))
     text = F.rtrim("content") if only is None else F.when(only, F.rtrim("content"))
-    has_hits = F.col("_positions").isNotNull()
+    has_hits = F.col("_positions").isNotNull() & text.isNotNull()
     masked = F.when(has_hits, _with_masks_at(F.col("_pieces"), F.col("_positions"))).otherwise(text)
     return (
         messages.join(positions.hint("merge"), list(ids), "left")
@@ -60,7 +65,7 @@ def mask_positions(
         .select(
             *messages.columns,
             masked.alias("masked_content"),
-            F.coalesce(F.array_size("_positions"), F.lit(0)).alias("hits"),
+            F.when(has_hits, F.size("_positions")).otherwise(0).alias("hits"),
         )
     )
 
@@ -104,9 +109,9 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
         return pa.StructArray.from_arrays([changed, hits], ["text", "hits"])
 
     text = F.when(only, F.rtrim("content"))
-    masked = once(mask_texts(text, words.clock.message_tick()), "_masked")
+    masked = once(mask_texts(text, words.clock.message_tick()), "_changed", "hits")
     return messages.select("*", masked).select(
         *messages.columns,
-        F.coalesce("_masked.text", text).alias("masked_content"),
-        F.col("_masked.hits").alias("hits"),
+        F.coalesce("_changed", text).alias("masked_content"),
+        "hits",
     )

@@ -44,9 +44,11 @@ def moderate_messages(
     ``content`` is masked only if the message is delivered, and ``hits`` is 0 otherwise.
     ``original_content`` keeps the text as it was sent.
     """
-    masked = mask_words(route_messages(messages, blocks, ids), words, ids, only=is_delivered())
-    texts = {"original_content": F.col("content"), "content": F.coalesce("masked_content", "content")}
-    return masked.withColumns(texts).drop("masked_content")
+    routed = route_messages(messages, blocks, ids)
+    masked = mask_words(routed, words, ids, only=is_delivered(), source=messages)
+    return masked.withColumns(
+        {"original_content": F.col("content"), "content": F.coalesce("masked_content", "content")}
+    ).drop("masked_content")
 
 
 def outcome_counts() -> list[Column]:

@@ -1,12 +1,12 @@
 """The wire format: decoding and validating raw topic records, and encoding rows as records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.strict_json import JsonShape
-from chatsieve.operators.moderation import NULL_SENDER, is_delivered
+from chatsieve.operators.moderation import NULL_SENDER
 from chatsieve.plans.scratch import once
 from chatsieve.sources import topics
 
@@ -21,8 +21,9 @@ BAN = b"\x01"
 LIFT = b"\x00"
 
 BAD_FLAG = "bad_flag"
-MALFORMED = "malformed"
-UNKNOWN_FIELD = "unknown_field"
+
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 
 TOPIC_PARTITIONS = 3
 
@@ -37,32 +38,28 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     topic, value = F.col("topic"), F.col("value_bytes")
     is_flag, is_list = topic == topics.WORD_FLAGS, topic == topics.BLOCK_LISTS
-    parsed = records.select(
-        "*",
-        once(MESSAGE_JSON.parse(F.when(~is_flag & ~is_list, value)), "_message"),
-        once(BLOCK_LIST_JSON.parse(F.when(is_list, value)), "_list"),
-    )
-    message, block_list = F.col("_message"), F.col("_list")
-    sender = MESSAGE_JSON.field(message, "sender")
-    banned = F.when(is_flag & (value == F.lit(BAN)), True).when(is_flag & (value == F.lit(LIFT)), False)
+    parsed = MESSAGE_JSON.read(records, F.when(~is_flag & ~is_list, value), "message_fault")
+    parsed = BLOCK_LIST_JSON.read(parsed, F.when(is_list, value), "list_fault")
+    key = F.make_valid_utf8(F.col("key_bytes").cast("string"))
+    flag = F.when(value == F.lit(BAN), True).when(value == F.lit(LIFT), False)
+    unsigned = F.when(F.col("sender").isNull(), NULL_SENDER)
     reason = (
         F.when(value.isNull(), None)
-        .when(is_flag, F.when(banned.isNull(), BAD_FLAG))
-        .when(is_list, _json_fault(BLOCK_LIST_JSON, block_list))
-        .otherwise(_json_fault(MESSAGE_JSON, message).when(sender.isNull(), NULL_SENDER))
+        .when(is_flag, F.when(flag.isNull(), BAD_FLAG))
+        .when(is_list, F.col("list_fault"))
+        .otherwise(F.coalesce("message_fault", unsigned))
     )
-    key = F.make_valid_utf8(F.col("key_bytes").cast("string"))
     return parsed.select(
         *records.columns,
         key.alias("record_key"),
-        MESSAGE_JSON.field(message, "content").alias("content"),
-        MESSAGE_JSON.field(message, "receiver").alias("receiver"),
-        sender.alias("sender"),
-        F.coalesce(MESSAGE_JSON.field(message, "blocked"), F.lit(False)).alias("blocked"),
-        BLOCK_LIST_JSON.field(block_list, "userName").alias("user_name"),
-        BLOCK_LIST_JSON.field(block_list, "blockedUsers").alias("blocked_users"),
+        "content",
+        "receiver",
+        "sender",
+        F.coalesce("blocked", F.lit(False)).alias("blocked"),
+        F.col("userName").alias("user_name"),
+        F.col("blockedUsers").alias("blocked_users"),
         F.when(is_flag, key).alias("word"),
-        banned.alias("banned"),
+        F.when(is_flag, flag).alias("banned"),
         reason.alias("reason"),
     )
 
@@ -78,15 +75,33 @@ def accepted(decoded: DataFrame, topic: str) -> DataFrame:
     return decoded.where((F.col("topic") == topic) & is_accepted())
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
-    """The records that have a ``reason``, with their position and their bytes intact."""
-    return decoded.where(F.col("reason").isNotNull()).select(*topics.RECORD_COLUMNS, "reason")
+def dead_letters(decoded: DataFrame) -> DataFrame:
+    """The records that have a ``reason``, intact, addressed to their topic's quarantine."""
+    bad = decoded.where(F.col("reason").isNotNull()).withColumn("topic", _quarantine_topic())
+    return bad.select(*topics.RECORD_COLUMNS, "reason")
+
+
+def sort_out(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Rows for a typed table, with a ``status`` that separates it from its quarantine.
+
+    Accepted records give their position, time and ``fields``. Those with a ``reason`` also keep
+    their bytes. Records that carry nothing are dropped.
+    """
+    is_bad = F.col("reason").isNotNull()
+    return decoded.where(is_accepted() | is_bad).select(
+        *topics.POSITION,
+        "ts",
+        *fields,
+        "reason",
+        *(F.when(is_bad, F.col(name)).alias(name) for name in ("key_bytes", "value_bytes")),
+        F.when(is_bad, QUARANTINED).otherwise(ACCEPTED).alias("status"),
+    )
 
 
-def message_json(content: str = "content") -> Column:
-    """A message's payload, with the text of the column ``content``; a null flag is false."""
+def message_json() -> Column:
+    """A message's payload; a null flag is written as false."""
     flag = F.coalesce("blocked", F.lit(False))
-    return MESSAGE_JSON.write(F.col(content), F.col("receiver"), F.col("sender"), flag)
+    return MESSAGE_JSON.write(F.col("content"), F.col("receiver"), F.col("sender"), flag)
 
 
 def encode_messages(messages: DataFrame) -> DataFrame:
@@ -106,20 +121,24 @@ def encode_word_updates(word_updates: DataFrame, keep: Sequence[str] = ()) -> Da
     return _as_records(word_updates, topics.WORD_FLAGS, "word", flag, keep)
 
 
-def encode_moderated(moderated: DataFrame) -> DataFrame:
-    """The records that moderated new-message records give rise to.
+def forward(messages: DataFrame, goes_to: Mapping[str, Column]) -> DataFrame:
+    """Pass decoded messages on, as records with the key, position and time of their source.
 
-    Each goes, unmasked, to the blocked or the unblocked topic, and a delivered one also goes,
-    masked, to the processed topic. All keep the key, position and time of their source.
+    A message goes to each topic whose condition in ``goes_to`` it meets: with ``masked_content``
+    to the processed topic, and with ``content`` to any other. If it has a ``reason``, it also
+    goes to quarantine as it came.
     """
-    stage = F.when(F.col("blocked"), topics.BLOCKED_MESSAGES).otherwise(topics.UNBLOCKED_MESSAGES)
-    targets = F.array_compact(F.array(stage, F.when(is_delivered(), topics.PROCESSED_MESSAGES)))
-    is_processed = F.col("topic") == topics.PROCESSED_MESSAGES
+    targets = [F.when(condition, topic) for topic, condition in goes_to.items()]
+    targets.append(F.when(F.col("reason").isNotNull(), _quarantine_topic()))
+    is_processed = F.col("target") == topics.PROCESSED_MESSAGES
+    is_dead = ~F.col("target").isin(*goes_to)
+    value = F.when(is_dead, F.col("value_bytes")).otherwise(message_json().cast("binary"))
     return (
-        moderated.withColumn("topic", F.explode(targets))
-        .withColumn("text", F.when(is_processed, F.col("content")).otherwise(F.col("original_content")))
-        .withColumn("value_bytes", message_json("text").cast("binary"))
-        .select(*topics.RECORD_COLUMNS)
+        messages.withColumn("target", F.explode(F.array(*targets)))
+        .where(F.col("target").isNotNull())
+        .withColumn("content", F.when(is_processed, F.col("masked_content")).otherwise(F.col("content")))
+        .withColumns({"topic": F.col("target"), "value_bytes": value})
+        .select(*topics.RECORD_COLUMNS, F.when(is_dead, F.col("reason")).alias("reason"))
     )
 
 
@@ -129,14 +148,12 @@ def read_own_messages(records: DataFrame) -> DataFrame:
         "topic",
         *topics.POSITION,
         F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("record_key"),
-        F.inline(F.array(MESSAGE_JSON.read_trusted(F.col("value_bytes")))),
+        once(MESSAGE_JSON.read_trusted(F.col("value_bytes")), *MESSAGE_JSON.fields),
     )
 
 
-def _json_fault(shape: JsonShape, parsed: Column) -> Column:
-    return F.when(~shape.is_well_formed(parsed), MALFORMED).when(
-        shape.has_unknown_field(parsed), UNKNOWN_FIELD
-    )
+def _quarantine_topic() -> Column:
+    return F.concat("topic", F.lit(topics.QUARANTINE_SUFFIX))
 
 
 def _as_records(

@@ -34,21 +34,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate: the size in memory of a table of scalars and arrays."""
+    widths = (_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+    return F.zeroifnull(F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that has been computed once and measured, ready for any number of joins."""
 
     rows: DataFrame
     count: int
-    fits_broadcast: bool
+    bytes: int
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint ``table`` and take its size in the same pass."""
-        widths = (_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-        row_bytes = sum(widths, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-        rows, size = cut_and_measure(table, count=F.count("*"), bytes=F.sum(row_bytes))
-        return cls(rows, size["count"], (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession))
+        rows, size = cut_and_measure(table, count=F.count("*"), bytes=total_bytes(table))
+        return cls(rows, size["count"], size["bytes"])
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= broadcast_limit(self.rows.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:

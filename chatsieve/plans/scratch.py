@@ -4,8 +4,6 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -62,23 +60,15 @@ def table_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return spark.read.schema(rows.schema).parquet(location), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several writes. Lineage stays, so a lost part is redone."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def once(value: Column, name: str) -> Column:
+def once(value: Column, *names: str) -> Column:
     """A column for ``select`` that is evaluated once per row, however it is used later.
 
     The optimizer copies an ordinary column's expression into every filter on it, and may move it
     into a lambda that runs per array element. It does neither with the output of a generator.
+    For a struct, give one name per field to get the fields as columns.
     """
-    return F.explode(F.array(value)).alias(name)
+    generator = F.explode if len(names) == 1 else F.inline
+    return generator(F.array(value)).alias(*names)
 
 
 def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -7,7 +7,8 @@ class Location:
     """A file or folder, addressed as in ``spark.read``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -20,6 +21,11 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file, which is how many tasks can share it."""
+        reader = self._apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():

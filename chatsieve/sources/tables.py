@@ -13,11 +13,6 @@ from pyspark.sql.types import StructType
 from chatsieve.sources.files import Location
 from chatsieve.sources.schemas import SCHEMAS
 
-QUARANTINE_TABLE = "quarantine"
-
-# A file of this size has too few row groups to keep several cores busy.
-_SMALL_FILE_BYTES = 256 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -26,8 +21,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read an input table with its declared schema.
 
-    Pass ``spread`` ahead of heavy work per row: a table that is one small file is then dealt out
-    to all cores. Any other table is read as it is stored, without a shuffle.
+    Pass ``spread`` ahead of heavy work per row: a single file with too few row groups to occupy
+    the cores is then dealt out to them. Any other table is read as stored, without a shuffle.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -98,7 +93,7 @@ def write_routes(
 
     Every route is a Parquet folder of its own, ``name.parquet/column=route``, and all of them are
     written in one pass over the rows. A stream passes its ``batch_id`` to replace only that
-    batch's part of each route.
+    batch's part of each route. Otherwise a route that no longer gets rows is emptied.
     """
     counts = Observation()
     counted = rows.observe(counts, *(F.count_if(F.col(column) == r).alias(r) for r in routes))
@@ -109,15 +104,17 @@ def write_routes(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(table_path(folder, name))
     if batch_id is None:
-        for unused in (route for route in routes if counts.get[route] == 0):
-            write_partition(rows.limit(0), folder, name, column, unused)
+        existing = Location(rows.sparkSession, table_path(folder, name)).names()
+        for route, count in counts.get.items():
+            if count == 0 and f"{column}={route}" in existing:
+                write_partition(rows.limit(0), folder, name, column, route)
     return counts.get
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    stored = Location(spark, path)
-    if stored.is_file() and stored.size() <= _SMALL_FILE_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored = Location(rows.sparkSession, path)
+    if stored.is_file() and 2 * stored.row_groups() < cores:
         row_id = next(name for name, kind in rows.dtypes if kind == "bigint")
-        return rows.repartition(spark.sparkContext.defaultParallelism, row_id)
+        return rows.repartition(cores, row_id)
     return rows

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.sources.tables import read_table, stream_table, write_routes
+from chatsieve.sources.schemas import SCHEMAS
+from chatsieve.sources.tables import read_output, read_table, stream_table, write_routes
 
 # The names of the service's topics.
 WORD_FLAGS = "cenz_words"
@@ -22,6 +23,9 @@ PROCESSED_MESSAGES = "processed_messages"
 POLICY_TOPICS = (BLOCK_LISTS, WORD_FLAGS)
 MODERATED_TOPICS = (BLOCKED_MESSAGES, UNBLOCKED_MESSAGES, PROCESSED_MESSAGES)
 
+# The bad records of a topic are kept under its name with this suffix, each with a ``reason``.
+QUARANTINE_SUFFIX = ".quarantine"
+
 RECORDS_TABLE = "topic_records"
 RECORD_COLUMNS = ("topic", "partition_id", "record_offset", "ts", "key_bytes", "value_bytes")
 POSITION = ("partition_id", "record_offset")
@@ -29,6 +33,10 @@ POSITION = ("partition_id", "record_offset")
 _KAFKA_SCHEME = "kafka://"
 
 
+def quarantine_of(*topics: str) -> list[str]:
+    return [topic + QUARANTINE_SUFFIX for topic in topics]
+
+
 def is_kafka(location: str) -> bool:
     return str(location).startswith(_KAFKA_SCHEME)
 
@@ -69,8 +77,15 @@ def write_topics(
     """
     write_routes(records, output_dir, RECORDS_TABLE, "topic", topics, batch_id)
     if broker is not None:
-        servers = broker.removeprefix(_KAFKA_SCHEME)
-        to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        schema = f"{SCHEMAS[RECORDS_TABLE]}, batch bigint"
+        written = read_output(records.sparkSession, output_dir, RECORDS_TABLE, schema)
+        is_ours = F.col("topic").isin(*topics) & F.col("batch").eqNullSafe(batch_id)
+        send_to_kafka(to_kafka(written.where(is_ours)), broker)
+
+
+def send_to_kafka(rows: DataFrame, broker: str) -> None:
+    servers = broker.removeprefix(_KAFKA_SCHEME)
+    rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
 def kafka_source_options(location: str, topics: Sequence[str] | None) -> dict[str, str]:

@@ -3,13 +3,13 @@
 Both go by the order of arrival, so messages must land in ``seq`` order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fingerprint
 from chatsieve.operators.quotas import admit, allowances
 from chatsieve.plans.lookups import Lookup
-from chatsieve.plans.scratch import cached
+from chatsieve.plans.scratch import cut
 from chatsieve.sources.schemas import SCHEMAS
 from chatsieve.sources.tables import read_table, stream_table
 from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
@@ -34,19 +34,18 @@ def stream_drop_resends(
     before the shuffle, so a storm of retries does not end up in one task.
     """
     job = StreamJob(spark, "stream_drop_resends", output_dir, state_dir, pace)
-    messages = stream_table(spark, data_dir, "messages", pace.files_per_batch, spread=True)
+    messages = stream_table(spark, data_dir, "messages", pace.files_per_batch)
     sameness = fingerprint(
         F.unix_micros("ts").alias("ts"), "record_key", "content", "receiver", "sender", "blocked"
     )
-    firsts = messages.groupBy(sameness.alias("digest")).agg(F.min("seq").alias("first_seq"))
+    firsts = messages.groupBy(sameness.alias("digest")).agg(F.min("seq").alias("seq"))
+    is_first = F.count("digest").over(Window.partitionBy("seq")) > 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            wanted = batch.select(F.col("first_seq").alias("seq")).dropna()
-            rows = batch.where(F.col("first_seq").isNull()).select(*messages.columns)
-            job.append(rows.join(wanted, "seq", "semi"), "messages", batch_id)
+        kept = batch.withColumn("keep", is_first & F.col("digest").isNull()).where("keep")
+        job.append(kept.select(*messages.columns), "messages", batch_id)
 
-    job.run(messages.unionByName(firsts.drop("digest"), allowMissingColumns=True), handle)
+    job.run(messages.unionByName(firsts, allowMissingColumns=True), handle)
     return job.read("messages", SCHEMAS["messages"])
 
 
@@ -65,19 +64,19 @@ def stream_sender_quota(
     """
     job = StreamJob(spark, "stream_sender_quota", output_dir, state_dir, pace)
     granted = allowances(read_table(spark, data_dir, "user_quotas"))
-    spent = job.state("spent", "sender string, credit bigint", ["sender"], F.sum)
+    used = job.state("used_quota", "sender string, used bigint", ["sender"], F.sum)
     route = F.when(F.col("admitted"), ADMITTED).otherwise(REFUSED)
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        with cached(messages):
-            senders = Lookup.of(messages.select("sender").distinct())
-            credits = granted.join(senders.join_side, "sender", "semi").union(
-                spent.read(batch_id - 1, senders.rows)
-            )
-            with cached(admit(messages, credits).withColumn("route", route)) as charged:
-                job.route(charged, "charged", "route", [ADMITTED, REFUSED], batch_id)
-                admitted = charged.where("admitted").groupBy("sender")
-                spent.commit(batch_id, admitted.agg((-F.count("*")).alias("credit")))
+        attempts = Lookup.of(messages.groupBy("sender").count())
+        accounts = cut(
+            granted.join(attempts.join_side, "sender")
+            .join(used.read(batch_id - 1, attempts.rows.select("sender")), "sender", "left")
+            .withColumn("credit", F.greatest(F.col("credit") - F.zeroifnull("used"), F.lit(0)))
+        )
+        charged = admit(messages, accounts.select("sender", "credit")).withColumn("route", route)
+        job.route(charged, "charged", "route", [ADMITTED, REFUSED], batch_id)
+        used.commit(batch_id, accounts.select("sender", F.least("credit", "count").alias("used")))
 
     job.run(stream_table(spark, data_dir, "messages", pace.files_per_batch), handle)
     return job.read("charged", "seq bigint, sender string, admitted boolean, remaining int")

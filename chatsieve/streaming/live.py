@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatsieve.jobs.backfill import moderate_records, read_routed
+from chatsieve.jobs.backfill import read_routed
 from chatsieve.operators.policy import Clock
-from chatsieve.operators.records import accepted, quarantined
+from chatsieve.operators.records import accepted, dead_letters, decode_records
+from chatsieve.operators.relay import moderate_records
+from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
-from chatsieve.sources.tables import QUARANTINE_TABLE
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
 from chatsieve.streaming.runner import BatchHandler, Pace, StreamJob
-from chatsieve.streaming.service import on_new_records
 
 
 class LiveService:
@@ -78,31 +78,34 @@ class LiveService:
         """Each message published so far, with the topic in which it ended."""
         return read_routed(self._job.spark, self._job.output_dir)
 
-    def _follow(self, topic: str, handle: BatchHandler) -> None:
-        stream = topics.stream_topics(self._job.spark, self._source, [topic])
+    def _follow(self, topic: str, handle_decoded: BatchHandler) -> None:
         seen = SeenPositions(self._job, f"positions_{topic}")
-        self._queries.append(self._job.start(stream, on_new_records(seen, handle), topic))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            handle_decoded(decode_records(seen.take_new(batch, batch_id)), batch_id)
+
+        stream = topics.stream_topics(self._job.spark, self._source, [topic])
+        self._queries.append(self._job.start(stream, handle, topic))
 
     def _follow_policy(self, topic: str, learn: BatchHandler) -> None:
         def handle(decoded: DataFrame, batch_id: int) -> None:
-            learn(accepted(decoded, topic), batch_id)
-            self._job.route(quarantined(decoded), QUARANTINE_TABLE, "topic", [topic], batch_id)
+            updates = cut(decoded)
+            learn(accepted(updates, topic), batch_id)
+            self._publish(dead_letters(updates), topics.quarantine_of(topic), batch_id)
 
         self._follow(topic, handle)
 
-    def _moderate(self, decoded: DataFrame, batch_id: int) -> None:
+    def _moderate(self, messages: DataFrame, batch_id: int) -> None:
         versions = self._versions_for(batch_id)
         self._policy.blocks.keep_from = versions.blocks
         self._policy.words.keep_from = versions.words
-        messages = accepted(decoded, topics.NEW_MESSAGES)
-        outgoing, rejects = moderate_records(
-            decoded,
-            self._policy.blocks_for(messages, versions.blocks),
-            self._policy.words_for(messages, versions.words),
-        )
-        output_dir = self._job.output_dir
-        topics.write_topics(outgoing, output_dir, topics.MODERATED_TOPICS, batch_id, self._broker)
-        self._job.route(rejects, QUARANTINE_TABLE, "topic", [topics.NEW_MESSAGES], batch_id)
+        blocks = self._policy.blocks_for(messages, versions.blocks)
+        words = self._policy.words_for(messages, versions.words)
+        outputs = [*topics.MODERATED_TOPICS, *topics.quarantine_of(topics.NEW_MESSAGES)]
+        self._publish(moderate_records(messages, blocks, words), outputs, batch_id)
+
+    def _publish(self, records: DataFrame, outputs: list[str], batch_id: int) -> None:
+        topics.write_topics(records, self._job.output_dir, outputs, batch_id, self._broker)
 
     def _versions_for(self, batch_id: int) -> Row:
         """The newest policy versions, or those that an earlier attempt at this batch recorded."""

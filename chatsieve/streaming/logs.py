@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.operators.blocking import flag_blocked
-from chatsieve.operators.feedback import as_block_updates, automatic_blocks, offends
+from chatsieve.operators.feedback import apply_feedback, as_block_updates, offends
 from chatsieve.operators.moderation import (
     BLOCKED,
     NULL_SENDER,
@@ -20,9 +20,9 @@ from chatsieve.operators.moderation import (
     is_delivered,
     moderate_messages,
 )
-from chatsieve.operators.policy import Clock, Rules
+from chatsieve.operators.policy import Clock
 from chatsieve.operators.records import encode_block_updates
-from chatsieve.plans.scratch import cached
+from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.sources.tables import stream_table
 from chatsieve.streaming.memory import PolicyMemory
@@ -51,9 +51,8 @@ def stream_moderate(
     policy = PolicyMemory(job, Clock.ARRIVAL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            outputs = _with_unblocked_copies(_moderate_batch(batch, policy, batch_id))
-            counts = job.route(outputs, ROUTED_TABLE, "route", [*OUTCOMES, UNBLOCKED], batch_id)
+        outputs = _with_unblocked_copies(_moderate_batch(batch, policy, batch_id))
+        counts = job.route(outputs, ROUTED_TABLE, "route", [*OUTCOMES, UNBLOCKED], batch_id)
         if on_batch is not None:
             on_batch(batch_id, counts)
 
@@ -87,12 +86,10 @@ def stream_block(
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            policy.learn_blocks(_rows_of(batch, "block_updates"), batch_id)
-            messages = _rows_of(batch, "messages")
-            flagged = flag_blocked(messages, policy.blocks_for(messages, batch_id))
-            routes = [BLOCKED, UNBLOCKED, REJECTED]
-            job.route(flagged.withColumns(routing), ROUTED_TABLE, "route", routes, batch_id)
+        policy.learn_blocks(_rows_of(batch, "block_updates"), batch_id)
+        messages = _rows_of(batch, "messages")
+        routed = flag_blocked(messages, policy.blocks_for(messages, batch_id)).withColumns(routing)
+        job.route(routed, ROUTED_TABLE, "route", [BLOCKED, UNBLOCKED, REJECTED], batch_id)
 
     job.run(_joint_stream(job, data_dir, "block_updates"), handle)
     schema = (
@@ -122,22 +119,14 @@ def stream_auto_block(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Two versions per batch, so that a retry does not start from its own automatic blocks.
         given_version, automatic_version = 2 * batch_id, 2 * batch_id + 1
-        with cached(batch):
-            tentative = _moderate_batch(batch, policy, given_version).select(
-                "seq", "ts", "record_key", "receiver", "sender", "outcome", offends().alias("offends")
-            )
-            with cached(tentative):
-                is_offence = is_delivered() & F.col("offends")
-                automatic = Rules.of(automatic_blocks(tentative.where(is_offence)), Clock.ARRIVAL)
-                verdicts = (
-                    flag_blocked(tentative, automatic)
-                    .withColumn("outcome", F.when(F.col("blocked"), BLOCKED).otherwise(F.col("outcome")))
-                    .withColumn("triggers_block", is_offence)
-                )
-                updates = encode_block_updates(as_block_updates(verdicts.where("triggers_block")))
-                topics.write_topics(updates, job.output_dir, [topics.BLOCK_LISTS], batch_id)
-                job.append(verdicts.select("seq", "outcome", "triggers_block"), "verdicts", batch_id)
-                policy.blocks.commit(automatic_version, automatic.table.rows)
+        moderated = _moderate_batch(batch, policy, given_version).withColumn("offends", offends())
+        envelope = ["seq", "ts", "record_key", "receiver", "sender"]
+        tentative = cut(moderated.select(*envelope, "outcome", "offends"))
+        verdicts, new_blocks = apply_feedback(tentative)
+        updates = encode_block_updates(as_block_updates(verdicts.where("triggers_block")))
+        topics.write_topics(updates, job.output_dir, [topics.BLOCK_LISTS], batch_id)
+        job.append(verdicts.select("seq", "outcome", "triggers_block"), "verdicts", batch_id)
+        policy.blocks.commit(automatic_version, new_blocks)
 
     job.run(_joint_stream(job, data_dir, "block_updates", "word_updates"), handle)
     return job.read("verdicts", "seq bigint, outcome string, triggers_block boolean")
@@ -157,8 +146,10 @@ def _rows_of(batch: DataFrame, log: str) -> DataFrame:
 
 
 def _moderate_batch(batch: DataFrame, policy: PolicyMemory, version: int) -> DataFrame:
-    policy.learn_blocks(_rows_of(batch, "block_updates"), version)
-    policy.learn_words(_rows_of(batch, "word_updates"), version)
+    """Only the updates are kept aside. Reading the messages again is cheaper than caching them."""
+    updates = cut(batch.where(F.col("messages").isNull()))
+    policy.learn_blocks(_rows_of(updates, "block_updates"), version)
+    policy.learn_words(_rows_of(updates, "word_updates"), version)
     messages = _rows_of(batch, "messages")
     blocks, words = policy.blocks_for(messages, version), policy.words_for(messages, version)
     return moderate_messages(messages, blocks, words)

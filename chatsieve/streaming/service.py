@@ -1,30 +1,29 @@
 """The service's stages on raw topics: moderation, masking alone, and the clients' inbox.
 
 ``data_dir`` is a folder with a ``topic_records`` table, or ``kafka://host:port``. A record that
-was captured more than once counts once. Bad records go to the table ``quarantine`` with their
-reason and bytes, and the stream goes on.
+was captured more than once counts once. Bad records are quarantined with their reason and bytes,
+and the stream goes on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.jobs.backfill import moderate_records, read_published, read_routed
-from chatsieve.operators.masking import mask_words
-from chatsieve.operators.moderation import NULL_CONTENT
+from chatsieve.functions.strict_json import MALFORMED
+from chatsieve.jobs.backfill import OUTPUT_TOPICS, read_published, read_routed
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.records import (
-    MALFORMED,
+    ACCEPTED,
+    QUARANTINED,
     accepted,
+    dead_letters,
     decode_records,
-    is_accepted,
-    message_json,
-    quarantined,
+    sort_out,
 )
-from chatsieve.plans.scratch import cached
+from chatsieve.operators.relay import mask_records, moderate_records
+from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
-from chatsieve.sources.tables import QUARANTINE_TABLE
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
-from chatsieve.streaming.runner import BACKLOG, BatchHandler, Pace, StreamJob
+from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
 
 
 def stream_moderate_topics(
@@ -38,23 +37,21 @@ def stream_moderate_topics(
 ) -> DataFrame:
     """The service end to end: load all policy that has landed, then moderate each new message.
 
-    Publishes the blocked, unblocked and processed topics, and returns each routed message with
-    the topic in which it ended.
+    Publishes the blocked, unblocked and processed topics and a quarantine topic for each input.
+    Returns each routed message with the topic in which it ended.
     """
     job = StreamJob(spark, "stream_moderate_topics", output_dir, state_dir, pace)
-    policy = PolicyMemory(job, Clock.SNAPSHOT)
+    policy, seen = PolicyMemory(job, Clock.SNAPSHOT), SeenPositions(job)
 
-    def handle(decoded: DataFrame, batch_id: int) -> None:
-        policy.learn_blocks(accepted(decoded, topics.BLOCK_LISTS), batch_id)
-        policy.learn_words(accepted(decoded, topics.WORD_FLAGS), batch_id)
-        messages = accepted(decoded, topics.NEW_MESSAGES)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updates, messages = _decode_apart(seen.take_new(batch, batch_id))
+        policy.learn_blocks(accepted(updates, topics.BLOCK_LISTS), batch_id)
+        policy.learn_words(accepted(updates, topics.WORD_FLAGS), batch_id)
         blocks, words = policy.blocks_for(messages, batch_id), policy.words_for(messages, batch_id)
-        outgoing, rejects = moderate_records(decoded, blocks, words)
-        topics.write_topics(outgoing, job.output_dir, topics.MODERATED_TOPICS, batch_id, broker)
-        job.append(rejects, QUARANTINE_TABLE, batch_id)
+        outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates))
+        topics.write_topics(outgoing, job.output_dir, OUTPUT_TOPICS, batch_id, broker)
 
-    stream = _with_policy(job, data_dir, topics.NEW_MESSAGES, *topics.POLICY_TOPICS)
-    job.run(stream, on_new_records(SeenPositions(job), handle))
+    job.run(_with_policy(job, data_dir, topics.NEW_MESSAGES, *topics.POLICY_TOPICS), handle)
     return read_routed(spark, job.output_dir)
 
 
@@ -72,25 +69,18 @@ def stream_mask(
     A ban applies to the messages with an equal or later timestamp.
     """
     job = StreamJob(spark, "stream_mask", output_dir, state_dir, pace)
-    policy = PolicyMemory(job, Clock.TIMESTAMP)
-    is_message = (F.col("topic") == topics.UNBLOCKED_MESSAGES) & is_accepted()
-    reason = F.when(is_message & F.col("content").isNull(), NULL_CONTENT).otherwise(F.col("reason"))
-    as_processed = {
-        "topic": F.lit(topics.PROCESSED_MESSAGES),
-        "value_bytes": message_json("masked_content").cast("binary"),
-    }
-
-    def handle(decoded: DataFrame, batch_id: int) -> None:
-        decoded = decoded.withColumn("reason", reason)
-        policy.learn_words(accepted(decoded, topics.WORD_FLAGS), batch_id)
-        messages = accepted(decoded, topics.UNBLOCKED_MESSAGES)
-        masked = mask_words(messages, policy.words_for(messages, batch_id), topics.POSITION)
-        outgoing = masked.withColumns(as_processed).select(*topics.RECORD_COLUMNS)
-        topics.write_topics(outgoing, job.output_dir, [topics.PROCESSED_MESSAGES], batch_id, broker)
-        job.append(quarantined(decoded), QUARANTINE_TABLE, batch_id)
-
-    stream = _with_policy(job, data_dir, topics.UNBLOCKED_MESSAGES, topics.WORD_FLAGS)
-    job.run(stream, on_new_records(SeenPositions(job), handle))
+    policy, seen = PolicyMemory(job, Clock.TIMESTAMP), SeenPositions(job)
+    inputs = (topics.UNBLOCKED_MESSAGES, topics.WORD_FLAGS)
+    outputs = (topics.PROCESSED_MESSAGES, *topics.quarantine_of(*inputs))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updates, messages = _decode_apart(seen.take_new(batch, batch_id))
+        policy.learn_words(accepted(updates, topics.WORD_FLAGS), batch_id)
+        masked = mask_records(messages, policy.words_for(messages, batch_id))
+        outgoing = masked.union(dead_letters(updates))
+        topics.write_topics(outgoing, job.output_dir, outputs, batch_id, broker)
+
+    job.run(_with_policy(job, data_dir, *inputs), handle)
     return read_published(spark, job.output_dir, topics.PROCESSED_MESSAGES).drop("topic")
 
 
@@ -105,34 +95,30 @@ def stream_inbox(
     """The clients' receiving job: append each delivered message to the table ``inbox``.
 
     A client is more forgiving than the service. It ignores unknown fields and a missing sender,
-    and sets aside only what it cannot read at all.
+    and sets aside, under ``status=quarantined``, only what it cannot read at all.
     """
     job = StreamJob(spark, "stream_inbox", output_dir, state_dir, pace)
-    unreadable = F.col("reason").eqNullSafe(MALFORMED)
-
-    def handle(decoded: DataFrame, batch_id: int) -> None:
-        readable = decoded.where(F.col("value_bytes").isNotNull() & ~unreadable)
-        shown = readable.select(*topics.POSITION, "ts", "receiver", "sender", "content")
-        job.append(shown, "inbox", batch_id)
-        job.append(quarantined(decoded.where(unreadable)), QUARANTINE_TABLE, batch_id)
-
-    stream = topics.stream_topics(spark, data_dir, [topics.PROCESSED_MESSAGES], pace.files_per_batch)
-    job.run(stream, on_new_records(SeenPositions(job), handle))
-    return job.read(
-        "inbox",
-        "partition_id int, record_offset bigint, ts timestamp, receiver string, sender string,"
-        " content string",
-    )
+    seen = SeenPositions(job)
+    unreadable = F.when(F.col("reason") == MALFORMED, MALFORMED)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_records(seen.take_new(batch, batch_id)).withColumn("reason", unreadable)
+        rows = sort_out(decoded, ["receiver", "sender", "content"])
+        job.route(rows, "inbox", "status", [ACCEPTED, QUARANTINED], batch_id)
 
-def on_new_records(seen: SeenPositions, handle: BatchHandler) -> BatchHandler:
-    """A handler of raw batches that gives ``handle`` the records not seen before, decoded."""
+    delivered = [topics.PROCESSED_MESSAGES]
+    job.run(topics.stream_topics(spark, data_dir, delivered, pace.files_per_batch), handle)
+    schema = (
+        "partition_id int, record_offset bigint, ts timestamp, receiver string, sender string,"
+        " content string, status string"
+    )
+    return job.read("inbox", schema).where(F.col("status") == ACCEPTED).drop("status")
 
-    def handle_raw(records: DataFrame, batch_id: int) -> None:
-        with cached(decode_records(seen.take_new(records, batch_id))) as decoded:
-            handle(decoded, batch_id)
 
-    return handle_raw
+def _decode_apart(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's policy updates, which are few and used several times, and its messages."""
+    is_update = F.col("topic").isin(*topics.POLICY_TOPICS)
+    return cut(decode_records(records.where(is_update))), decode_records(records.where(~is_update))
 
 
 def _with_policy(job: StreamJob, location: str, message_topic: str, *policy: str) -> DataFrame:

@@ -15,7 +15,7 @@ from chatsieve.jobs.ingest import (
     rejected_records,
     strict_ingest,
 )
-from chatsieve.jobs.publish import export_logs
+from chatsieve.jobs.publish import export_logs, publish_block_lists
 from chatsieve.operators.records import decode_records
 from chatsieve.sources import topics
 from chatsieve.streaming.live import stream_moderate_live
@@ -46,8 +46,9 @@ def test_ingest_keeps_good_records_and_quarantines_the_rest(
         [(*r.position, r.ts, r.key, *r.get(*fields)) for r in brute_force.accepted(data_dir, topic)],
     )
     refused = [r for r in brute_force.records(data_dir) if r.topic == topic and r.reason]
+    quarantine = [row for row in load(tmp_path, topic) if row.status == "quarantined"]
     assert_same_rows(
-        [(q.record_offset, q.value_bytes, q.reason) for q in load(tmp_path, "quarantine")],
+        [(q.record_offset, q.value_bytes, q.reason) for q in quarantine],
         [(r.position[1], r.value, r.reason) for r in refused],
     )
 
@@ -129,13 +130,20 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
     output = str(tmp_path)
     for _ in range(2):
         routed = rows_of(moderate_topics(spark, awkward_dir, output))
-    set_aside = [q for q in load(output, "quarantine") if q.topic == "new_messages"]
-    sent = [r for r in brute_force.records(awkward_dir) if r.topic == "new_messages"]
+    set_aside = [q for q in load(output, "topic_records") if q.topic == "new_messages.quarantine"]
+    read = ("new_messages", *topics.POLICY_TOPICS)
+    inputs = [r for r in brute_force.records(awkward_dir) if r.topic in read]
+    sent = [r for r in inputs if r.topic == "new_messages"]
     assert_same_rows(
         [(row.partition_id, row.record_offset) for row in routed + set_aside],
         [r.position for r in sent if r.value is not None],
     )
     assert "null_content" in {q.reason for q in set_aside}
+    undecodable = [q for q in load(output, "topic_records") if q.reason not in (None, "null_content")]
+    assert_same_rows(
+        [(q.topic, q.value_bytes, q.reason) for q in undecodable],
+        [(f"{r.topic}.quarantine", r.value, r.reason) for r in inputs if r.reason],
+    )
 
     originals = {r.position: r.fields.get("content") for r in sent}
     for row in rows_of(read_published(spark, output, *topics.MODERATED_TOPICS)):
@@ -199,3 +207,11 @@ def test_kafka_rows_map_to_records_and_back(spark):
         "subscribe": "user_info,cenz_words",
         "startingOffsets": "earliest",
     }
+
+
+def test_a_broker_gets_exactly_the_topics_of_this_run(spark, awkward_dir, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics, "send_to_kafka", lambda rows, broker: sent.extend(rows_of(rows)))
+    export_logs(spark, awkward_dir, str(tmp_path))
+    published = publish_block_lists(spark, awkward_dir, str(tmp_path), broker="kafka://a:1")
+    assert_same_rows(sent, [("user_info", k.encode(), v.encode()) for k, v in rows_of(published)])

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.operators.policy import BLOCK_PAIR, Rules

@@ -17,7 +17,6 @@ from chatsieve.operators.moderation import (
     NULL_SENDER,
     OUTCOMES,
     REJECTED,
-    is_delivered,
     moderate_messages,
 )
 from chatsieve.operators.policy import Clock

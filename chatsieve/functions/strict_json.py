@@ -6,25 +6,32 @@ ignores unknown fields and whatever follows the first object.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.plans.scratch import once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+MALFORMED = "malformed"
+UNKNOWN_FIELD = "unknown_field"
 
 # For each declared type, what ``schema_of_variant`` may say of a value that fits it.
 _FITTING_SCHEMAS = {
-    "string": ("VOID", "STRING"),
-    "boolean": ("VOID", "BOOLEAN"),
-    "array<string>": ("VOID", "ARRAY<VOID>", "ARRAY<STRING>"),
+    "string": "'VOID', 'STRING'",
+    "boolean": "'VOID', 'BOOLEAN'",
+    "array<string>": "'VOID', 'ARRAY<VOID>', 'ARRAY<STRING>'",
 }
 
-MALFORMED = "malformed"
-UNKNOWN_FIELD = "unknown_field"
+# The untyped values of ``_text``, null unless it is exactly one JSON object, and its field names.
+# The text is read as an element of an array, where trailing input is a syntax error. Text that
+# closes this array by itself hides what is appended to it, so it cannot both make an array of one
+# and, with an element appended, an array of two.
+_INSPECTION = """struct(
+    CASE WHEN json_array_length('[' || _text || ']') = 1 THEN try_element_at(
+        from_json('[' || _text || ',null]', 'array<struct<{untyped_fields}>>',
+                  map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')),
+        -2) END,
+    json_object_keys(_text))"""
 
 
 @dataclass(frozen=True)
@@ -53,44 +60,30 @@ class JsonShape:
         Most payloads are exactly what ``write`` would make of them, which proves them good at a
         fraction of the cost. Only the others are inspected.
         """
-        quick = {name: f"_quick_{name}" for name in self.fields}
-        is_unusual = payload.cast("string") != self.write(*map(F.col, quick.values()))
-        unusual, values = F.col("_unusual"), F.col("_values")
-        fields = (
-            F.when(unusual, values[name].try_cast(kind)).otherwise(F.col(quick[name]))
-            for name, kind in self.fields.items()
-        )
-        verdict = F.when(unusual, self._fault(values, F.col("_names")))
+        quick = [f"_quick_{name}" for name in self.fields]
+        text = payload.cast("string")
+        untyped_fields = ", ".join(f"{name} variant" for name in self.fields)
+        inspection = F.expr(_INSPECTION.format(untyped_fields=untyped_fields))
         return (
-            rows.select("*", once(self.read_trusted(payload), *quick.values()))
-            .select("*", once(F.when(is_unusual, self._inspect(payload)), "_unusual", "_values", "_names"))
-            .select(*rows.columns, once(F.struct(*fields, verdict), *self.fields, fault))
+            rows.select("*", once(self.read_trusted(payload), *quick))
+            .select("*", once(text != self.write(*map(F.col, quick)), "_unusual"))
+            .withColumn("_text", F.when(F.col("_unusual"), F.try_validate_utf8(text)))
+            .select("*", once(inspection, "_values", "_names"))
+            .select(*rows.columns, once(F.expr(self._fields_and_fault()), *self.fields, fault))
         )
 
-    def _inspect(self, payload: Column) -> Column:
-        """A struct of true, the object's untyped values and its field names.
-
-        The values are null unless the bytes are exactly one UTF-8 JSON object. The text is read as
-        an element of an array, where trailing input is a syntax error. Text that closes this
-        array by itself hides what is appended to it, so it cannot both make an array of one and,
-        with an element appended, an array of two.
-        """
-        text = F.try_validate_utf8(payload.cast("string"))
-        untyped = ", ".join(f"{name} variant" for name in self.fields)
-        alone = F.concat(F.lit("["), text, F.lit("]"))
-        padded = F.concat(F.lit("["), text, F.lit(",null]"))
-        elements = F.from_json(padded, f"array<struct<{untyped}>>", _STANDARD_JSON)
-        values = F.when(F.json_array_length(alone) == 1, F.try_element_at(elements, F.lit(-2)))
-        return F.struct(F.lit(True), values, F.json_object_keys(text))
-
-    def _fault(self, values: Column, names: Column) -> Column:
-        fitting = (
-            F.coalesce(
-                F.schema_of_variant(values[name]).isin(*_FITTING_SCHEMAS[kind]),
-                ~F.array_contains(names, name),
-            )
+    def _fields_and_fault(self) -> str:
+        values = ", ".join(
+            f"if(_unusual, try_cast(_values.{name} AS {kind}), _quick_{name})"
+            for name, kind in self.fields.items()
+        )
+        all_fit = " AND ".join(
+            f"coalesce(schema_of_variant(_values.{name}) IN ({_FITTING_SCHEMAS[kind]}),"
+            f" NOT array_contains(_names, '{name}'))"
             for name, kind in self.fields.items()
         )
-        is_well_formed = reduce(and_, fitting, values.isNotNull())
-        has_others = F.size(F.array_except(names, F.lit(list(self.fields)))) > 0
-        return F.when(~is_well_formed, MALFORMED).when(has_others, UNKNOWN_FIELD)
+        known = ", ".join(f"'{name}'" for name in self.fields)
+        return f"""struct({values}, if(_unusual, CASE
+            WHEN _values IS NULL OR NOT ({all_fit}) THEN '{MALFORMED}'
+            WHEN size(array_except(_names, array({known}))) > 0 THEN '{UNKNOWN_FIELD}'
+        END, NULL))"""

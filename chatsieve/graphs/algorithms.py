@@ -5,8 +5,9 @@ salted or broadcast joins, and are reduced only by aggregates that combine befor
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.plans.lookups import Lookup, lookup_join, total_bytes
@@ -18,6 +19,34 @@ _INNER_EDGE_DISCOUNT = 10
 _SITS_OUT_ONE_IN = 4
 
 
+@dataclass(frozen=True)
+class Adjacency:
+    """Each node's ``degree``, and its ``neighbours`` in numbered chunks of bounded size.
+
+    Joining on node and chunk spreads the neighbours of a hub over many tasks.
+    """
+
+    degrees: Lookup
+    chunks: Lookup
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Adjacency":
+        """For distinct edges that are cheap to read again."""
+        degrees = Lookup.of(edges.groupBy("node").agg(F.count("*").alias("degree")))
+        chunks = (
+            lookup_join(edges, degrees, ["node"], spread_by=["other"])
+            .groupBy("node", (F.pmod(F.hash("other"), _chunk_count()) + 1).alias("chunk"))
+            .agg(F.collect_list("other").alias("neighbours"))
+        )
+        return cls(degrees, Lookup.of(chunks))
+
+    def expand(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Repeat rows that have a ``node`` and its ``degree`` for each ``neighbour`` of the node."""
+        chunked = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), _chunk_count())))
+        joined = lookup_join(chunked, self.chunks, ["node", "chunk"], spread_by=spread_by)
+        return joined.select(*rows.columns, F.explode("neighbours").alias("neighbour"))
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, with its other columns."""
     rest = [name for name in edges.columns if name not in ("node", "other")]
@@ -25,6 +54,33 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "other"), backward)), *rest)
 
 
+def count_paths(pairs: DataFrame, first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
+    """The number of ``paths`` from ``node`` to ``other`` over a first leg and then a second.
+
+    All three are distinct edges, and the legs are cheap to read again. Pairs without a path are
+    left out. Either end of a pair can have a huge number of legs, so the pair walks the legs of
+    the end that has fewer and looks the missing leg up. As in triangle counting, this bounds the
+    work by edges^1.5 whatever the hubs.
+    """
+    ends = ["node", "other"]
+    forward, backward = Adjacency.of(first_legs), Adjacency.of(_reversed(second_legs))
+    near = lookup_join(pairs, forward.degrees, ["node"], spread_by=["other"])
+    far = _reversed(near).withColumnRenamed("degree", "other_degree")
+    far = cut(lookup_join(far, backward.degrees, ["node"], spread_by=["other"]))
+
+    def closed(starts: DataFrame, walked: Adjacency, closing: DataFrame) -> DataFrame:
+        halfway = walked.expand(starts.select(*ends, "degree"), ["other"])
+        legs = closing.withColumnRenamed("node", "neighbour")
+        return lookup_join(halfway, legs, ["neighbour", "other"], "semi", ["node"]).select(*ends)
+
+    from_far_end = F.col("degree") < F.col("other_degree")
+    near = _reversed(far.where(~from_far_end)).withColumn("degree", F.col("other_degree"))
+    paths = closed(near, forward, second_legs).unionByName(
+        _reversed(closed(far.where(from_far_end), backward, _reversed(first_legs)))
+    )
+    return paths.groupBy(*ends).agg(F.count("*").alias("paths"))
+
+
 def forest_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
     """For rows of ``node`` and ``parent`` (null at a root), add the ``root`` and the ``depth``.
 
@@ -68,7 +124,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after its smallest node.
 
     Every node attaches to its smallest neighbour, if that is smaller than itself. The trees that
-    form are contracted to their roots, and the same is done with what is left of the edges. The
+    form are collapsed into their roots, and the same is done with what is left of the edges. The
     number of nodes with edges at least halves in every two steps, however long the chains are.
     """
     levels = []
@@ -79,7 +135,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = F.min(F.when(F.col("other") < F.col("node"), F.col("other")))
         trees = forest_roots(edges.groupBy("node").agg(smallest.alias("parent")))
         levels.append(Lookup.of(trees.select("node", "root")))
-        edges = _contract(edges.where(F.col("node") < F.col("other")), levels[-1])
+        edges = _collapse(edges.where(F.col("node") < F.col("other")), levels[-1])
         edges = edges.where(F.col("node") != F.col("other"))
 
 
@@ -108,50 +164,44 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     with the surpluses, so once those differ by less than the relative ``tolerance``, every single
     score is within that tolerance of its solution. That is when the iteration stops.
     """
-    degrees = links.groupBy("node").agg(F.count("*").alias("out_links"))
-    chunks = F.ceil(F.col("out_links") / _LINKS_PER_CHUNK).cast("int")
-    linked = Lookup.of(nodes.join(degrees, "node", "left").fillna(0))
-    targets = Lookup.of(
-        lookup_join(links, linked, ["node"], spread_by=["other"])
-        .groupBy("node", F.pmod(F.hash("other"), chunks).alias("chunk"))
-        .agg(F.collect_list("other").alias("targets"))
-    ).join_side
-
-    def step(scores: DataFrame, kept: DataFrame) -> DataFrame:
-        """``kept``, with what each node receives from ``scores`` added to its score."""
-        inflows = (
-            scores.where(F.col("out_links") > 0)
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-            .join(targets, ["node", "chunk"])
-            .select(
-                F.explode("targets").alias("node"),
-                (damping * F.col("score") / F.col("out_links")).alias("score"),
+    adjacency = Adjacency.of(links)
+    # A node has no neighbours in chunk 0. That row carries its own values through the step.
+    is_own = F.col("chunk") == 0
+    chunk = F.explode(F.sequence(F.lit(0), _chunk_count())).alias("chunk")
+    neighbour = F.explode_outer("neighbours").alias("neighbour")
+    recipient = F.coalesce("neighbour", "node").alias("node")
+    balance = [
+        F.max(F.when(is_own, F.col("degree"))).alias("degree"),
+        F.max(F.when(is_own, F.col("score"))).alias("previous"),
+        F.sum(F.when(is_own, 0).otherwise(damping * F.col("score") / F.col("degree"))).alias("inflow"),
+    ]
+    actual_surplus = F.col("previous") - F.col("inflow")
+    measures = {
+        "low": F.min(actual_surplus),
+        "high": F.max(actual_surplus),
+        "total": F.sum("previous"),
+        "kept": F.avg(F.col("score") * F.when(F.col("degree") > 0, 1 - damping).otherwise(1)),
+    }
+
+    scores = nodes.join(adjacency.degrees.join_side, "node", "left").fillna(0)
+    scores, surplus = scores.withColumn("score", F.lit(1.0)), 1 - damping
+    while True:
+        score = (F.col("inflow") + surplus).alias("score")
+        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
+            scores = (
+                scores.select("node", "degree", "score", chunk)
+                .join(adjacency.chunks.join_side, ["node", "chunk"], "left")
+                .select("*", neighbour)
+                .groupBy(recipient)
+                .agg(*balance)
+                .select("*", score)
             )
-        )
-        sums = (F.sum(name).alias(name) for name in kept.columns if name != "node")
-        return kept.unionByName(inflows, allowMissingColumns=True).groupBy("node").agg(*sums)
-
-    scores = linked.rows.withColumn("score", F.lit(1.0))
-    surplus = 1 - damping
-    while linked.count:
-        base = linked.rows.withColumn("score", F.lit(surplus))
-        for _ in range(_RANK_STEPS_PER_CHECKPOINT - 1):
-            scores = step(scores, base)
-        remembered = scores.withColumns({"previous": F.col("score"), "score": F.lit(surplus)})
-        actual_surplus = F.col("previous") - F.col("score") + surplus
-        passed_on = F.when(F.col("out_links") > 0, damping).otherwise(0.0) * F.col("score")
-        scores, found = cut_and_measure(
-            step(scores, remembered),
-            low=F.min(actual_surplus),
-            high=F.max(actual_surplus),
-            total=F.sum("score"),
-            surplus=F.avg(F.col("score") - passed_on),
-        )
-        scores, surplus = scores.drop("previous"), found["surplus"]
-        if found["high"] <= found["low"] * (1 + tolerance):
-            scores = scores.withColumn("score", F.col("score") / found["total"])
-            break
-    return scores.select("node", "score", "out_links")
+        scores, found = cut_and_measure(scores, **measures)
+        if found["total"] is None or found["high"] <= found["low"] * (1 + tolerance):
+            share = F.col("previous") / F.lit(found["total"])
+            return scores.select("node", share.alias("score"), F.col("degree").alias("out_links"))
+        # Handing out just what the nodes keep holds the total steady, which speeds convergence.
+        surplus = found["kept"]
 
 
 def communities(edges: DataFrame, steps: Sequence[int]) -> DataFrame:
@@ -165,7 +215,7 @@ def communities(edges: DataFrame, steps: Sequence[int]) -> DataFrame:
     levels = []
     for step_count in steps:
         if levels:
-            edges = _contract(edges, levels[-1])
+            edges = _collapse(edges, levels[-1])
         levels.append(_propagate_labels(edges, step_count))
     return _follow_roots(levels).toDF("node", "community")
 
@@ -196,16 +246,24 @@ def _propagate_labels(edges: DataFrame, steps: int) -> Lookup:
     return labels
 
 
-def _contract(edges: DataFrame, roots: Lookup) -> DataFrame:
+def _chunk_count() -> Column:
+    return F.ceil(F.col("degree") / _LINKS_PER_CHUNK).cast("int")
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.withColumns({"node": F.col("other"), "other": F.col("node")})
+
+
+def _collapse(edges: DataFrame, roots: Lookup) -> DataFrame:
     """Replace both ends of each edge by their roots."""
     for _ in range(2):
         rooted = lookup_join(edges, roots, ["node"], spread_by=["other"])
-        edges = rooted.withColumns({"node": F.col("other"), "other": F.col("root")}).drop("root")
+        edges = _reversed(rooted.withColumn("node", F.col("root")).drop("root"))
     return edges
 
 
 def _follow_roots(levels: Sequence[Lookup]) -> DataFrame:
-    """Each node of the first level with what successive contractions made of it."""
+    """Each node of the first level with its root at the last level."""
     members = levels[0].rows.toDF("member", "node")
     for level in levels[1:]:
         joined = lookup_join(members, level, ["node"], "left", spread_by=["member"])

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import user_id
-from chatsieve.graphs.algorithms import both_ways, connected_components, page_rank
+from chatsieve.graphs.algorithms import both_ways, connected_components, count_paths, page_rank
 from chatsieve.operators.policy import mutual_pairs, user_blocks
-from chatsieve.plans.lookups import Lookup, lookup_join
+from chatsieve.plans.lookups import lookup_join
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.tables import read_table
 
@@ -24,53 +24,36 @@ def sender_reputation(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
     """A trust score per user: PageRank over who writes to whom with no block between them."""
-    written = cut(_correspondents(spark, data_dir).toDF("node", "other"))
+    written = cut(_correspondents(spark, data_dir))
     users = both_ways(written).select("node").dropna().distinct()
-    blocks = user_blocks(read_table(spark, data_dir, "block_updates")).drop("seq")
-    links = written.where(F.col("node") != F.col("other")).join(
-        both_ways(blocks.toDF("node", "other")).distinct(), ["node", "other"], "anti"
-    )
+    estranged = both_ways(_blocks(spark, data_dir)).distinct()
+    links = written.where(F.col("node") != F.col("other")).join(estranged, written.columns, "anti")
     return page_rank(users, cut(links), damping, tolerance).withColumnRenamed("node", "user_name")
 
 
 def block_suggestions(spark: SparkSession, data_dir: str, *, min_contacts: int = 2) -> DataFrame:
     """Senders who wrote to a user and whom several of the user's own contacts have blocked.
 
-    That is the size of an intersection: the recipient's contacts with the sender's blockers.
-    Either set can be huge, so each pair walks through the smaller one and looks its members up in
-    the other. As in triangle counting, this bounds the work by edges^1.5 whatever the hubs.
+    A user's contacts are those they wrote to. Senders whom the user already blocks are left out.
     """
-    pair = ["recipient", "suggested_user"]
-    written = _correspondents(spark, data_dir).where(F.col("sender") != F.col("receiver"))
-    contacts = Lookup.of(written.toDF("recipient", "contact"))
-    blocks = user_blocks(read_table(spark, data_dir, "block_updates")).drop("seq").distinct()
-    blockers = Lookup.of(blocks.toDF("contact", "suggested_user"))
-
-    candidates = contacts.rows.toDF("suggested_user", "recipient").join(
-        blockers.join_side.toDF(*pair), pair, "anti"
+    ends = ["node", "other"]
+    wrote = cut(_correspondents(spark, data_dir).where(F.col("node") != F.col("other")))
+    blocks = cut(_blocks(spark, data_dir).distinct())
+    heard_from = wrote.toDF("other", "node").join(blocks, ends, "anti")
+    return (
+        count_paths(heard_from, wrote, blocks)
+        .where(F.col("paths") >= min_contacts)
+        .toDF("recipient", "suggested_user", "blocking_contacts")
     )
-    for members, end in ((blockers, "suggested_user"), (contacts, "recipient")):
-        sizes = members.rows.groupBy(end).agg(F.count("*").alias(f"{end}_size"))
-        large_enough = sizes.where(F.col(f"{end}_size") >= min_contacts)
-        candidates = lookup_join(candidates, large_enough, [end], spread_by=pair)
-    candidates = cut(candidates)
 
-    def common(pairs: DataFrame, walked: Lookup, end: str, probed: Lookup) -> DataFrame:
-        members = lookup_join(pairs, walked, [end], spread_by=pair)
-        shared = lookup_join(members, probed, probed.rows.columns, "semi", spread_by=pair)
-        return shared.select(*pair)
 
-    has_fewer_contacts = F.col("recipient_size") <= F.col("suggested_user_size")
-    return (
-        common(candidates.where(has_fewer_contacts), contacts, "recipient", blockers)
-        .union(common(candidates.where(~has_fewer_contacts), blockers, "suggested_user", contacts))
-        .groupBy(*pair)
-        .agg(F.count("*").alias("blocking_contacts"))
-        .where(F.col("blocking_contacts") >= min_contacts)
-    )
+def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An edge from each user to each one they list, as often as they do."""
+    blocks = user_blocks(read_table(spark, data_dir, "block_updates"))
+    return blocks.select("owner", "blocked_user").toDF("node", "other")
 
 
 def _correspondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of folded sender and receiver; a missing name is null."""
-    names = (user_id(name).alias(name) for name in ("sender", "receiver"))
-    return read_table(spark, data_dir, "messages").select(*names).distinct()
+    """The distinct edges from folded sender to receiver; a missing name is null."""
+    ends = (user_id("sender").alias("node"), user_id("receiver").alias("other"))
+    return read_table(spark, data_dir, "messages").select(*ends).distinct()

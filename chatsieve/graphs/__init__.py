@@ -1 +1 @@
-"""Analyses of the graphs that messages and blocks form. Iterations checkpoint to the shared folder."""
+"""Analyses of the graphs that messages and blocks form."""

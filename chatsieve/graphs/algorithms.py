@@ -41,7 +41,7 @@ class Adjacency:
         return cls(degrees, Lookup.of(chunks))
 
     def expand(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Repeat rows that have a ``node`` and its ``degree`` for each ``neighbour`` of the node."""
+        """Repeat rows that have a ``node`` and its ``degree`` once for each ``neighbour``."""
         chunked = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), _chunk_count())))
         joined = lookup_join(chunked, self.chunks, ["node", "chunk"], spread_by=spread_by)
         return joined.select(*rows.columns, F.explode("neighbours").alias("neighbour"))
@@ -143,17 +143,19 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours in it, with that ``core_degree``.
 
     ``edges`` are distinct, in both directions and cheap to read again. A node's count of
-    surviving neighbours only falls, so a node that has dropped out never comes back.
+    surviving neighbours only falls, so a node that has dropped out never comes back, and after a
+    step that drops many, their edges are dropped for good.
     """
-    survivors = edges
-    size = None
+    survivors, size = edges, None
     while True:
         degrees = survivors.groupBy("node").agg(F.count("*").alias("core_degree"))
-        core = Lookup.of(degrees.where(F.col("core_degree") >= k).withColumnRenamed("node", "other"))
+        core = Lookup.of(degrees.where(F.col("core_degree") >= k).toDF("other", "core_degree"))
         if core.count in (0, size):
             return core.rows.withColumnRenamed("other", "node")
-        size = core.count
         survivors = lookup_join(edges, core, ["other"], "semi", spread_by=["node"])
+        if size is not None and 2 * core.count <= size:
+            edges = survivors = cut(survivors)
+        size = core.count
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -170,10 +172,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     chunk = F.explode(F.sequence(F.lit(0), _chunk_count())).alias("chunk")
     neighbour = F.explode_outer("neighbours").alias("neighbour")
     recipient = F.coalesce("neighbour", "node").alias("node")
+    per_link = F.col("score") / F.col("degree")
     balance = [
         F.max(F.when(is_own, F.col("degree"))).alias("degree"),
         F.max(F.when(is_own, F.col("score"))).alias("previous"),
-        F.sum(F.when(is_own, 0).otherwise(damping * F.col("score") / F.col("degree"))).alias("inflow"),
+        (damping * F.sum(F.when(is_own, 0).otherwise(per_link))).alias("inflow"),
     ]
     actual_surplus = F.col("previous") - F.col("inflow")
     measures = {
@@ -232,7 +235,8 @@ def _propagate_labels(edges: DataFrame, steps: int) -> Lookup:
     ballots = cut(edges.unionByName(loops).groupBy("node", "other").agg(weight.alias("weight")))
     labels = None
     for step in range(steps):
-        votes = ballots.where(is_inner | (F.pmod(F.hash(F.lit(step), "other"), _SITS_OUT_ONE_IN) > 0))
+        takes_part = F.pmod(F.hash(F.lit(step), "other"), _SITS_OUT_ONE_IN) > 0
+        votes = ballots.where(is_inner | takes_part)
         if labels is None:
             votes = votes.withColumn("root", F.col("node"))
         else:

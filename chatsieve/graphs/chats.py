@@ -85,7 +85,8 @@ def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sent"), *outcome_counts())
         .where(F.col("node") != F.col("other"))
     )
-    members = cut(communities(_weighted_ties(traffic), _PROPAGATION_STEPS).toDF("node", "circle_id"))
+    found = communities(_weighted_ties(traffic), _PROPAGATION_STEPS)
+    members = cut(found.toDF("node", "circle_id"))
     circles = _with_dense_rank(cut(_circle_figures(traffic, members)))
     return lookup_join(members, circles, ["circle_id"], spread_by=["node"]).select(
         F.col("node").alias("user_name"), *circles.columns
@@ -101,9 +102,10 @@ def _weighted_ties(traffic: DataFrame) -> DataFrame:
     partners = ties.groupBy("node").count()
     hubs = Lookup.of(partners.where(F.col("count") > _ORDINARY_PARTNERS))
     ties = ties.withColumn("reach", F.lit(_ORDINARY_PARTNERS))
-    swapped = {"node": F.col("other"), "other": F.col("node"), "reach": F.greatest("reach", "count")}
+    swapped = {"node": F.col("other"), "other": F.col("node")}
     for _ in range(2):
-        ties = lookup_join(ties, hubs, ["node"], "left", ["other"]).withColumns(swapped).drop("count")
+        ties = lookup_join(ties, hubs, ["node"], "left", spread_by=["other"]).withColumns(swapped)
+        ties = ties.withColumn("reach", F.greatest("reach", "count")).drop("count")
     weight = F.ceil(_WEIGHT_SCALE * F.log1p("exchanged") / F.col("reach"))
     return ties.select("node", "other", weight.alias("weight"))
 

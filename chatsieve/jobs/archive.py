@@ -42,10 +42,8 @@ def remoderate_archive(
     found = find_revisions(archive.read(), blocks.as_of_today(), words.as_of_today())
     write_partition(found, output_dir, _REVISIONS_TABLE, "version", version)
     revisions = _read_revisions(spark, output_dir)
-    pending = revisions.where(F.col("version") == version)
-    if not pending.isEmpty():
-        changes = {"content": F.col("new_content"), DELETED: F.col("revision") == WITHDRAWN}
-        archive.commit(version, pending.withColumns(changes))
+    changes = {"content": F.col("new_content"), DELETED: F.col("revision") == WITHDRAWN}
+    archive.commit(version, revisions.where(F.col("version") == version).withColumns(changes))
     return revisions.select("seq", "revision", "old_content", "new_content")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.operators.policy import Clock, block_rules, word_rules
 from chatsieve.operators.records import accepted, dead_letters, decode_records, read_own_messages
-from chatsieve.operators.relay import moderate_records
+from chatsieve.operators.relay import fail_on_bad_record, moderate_records
 from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
 from chatsieve.sources.schemas import SCHEMAS
@@ -23,12 +23,15 @@ def moderate_topics(
     output_dir: str | None = None,
     *,
     clock: Clock = Clock.TIMESTAMP,
+    strict: bool = False,
     broker: str | None = None,
 ) -> DataFrame:
     """Backfill from a topic archive: moderate each message under the policy at its timestamp.
 
     One pass over the messages writes the blocked, unblocked and processed topics. Rejected records
     go, with reason and raw bytes, to their topic's quarantine, such as ``new_messages.quarantine``.
+    With ``strict`` such a record fails the job instead, and nothing is published.
+
     Offsets compare only within a partition, so the clock is ``TIMESTAMP`` or ``SNAPSHOT``.
     Returns each routed message with the topic in which it ended.
     """
@@ -38,6 +41,8 @@ def moderate_topics(
     words = word_rules(accepted(updates, topics.WORD_FLAGS), clock)
     messages = decode_records(topics.read_topics(spark, data_dir, [topics.NEW_MESSAGES]).distinct())
     outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates).distinct())
+    if strict:
+        outgoing = fail_on_bad_record(outgoing)
     topics.write_topics(outgoing, output_dir, OUTPUT_TOPICS, broker=broker)
     return read_routed(spark, output_dir)
 

@@ -6,20 +6,28 @@ and ``status=quarantined`` with the reason and raw bytes of each refused record.
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chatsieve.operators.records import ACCEPTED, QUARANTINED, decode_records, sort_out
+from chatsieve.operators.records import ACCEPTED, QUARANTINED, accepted, decode_records, sort_out
 from chatsieve.plans.lookups import lookup_join
-from chatsieve.plans.scratch import fresh_dir
+from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
+from chatsieve.sources.schemas import SCHEMAS
 from chatsieve.sources.store import Store
 from chatsieve.sources.tables import read_output, write_partition, write_routes, write_table
 
 logger = logging.getLogger(__name__)
 
 _PARTITION = ["topic", "partition_id"]
+_LOG_OF_TOPIC = {
+    topics.NEW_MESSAGES: "messages",
+    topics.BLOCK_LISTS: "block_updates",
+    topics.WORD_FLAGS: "word_updates",
+}
 
 
 class StoppedOnBadInput(RuntimeError):
@@ -35,7 +43,7 @@ def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def decode_block_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest block-list records into the typed table ``user_info``; lists stay as they were sent."""
+    """Ingest block-list records into the typed table ``user_info``; lists stay as sent."""
     fields = ["record_key", "user_name", "blocked_users"]
     return _ingest(spark, data_dir, output_dir, topics.BLOCK_LISTS, fields)
 
@@ -47,7 +55,32 @@ def decode_word_updates(
     return _ingest(spark, data_dir, output_dir, topics.WORD_FLAGS, ["word", "banned"])
 
 
-def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a topic archive into the three logs, so that every report can run on it.
+
+    Topics share no order, so ``seq`` is assigned by timestamp, updates first on ties and then by
+    position. Records are validated as everywhere else; ``rejected_records`` lists those left out.
+    Each row keeps its source position, and the result maps all positions to their ``seq``.
+    """
+    output_dir = output_dir or fresh_dir(spark, "import_topics")
+    is_message = F.col("topic") == topics.NEW_MESSAGES
+    numbered = cut(
+        topics.read_topics(spark, data_dir, list(_LOG_OF_TOPIC))
+        .distinct()
+        .orderBy("ts", is_message, "topic", *topics.POSITION)
+        .withColumn("seq", F.monotonically_increasing_id())
+    )
+    sources = []
+    for topic, log in _LOG_OF_TOPIC.items():
+        columns = [*StructType.fromDDL(SCHEMAS[log]).names, "topic", *topics.POSITION]
+        rows = accepted(decode_records(numbered), topic).select(*columns)
+        sources.append(write_table(rows, output_dir, log).select("topic", *topics.POSITION, "seq"))
+    return reduce(lambda a, b: a.union(b), sources)
+
+
+def rejected_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fill the dead-letter table ``quarantine`` with the bad records of all topics.
 
     Repeats are removed after validation, so only the bad records are shuffled.

@@ -92,7 +92,8 @@ def export_logs(
     """
     output_dir = output_dir or fresh_dir(spark, "export_logs")
     exported = [topics.NEW_MESSAGES, *topics.POLICY_TOPICS]
-    records = encode_messages(read_texts(spark, data_dir)).union(read_policy_records(spark, data_dir))
+    messages = encode_messages(read_texts(spark, data_dir))
+    records = messages.union(read_policy_records(spark, data_dir))
     topics.write_topics(records, output_dir, exported, broker=broker)
     value = F.col("value_bytes")
     text = F.when(F.col("topic") == topics.WORD_FLAGS, F.hex(value)).otherwise(value.cast("string"))

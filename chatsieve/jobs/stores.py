@@ -27,7 +27,9 @@ def merge_block_store(
     return _upsert_changed(store, merged.drop("updates", "last_seq"))
 
 
-def merge_word_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_word_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the stored word flags up to date; return all words with what became of each."""
     store = open_word_store(spark, output_dir or fresh_dir(spark, "merge_word_store"))
     store.commit(0, read_table(spark, data_dir, "stored_word_flags"))

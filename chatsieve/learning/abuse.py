@@ -45,6 +45,7 @@ def _with_terms(messages: DataFrame) -> DataFrame:
     """A text's folded words, and their endings, which carry over to words never seen before."""
     words = letter_runs(fold(F.coalesce("content", F.lit(""))))
     endings = F.transform(
-        "terms", lambda word: F.concat(F.lit("-"), F.substring(word, -_ENDING_LENGTH, _ENDING_LENGTH))
+        "terms", lambda word: F.concat(F.lit("-"), F.right(word, F.lit(_ENDING_LENGTH)))
     )
-    return messages.select("*", once(words, "terms")).withColumn("terms", F.concat("terms", endings))
+    with_words = messages.select("*", once(words, "terms"))
+    return with_words.withColumn("terms", F.concat("terms", endings))

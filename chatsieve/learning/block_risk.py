@@ -2,14 +2,14 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.functions.times import DAY, WEEK
 from chatsieve.learning.classifiers import fit_classifier, report_quality, with_probability
 from chatsieve.operators.masking import mask_words
-from chatsieve.operators.policy import BLOCK_PAIR, Clock, block_pairs, word_rules
+from chatsieve.operators.policy import BLOCK_PAIR, Clock, Rules, block_pairs, word_rules
 from chatsieve.plans.lookups import lookup_join
 from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources.tables import read_table, read_texts
@@ -19,21 +19,18 @@ _WEEK_MICROS = WEEK * 1_000_000
 
 FEATURES = (
     "volume",
-    "recent_volume",
-    "offences",
+    "offence_volume",
     "recent_offences",
-    "offence_share",
-    "silence",
-    "sender_pairs",
+    "blocks_recipient",
     "sender_block_rate",
-    "sender_offence_rate",
-    "owner_pairs",
-    "owner_block_rate",
-    "owner_offence_rate",
+    "sender_rudeness",
+    "recipient_popularity",
 )
 
 
-def learn_block_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_block_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ``risk`` that each sender who is not yet blocked by a key will be within a week.
 
     The prediction is made a week before the newest message, from earlier rows only, and
@@ -78,34 +75,51 @@ def pair_features(
     Cutoffs are in microseconds since the epoch, and features use only rows before them. ``since``
     is when the pair was blocked, if ever. An offence is a message with a word banned at the time.
     """
+    blocks = cut(block_pairs(block_updates, Clock.TIMESTAMP))
+    words = word_rules(word_updates, Clock.TIMESTAMP)
+    known = cut(_pair_history(messages, words, cutoffs).join(blocks, list(BLOCK_PAIR), "left"))
+
+    def before_cutoff(tick: str) -> Column:
+        return F.coalesce(F.col(tick) < F.col("cutoff"), F.lit(False))
+
+    # The added constants keep a sender of one or two messages from looking extreme.
+    senders = known.groupBy("cutoff", "blocked_user").agg(
+        (F.count_if(before_cutoff("since")) / (F.count("*") + 1)).alias("sender_block_rate"),
+        F.sqrt(F.sum("offences") / (F.sum("sent") + 3)).alias("sender_rudeness"),
+    )
+    recipients = known.groupBy("cutoff", "record_key").agg(
+        F.log1p(F.count("*")).alias("recipient_popularity")
+    )
+    reverse_blocks = blocks.groupBy(
+        fold("record_key").alias("blocked_user"), F.col("blocked_user").alias("recipient")
+    ).agg(F.min("since").alias("reverse_since"))
+
+    pairs = known.where(~before_cutoff("since")).withColumn("recipient", fold("record_key"))
+    for table in (senders, recipients, reverse_blocks):
+        pairs = lookup_join(pairs, table, table.columns[:2], "left", spread_by=BLOCK_PAIR)
+    return pairs.withColumns(
+        {
+            "volume": F.log1p("sent"),
+            "offence_volume": F.log1p("offences"),
+            "blocks_recipient": before_cutoff("reverse_since"),
+        }
+    )
+
+
+def _pair_history(messages: DataFrame, words: Rules, cutoffs: list[int]) -> DataFrame:
+    """What each pair had sent by each cutoff. An offence's recency halves with every day."""
     age_days = (F.col("cutoff") - F.unix_micros("ts")) / _DAY_MICROS
-    freshness = F.pow(0.5, age_days)
     is_offence = F.col("hits") > 0
-    history = (
-        mask_words(
-            messages.dropna(subset=["record_key", "sender"]).where(F.unix_micros("ts") < max(cutoffs)),
-            word_rules(word_updates, Clock.TIMESTAMP),
-        )
+    recency = F.when(is_offence, F.pow(0.5, age_days)).otherwise(0)
+    past = messages.where(F.unix_micros("ts") < max(cutoffs))
+    return (
+        mask_words(past.dropna(subset=["record_key", "sender"]), words)
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .where(age_days > 0)
         .groupBy("cutoff", "record_key", fold("sender").alias("blocked_user"))
         .agg(
-            F.log1p(F.count("*")).alias("volume"),
-            F.log1p(F.sum(freshness)).alias("recent_volume"),
-            F.log1p(F.count_if(is_offence)).alias("offences"),
-            F.log1p(F.sum(freshness * is_offence.cast("int"))).alias("recent_offences"),
-            F.avg(is_offence.cast("int")).alias("offence_share"),
-            F.log1p(F.min(age_days)).alias("silence"),
+            F.count("*").alias("sent"),
+            F.count_if(is_offence).alias("offences"),
+            F.log1p(F.sum(recency)).alias("recent_offences"),
         )
     )
-    was_blocked = F.coalesce(F.col("since") < F.col("cutoff"), F.lit(False))
-    known = cut(history.join(block_pairs(block_updates, Clock.TIMESTAMP), list(BLOCK_PAIR), "left"))
-    pairs = known.where(~was_blocked)
-    for role, name in (("sender", "blocked_user"), ("owner", "record_key")):
-        habits = known.groupBy("cutoff", name).agg(
-            F.log1p(F.count("*")).alias(f"{role}_pairs"),
-            (F.count_if(was_blocked) / (F.count("*") + 1)).alias(f"{role}_block_rate"),
-            (F.sum("offence_share") / (F.count("*") + 1)).alias(f"{role}_offence_rate"),
-        )
-        pairs = lookup_join(pairs, habits, ["cutoff", name], spread_by=BLOCK_PAIR)
-    return pairs

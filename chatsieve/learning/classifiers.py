@@ -42,11 +42,12 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFr
     """Add the probability of class 1 as the column ``name``."""
     if not model.stages:
         return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
 def report_quality(tested: DataFrame, score: str, output_dir: str) -> None:
-    """Log and write how well ``score`` ranks ``label``: class sizes and area under the ROC curve."""
+    """Log and write how well ``score`` ranks ``label``: class sizes and area under the ROC."""
     tested, classes = _with_class_sizes(tested.select(score, "label"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
     area = evaluator.evaluate(tested) if all(classes.values()) else None

@@ -23,7 +23,7 @@ def learn_sender_segments(
     segments: int = 5,
     seed: int = 42,
 ) -> DataFrame:
-    """Put each sender in a ``segment`` by k-means, to tell ordinary users, pests and spammers apart.
+    """Cluster senders by k-means, to tell ordinary users, pests and spammers apart.
 
     The saved ``model`` holds the scaling and the centres, and applies to ``sender_profiles``.
     """

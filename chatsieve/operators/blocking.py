@@ -10,7 +10,10 @@ from chatsieve.plans.lookups import Lookup, lookup_join
 
 
 def join_block_pairs(
-    messages: DataFrame, pairs: DataFrame | Lookup, how: str = "inner", ids: Sequence[str] = ("seq",)
+    messages: DataFrame,
+    pairs: DataFrame | Lookup,
+    how: str = "inner",
+    ids: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """Join messages to a table with one row per block pair.
 

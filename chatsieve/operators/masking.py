@@ -56,8 +56,9 @@ def mask_positions(
 ) -> DataFrame:
     """Like ``mask_words``, for hits that were chosen from the messages' ``token_rows``."""
     positions = hits.groupBy(*ids).agg(F.sort_array(F.collect_list("position")).alias("_positions"))
-    text = F.rtrim("content") if only is None else F.when(only, F.rtrim("content"))
-    has_hits = F.col("_positions").isNotNull() & text.isNotNull()
+    only = F.lit(True) if only is None else only
+    text = F.when(only, F.rtrim("content"))
+    has_hits = F.col("_positions").isNotNull() & only
     masked = F.when(has_hits, _with_masks_at(F.col("_pieces"), F.col("_positions"))).otherwise(text)
     return (
         messages.join(positions.hint("merge"), list(ids), "left")
@@ -88,7 +89,7 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
     message apart and shuffle it together again. The function refers to nothing in this package,
     so executors do not need it installed.
     """
-    shared = messages.sparkSession.sparkContext.broadcast(words.table.rows.toArrow())
+    shared = words.table.arrow_broadcast
     mask = MASK
 
     @F.arrow_udf("text string, hits int")
@@ -109,8 +110,9 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
         return pa.StructArray.from_arrays([changed, hits], ["text", "hits"])
 
     text = F.when(only, F.rtrim("content"))
-    masked = once(mask_texts(text, words.clock.message_tick()), "_changed", "hits")
-    return messages.select("*", masked).select(
+    # Arrow refuses bytes that are not UTF-8, and one such text must not stop a whole job.
+    masked = mask_texts(F.make_valid_utf8(text), words.clock.message_tick())
+    return messages.select("*", once(masked, "_changed", "hits")).select(
         *messages.columns,
         F.coalesce("_changed", text).alias("masked_content"),
         "hits",

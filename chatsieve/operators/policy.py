@@ -80,7 +80,7 @@ def block_pairs(block_updates: DataFrame, clock: Clock = Clock.ARRIVAL) -> DataF
 
 
 def user_blocks(block_updates: DataFrame) -> DataFrame:
-    """Each time that an ``owner`` listed a different ``blocked_user``, both folded and not empty."""
+    """Each listing of a ``blocked_user`` by a different ``owner``, both folded and not empty."""
     return (
         list_entries(block_updates)
         .select(user_id("record_key").alias("owner"), "blocked_user", "seq")

@@ -131,12 +131,13 @@ def forward(messages: DataFrame, goes_to: Mapping[str, Column]) -> DataFrame:
     targets = [F.when(condition, topic) for topic, condition in goes_to.items()]
     targets.append(F.when(F.col("reason").isNotNull(), _quarantine_topic()))
     is_processed = F.col("target") == topics.PROCESSED_MESSAGES
+    text = F.when(is_processed, F.col("masked_content")).otherwise(F.col("content"))
     is_dead = ~F.col("target").isin(*goes_to)
     value = F.when(is_dead, F.col("value_bytes")).otherwise(message_json().cast("binary"))
     return (
         messages.withColumn("target", F.explode(F.array(*targets)))
         .where(F.col("target").isNotNull())
-        .withColumn("content", F.when(is_processed, F.col("masked_content")).otherwise(F.col("content")))
+        .withColumn("content", text)
         .withColumns({"topic": F.col("target"), "value_bytes": value})
         .select(*topics.RECORD_COLUMNS, F.when(is_dead, F.col("reason")).alias("reason"))
     )

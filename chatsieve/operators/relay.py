@@ -39,6 +39,13 @@ def mask_records(decoded: DataFrame, words: Rules) -> DataFrame:
     return forward(masked, {topics.PROCESSED_MESSAGES: is_accepted()})
 
 
+def fail_on_bad_record(outgoing: DataFrame) -> DataFrame:
+    """Make the write of these records fail, publishing nothing, if one is bound for quarantine."""
+    template = "%s: partition %d, offset %d is %s"
+    where = F.format_string(template, "topic", *topics.POSITION, "reason")
+    return outgoing.withColumn("reason", F.assert_true(F.isnull("reason"), where).cast("string"))
+
+
 def _ready_for(decoded: DataFrame, *policy: Rules) -> DataFrame:
     """A policy that is too large to broadcast makes several passes, so decode only once."""
     return decoded if all(rules.table.fits_broadcast for rules in policy) else cut(decoded)

@@ -7,7 +7,9 @@ it both sides are shuffled, with the rows of hot keys spread over many tasks.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
@@ -63,6 +65,13 @@ class Lookup:
         """The rows, marked for the join strategy that their measured size allows."""
         return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
+    @cached_property
+    def arrow_broadcast(self) -> Broadcast:
+        """The rows as an Arrow table on every executor, for a table that fits a broadcast."""
+        if not self.fits_broadcast:
+            raise ValueError(f"A table of {self.bytes} bytes is too large to broadcast")
+        return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
+
 
 def lookup_join(
     facts: DataFrame,
@@ -113,6 +122,6 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 8
     if isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes_of(item, kind.elementType))
+        content = F.aggregate(value, F.lit(0), lambda n, x: n + _bytes_of(x, kind.elementType))
         return F.coalesce(content, F.lit(0)) + 8
     return F.lit(8)

@@ -60,7 +60,9 @@ def with_preceding(
     )
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
+) -> DataFrame:
     """The first ``n`` rows of each group with their ``place``, from 1.
 
     Spark applies the limit before the shuffle, so a task sends at most ``n`` rows of any group.

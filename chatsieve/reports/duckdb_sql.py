@@ -127,7 +127,8 @@ FROM banned LEFT JOIN shown ON token = word AND since < seq GROUP BY word"""
 
 _STILL_BANNED = f"""EXISTS (
     SELECT 1 FROM ({BAN_INTERVALS}) p
-    WHERE lower(upper(p.word)) = m.token AND from_seq < m.seq AND coalesce(to_seq >= m.seq, true))"""
+    WHERE lower(upper(p.word)) = m.token
+      AND from_seq < m.seq AND coalesce(to_seq >= m.seq, true))"""
 
 LIFTED_WORD_OVERMASKING = f"""
 WITH {TOKENS}
@@ -358,3 +359,27 @@ SELECT utc_day,
            AS place,
        token, message_count, previous_count
 FROM compared WHERE message_count > previous_count QUALIFY place <= 10"""
+
+_DELIVERIES = f"""{moderated(ON_ARRIVAL)},
+deliveries AS (
+    SELECT * FROM (
+        SELECT seq, ts, lower(upper(sender)) AS sender, lower(upper(receiver)) AS receiver, hits
+        FROM moderated WHERE outcome = 'delivered')
+    WHERE sender <> '' AND receiver <> '' AND sender <> receiver)"""
+
+UNANSWERED_STREAKS = f"""
+WITH {_DELIVERIES},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY list_sort([sender, receiver]) ORDER BY seq)
+              - row_number() OVER (PARTITION BY sender, receiver ORDER BY seq) AS answers_so_far
+    FROM deliveries)
+SELECT sender, receiver, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS message_count,
+       count(*) FILTER (hits > 0) AS masked
+FROM numbered GROUP BY sender, receiver, answers_so_far HAVING count(*) >= 5"""
+
+PILE_ONS = f"""
+WITH {_DELIVERIES}
+SELECT receiver, {utc("ts")}::DATE AS utc_day,
+       count(DISTINCT sender) FILTER (hits > 0) AS offenders, count(DISTINCT sender) AS senders,
+       count(*) FILTER (hits > 0) AS masked
+FROM deliveries GROUP BY 1, 2 HAVING offenders >= 3 AND 2 * offenders >= senders"""

@@ -1,6 +1,6 @@
 """The health of the service: whether it finished its work, and whether its input is whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.times import MINUTE, floor_time
@@ -45,7 +45,9 @@ def receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = read_table(spark, data_dir, "receipts").select("seq", "finished_ts")
     count = F.col("receipt_count")
     finding = (
-        F.when(~F.col("was_sent"), "stray").when(count == 0, "unfinished").when(count > 1, "repeated")
+        F.when(~F.col("was_sent"), "stray")
+        .when(count == 0, "unfinished")
+        .when(count > 1, "repeated")
     )
     return (
         receipts.unionByName(sent, allowMissingColumns=True)
@@ -105,3 +107,29 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(ts < F.col("latest_ts")).alias("out_of_order"),
         )
     )
+
+
+def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the keyed records of each topic partition are shared among their keys.
+
+    ``top_key`` has the most records, and so is the cause if the partition lags. ``split_keys``
+    also occur in another partition of the topic. A broker keeps order only within a partition, so
+    a consumer may see such a key's messages, or a word's ban and lift, in the wrong order.
+    """
+    key, records = F.col("key_bytes"), F.col("records")
+    busiest = F.min_by(key, F.struct(-records, key))
+    return (
+        topics.read_topics(spark, data_dir)
+        .where(key.isNotNull())
+        .groupBy("topic", "partition_id", key)
+        .agg(F.count_distinct("record_offset").alias("records"))
+        .withColumn("partitions", F.count("*").over(Window.partitionBy("topic", key)))
+        .groupBy("topic", "partition_id")
+        .agg(
+            F.sum(records).alias("records"),
+            F.count("*").alias("keys"),
+            F.make_valid_utf8(busiest.cast("string")).alias("top_key"),
+            F.max(records).alias("top_key_records"),
+            F.count_if(F.col("partitions") > 1).alias("split_keys"),
+        )
+    )

@@ -120,7 +120,7 @@ def block_evasion_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "record_key", "sender", "blocked", fingerprint("record_key", "content").alias("text")
     )
     first_blocked = flagged.where("blocked").groupBy("text").agg(F.min("seq").alias("since"))
-    copies = cut(lookup_join(flagged, first_blocked, ["text"]).where(F.col("seq") >= F.col("since")))
+    copies = cut(lookup_join(flagged, first_blocked, ["text"]).where("seq >= since"))
     if_blocked = F.when(F.col("blocked"), F.struct("seq", "sender"))
     return (
         with_preceding(copies, ["text"], ["seq"], maxima={"original": if_blocked})

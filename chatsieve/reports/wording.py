@@ -33,7 +33,9 @@ def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_listed(count_words(read_texts(spark, data_dir), "content"), "word", listed)
 
 
-def sample_words(spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = 42) -> DataFrame:
+def sample_words(
+    spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = 42
+) -> DataFrame:
     """A sample of unlisted words to look over, which anyone can reproduce from the seed."""
     return draw_words(unlisted_words(spark, data_dir), size, seed)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,7 +23,10 @@ def build_session(
     app_name: str = "chatsieve", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. ``settings`` win over ``spark-submit``'s, and those over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    given = list((settings or {}).items())
+    # A SparkConf sees what was passed to spark-submit only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()

@@ -72,7 +72,8 @@ class BlockFilter:
             .withColumns(_address(F.col("hash"), self.shard_count))
         )
         all_set = F.get("words", "slot").bitwiseAND(F.col("bits")) == F.col("bits")
-        return lookup_join(addressed, self.shards, ["shard"]).where(all_set).select(*messages.columns)
+        probed = lookup_join(addressed, self.shards, ["shard"])
+        return probed.where(all_set).select(*messages.columns)
 
 
 def approx_block_filter(

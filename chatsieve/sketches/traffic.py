@@ -1,4 +1,4 @@
-"""Reach, latency and the commonest tokens. Each task sends a summary of fixed size, not its rows."""
+"""Reach, latency and the commonest tokens, from sketches of fixed size."""
 
 from datetime import date
 from math import ceil
@@ -60,7 +60,8 @@ def approx_daily_reach(
 
 def reach_between(spark: SparkSession, output_dir: str, first: date, last: date) -> DataFrame:
     """One row of estimated ``senders`` and ``pairs`` for a range of days, both ends included."""
-    sketches = read_output(spark, output_dir, REACH_TABLE, "utc_day date, senders binary, pairs binary")
+    schema = "utc_day date, senders binary, pairs binary"
+    sketches = read_output(spark, output_dir, REACH_TABLE, schema)
     estimates = (_distinct(F.col(name)).alias(name) for name in ("senders", "pairs"))
     return sketches.where(F.col("utc_day").between(first, last)).agg(*estimates)
 

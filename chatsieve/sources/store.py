@@ -1,13 +1,13 @@
 """A keyed Parquet table that takes upserts safely, for policy and other state kept across runs."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatsieve.plans.lookups import lookup_join
-from chatsieve.plans.scratch import cut_and_measure
 from chatsieve.sources.files import Location
 from chatsieve.sources.tables import empty_table
 
@@ -16,7 +16,16 @@ DELETED = "deleted"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
-_Part = tuple[int, str]
+
+class _Part(NamedTuple):
+    """A folder of the store. Parts sort by version, a snapshot after that version's changes."""
+
+    version: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}-{self.version}"
 
 
 class Store:
@@ -24,7 +33,7 @@ class Store:
 
     A commit writes only its changed rows, to a folder of its own, and then a marker file. Readers
     see marked folders only, so a stop at any moment leaves the old or the new state. Committing
-    a version again does nothing, which makes a stream's batch id a safe version number.
+    no rows, or a version again, does nothing. So a stream's batch id is a safe version number.
 
     The newest row of a key wins, and one with ``deleted`` set removes the key. With ``combine``,
     an aggregate such as ``F.min``, the values of all commits are combined instead.
@@ -45,6 +54,7 @@ class Store:
     ):
         self._spark = spark
         self._location = location
+        self._markers = f"{location}/_committed"
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
@@ -54,46 +64,54 @@ class Store:
         self._written: list[_Part] = []
         self.keep_from: int | None = None
 
-    def latest_version(self) -> int:
-        """The number of the last commit, or -1 for a store without any."""
-        return max((version for version, _ in self._parts()), default=-1)
+    def latest_version(self, up_to: int | None = None) -> int:
+        """The number of the last commit that changed something, or -1 if none has."""
+        return max((part.version for part in self._parts(up_to)), default=-1)
 
     def size(self, version: int | None = None) -> int:
         """The bytes on disk that a read of ``version`` goes through."""
         return sum(Location(self._spark, self._folder(p)).size() for p in self._parts(version))
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The state after ``version``, by default the latest.
 
-        ``matching`` has some or all key columns. Only rows that agree with one of its rows are
-        merged and returned, so a small batch does not shuffle a large store.
+        Two filters apply before commits are merged, so that a small batch does not shuffle a
+        large store. ``matching`` has some or all key columns, and keeps the rows that agree with
+        one of its own. ``where`` reaches the scan; once true of a key, it must stay true.
         """
         parts = self._parts(version)
         if not parts:
             return empty_table(self._spark, self._schema)
         stored_schema = f"{self._schema}, {DELETED} boolean, version bigint"
         rows = self._spark.read.schema(stored_schema).parquet(*map(self._folder, parts))
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "semi", self._keys)
         if len(parts) > 1:
-            rows = self._merge(rows, base_version=parts[0][0])
+            rows = self._merge(rows, base_version=parts[0].version)
         return rows.where(~F.col(DELETED)).select(*self._columns)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Apply ``changes``, at most one row per key, unless ``version`` is already committed."""
         if version <= self.latest_version():
             return
-        self._write((version, _CHANGES), changes)
-        parts = self._parts()
-        if len(parts) > self._snapshot_every:
-            self._write((version, _SNAPSHOT), self.read())
-            self._remove_own_parts_before(self._parts(self._oldest_needed(version))[:1])
+        part = _Part(version, _CHANGES)
+        if self._write(part, changes) == 0:
+            Location(self._spark, self._folder(part)).remove()
+            return
+        self._mark(part)
+        if len(self._parts()) > self._snapshot_every:
+            self._take_snapshot(version)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Apply ``changes`` as the next version; without any, leave the store as it is."""
-        changes, found = cut_and_measure(changes, count=F.count("*"))
-        if found["count"]:
-            self.commit(self.latest_version() + 1, changes)
+        """Apply ``changes`` as the next version."""
+        self.commit(self.latest_version() + 1, changes)
 
     def _merge(self, rows: DataFrame, base_version: int) -> DataFrame:
         if self._combine is not None:
@@ -110,32 +128,37 @@ class Store:
 
     def _parts(self, version: int | None = None) -> list[_Part]:
         """What makes up ``version``: the last snapshot, if any, and the changes after it."""
-        markers = (name.split("-") for name in Location(self._spark, self._marker()).names())
-        parts = sorted((int(number), kind) for kind, number in markers)
-        parts = [part for part in parts if version is None or part[0] <= version]
-        start = max((i for i, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)
+        markers = (name.split("-") for name in Location(self._spark, self._markers).names())
+        parts = sorted(_Part(int(number), kind) for kind, number in markers)
+        parts = [part for part in parts if version is None or part.version <= version]
+        start = max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
         return parts[start:]
 
-    def _write(self, part: _Part, rows: DataFrame) -> None:
+    def _write(self, part: _Part, rows: DataFrame) -> int:
+        """Write a part, which nobody sees yet, and return its number of rows."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        version = F.lit(part[0]).cast("bigint")
+        version = F.lit(part.version).cast("bigint")
         stored = rows.select(*self._columns, deleted.alias(DELETED), version.alias("version"))
-        stored.write.mode("overwrite").parquet(self._folder(part))
-        Location(self._spark, self._marker(part)).touch()
+        tally = Observation()
+        counted = stored.observe(tally, F.count("*").alias("rows"))
+        counted.write.mode("overwrite").parquet(self._folder(part))
+        return tally.get["rows"]
+
+    def _mark(self, part: _Part) -> None:
+        Location(self._spark, f"{self._markers}/{part.name}").touch()
         self._written.append(part)
 
-    def _oldest_needed(self, version: int) -> int:
-        """A retry of the batch that committed ``version`` starts from the version before it."""
-        return version - 1 if self.keep_from is None else min(version - 1, self.keep_from)
-
-    def _remove_own_parts_before(self, first_needed: Sequence[_Part]) -> None:
-        for part in [p for p in self._written if any(p < needed for needed in first_needed)]:
-            Location(self._spark, self._marker(part)).remove()
-            Location(self._spark, self._folder(part)).remove()
-            self._written.remove(part)
+    def _take_snapshot(self, version: int) -> None:
+        snapshot = _Part(version, _SNAPSHOT)
+        self._write(snapshot, self.read())
+        self._mark(snapshot)
+        # A retry of the batch that committed this version starts from the version before it.
+        oldest = version - 1 if self.keep_from is None else min(version - 1, self.keep_from)
+        needed = self._parts(oldest)
+        while needed and self._written[0] < needed[0]:
+            replaced = self._written.pop(0)
+            Location(self._spark, f"{self._markers}/{replaced.name}").remove()
+            Location(self._spark, self._folder(replaced)).remove()
 
     def _folder(self, part: _Part) -> str:
-        return f"{self._location}/{part[1]}-{part[0]}"
-
-    def _marker(self, part: _Part | None = None) -> str:
-        return f"{self._location}/_committed" + (f"/{part[1]}-{part[0]}" if part else "")
+        return f"{self._location}/{part.name}"

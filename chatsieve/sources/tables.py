@@ -78,7 +78,8 @@ def write_table(
 
 def write_partition(rows: DataFrame, folder: str, name: str, column: str, value: object) -> None:
     """Replace the one partition ``column=value`` of a table, even with no rows."""
-    rows.drop(column).write.mode("overwrite").parquet(f"{table_path(folder, name)}/{column}={value}")
+    partition = f"{table_path(folder, name)}/{column}={value}"
+    rows.drop(column).write.mode("overwrite").parquet(partition)
 
 
 def write_routes(

@@ -7,6 +7,7 @@ verdicts and lets anyone look up afterwards which policy a batch saw.
 """
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from chatsieve.operators.relay import moderate_records
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
-from chatsieve.streaming.runner import BatchHandler, Pace, StreamJob
+from chatsieve.streaming.runner import BACKLOG, BatchHandler, Pace, StreamJob
 
 
 class LiveService:
@@ -48,10 +49,12 @@ class LiveService:
     def __enter__(self) -> "LiveService":
         """Load the policy that is already there, and only then let messages in."""
         try:
-            self._follow_policy(topics.BLOCK_LISTS, self._policy.learn_blocks)
-            self._follow_policy(topics.WORD_FLAGS, self._policy.learn_words)
-            self.catch_up()
-            self._follow(topics.NEW_MESSAGES, self._moderate)
+            self._follow_policy(BACKLOG)
+            for loading in self._queries:
+                loading.awaitTermination()
+            self._queries.clear()
+            self._follow(topics.NEW_MESSAGES, self._moderate, self._job.pace)
+            self._follow_policy(self._job.pace)
         except BaseException:
             self.__exit__()
             raise
@@ -62,7 +65,7 @@ class LiveService:
             self._queries.pop().stop()
 
     def catch_up(self) -> None:
-        """Wait until everything that has landed so far has been processed."""
+        """Wait until each query has run out of input, which on a busy topic may be never."""
         for query in self._queries:
             query.processAllAvailable()
 
@@ -78,22 +81,26 @@ class LiveService:
         """Each message published so far, with the topic in which it ended."""
         return read_routed(self._job.spark, self._job.output_dir)
 
-    def _follow(self, topic: str, handle_decoded: BatchHandler) -> None:
+    def _follow(self, topic: str, handle_decoded: BatchHandler, pace: Pace) -> None:
         seen = SeenPositions(self._job, f"positions_{topic}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             handle_decoded(decode_records(seen.take_new(batch, batch_id)), batch_id)
 
         stream = topics.stream_topics(self._job.spark, self._source, [topic])
-        self._queries.append(self._job.start(stream, handle, topic))
+        self._queries.append(self._job.start(stream, handle, topic, pace))
 
-    def _follow_policy(self, topic: str, learn: BatchHandler) -> None:
-        def handle(decoded: DataFrame, batch_id: int) -> None:
-            updates = cut(decoded)
-            learn(accepted(updates, topic), batch_id)
-            self._publish(dead_letters(updates), topics.quarantine_of(topic), batch_id)
+    def _follow_policy(self, pace: Pace) -> None:
+        for topic in topics.POLICY_TOPICS:
+            self._follow(topic, partial(self._learn, topic), pace)
 
-        self._follow(topic, handle)
+    def _learn(self, topic: str, decoded: DataFrame, batch_id: int) -> None:
+        updates = cut(decoded)
+        if topic == topics.BLOCK_LISTS:
+            self._policy.learn_blocks(accepted(updates, topic), batch_id)
+        else:
+            self._policy.learn_words(accepted(updates, topic), batch_id)
+        self._publish(dead_letters(updates), topics.quarantine_of(topic), batch_id)
 
     def _moderate(self, messages: DataFrame, batch_id: int) -> None:
         versions = self._versions_for(batch_id)

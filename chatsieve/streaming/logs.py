@@ -57,7 +57,8 @@ def stream_moderate(
 
     job.run(_joint_stream(job, data_dir, "block_updates", "word_updates"), handle)
     schema = (
-        "seq bigint, record_key string, receiver string, sender string, route string, content string"
+        "seq bigint, record_key string, receiver string, sender string, route string,"
+        " content string"
     )
     final = job.read(ROUTED_TABLE, schema).where(F.col("route") != UNBLOCKED)
     return final.withColumnRenamed("route", "outcome")
@@ -158,6 +159,7 @@ def _with_unblocked_copies(moderated: DataFrame) -> DataFrame:
     """Each message under its outcome, and as it was sent if it passed the blocking stage."""
     passed = F.col("sender").isNotNull() & ~F.col("blocked")
     routes = F.array_compact(F.array("outcome", F.when(passed, UNBLOCKED)))
-    text = F.when(F.col("route") == UNBLOCKED, F.col("original_content")).otherwise(F.col("content"))
+    is_copy = F.col("route") == UNBLOCKED
+    text = F.when(is_copy, F.col("original_content")).otherwise(F.col("content"))
     routed = moderated.withColumn("route", F.explode(routes)).withColumn("content", text)
     return routed.drop("original_content", "outcome", "hits")

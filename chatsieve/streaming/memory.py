@@ -24,6 +24,7 @@ class PolicyMemory:
     def __init__(self, job: StreamJob, clock: Clock):
         self._spark = job.spark
         self._clock = clock
+        self._prepared: dict[Store, tuple[int, Rules]] = {}
         pair_schema = "record_key string, blocked_user string, since bigint"
         self.blocks = job.state("block_pairs", pair_schema, BLOCK_PAIR, F.min)
         self.words = job.state("banned_words", "word string, since bigint", ["word"], F.min)
@@ -39,12 +40,20 @@ class PolicyMemory:
         return self._rules(self.blocks, version, pairs)
 
     def words_for(self, messages: DataFrame, version: int) -> Rules:
-        return self._rules(self.words, version, token_rows(messages.select("content")).select("word"))
+        words = token_rows(messages.select("content")).select("word")
+        return self._rules(self.words, version, words)
 
     def _rules(self, store: Store, version: int, needed: DataFrame) -> Rules:
-        """All of a small policy; of a large one, only the rules that this batch asks about."""
-        is_large = store.size(version) > broadcast_limit(self._spark) // _BYTES_PER_STORED_BYTE
-        return Rules.of(store.read(version, needed if is_large else None), self._clock)
+        """Of a large policy, the rules that a batch asks about; of a small one, all of them.
+
+        A small policy is prepared again only after it has changed.
+        """
+        if store.size(version) * _BYTES_PER_STORED_BYTE > broadcast_limit(self._spark):
+            return Rules.of(store.read(version, needed), self._clock)
+        last_change = store.latest_version(version)
+        if store not in self._prepared or self._prepared[store][0] != last_change:
+            self._prepared[store] = (last_change, Rules.of(store.read(version), self._clock))
+        return self._prepared[store][1]
 
 
 class SeenPositions:

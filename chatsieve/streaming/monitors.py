@@ -15,7 +15,7 @@ from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import OUTCOMES, moderate_messages, outcome_counts
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.sessions import PAIR, extend_sessions, session_fragments
-from chatsieve.plans.scratch import cut
+from chatsieve.plans.scratch import cut, cut_and_measure
 from chatsieve.sources.store import DELETED, Store
 from chatsieve.sources.tables import stream_table
 from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, upsert_into
@@ -67,7 +67,8 @@ def stream_flood_alerts(
     sent = (
         stream_table(spark, data_dir, "messages", pace.files_per_batch)
         .where(F.col("sender").isNotNull())
-        .select(fold("sender").alias("sender"), F.window("ts", "10 minutes", "5 minutes"), "record_key")
+        .withColumn("sender", fold("sender"))
+        .select("sender", F.window("ts", "10 minutes", "5 minutes"), "record_key")
         .select("sender", F.col("window.start").alias("window_start"), "record_key")
     )
     first_contacts = _distinct_within_batches(sent.dropna()).dropDuplicates()
@@ -142,13 +143,15 @@ def stream_chat_sessions(
     words = read_words(spark, data_dir, Clock.SNAPSHOT)
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        fragments = cut(session_fragments(mask_words(messages, words), pause_seconds))
-        known = sessions.read(batch_id - 1, fragments.select(*PAIR))
-        changed, absorbed = extend_sessions(known, fragments, pause_seconds)
-        sessions.commit(
-            batch_id,
-            changed.withColumn(DELETED, F.lit(False)).union(absorbed.withColumn(DELETED, F.lit(True))),
+        fragments, found = cut_and_measure(
+            session_fragments(mask_words(messages, words), pause_seconds),
+            earliest=F.unix_seconds(F.min("start_ts")) - pause_seconds,
         )
+        within_reach = F.col("end_ts") >= F.timestamp_seconds(F.lit(found["earliest"]))
+        known = sessions.read(batch_id - 1, fragments.select(*PAIR), within_reach)
+        changed, absorbed = extend_sessions(known, fragments, pause_seconds)
+        removed = absorbed.withColumn(DELETED, F.lit(True))
+        sessions.commit(batch_id, changed.withColumn(DELETED, F.lit(False)).union(removed))
 
     job.run(stream_table(spark, data_dir, "messages", pace.files_per_batch, spread=True), handle)
     return sessions.read()

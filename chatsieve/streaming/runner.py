@@ -27,6 +27,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -72,14 +73,17 @@ class StreamJob:
         finally:
             query.stop()
 
-    def start(self, stream: DataFrame, handle: BatchHandler, part: str = "main") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, part: str = "main", pace: Pace | None = None
+    ) -> StreamingQuery:
         """Start one query of the job. Of an aggregate, ``handle`` gets the rows that changed."""
+        interval = (pace or self.pace).interval_seconds
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         writer.option("checkpointLocation", f"{self.state_dir}/checkpoints/{part}")
-        if self.pace.interval_seconds is None:
+        if interval is None:
             writer.trigger(availableNow=True)
         else:
-            writer.trigger(processingTime=f"{self.pace.interval_seconds} seconds")
+            writer.trigger(processingTime=f"{interval} seconds")
         with _defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 

@@ -19,7 +19,7 @@ from chatsieve.operators.records import (
     decode_records,
     sort_out,
 )
-from chatsieve.operators.relay import mask_records, moderate_records
+from chatsieve.operators.relay import fail_on_bad_record, mask_records, moderate_records
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
@@ -33,11 +33,13 @@ def stream_moderate_topics(
     state_dir: str | None = None,
     *,
     pace: Pace = BACKLOG,
+    strict: bool = False,
     broker: str | None = None,
 ) -> DataFrame:
     """The service end to end: load all policy that has landed, then moderate each new message.
 
     Publishes the blocked, unblocked and processed topics and a quarantine topic for each input.
+    With ``strict`` a bad record stops the stream instead, before its batch is published.
     Returns each routed message with the topic in which it ended.
     """
     job = StreamJob(spark, "stream_moderate_topics", output_dir, state_dir, pace)
@@ -49,6 +51,8 @@ def stream_moderate_topics(
         policy.learn_words(accepted(updates, topics.WORD_FLAGS), batch_id)
         blocks, words = policy.blocks_for(messages, batch_id), policy.words_for(messages, batch_id)
         outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates))
+        if strict:
+            outgoing = fail_on_bad_record(outgoing)
         topics.write_topics(outgoing, job.output_dir, OUTPUT_TOPICS, batch_id, broker)
 
     job.run(_with_policy(job, data_dir, topics.NEW_MESSAGES, *topics.POLICY_TOPICS), handle)

@@ -22,8 +22,10 @@ TOKENS = [
     *WORDS,
     *("bad", "word", "hello", "there", "ok", "ok", "", "", "****", "***,", "(spam)", "spam1spam"),
     *("spammer", "scam", "scamz", "sscams", "csams", "𐐨𐐨𐐨𐐨", "𐐨𐐨𐐨𐐨𐐨", "aaaa", "aaaaaa", "STRASSE"),
-    *("a\tspam\nb", "\n", "spam ", "spa​m", "é", '"q\\"', "\x00\x1f\x7f", " "),
+    *("a\tspam\nb", "\n", "spam\N{NO-BREAK SPACE}", "spa\N{ZERO WIDTH SPACE}m", '"q\\"'),
+    *("e\N{COMBINING ACUTE ACCENT}", "\x00\x1f\x7f", "\N{LINE SEPARATOR}"),
 ]
+STOCK_TEXTS = ["spam SPAM *** e", "BAD  word aa aa aa aa ", "hello", "Hello", "  "]
 BROKEN_PAYLOADS = [
     *(None, b"", b" ", b"null", b"7", b'"text"', b"[]", b"{}", b'[{"sender":"ann"}]', b"\xff\xfe"),
     *(b'{"content":', b'{"sender":"ann"} x', b'{"sender":"ann"}{}', b'{"sender":"ann"},null]'),
@@ -31,8 +33,9 @@ BROKEN_PAYLOADS = [
     *(b'{"sender":"a\tb"}', b'{"sender":"a\\qb"}', b'{"sender":"\xc3"}', b'{"sender":7}'),
     *(b'\xef\xbb\xbf{"sender":"ann"}', b'{"sender":"ann","x":NaN}', b'{"Sender":"ann"}'),
     *(b'{"sender":"ann","content":{"a":1,"a":2}}', b'{"sender":"ann","x":{"a":[1],"a":null}}'),
-    *(b'{"sender":"ann","blocked":"true"}', b'{"sender":"ann","blocked":0}', b'{"x":1,"sender":[]}'),
-    *(b'{"sender":7,"sender":"ann","content":"a","content":"spam"}', b'{"sender":"a","sender":null}'),
+    *(b'{"sender":"ann","blocked":"true"}', b'{"sender":"ann","blocked":0}'),
+    *(b'{"x":1,"sender":[]}', b'{"sender":"a","sender":null}'),
+    b'{"sender":7,"sender":"ann","content":"a","content":"spam"}',
     *(b' \r\n{ "\\u0073ender" : "ann" ,\t"content":"\\ud83d\\ude00 SPAM\\/ " }\n', b'{"":1}'),
     *(b'{"blockedUsers":"ann"}', b'{"blockedUsers":["ann",1]}', b'{"blockedUsers":[["ann"]]}'),
     *(b'{"blockedUsers":[null]}', b'{"blockedUsers":{}}', b'{"userName":false}', b"\x01", b"\x00"),
@@ -71,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "receipts": _receipts(dice, messages),
         "message_reviews": [(seq, dice.flag(), dice.random() < 0.3) for seq in dice.seqs(200)],
         "documents": list(
-            enumerate([None, "", "...", ".a..b..", "a. ", "a.\n", *(dice.text() for _ in range(20))])
+            enumerate([None, "", "...", ".a..b..", "a. ", "a.\n", *(m[3] for m in messages)])
         ),
     }
 
@@ -100,7 +103,7 @@ class _Dice(random.Random):
     def text(self):
         tokens = self.some(TOKENS, 12)
         if tokens and self.random() < 0.3:
-            return self.choice(["spam SPAM *** e", "BAD  word aa aa aa aa ", "hello", "Hello", "  "])
+            return self.choice(STOCK_TEXTS)
         return None if tokens is None else " ".join(tokens)
 
 

@@ -62,7 +62,8 @@ class Record:
         self.fields, self.reason = read_value(row.topic, row.value_bytes)
 
     def get(self, *names):
-        return tuple(bool(self.fields.get(n)) if n == "blocked" else self.fields.get(n) for n in names)
+        fields = self.fields | {"blocked": bool(self.fields.get("blocked"))}
+        return tuple(map(fields.get, names))
 
 
 def records(folder):

@@ -8,7 +8,8 @@ from tests.support import load
 @pytest.fixture
 def run(spark, monkeypatch, awkward_dir, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda job, *options: cli.main([job, awkward_dir, "--output-dir", str(tmp_path), *options])
+    folders = [awkward_dir, "--output-dir", str(tmp_path)]
+    return lambda job, *options: cli.main([job, *folders, *options])
 
 
 def test_every_job_has_a_help_page(capsys):

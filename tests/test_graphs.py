@@ -29,7 +29,8 @@ def exact_reputation(folder):
             links[index[b], index[a]] = 1
     out_links = links.sum(axis=0)
     walk = np.where(out_links > 0, links / np.maximum(out_links, 1), 1 / len(index))
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * walk, np.full(len(index), 0.15 / len(index)))
+    base = np.full(len(index), 0.15 / len(index))
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * walk, base)
     return {name: (pytest.approx(scores[i], rel=0.01), out_links[i]) for name, i in index.items()}
 
 

@@ -37,7 +37,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows_but_totals(spark, empty_dir, name):
-    assert len(rows_of(JOBS[name](spark, empty_dir))) == (name in ("reconcile", "moderation_rollup"))
+    total_rows = 1 if name in ("reconcile", "moderation_rollup") else 0
+    assert len(rows_of(JOBS[name](spark, empty_dir))) == total_rows
 
 
 @pytest.mark.parametrize(
@@ -72,7 +73,7 @@ def test_moderation_fills_three_tables_and_leaves_nothing_stale(spark, tmp_path)
         rows = spark.read.parquet(f"{output}/moderated.parquet/outcome={outcome}")
         return rows_of(rows.select("seq", "content", "reason"))
 
-    messages = [message(seq, sender, "ann", "spam") for seq, sender in enumerate(["cy", "bob", None])]
+    messages = [message(seq, name, "ann", "spam") for seq, name in enumerate(["cy", "bob", None])]
     policy = {"block_updates": [block(8, "ann", "Bob")], "word_updates": [ban(9, "SPAM")]}
     moderate(spark, write_tables(source, messages=messages, **policy), output)
     assert table("delivered") == [(0, "***", None)]
@@ -93,7 +94,8 @@ def test_rebuilding_a_day_replaces_only_that_day(spark, tmp_path):
     write_tables(source, messages=messages, word_updates=[ban(0, "spam")])
     history = moderate_asof(spark, str(source), output, day=date(2025, 3, 2))
     assert_same_rows(
-        rows_of(history.select("seq", "content")), [(1, "spam"), (2, "***"), (3, "***"), (4, "spam")]
+        rows_of(history.select("seq", "content")),
+        [(1, "spam"), (2, "***"), (3, "***"), (4, "spam")],
     )
     assert other_day and files_under(f"{output}/history.parquet/utc_day=2025-03-01") == other_day
 

@@ -32,14 +32,16 @@ def test_abuse_score_ranks_held_out_messages_and_is_reusable(spark, large_dir, t
     assert area >= 0.85
     assert load(tmp_path, "quality")[0].area_under_roc == pytest.approx(area, abs=0.005)
 
-    for row in rows_of(score_messages(load_model(str(tmp_path)), frame(spark, "messages", texts[:50]))):
+    saved_model = load_model(str(tmp_path))
+    for row in rows_of(score_messages(saved_model, frame(spark, "messages", texts[:50]))):
         assert row.score == pytest.approx(scores[row.seq])
 
 
 def test_abuse_score_ignores_held_out_labels(spark, awkward_dir, tmp_path):
     labels = load(awkward_dir, "message_reviews")
     flipped = [r._replace(abusive=not r.abusive) if r.held_out else r for r in labels]
-    altered = write_tables(tmp_path, messages=load(awkward_dir, "messages"), message_reviews=flipped)
+    messages = load(awkward_dir, "messages")
+    altered = write_tables(tmp_path, messages=messages, message_reviews=flipped)
     scores = dict(rows_of(learn_abuse_score(spark, awkward_dir)))
     assert all(0 <= score <= 1 for score in scores.values())
     assert dict(rows_of(learn_abuse_score(spark, altered))) == pytest.approx(scores)

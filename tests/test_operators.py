@@ -6,7 +6,6 @@ import unicodedata
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.operators.block_lists import list_history
@@ -74,7 +73,8 @@ def test_folding_of_every_assigned_character(spark):
     characters = map(chr, range(sys.maxunicode + 1))
     text = "".join(c for c in characters if unicodedata.category(c) not in ("Cn", "Cs", "Co"))
     folded = spark.createDataFrame([(text,)], "text string").select(fold("text")).first()[0]
-    assert [pair for pair in zip(folded, brute_force.fold(text), strict=True) if len(set(pair)) > 1] == []
+    pairs = zip(folded, brute_force.fold(text), strict=True)
+    assert [(actual, expected) for actual, expected in pairs if actual != expected] == []
 
 
 def test_masking_cases(spark, either_join):
@@ -109,7 +109,8 @@ def test_masking_equals_a_plain_loop_and_is_idempotent(spark, either_join, texts
 def test_lifts_count_only_in_the_dictionary_of_newest_flags(spark):
     flags = "a+ b+ b- c- d- d+ E+ e- f+ f?".split()
     meaning = {"+": True, "-": False, "?": None}
-    updates = frame(spark, "word_updates", [ban(i, w, meaning[f]) for i, (w, f) in enumerate(flags)])
+    rows = [ban(seq, word, meaning[flag]) for seq, (word, flag) in enumerate(flags)]
+    updates = frame(spark, "word_updates", rows)
     text = "a b c d e f"
     assert masked(spark, [text], updates)[text] == "*** *** c *** *** ***"
     assert masked(spark, [text], latest_flags(updates))[text] == "*** b c *** *** ***"
@@ -118,7 +119,8 @@ def test_lifts_count_only_in_the_dictionary_of_newest_flags(spark):
 @pytest.mark.parametrize(("clock", "column"), [(Clock.SNAPSHOT, 1), (Clock.ARRIVAL, 2)])
 def test_blocking_cases(spark, either_join, clock, column):
     messages = frame(spark, "messages", [case[0] for case in BLOCKING_CASES])
-    flagged = flag_blocked(messages, block_rules(frame(spark, "block_updates", BLOCK_UPDATES), clock))
+    blocks = block_rules(frame(spark, "block_updates", BLOCK_UPDATES), clock)
+    flagged = flag_blocked(messages, blocks)
     assert_same_rows(
         rows_of(flagged.select("seq", "blocked")),
         [(case[0][0], case[column]) for case in BLOCKING_CASES],
@@ -152,7 +154,7 @@ def test_outcomes_by_timestamp_with_updates_winning_ties(spark, either_join):
         block_rules(frame(spark, "block_updates", [block(9, "ann", "bob")]), Clock.TIMESTAMP),
         word_rules(frame(spark, "word_updates", [ban(9, "spam")]), Clock.TIMESTAMP),
     )
-    assert rows_of(moderated.orderBy(F.col("seq")).select("outcome", "reason", "content", "hits")) == [
+    assert rows_of(moderated.orderBy("seq").select("outcome", "reason", "content", "hits")) == [
         ("rejected", "null_sender", "spam", 0),
         ("blocked", None, None, 0),
         ("rejected", "null_content", None, 0),

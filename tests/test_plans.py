@@ -24,7 +24,7 @@ TASKS = 32
 @pytest.fixture
 def skewed(spark):
     """Rows of which key 0 holds a third, in a session that neither merges nor splits tasks."""
-    fixed_tasks = {"spark.sql.shuffle.partitions": str(TASKS), "spark.sql.adaptive.enabled": "false"}
+    fixed_tasks = {"spark.sql.shuffle.partitions": TASKS, "spark.sql.adaptive.enabled": False}
     key = F.when(F.col("id") < ROWS // 3, 0).otherwise(F.col("id") % 5000)
     with settings(spark, fixed_tasks):
         yield spark.range(ROWS).select(F.col("id").alias("seq"), key.alias("key"))
@@ -54,11 +54,12 @@ def test_a_table_is_broadcast_only_within_its_measured_size(spark):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert Lookup.of(table(10)).fits_broadcast
         assert not Lookup.of(table(1000)).fits_broadcast
-        assert not Lookup.of(table(10).select(F.array_repeat("text", 100).alias("all"))).fits_broadcast
+        repeated = table(10).select(F.array_repeat("text", 100).alias("texts"))
+        assert not Lookup.of(repeated).fits_broadcast
 
 
 def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed, without_broadcasts):
-    table = spark.range(0, 5000, 2).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    table = spark.range(0, 5000, 2).selectExpr("id AS key", "id + 1 AS value")
     joined = lookup_join(skewed, table, ["key"], "left")
     plain = skewed.join(table, "key", "left")
     assert largest_task_share(plain) > 1 / 3
@@ -95,7 +96,8 @@ def test_a_report_on_blocks_does_not_read_the_texts(spark, folder_tables, capsys
 
 
 def test_the_newest_messages_are_chosen_before_the_shuffle(spark, folder_tables, capsys):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(inbox_latest(spark, folder_tables), capsys))
+    plan = plan_of(inbox_latest(spark, folder_tables), capsys)
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_decoding_pushes_the_topic_down_and_parses_a_payload_once(spark, awkward_dir, capsys):

@@ -30,7 +30,7 @@ def test_reach_per_day_week_and_any_range(spark, data_dir, tmp_path):
             pairs_by_day[m.ts.date()].append((m.sender, m.receiver))
 
     def about_exact(first, last):
-        pairs = {pair for day, seen in pairs_by_day.items() if first <= day <= last for pair in seen}
+        pairs = {p for day, seen in pairs_by_day.items() if first <= day <= last for p in seen}
         return pytest.approx((len({sender for sender, _ in pairs}), len(pairs)), rel=0.05, abs=2)
 
     rows = rows_of(approx_daily_reach(spark, data_dir, str(tmp_path)))
@@ -38,7 +38,8 @@ def test_reach_per_day_week_and_any_range(spark, data_dir, tmp_path):
     for row in rows:
         assert row.message_count == len(pairs_by_day[row.utc_day])
         assert (row.senders, row.pairs) == about_exact(row.utc_day, row.utc_day)
-        assert (row.senders_7d, row.pairs_7d) == about_exact(row.utc_day - timedelta(6), row.utc_day)
+        week_start = row.utc_day - timedelta(6)
+        assert (row.senders_7d, row.pairs_7d) == about_exact(week_start, row.utc_day)
     days = (date(2025, 3, 2), date(2025, 3, 20))
     assert rows_of(reach_between(spark, str(tmp_path), *days))[0] == about_exact(*days)
 
@@ -73,7 +74,9 @@ def test_frequent_tokens_are_all_there_with_close_counts(spark, data_dir):
         assert abs(row.occurrences - exact[row.token]) <= 0.0002 * total
 
 
-def test_block_filter_is_small_misses_nothing_and_rarely_errs(spark, data_dir, either_join, tmp_path):
+def test_block_filter_is_small_misses_nothing_and_rarely_errs(
+    spark, data_dir, either_join, tmp_path
+):
     listed = blocked_pairs(data_dir)
     pair_of = {m.seq: (m.record_key, fold(m.sender)) for m in load(data_dir, "messages")}
     innocent = {pair for pair in pair_of.values() if None not in pair} - listed

@@ -64,13 +64,13 @@ def crash(monkeypatch):
     """Run a job so that it dies after a batch's writes, before Spark commits the batch."""
     start = StreamJob.start
 
-    def start_doomed(job, stream, handle, part="main"):
+    def start_doomed(job, stream, handle, part="main", pace=None):
         def handle_and_die(batch, batch_id):
             handle(batch, batch_id)
             if part in ("main", "new_messages"):
                 raise OSError("power cut")
 
-        return start(job, stream, handle_and_die, part)
+        return start(job, stream, handle_and_die, part, pace)
 
     def run(job, *arguments):
         with monkeypatch.context() as patch:
@@ -106,7 +106,8 @@ def test_a_paced_backlog_reports_each_batch_and_fills_every_output(spark, tmp_pa
     land(source, messages=[message(3, "bob", "ann", "spam "), message(4, None, "ann")])
     land(source, messages=[message(6, "cy", "ann", "spam eggs ")], word_updates=[ban(5, "eggs")])
     reports = {}
-    stream_moderate(spark, source, output, pace=Pace(files_per_batch=1), on_batch=reports.__setitem__)
+    pace = Pace(files_per_batch=1)
+    stream_moderate(spark, source, output, pace=pace, on_batch=reports.__setitem__)
 
     assert sorted(reports) == [0, 1]
     assert sum(counts["delivered"] for counts in reports.values()) == 1
@@ -133,7 +134,8 @@ def test_feedback_equals_a_replay_message_by_message(spark, data_dir, either_joi
     expected = list(brute_force.moderate_with_feedback(data_dir))
     assert_same_rows(rows_of(stream_auto_block(spark, data_dir, str(tmp_path))), expected)
     published = rows_of(decode_block_updates(spark, str(tmp_path)))
-    assert sorted(r.record_offset for r in published) == [seq for seq, _, fired in expected if fired]
+    triggers = [seq for seq, _, fired in expected if fired]
+    assert sorted(row.record_offset for row in published) == triggers
 
 
 def test_feedback_through_a_chain_of_misrouted_messages(spark, tmp_path):

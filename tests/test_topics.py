@@ -2,21 +2,24 @@
 
 import operator
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from chatsieve.jobs.backfill import moderate_topics, read_published
+from chatsieve.jobs.backfill import moderate_topics, read_published, read_routed
 from chatsieve.jobs.ingest import (
     StoppedOnBadInput,
     decode_block_updates,
     decode_messages,
     decode_word_updates,
+    import_topics,
     rejected_records,
     strict_ingest,
 )
+from chatsieve.jobs.moderate import moderate_asof
 from chatsieve.jobs.publish import export_logs, publish_block_lists
 from chatsieve.operators.records import decode_records
+from chatsieve.reports.operations import partition_keys
 from chatsieve.sources import topics
 from chatsieve.streaming.live import stream_moderate_live
 from chatsieve.streaming.service import stream_inbox, stream_mask, stream_moderate_topics
@@ -41,9 +44,10 @@ def always(update_ts, message_ts):
 def test_ingest_keeps_good_records_and_quarantines_the_rest(
     spark, data_dir, tmp_path, job, topic, fields
 ):
+    good = brute_force.accepted(data_dir, topic)
     assert_same_rows(
         rows_of(job(spark, data_dir, str(tmp_path))),
-        [(*r.position, r.ts, r.key, *r.get(*fields)) for r in brute_force.accepted(data_dir, topic)],
+        [(*r.position, r.ts, r.key, *r.get(*fields)) for r in good],
     )
     refused = [r for r in brute_force.records(data_dir) if r.topic == topic and r.reason]
     quarantine = [row for row in load(tmp_path, topic) if row.status == "quarantined"]
@@ -65,7 +69,9 @@ def test_validation_agrees_with_a_standard_parser_on_mutated_payloads(spark):
     # The payloads are made up, and corrupted on purpose by random edits.
     dice = random.Random(7)
     originals = {
-        "new_messages": b'{"content":"a\\n\xc3\xa9","x":[{"y":-1.5e3}],"sender":"b","blocked":true}',
+        "new_messages": (
+            b'{"content":"a\\n\xc3\xa9","x":[{"y":-1.5e3}],"sender":"b","blocked":true}'
+        ),
         "processed_messages": b'{"content":null, "sender":"b\\u0041","blocked":false}',
         "user_info": b'{"userName":"a","blockedUsers":["b",null,"c"]}',
     }
@@ -120,7 +126,11 @@ def test_strict_ingest_resumes_after_a_repair_without_repeating(spark, tmp_path)
 
 @pytest.mark.parametrize(
     ("job", "applies"),
-    [(moderate_topics, operator.le), (stream_moderate_topics, always), (stream_moderate_live, always)],
+    [
+        (moderate_topics, operator.le),
+        (stream_moderate_topics, always),
+        (stream_moderate_live, always),
+    ],
 )
 def test_topic_moderation(spark, data_dir, either_join, job, applies):
     assert_same_rows(rows_of(job(spark, data_dir)), brute_force.moderate_topics(data_dir, applies))
@@ -139,7 +149,8 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
         [r.position for r in sent if r.value is not None],
     )
     assert "null_content" in {q.reason for q in set_aside}
-    undecodable = [q for q in load(output, "topic_records") if q.reason not in (None, "null_content")]
+    published = load(output, "topic_records")
+    undecodable = [q for q in published if q.reason not in (None, "null_content")]
     assert_same_rows(
         [(q.topic, q.value_bytes, q.reason) for q in undecodable],
         [(f"{r.topic}.quarantine", r.value, r.reason) for r in inputs if r.reason],
@@ -152,6 +163,48 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
             assert row.content == originals[row.partition_id, row.record_offset]
 
 
+@pytest.mark.parametrize("job", [moderate_topics, stream_moderate_topics])
+def test_strict_moderation_publishes_nothing_until_the_bad_record_is_let_go(spark, tmp_path, job):
+    rows = [("new_messages", 0, offset, START, b"ann", v) for offset, v in enumerate([GOOD, b"{"])]
+    clean = write_tables(tmp_path / "clean", topic_records=rows[:1])
+    assert job(spark, clean, strict=True).count() == 1
+
+    source, output = write_tables(tmp_path / "in", topic_records=rows), str(tmp_path / "out")
+    with pytest.raises(Exception, match="partition 0, offset 1 is malformed"):
+        job(spark, source, output, strict=True)
+    assert read_routed(spark, output).count() == 0
+    assert job(spark, source, output).count() == 1
+
+
+def test_imported_logs_are_moderated_like_their_topics(spark, data_dir, tmp_path):
+    sources = {row.seq: row[1:3] for row in rows_of(import_topics(spark, data_dir, str(tmp_path)))}
+    history = rows_of(moderate_asof(spark, str(tmp_path)).where("outcome <> 'rejected'"))
+    assert_same_rows(
+        [(*sources[row.seq], row.outcome == "blocked", row.content) for row in history],
+        [
+            (partition, offset, topic == "blocked_messages", content)
+            for partition, offset, topic, _, content, *_ in brute_force.moderate_topics(
+                data_dir, operator.le
+            )
+        ],
+    )
+
+
+def test_busiest_and_split_keys_of_each_partition(spark, data_dir):
+    partitions, homes = defaultdict(Counter), defaultdict(set)
+    for row in set(load(data_dir, "topic_records")):
+        if row.key_bytes is not None:
+            partitions[row.topic, row.partition_id][row.key_bytes] += 1
+            homes[row.topic, row.key_bytes].add(row.partition_id)
+    expected = []
+    for (topic, partition), keys in partitions.items():
+        top = min(keys, key=lambda key: (-keys[key], key))
+        split = sum(len(homes[topic, key]) > 1 for key in keys)
+        name = top.decode(errors="replace")
+        expected.append((topic, partition, keys.total(), len(keys), name, keys[top], split))
+    assert_same_rows(rows_of(partition_keys(spark, data_dir)), expected)
+
+
 def test_masking_stage(spark, data_dir, either_join):
     bans = brute_force.topic_bans(data_dir)
     expected = [

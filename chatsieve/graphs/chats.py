@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.text import fold, user_id
 from chatsieve.graphs.algorithms import both_ways, communities, forest_roots, k_core
 from chatsieve.jobs.inputs import read_moderated, read_words
-from chatsieve.operators.masking import word_hits
+from chatsieve.operators.masking import mask_words, word_hits
 from chatsieve.operators.moderation import outcome_counts
 from chatsieve.operators.policy import Clock
 from chatsieve.plans.lookups import Lookup, lookup_join
@@ -50,11 +50,12 @@ def abuse_core(spark: SparkSession, data_dir: str, *, min_partners: int = 3) ->
     Two users are partners if each wrote the other a banned word, so a victim who does not answer
     in kind has no partners.
     """
-    hits = word_hits(read_texts(spark, data_dir), read_words(spark, data_dir, Clock.SNAPSHOT))
+    words = read_words(spark, data_dir, Clock.SNAPSHOT)
+    rude = mask_words(read_texts(spark, data_dir), words).where(F.col("hits") > 0)
     sender, receiver = F.col("sender"), F.col("receiver")
     partners = cut(
         both_ways(
-            hits.select(user_id(sender).alias("sender"), user_id(receiver).alias("receiver"))
+            rude.select(user_id(sender).alias("sender"), user_id(receiver).alias("receiver"))
             .where(sender != receiver)
             .groupBy(
                 F.least(sender, receiver).alias("node"), F.greatest(sender, receiver).alias("other")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import MASK, fold, pieces
 from chatsieve.operators.policy import Rules
-from chatsieve.plans.lookups import lookup_join
+from chatsieve.plans.lookups import Lookup, lookup_join, sample_of
 from chatsieve.plans.scratch import once
 
 
@@ -45,10 +45,15 @@ def token_rows(messages: DataFrame) -> DataFrame:
     return messages.select(*others, exploded).where(F.col("word") != "")
 
 
+def join_tokens(messages: DataFrame, table: Lookup, ids: Sequence[str] = ("seq",)) -> DataFrame:
+    """The ``token_rows`` whose ``word`` is in a table, joined to it."""
+    sample = token_rows(sample_of(messages))
+    return lookup_join(token_rows(messages), table, ["word"], spread_by=ids, sample=sample)
+
+
 def word_hits(messages: DataFrame, words: Rules, ids: Sequence[str] = ("seq",)) -> DataFrame:
     """The ``token_rows`` that are banned for their message."""
-    matches = lookup_join(token_rows(messages), words.table, ["word"], spread_by=ids)
-    return matches.where(words.in_force()).drop("since")
+    return join_tokens(messages, words.table, ids).where(words.in_force()).drop("since")
 
 
 def mask_positions(

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
-from chatsieve.plans.scratch import cut_and_measure
+from chatsieve.plans.scratch import cut, cut_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.chatsieve.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
-_HOT_KEY_SAMPLE = 0.01
+_SAMPLE_FRACTION = 0.01
+_MOST_COMMON_KEYS = 500_000
 _SALTS_PER_TASK = 4
 
 
@@ -79,42 +80,70 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("seq",),
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table with one or few rows per key; ``how`` is inner, left, semi or anti.
+    """Join ``facts`` to a table with one row per key; ``how`` is inner, left, semi or anti.
 
     ``spread_by`` names columns of ``facts`` that vary within a key. A hot key's salt is a hash
     of them and not a random number, so a recomputed task sends each row where it went before.
+
+    Common keys are found in a sample, which decides how rows travel but never which rows match.
+    If the facts are costly to derive, pass as ``sample`` those derived from a ``sample_of`` their
+    source.
     """
     lookup = table if isinstance(table, Lookup) else Lookup.of(table)
     on = list(on)
     if lookup.fits_broadcast:
         return facts.join(lookup.join_side, on, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, on))
-    key_hash = F.xxhash64(*on)
+    typed_key = (F.col(name).try_cast(lookup.rows.schema[name].dataType) for name in on)
+    key_hash = F.xxhash64(*typed_key).alias("_key_hash")
+    common = _common_keys((sample_of(facts) if sample is None else sample).select(key_hash))
+    if how in ("inner", "semi"):
+        common = _without_salts_if_absent(common, lookup.rows.select(key_hash))
+    special = F.broadcast(common.where(F.col("_salts") != 1))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
+        marked = rows.select("*", key_hash).join(special, "_key_hash", "left")
+        return marked.where(salts > 0).select(*rows.columns, salt.alias("_salt"))
 
-    spread = salted(facts, F.pmod(F.hash(*spread_by), salts))
+    spread = salted(facts, F.pmod(F.hash(*spread_by), F.greatest(salts, F.lit(1))))
     repeated = salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that would crowd a task, each with the number of salts it needs.
+def sample_of(rows: DataFrame) -> DataFrame:
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _common_keys(sampled_hashes: DataFrame) -> DataFrame:
+    """The common key hashes, each with the number of salts that keeps it from crowding a task.
+
+    A key is common if it holds more than 1/n of the sample. So there are fewer than n of them,
+    whatever the data, and they can always be broadcast.
+    """
+    counts, sampled = cut_and_measure(
+        sampled_hashes.groupBy("_key_hash").count(), size=F.sum("count")
+    )
+    share = F.col("count") / (sampled["size"] or 1)
+    salts = F.ceil(share * _SALTS_PER_TASK * shuffle_width(counts.sparkSession)).cast("int")
+    common = counts.where(share > 1 / _MOST_COMMON_KEYS)
+    return common.select("_key_hash", salts.alias("_salts"))
+
+
+def _without_salts_if_absent(common: DataFrame, table_hashes: DataFrame) -> DataFrame:
+    """Give no salt at all to the common keys that the table lacks, so their rows stay behind.
 
-    A key is hot if it holds more than 1/n of a sample, so there are fewer than n of them, where
-    n depends on the shuffle's width and not on the data. The sample only decides how rows are
-    spread, never which rows match.
+    Most tokens of any text are a few everyday words that nobody has banned. This keeps them out
+    of the shuffle even when the dictionary is far too large to broadcast.
     """
-    shares = _SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    sample = facts.select(F.xxhash64(*on).alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts, sampled = cut_and_measure(sample.groupBy("_key_hash").count(), size=F.sum("count"))
-    salts = F.ceil(F.col("count") * shares / (sampled["size"] or 1)).cast("int")
-    return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
+    present = table_hashes.join(F.broadcast(common), "_key_hash")
+    return cut(
+        present.unionByName(common.withColumn("_salts", F.lit(0)))
+        .groupBy("_key_hash")
+        .agg(F.max("_salts").alias("_salts"))
+    )
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import fold, folded_tokens
+from chatsieve.functions.text import fold
 from chatsieve.functions.times import WEEK, shift_time
 from chatsieve.jobs.inputs import read_deliverable, read_words
-from chatsieve.operators.masking import token_rows, word_hits
+from chatsieve.operators.masking import join_tokens, word_hits
 from chatsieve.operators.policy import Clock, bans
 from chatsieve.operators.word_flags import ban_periods, latest_flags, with_ban_state
 from chatsieve.plans.lookups import Lookup, lookup_join
@@ -114,9 +114,8 @@ def proposed_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(F.col("batch_id").isNull()).alias("banned"),
         )
     )
-    all_tokens = token_rows(read_texts(spark, data_dir).select("seq", "content"))
     impact = (
-        lookup_join(all_tokens, watched, ["word"])
+        join_tokens(read_texts(spark, data_dir), watched)
         .groupBy("seq", "word", "banned")
         .count()
         .withColumn("already_masked", F.bool_or("banned").over(Window.partitionBy("seq")))
@@ -139,12 +138,11 @@ def ban_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("word")
         .agg(F.min_by("ts", "seq").alias("ban_ts"))
     )
-    uses = read_texts(spark, data_dir).select(
-        "seq", "ts", F.explode(F.array_distinct(folded_tokens("content"))).alias("word")
-    )
     ts, ban_ts = F.col("ts"), F.col("ban_ts")
     counts = (
-        lookup_join(uses, first_bans, ["word"])
+        join_tokens(read_texts(spark, data_dir), first_bans)
+        .select("word", "seq", ts, ban_ts)
+        .distinct()
         .groupBy("word")
         .agg(
             F.count_if((ts >= shift_time(ban_ts, -WEEK)) & (ts < ban_ts)).alias("messages_before"),

@@ -15,9 +15,13 @@ def spark():
         "chatsieve tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs: small memory pages, and generated code that is kept for reuse.
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, off the full hour and with daylight saving, so nothing can lean on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -67,6 +67,13 @@ def test_a_shuffled_lookup_spreads_a_hot_key(spark, skewed, without_broadcasts):
     assert_same_rows(rows_of(joined), rows_of(plain))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_hot_key_without_a_match_changes_no_result(spark, skewed, without_broadcasts, how):
+    table = spark.range(1, 5000, 2).selectExpr("int(id) AS key", "id + 1 AS value")
+    joined, plain = lookup_join(skewed, table, ["key"], how), skewed.join(table, "key", how)
+    assert joined.toArrow().sort_by("seq").to_pydict() == plain.toArrow().sort_by("seq").to_pydict()
+
+
 def test_running_totals_spread_a_hot_key_and_equal_a_plain_window(skewed):
     value = F.hash("seq")
     split = with_preceding(skewed, ["key"], ["seq"], sums={"total": value}, maxima={"peak": value})

@@ -62,23 +62,18 @@ def count_paths(pairs: DataFrame, first_legs: DataFrame, second_legs: DataFrame)
     the end that has fewer and looks the missing leg up. As in triangle counting, this bounds the
     work by edges^1.5 whatever the hubs.
     """
-    ends = ["node", "other"]
     forward, backward = Adjacency.of(first_legs), Adjacency.of(_reversed(second_legs))
-    near = lookup_join(pairs, forward.degrees, ["node"], spread_by=["other"])
-    far = _reversed(near).withColumnRenamed("degree", "other_degree")
-    far = cut(lookup_join(far, backward.degrees, ["node"], spread_by=["other"]))
-
-    def closed(starts: DataFrame, walked: Adjacency, closing: DataFrame) -> DataFrame:
-        halfway = walked.expand(starts.select(*ends, "degree"), ["other"])
-        legs = closing.withColumnRenamed("node", "neighbour")
-        return lookup_join(halfway, legs, ["neighbour", "other"], "semi", ["node"]).select(*ends)
-
-    from_far_end = F.col("degree") < F.col("other_degree")
-    near = _reversed(far.where(~from_far_end)).withColumn("degree", F.col("other_degree"))
-    paths = closed(near, forward, second_legs).unionByName(
-        _reversed(closed(far.where(from_far_end), backward, _reversed(first_legs)))
+    leaving = forward.degrees.renamed("node", "leaving")
+    arriving = backward.degrees.renamed("other", "arriving")
+    sized = lookup_join(pairs, leaving, ["node"], spread_by=["other"])
+    sized = cut(lookup_join(sized, arriving, ["other"], spread_by=["node"]))
+
+    from_start = sized.where("leaving <= arriving").withColumnRenamed("leaving", "degree")
+    from_end = sized.where("leaving > arriving").withColumnRenamed("arriving", "degree")
+    paths = _walk(from_start, forward, second_legs).unionByName(
+        _reversed(_walk(_reversed(from_end), backward, _reversed(first_legs)))
     )
-    return paths.groupBy(*ends).agg(F.count("*").alias("paths"))
+    return paths.groupBy("node", "other").agg(F.count("*").alias("paths"))
 
 
 def forest_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
@@ -250,6 +245,14 @@ def _propagate_labels(edges: DataFrame, steps: int) -> Lookup:
     return labels
 
 
+def _walk(pairs: DataFrame, first_legs: Adjacency, second_legs: DataFrame) -> DataFrame:
+    """Each pair once for every neighbour of its ``node`` that has a second leg to its ``other``."""
+    halfway = first_legs.expand(pairs.select("node", "other", "degree"), spread_by=["other"])
+    closing = second_legs.withColumnRenamed("node", "neighbour")
+    closed = lookup_join(halfway, closing, ["neighbour", "other"], "semi", spread_by=["node"])
+    return closed.select("node", "other")
+
+
 def _chunk_count() -> Column:
     return F.ceil(F.col("degree") / _LINKS_PER_CHUNK).cast("int")
 

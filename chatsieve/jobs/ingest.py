@@ -86,7 +86,7 @@ def rejected_records(
     Repeats are removed after validation, so only the bad records are shuffled.
     """
     output_dir = output_dir or fresh_dir(spark, "rejected_records")
-    rejects = _bad_records(topics.read_topics(spark, data_dir)).distinct()
+    rejects = _bad_records(topics.read_topics(spark, data_dir, spread=True)).distinct()
     return write_table(rejects, output_dir, "quarantine").select(
         "topic", *topics.POSITION, "ts", "reason", F.hex("value_bytes").alias("value_hex")
     )
@@ -113,7 +113,7 @@ def strict_ingest(
     def with_partition(rows: DataFrame, table: DataFrame) -> DataFrame:
         return lookup_join(rows, table, _PARTITION, "left", ["record_offset"])
 
-    unread = topics.read_topics(spark, data_dir)
+    unread = topics.read_topics(spark, data_dir, spread=True)
     if run > 0:
         resumed = with_partition(unread, known.select(*_PARTITION, "last_offset"))
         is_unread = F.coalesce(offset > F.col("last_offset"), F.lit(True))

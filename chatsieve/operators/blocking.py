@@ -24,8 +24,18 @@ def join_block_pairs(
     return lookup_join(senders, pairs, BLOCK_PAIR, how, spread_by=ids)
 
 
-def flag_blocked(messages: DataFrame, blocks: Rules, ids: Sequence[str] = ("seq",)) -> DataFrame:
-    """Set ``blocked`` to the verdict, never null. Whatever the producer put there is replaced."""
-    joined = join_block_pairs(messages, blocks.table, "left", ids)
+def flag_blocked(
+    messages: DataFrame, blocks: Rules, ids: Sequence[str] = ("seq",), *, by_id: bool = False
+) -> DataFrame:
+    """Set ``blocked`` to the verdict, never null. Whatever the producer put there is replaced.
+
+    Pass ``by_id`` if the messages are about to be shuffled by ``ids`` anyway. Block lists too
+    large to broadcast then meet only the names, so that the texts are not shuffled twice.
+    """
     others = [name for name in messages.columns if name != "blocked"]
+    if by_id and not blocks.table.fits_broadcast:
+        listed = join_block_pairs(messages, blocks.table, "inner", ids).select(*ids, "since")
+        joined = messages.join(listed.hint("merge"), list(ids), "left")
+    else:
+        joined = join_block_pairs(messages, blocks.table, "left", ids)
     return joined.select(*others, blocks.in_force().alias("blocked"))

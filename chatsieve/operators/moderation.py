@@ -22,7 +22,9 @@ def is_delivered() -> Column:
     return F.col("outcome") == DELIVERED
 
 
-def route_messages(messages: DataFrame, blocks: Rules, ids: Sequence[str] = ("seq",)) -> DataFrame:
+def route_messages(
+    messages: DataFrame, blocks: Rules, ids: Sequence[str] = ("seq",), *, by_id: bool = False
+) -> DataFrame:
     """Recompute ``blocked`` and add the ``outcome``, with the ``reason`` for a rejection.
 
     A message needs a sender to be checked against a block list, but needs content only to be
@@ -33,7 +35,8 @@ def route_messages(messages: DataFrame, blocks: Rules, ids: Sequence[str] = ("se
         ~blocked & F.col("content").isNull(), NULL_CONTENT
     )
     outcome = F.when(blocked, BLOCKED).when(reason.isNotNull(), REJECTED).otherwise(DELIVERED)
-    return flag_blocked(messages, blocks, ids).withColumns({"outcome": outcome, "reason": reason})
+    flagged = flag_blocked(messages, blocks, ids, by_id=by_id)
+    return flagged.withColumns({"outcome": outcome, "reason": reason})
 
 
 def moderate_messages(
@@ -44,7 +47,7 @@ def moderate_messages(
     ``content`` is masked only if the message is delivered, and ``hits`` is 0 otherwise.
     ``original_content`` keeps the text as it was sent.
     """
-    routed = route_messages(messages, blocks, ids)
+    routed = route_messages(messages, blocks, ids, by_id=not words.table.fits_broadcast)
     masked = mask_words(routed, words, ids, only=is_delivered(), source=messages)
     return masked.withColumns(
         {"original_content": F.col("content"), "content": F.coalesce("masked_content", "content")}

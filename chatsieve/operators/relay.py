@@ -20,7 +20,8 @@ def moderate_records(decoded: DataFrame, blocks: Rules, words: Rules) -> DataFra
     """
     good, blocked = F.col("good"), F.col("blocked")
     decoded = _ready_for(decoded, blocks, words).withColumn("good", is_accepted())
-    checked = _refuse_textless(flag_blocked(decoded, blocks, topics.POSITION), good & ~blocked)
+    flagged = flag_blocked(decoded, blocks, topics.POSITION, by_id=not words.table.fits_broadcast)
+    checked = _refuse_textless(flagged, good & ~blocked)
     deliverable = is_accepted() & ~blocked
     return forward(
         mask_words(checked, words, topics.POSITION, only=deliverable, source=decoded),

@@ -57,6 +57,9 @@ class Lookup:
         rows, size = cut_and_measure(table, count=F.count("*"), bytes=total_bytes(table))
         return cls(rows, size["count"], size["bytes"])
 
+    def renamed(self, *columns: str) -> "Lookup":
+        return Lookup(self.rows.toDF(*columns), self.count, self.bytes)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.rows.sparkSession)

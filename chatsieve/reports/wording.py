@@ -19,7 +19,7 @@ from chatsieve.sources.tables import read_table, read_texts
 
 def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents split at every full stop, numbered from 0 and not trimmed."""
-    return split_sentences(read_table(spark, data_dir, "documents", spread=True), "text")
+    return split_sentences(read_table(spark, data_dir, "documents"), "text")
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

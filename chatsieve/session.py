@@ -9,9 +9,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a task write its few output routes side by side instead of sorting its rows by route.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Long-running streams cut lineage in every batch; Spark removes what is no longer reachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -42,13 +42,13 @@ def is_kafka(location: str) -> bool:
 
 
 def read_topics(
-    spark: SparkSession, location: str, topics: Sequence[str] | None = None
+    spark: SparkSession, location: str, topics: Sequence[str] | None = None, *, spread: bool = False
 ) -> DataFrame:
     """The records of the given topics, or of all. An archive may hold a record more than once."""
     if is_kafka(location):
         options = kafka_source_options(location, topics)
         return from_kafka(spark.read.format("kafka").options(**options).load())
-    records = read_table(spark, location, RECORDS_TABLE).select(*RECORD_COLUMNS)
+    records = read_table(spark, location, RECORDS_TABLE, spread=spread).select(*RECORD_COLUMNS)
     return records if topics is None else records.where(F.col("topic").isin(*topics))
 
 

@@ -1,4 +1,7 @@
-"""What the batch jobs leave behind, and that running them again is safe."""
+"""What the batch jobs leave behind, and that running them again is safe.
+
+All chat texts and payloads written here are made up for the tests.
+"""
 
 from datetime import date
 

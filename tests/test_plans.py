@@ -91,11 +91,12 @@ def test_moderation_under_a_small_policy_shuffles_no_message(spark, folder_table
     assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
 
 
-def test_moderation_under_a_large_policy_is_all_equi_joins(
+def test_moderation_under_a_large_policy_is_equi_joins_that_shuffle_the_texts_once(
     spark, folder_tables, without_broadcasts, capsys
 ):
     plan = plan_of(read_moderated(spark, folder_tables), capsys)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*\[[^\]]*\bcontent#\d+,", plan)) == 1
 
 
 def test_a_report_on_blocks_does_not_read_the_texts(spark, folder_tables, capsys):

@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is cut, and wherever they are stopped."""
+"""Streams give the same result however their input is cut, and wherever they are stopped.
+
+All chat texts and payloads written here are made up for the tests.
+"""
 
 import random
 from pathlib import Path

@@ -1,4 +1,7 @@
-"""The jobs on raw topic records, against a record-by-record decoder."""
+"""The jobs on raw topic records, against a record-by-record decoder.
+
+All chat texts and payloads written here are made up for the tests.
+"""
 
 import operator
 import random

@@ -26,14 +26,16 @@ def learn_sender_segments(
     """Cluster senders by k-means, to tell ordinary users, pests and spammers apart.
 
     The saved ``model`` holds the scaling and the centres, and applies to ``sender_profiles``.
+    If all senders are alike there is nothing to learn: they form segment 0 and no model is saved.
     """
     output_dir = output_dir or fresh_dir(spark, "learn_sender_segments")
     words = read_words(spark, data_dir, Clock.SNAPSHOT)
+    shown = ["sender", "sent", "spread", "hit_share"]
+    point = F.struct(*shown[1:])
     profiles, found = cut_and_measure(
-        sender_profiles(read_texts(spark, data_dir), words), senders=F.count("*")
+        sender_profiles(read_texts(spark, data_dir), words), differ=F.min(point) != F.max(point)
     )
-    shown = ["sender", "sent", "spread", "hit_share"]
-    if not found["senders"]:
+    if not found["differ"]:
         return profiles.select(*shown, F.lit(0).alias("segment"))
     stages = [
         VectorAssembler(inputCols=["log_sent", "spread", "hit_share"], outputCol="profile"),

@@ -108,6 +108,12 @@ def test_segments_are_tight_and_settled(spark, data_root, tmp_path, scale):
     assert len(load_model(str(tmp_path)).stages[-1].clusterCenters()) == 5
 
 
+@pytest.mark.parametrize(("senders", "segments"), [("a", 1), ("abc", 1), ("aabc", 2)])
+def test_fewer_kinds_of_senders_than_segments(spark, tmp_path, senders, segments):
+    folder = write_tables(tmp_path, messages=[message(i, s, "z") for i, s in enumerate(senders)])
+    assert len({row.segment for row in rows_of(learn_sender_segments(spark, folder))}) == segments
+
+
 def test_replacement_slang_is_the_most_similar_token(spark, tmp_path):
     # Made-up chats in which each banned word and its stand-in share a setting of their own.
     dice = random.Random(5)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.plans.scratch import once
+from chatsieve.functions.evaluation import once
 
 MALFORMED = "malformed"
 UNKNOWN_FIELD = "unknown_field"

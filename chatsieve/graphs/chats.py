@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold, user_id
 from chatsieve.graphs.algorithms import both_ways, communities, forest_roots, k_core
-from chatsieve.jobs.inputs import read_moderated, read_words
+from chatsieve.inputs import read_moderated, read_words
 from chatsieve.operators.masking import mask_words, word_hits
 from chatsieve.operators.moderation import outcome_counts
 from chatsieve.operators.policy import Clock

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.jobs.inputs import read_blocks, read_words
+from chatsieve.inputs import read_blocks, read_words
 from chatsieve.operators.moderation import is_delivered, moderate_messages
 from chatsieve.operators.policy import Clock, Rules
 from chatsieve.plans.scratch import fresh_dir

@@ -18,7 +18,13 @@ from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
 from chatsieve.sources.schemas import SCHEMAS
 from chatsieve.sources.store import Store
-from chatsieve.sources.tables import read_output, write_partition, write_routes, write_table
+from chatsieve.sources.tables import (
+    read_output,
+    require_apart,
+    write_partition,
+    write_routes,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +69,8 @@ def import_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Each row keeps its source position, and the result maps all positions to their ``seq``.
     """
     output_dir = output_dir or fresh_dir(spark, "import_topics")
+    if not topics.is_kafka(data_dir):
+        require_apart(spark, data_dir, output_dir)
     is_message = F.col("topic") == topics.NEW_MESSAGES
     numbered = cut(
         topics.read_topics(spark, data_dir, list(_LOG_OF_TOPIC))
@@ -111,7 +119,7 @@ def strict_ingest(
     offset = F.col("record_offset")
 
     def with_partition(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return lookup_join(rows, table, _PARTITION, "left", ["record_offset"])
+        return lookup_join(rows, table, _PARTITION, "left", spread_by=["record_offset"])
 
     unread = topics.read_topics(spark, data_dir, spread=True)
     if run > 0:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.times import utc_day
-from chatsieve.jobs.inputs import read_blocks, read_moderated, read_words
+from chatsieve.inputs import read_blocks, read_moderated, read_words
 from chatsieve.operators.feedback import as_block_updates, offends
 from chatsieve.operators.moderation import OUTCOMES, is_delivered, moderate_messages
 from chatsieve.operators.policy import Clock

@@ -6,9 +6,10 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.text import fold, letter_runs
-from chatsieve.learning.classifiers import fit_classifier, report_quality, with_probability
-from chatsieve.plans.scratch import fresh_dir, once
+from chatsieve.learning.models import fit_classifier, report_quality, with_probability
+from chatsieve.plans.scratch import fresh_dir
 from chatsieve.sources.tables import read_table, read_texts
 
 _ENDING_LENGTH = 2

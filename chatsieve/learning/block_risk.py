@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.functions.times import DAY, WEEK
-from chatsieve.learning.classifiers import fit_classifier, report_quality, with_probability
+from chatsieve.learning.models import fit_classifier, report_quality, with_probability
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.policy import BLOCK_PAIR, Clock, Rules, block_pairs, word_rules
 from chatsieve.plans.lookups import lookup_join

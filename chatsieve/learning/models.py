@@ -1,4 +1,4 @@
-"""What the two-class models share: fitting, saving, scoring and a report on their quality."""
+"""Saving and loading models; fitting, scoring and assessing those with two classes."""
 
 import logging
 from collections.abc import Sequence

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
-from chatsieve.jobs.inputs import read_words
-from chatsieve.learning.classifiers import save_model
+from chatsieve.inputs import read_words
+from chatsieve.learning.models import save_model
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.policy import Clock, Rules
 from chatsieve.plans.scratch import cut_and_measure, fresh_dir

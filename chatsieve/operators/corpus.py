@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.text import fold, folded_tokens, letter_runs
 from chatsieve.plans.lookups import Lookup, lookup_join
 from chatsieve.plans.ordered import top_overall
-from chatsieve.plans.scratch import once
 
 
 def split_sentences(texts: DataFrame, text: str) -> DataFrame:

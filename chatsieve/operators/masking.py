@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.text import MASK, fold, pieces
 from chatsieve.operators.policy import Rules
 from chatsieve.plans.lookups import Lookup, lookup_join, sample_of
-from chatsieve.plans.scratch import once
 
 
 def mask_words(
@@ -100,6 +100,7 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
     @F.arrow_udf("text string, hits int")
     def mask_texts(texts: pa.Array, ticks: pa.Array) -> pa.Array:
         parts = pc.split_pattern(texts.fill_null(""), " ")
+        # Each distinct spelling in the batch is folded and looked up once.
         spellings = parts.values.dictionary_encode()
         folded = pc.utf8_lower(pc.utf8_upper(spellings.dictionary))
         present = shared.value.filter(pc.is_in(shared.value["word"], folded))
@@ -111,6 +112,7 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
         hits = pc.pairwise_diff(hits_so_far.take(parts.offsets))[1:]
         masked = pa.ListArray.from_arrays(parts.offsets, pc.if_else(is_hit, mask, parts.values))
         joined = pc.binary_join(masked, pa.scalar(" ", texts.type))
+        # A text without hits is not sent back.
         changed = pc.if_else(pc.greater(hits, 0), joined, None)
         return pa.StructArray.from_arrays([changed, hits], ["text", "hits"])
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.strict_json import JsonShape
 from chatsieve.operators.moderation import NULL_SENDER
-from chatsieve.plans.scratch import once
 from chatsieve.sources import topics
 
 # The payloads of the message topics and of the block-list topic.

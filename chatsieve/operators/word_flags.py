@@ -1,40 +1,33 @@
 """The word log read with lifts honoured. Words compare exactly: lifting ``e`` leaves ``E``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.plans.ordered import with_preceding
-from chatsieve.plans.scratch import cut, once
+from chatsieve.plans.scratch import cut
 
 
 def batch_changes(word_batches: DataFrame) -> DataFrame:
     """Administrators' batches as word updates, numbered per batch by ``send_order``.
 
     Bans go first. A lift of a word that the same batch bans, in any case, is left out, and so
-    are null, empty and repeated words.
+    are null, empty and repeated words. A batch is one input row, so it always fits in a task.
     """
-
-    def listed(words: str) -> Column:
-        return F.array_distinct(F.filter(F.coalesce(words, F.array()), lambda word: word != ""))
-
-    def folded(words: str) -> Column:
-        return F.transform(words, lambda word: fold(word))
-
-    changes = F.posexplode(F.concat("ban_words", "lift_words")).alias("position", "word")
-    unopposed = F.filter("lift_words", lambda word: ~F.array_contains("opposed", fold(word)))
+    lists = F.create_map(F.lit(True), "ban_words", F.lit(False), "lift_words")
+    is_banned_too = F.bool_or("banned").over(Window.partitionBy("batch_id", fold("word")))
+    in_send_order = Window.partitionBy("batch_id").orderBy(F.desc("banned"), "position")
     return (
-        word_batches.withColumns({name: listed(name) for name in ("ban_words", "lift_words")})
-        .select("*", once(F.array_intersect(folded("ban_words"), folded("lift_words")), "opposed"))
-        .withColumns({"lift_words": unopposed, "bans": F.size("ban_words")})
-        .select("batch_id", "ts", "bans", changes)
-        .select(
-            "batch_id",
-            (F.col("position") + 1).alias("send_order"),
-            "ts",
-            "word",
-            (F.col("position") < F.col("bans")).alias("banned"),
-        )
+        word_batches.repartition("batch_id")
+        .select("batch_id", "ts", F.explode(lists).alias("banned", "words"))
+        .select("batch_id", "ts", "banned", F.posexplode("words").alias("position", "word"))
+        .where(F.col("word") != "")
+        .groupBy("batch_id", "ts", "banned", "word")
+        .agg(F.min("position").alias("position"))
+        .withColumn("is_banned_too", is_banned_too)
+        .where(F.col("banned") | ~F.col("is_banned_too"))
+        .withColumn("send_order", F.row_number().over(in_send_order))
+        .select("batch_id", "send_order", "ts", "word", "banned")
     )
 
 

@@ -45,7 +45,10 @@ def total_bytes(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that has been computed once and measured, ready for any number of joins."""
+    """A table that has been computed once and measured, ready for any number of joins.
+
+    ``count`` and ``bytes`` are its size, or bounds that it cannot exceed.
+    """
 
     rows: DataFrame
     count: int

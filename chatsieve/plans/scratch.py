@@ -1,4 +1,4 @@
-"""Computing things once. What is kept lies in the shared folder, where it outlives any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
 import shutil
@@ -7,7 +7,6 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -60,17 +59,6 @@ def table_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return spark.read.schema(rows.schema).parquet(location), observation.get
 
 
-def once(value: Column, *names: str) -> Column:
-    """A column for ``select`` that is evaluated once per row, however it is used later.
-
-    The optimizer copies an ordinary column's expression into every filter on it, and may move it
-    into a lambda that runs per array element. It does neither with the output of a generator.
-    For a struct, give one name per field to get the fields as columns.
-    """
-    generator = F.explode if len(names) == 1 else F.inline
-    return generator(F.array(value)).alias(*names)
-
-
 def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())

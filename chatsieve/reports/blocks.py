@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
-from chatsieve.jobs.inputs import read_blocks
+from chatsieve.inputs import read_blocks
 from chatsieve.operators.block_lists import list_history
 from chatsieve.operators.blocking import flag_blocked, join_block_pairs
 from chatsieve.operators.policy import BLOCK_PAIR, Clock, block_pairs, list_entries, mutual_pairs

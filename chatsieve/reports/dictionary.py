@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.functions.times import WEEK, shift_time
-from chatsieve.jobs.inputs import read_deliverable, read_words
+from chatsieve.inputs import read_deliverable, read_words
 from chatsieve.operators.masking import join_tokens, word_hits
 from chatsieve.operators.policy import Clock, bans
 from chatsieve.operators.word_flags import ban_periods, latest_flags, with_ban_state

@@ -4,15 +4,16 @@ Every search here is an equi-join on keys that only true matches share, so the w
 input and the result, never with tokens times words.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.text import fold, folded_tokens, letter_runs, pieces, tokens
-from chatsieve.jobs.inputs import read_words
+from chatsieve.inputs import read_words
 from chatsieve.operators.corpus import count_tokens, without_listed
 from chatsieve.operators.policy import Clock, bans
 from chatsieve.plans.lookups import Lookup, lookup_join
-from chatsieve.plans.scratch import cut, once
+from chatsieve.plans.scratch import cut
 from chatsieve.sources.tables import read_table, read_texts
 
 
@@ -73,8 +74,8 @@ def embedded_banned_words(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = cut(
         _unbanned_tokens(spark, data_dir, banned).withColumn("id", F.monotonically_increasing_id())
     )
-    spans = _with_spans(vocabulary, F.length("token"), banned.rows.select(F.length("word")))
-    substrings = spans.select("id", "start", F.substring("token", "start", "length").alias("word"))
+    spelled = vocabulary.select("id", once(F.split("token", ""), "items"))
+    substrings = _runs_of_items(spelled, "", banned.rows.select(F.length("word")), "word")
     found = lookup_join(substrings, banned, ["word"], "semi", spread_by=["id", "start"])
     pairs = found.select("id", "word").distinct()
     return pairs.join(vocabulary, "id").select("token", "word", "occurrences")
@@ -88,11 +89,10 @@ def banned_phrase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.array_join(tokens("word"), " ").alias("phrase"))
         .distinct()
     )
-    texts = read_texts(spark, data_dir).select("seq", once(folded_tokens("content"), "tokens"))
-    spans = _with_spans(texts, F.size("tokens"), phrases.rows.select(F.size(pieces("phrase"))))
-    phrase = F.array_join(F.slice("tokens", F.col("start"), F.col("length")), " ")
+    texts = read_texts(spark, data_dir).select("seq", once(folded_tokens("content"), "items"))
+    runs = _runs_of_items(texts, " ", phrases.rows.select(F.size(pieces("phrase"))), "phrase")
     return (
-        lookup_join(spans.select("seq", phrase.alias("phrase")), phrases, ["phrase"], "semi")
+        lookup_join(runs, phrases, ["phrase"], "semi")
         .groupBy("seq", "phrase")
         .agg(F.count("*").cast("int").alias("occurrences"))
     )
@@ -116,16 +116,19 @@ def _with_gaps(rows: DataFrame, text: str) -> DataFrame:
     return steps.select(*rows.columns, F.xxhash64(before, after).alias("gap"))
 
 
-def _with_spans(rows: DataFrame, size: Column, lengths: DataFrame) -> DataFrame:
-    """One row per ``length`` of interest and per ``start``, from 1, that fits within ``size``.
+def _runs_of_items(rows: DataFrame, separator: str, lengths: DataFrame, name: str) -> DataFrame:
+    """Replace the array ``items`` by each run of one of the ``lengths``, joined, and its ``start``.
 
     Entries of n different lengths add up to at least n²/2 items, so the distinct lengths are few.
     """
     distinct_lengths = lengths.toDF("length").agg(F.collect_set("length")).scalar()
-    last_start = F.col("size") - F.col("length") + 1
+    last_start = F.size("items") - F.col("length") + 1
+    run = F.array_join(F.slice("items", F.col("start"), F.col("length")), separator)
     return (
-        rows.withColumns({"size": size, "lengths": distinct_lengths})
+        rows.withColumn("lengths", distinct_lengths)
         .withColumn("length", F.explode("lengths"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn(name, run)
+        .drop("items", "lengths", "length")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import user_id
 from chatsieve.functions.times import utc_day
-from chatsieve.jobs.inputs import read_moderated
+from chatsieve.inputs import read_moderated
 from chatsieve.operators.moderation import is_delivered
 from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import cut

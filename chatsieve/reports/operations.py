@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.times import MINUTE, floor_time
-from chatsieve.jobs.inputs import read_blocks, read_finish_times
+from chatsieve.inputs import read_blocks, read_finish_times
 from chatsieve.operators.moderation import BLOCKED, DELIVERED, REJECTED, route_messages
 from chatsieve.operators.policy import Clock
 from chatsieve.plans.ordered import with_preceding

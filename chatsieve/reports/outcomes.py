@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import count_masks, fold
 from chatsieve.functions.times import utc_day, utc_hour
-from chatsieve.jobs.inputs import read_deliverable, read_moderated, read_words
+from chatsieve.inputs import read_deliverable, read_moderated, read_words
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import OUTCOMES, outcome_counts
 from chatsieve.operators.policy import Clock

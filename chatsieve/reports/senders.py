@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fingerprint, fold, folded_tokens
 from chatsieve.functions.times import utc_day
-from chatsieve.jobs.inputs import read_blocks, read_moderated, read_words
+from chatsieve.inputs import read_blocks, read_moderated, read_words
 from chatsieve.operators.blocking import flag_blocked
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import outcome_counts

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.jobs.inputs import read_blocks, read_words
+from chatsieve.inputs import read_blocks, read_words
 from chatsieve.operators.blocking import flag_blocked
 from chatsieve.operators.masking import mask_positions, mask_words, word_hits
 from chatsieve.operators.policy import Clock, word_rules

@@ -12,10 +12,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.evaluation import once
 from chatsieve.functions.text import fold
 from chatsieve.operators.policy import BLOCK_PAIR, list_entries
 from chatsieve.plans.lookups import lookup_join
-from chatsieve.plans.scratch import cut_and_measure, fresh_dir, once
+from chatsieve.plans.scratch import cut_and_measure, fresh_dir
 from chatsieve.sources.tables import read_output, read_table, write_table
 
 FILTER_TABLE = "block_filter"

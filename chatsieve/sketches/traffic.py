@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import folded_tokens
 from chatsieve.functions.times import utc_day
-from chatsieve.jobs.inputs import read_finish_times
+from chatsieve.inputs import read_finish_times
 from chatsieve.plans.scratch import fresh_dir
 from chatsieve.sources.tables import read_output, read_table, read_texts, write_table
 

@@ -8,9 +8,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, location: str):
         self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path(location)
+        self._path = self._apache.hadoop.fs.Path(str(location))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which is the same however the location was spelled."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

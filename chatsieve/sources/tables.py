@@ -68,6 +68,12 @@ def read_output(spark: SparkSession, folder: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(path).select(*nothing.columns)
 
 
+def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """For a job whose outputs are named like input tables, so that other jobs can read them."""
+    if Location(spark, data_dir).uri() == Location(spark, output_dir).uri():
+        raise ValueError(f"This job would write over the input tables in {data_dir}")
+
+
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -93,22 +99,23 @@ def write_routes(
     """Write each row to the output that ``column`` names, and return the count per output.
 
     Every route is a Parquet folder of its own, ``name.parquet/column=route``, and all of them are
-    written in one pass over the rows. A stream passes its ``batch_id`` to replace only that
-    batch's part of each route. Otherwise a route that no longer gets rows is emptied.
+    written in one pass over the rows. With a ``batch_id`` only that batch's part of each route is
+    replaced. What an earlier run wrote to a route that now gets no rows is emptied too.
     """
+    table = table_path(folder, name)
     counts = Observation()
     counted = rows.observe(counts, *(F.count_if(F.col(column) == r).alias(r) for r in routes))
     if batch_id is None:
-        writer = counted.write.partitionBy(column)
+        writer, part = counted.write.partitionBy(column), ""
     else:
-        writer = counted.withColumn("batch", F.lit(batch_id)).write.partitionBy(column, "batch")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path(folder, name))
-    if batch_id is None:
-        existing = Location(rows.sparkSession, table_path(folder, name)).names()
-        for route, count in counts.get.items():
-            if count == 0 and f"{column}={route}" in existing:
-                write_partition(rows.limit(0), folder, name, column, route)
+        batched = counted.withColumn("batch", F.lit(batch_id))
+        writer, part = batched.write.partitionBy(column, "batch"), f"/batch={batch_id}"
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+
+    for route, count in counts.get.items():
+        path = f"{table}/{column}={route}{part}"
+        if count == 0 and Location(rows.sparkSession, path).exists():
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
     return counts.get
 
 

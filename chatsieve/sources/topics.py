@@ -67,11 +67,13 @@ def write_topics(
     records: DataFrame,
     output_dir: str,
     topics: Sequence[str],
-    batch_id: int | None = None,
+    batch_id: int = 0,
     broker: str | None = None,
 ) -> None:
     """Write each record to the folder of its topic, one of ``topics``; a rerun replaces it.
 
+    A batch job writes batch 0, so that its topics and those of a stream can share a folder.
+
     With a ``broker`` the records are then sent there too. Kafka cannot take a record back, so
     that delivery is at least once.
     """
@@ -79,7 +81,7 @@ def write_topics(
     if broker is not None:
         schema = f"{SCHEMAS[RECORDS_TABLE]}, batch bigint"
         written = read_output(records.sparkSession, output_dir, RECORDS_TABLE, schema)
-        is_ours = F.col("topic").isin(*topics) & F.col("batch").eqNullSafe(batch_id)
+        is_ours = F.col("topic").isin(*topics) & (F.col("batch") == batch_id)
         send_to_kafka(to_kafka(written.where(is_ours)), broker)
 
 

@@ -11,7 +11,7 @@ from chatsieve.operators.quotas import admit, allowances
 from chatsieve.plans.lookups import Lookup
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.schemas import SCHEMAS
-from chatsieve.sources.tables import read_table, stream_table
+from chatsieve.sources.tables import read_table, require_apart, stream_table
 from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
 
 ADMITTED = "admitted"
@@ -33,6 +33,8 @@ def stream_drop_resends(
     ``seq``. Unlike ``dropDuplicates`` this always keeps the first copy, and copies are merged
     before the shuffle, so a storm of retries does not end up in one task.
     """
+    if output_dir is not None:
+        require_apart(spark, data_dir, output_dir)
     job = StreamJob(spark, "stream_drop_resends", output_dir, state_dir, pace)
     messages = stream_table(spark, data_dir, "messages", pace.files_per_batch)
     sameness = fingerprint(

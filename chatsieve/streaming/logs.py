@@ -29,6 +29,7 @@ from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
 
 UNBLOCKED = "unblocked"
 ROUTED_TABLE = "routed"
+FLAGGED_TABLE = "flagged"
 
 
 def stream_moderate(
@@ -74,7 +75,7 @@ def stream_block(
 ) -> DataFrame:
     """The blocking stage alone: flag live messages against durable block lists and route them.
 
-    The table ``routed`` has the outputs ``route=blocked`` and ``route=unblocked``, which are
+    The table ``flagged`` has the outputs ``route=blocked`` and ``route=unblocked``, which are
     returned, and ``route=rejected`` for messages without a sender.
     """
     job = StreamJob(spark, "stream_block", output_dir, state_dir, pace)
@@ -89,14 +90,14 @@ def stream_block(
         policy.learn_blocks(_rows_of(batch, "block_updates"), batch_id)
         messages = _rows_of(batch, "messages")
         routed = flag_blocked(messages, policy.blocks_for(messages, batch_id)).withColumns(routing)
-        job.route(routed, ROUTED_TABLE, "route", [BLOCKED, UNBLOCKED, REJECTED], batch_id)
+        job.route(routed, FLAGGED_TABLE, "route", [BLOCKED, UNBLOCKED, REJECTED], batch_id)
 
     job.run(_joint_stream(job, data_dir, "block_updates"), handle)
     schema = (
         "seq bigint, record_key string, content string, receiver string, sender string,"
         " blocked boolean, route string"
     )
-    return job.read(ROUTED_TABLE, schema).where(F.col("route") != REJECTED).drop("route")
+    return job.read(FLAGGED_TABLE, schema).where(F.col("route") != REJECTED).drop("route")
 
 
 def stream_auto_block(

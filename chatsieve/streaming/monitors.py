@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.functions.times import HOUR, MINUTE, floor_time, shift_time
-from chatsieve.jobs.inputs import read_blocks, read_words
+from chatsieve.inputs import read_blocks, read_words
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import OUTCOMES, moderate_messages, outcome_counts
 from chatsieve.operators.policy import Clock
@@ -114,11 +114,12 @@ def stream_receipt_timeouts(
     )
     on_time = F.coalesce(F.col("finished_ts") <= F.col("deadline_ts"), F.lit(False))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        listed = timeouts.read(batch_id - 1).select("seq", F.lit(True).alias("listed"))
-        is_listed = F.col("listed").isNotNull()
-        wrong = changed.join(listed, "seq", "left").where(on_time == is_listed)
-        upsert_into(timeouts)(wrong.withColumn(DELETED, on_time), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = cut(batch).withColumn(DELETED, on_time)
+        timely, overdue = changed.where(on_time), changed.where(~on_time)
+        listed = timeouts.read(batch_id - 1, timely.select("seq"))
+        cleared = listed.withColumn(DELETED, F.lit(True))
+        timeouts.commit(batch_id, overdue.select(*cleared.columns).union(cleared))
 
     job.run(progress, handle)
     return timeouts.read()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.plans.scratch import fresh_dir
+from chatsieve.sources.files import Location
 from chatsieve.sources.store import Store
 from chatsieve.sources.tables import read_output, write_partition, write_routes
 
@@ -62,8 +63,9 @@ class StreamJob:
         self.spark = spark
         self.name = name
         self.output_dir = output_dir or fresh_dir(spark, name)
-        self.state_dir = state_dir or f"{self.output_dir}/state"
+        self.state_dir = f"{state_dir or f'{self.output_dir}/state'}/{name}"
         self.pace = pace
+        self._pair_output_with_state()
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass each micro-batch to ``handle`` until the stream ends or fails."""
@@ -113,6 +115,16 @@ class StreamJob:
         """An output table, with the batches of all runs."""
         return read_output(self.spark, self.output_dir, name, schema)
 
+    def _pair_output_with_state(self) -> None:
+        """Refuse to go on without the state: batches would count from 0 and replace old output."""
+        state_marker = Location(self.spark, f"{self.state_dir}/_started")
+        output_marker = Location(self.spark, f"{self.output_dir}/_{self.name}")
+        if not output_marker.exists():
+            state_marker.touch()
+            output_marker.touch()
+        elif not state_marker.exists():
+            raise ValueError(f"The state of {self.output_dir} is not in {self.state_dir}")
+
 
 def upsert_into(store: Store) -> BatchHandler:
     """A handler that commits the changed rows of a streaming aggregate to a store."""

@@ -154,3 +154,12 @@ def test_an_exchange_goes_through_all_six_topics(spark, awkward_dir, tmp_path):
         "unblocked_messages": delivered,
         "processed_messages": delivered,
     }
+
+
+@pytest.mark.parametrize("name", ["import_topics", "stream_drop_resends"])
+def test_a_job_does_not_write_over_its_input(spark, tmp_path, name):
+    folder = write_tables(tmp_path, messages=[message(1, "bob", "ann")])
+    before = files_under(folder)
+    with pytest.raises(ValueError, match="input tables"):
+        JOBS[name](spark, folder, f"file://{folder}/")
+    assert files_under(folder) == before

@@ -9,7 +9,7 @@ import pytest
 
 from chatsieve.learning.abuse import learn_abuse_score, score_messages
 from chatsieve.learning.block_risk import learn_block_risk
-from chatsieve.learning.classifiers import load_model
+from chatsieve.learning.models import load_model
 from chatsieve.learning.segments import learn_sender_segments
 from chatsieve.learning.words import learn_similar_words
 from tests.brute_force import area_under_roc, banned_words, fold, folded_tokens, listed_pairs

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatsieve.jobs.inputs import read_moderated
+from chatsieve.inputs import read_moderated
 from chatsieve.operators.records import accepted, decode_records
 from chatsieve.plans.lookups import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from chatsieve.plans.ordered import with_preceding

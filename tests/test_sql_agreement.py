@@ -6,7 +6,7 @@ import pytest
 
 from chatsieve.catalog import all_jobs
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import START, assert_matches_sql, ban, block, message, write_tables
 
 JOBS = all_jobs()
 SQL = {
@@ -32,3 +32,31 @@ def test_job_agrees_with_sql_when_nothing_fits_a_broadcast(
     spark, without_broadcasts, other_awkward_dir, name
 ):
     assert_matches_sql(JOBS[name](spark, other_awkward_dir), SQL[name], other_awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "moderate",
+        "mask_words_asof_latest",
+        "embedded_banned_words",
+        "banned_phrase_hits",
+        "block_list_history",
+        "publish_word_batches",
+    ],
+)
+def test_very_long_texts_and_lists_count_to_their_end(spark, tmp_path, name):
+    # Made-up filler, with what matters at the very end.
+    names = [f"n{number}" for number in range(50_000)]
+    folder = write_tables(
+        tmp_path,
+        messages=[
+            message(4, "bob", "ann", "я" * 300_000 + "spam"),
+            message(5, "bob", "ann", " ".join(names) + " spam bad word"),
+            message(6, names[-1], "ann"),
+        ],
+        block_updates=[block(1, "ann", *names)],
+        word_updates=[ban(2, "spam"), ban(3, "bad word")],
+        word_batches=[(1, START, names[:-1], [word.upper() for word in names])],
+    )
+    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)

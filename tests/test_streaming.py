@@ -125,6 +125,24 @@ def test_a_paced_backlog_reports_each_batch_and_fills_every_output(spark, tmp_pa
     )
 
 
+def test_a_chain_of_jobs_shares_one_folder(spark, awkward_dir, tmp_path):
+    shared = str(tmp_path)
+    JOBS["export_logs"](spark, awkward_dir, shared)
+    JOBS["stream_moderate_topics"](spark, shared, shared)
+    inbox = JOBS["stream_inbox"](spark, shared, shared)
+    assert_same_rows(
+        rows_of(inbox.select("record_offset", "receiver", "sender", "content")),
+        rows_of(JOBS["moderate"](spark, awkward_dir).drop("record_key")),
+    )
+
+
+def test_a_stream_refuses_to_continue_output_without_its_state(spark, tmp_path):
+    source = land(tmp_path / "in", messages=[message(1, "bob", "ann")], block_updates=[])
+    stream_block(spark, source, str(tmp_path / "out"), str(tmp_path / "state"))
+    with pytest.raises(ValueError, match="state"):
+        stream_block(spark, source, str(tmp_path / "out"), str(tmp_path / "other state"))
+
+
 def test_an_update_that_lands_late_revises_nothing(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     stream_block(spark, land(source, messages=[message(5, "bob", "ann")], block_updates=[]), output)

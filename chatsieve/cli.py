@@ -22,6 +22,7 @@ logger = logging.getLogger("chatsieve")
 _OPTIONS = {
     "state_dir": {"help": "what a restart needs (default: OUTPUT_DIR/state)"},
     "broker": {"help": "also send the records to kafka://host:port"},
+    "forget_after_seconds": {"type": int, "help": "bound the state; later rows are dropped"},
     "day": {"type": date.fromisoformat, "help": "rebuild only this UTC day"},
     "clock": {"choices": ["timestamp", "snapshot"], "help": "which updates a message sees"},
 }

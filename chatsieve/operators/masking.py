@@ -47,8 +47,12 @@ def token_rows(messages: DataFrame) -> DataFrame:
 
 def join_tokens(messages: DataFrame, table: Lookup, ids: Sequence[str] = ("seq",)) -> DataFrame:
     """The ``token_rows`` whose ``word`` is in a table, joined to it."""
-    sample = token_rows(sample_of(messages))
-    return lookup_join(token_rows(messages), table, ["word"], spread_by=ids, sample=sample)
+    tokens, sample = token_rows(messages), token_rows(sample_of(messages))
+    if table.fits_broadcast:
+        # Nearly all tokens miss, and Spark probes a table of numbers much faster than of strings.
+        hashes = table.join_side.select(F.xxhash64("word").alias("hash"))
+        tokens = tokens.join(hashes, F.xxhash64("word") == F.col("hash"), "semi")
+    return lookup_join(tokens, table, ["word"], spread_by=ids, sample=sample)
 
 
 def word_hits(messages: DataFrame, words: Rules, ids: Sequence[str] = ("seq",)) -> DataFrame:

@@ -12,7 +12,7 @@ from chatsieve.plans.lookups import Lookup
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.schemas import SCHEMAS
 from chatsieve.sources.tables import read_table, require_apart, stream_table
-from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
+from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, forgetting
 
 ADMITTED = "admitted"
 REFUSED = "refused"
@@ -25,22 +25,28 @@ def stream_drop_resends(
     state_dir: str | None = None,
     *,
     pace: Pace = BACKLOG,
+    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Append the first copy of each message to the table ``messages``, however late a retry is.
 
-    Spark's state holds only a digest of each message with its smallest ``seq``. A batch carries
-    those of the digests it touched next to its own rows, and keeps the rows that have such a
+    Spark's state holds only each message's time and digest, with its smallest ``seq``. A batch
+    carries the entries it touched next to its own rows, and keeps the rows that have such a
     ``seq``. Unlike ``dropDuplicates`` this always keeps the first copy, and copies are merged
     before the shuffle, so a storm of retries does not end up in one task.
+
+    ``forget_after_seconds`` bounds the state. Rows later than that are dropped, retries or not.
     """
     if output_dir is not None:
         require_apart(spark, data_dir, output_dir)
     job = StreamJob(spark, "stream_drop_resends", output_dir, state_dir, pace)
     messages = stream_table(spark, data_dir, "messages", pace.files_per_batch)
-    sameness = fingerprint(
-        F.unix_micros("ts").alias("ts"), "record_key", "content", "receiver", "sender", "blocked"
+    sameness = fingerprint("record_key", "content", "receiver", "sender", "blocked")
+    firsts = (
+        forgetting(messages, "ts", forget_after_seconds)
+        .groupBy("ts", sameness.alias("digest"))
+        .agg(F.min("seq").alias("seq"))
+        .drop("ts")
     )
-    firsts = messages.groupBy(sameness.alias("digest")).agg(F.min("seq").alias("seq"))
     is_first = F.count("digest").over(Window.partitionBy("seq")) > 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:

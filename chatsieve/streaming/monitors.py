@@ -1,7 +1,7 @@
 """Live views of the traffic: hourly outcomes, floods, overdue messages and chat sessions.
 
-Messages land up to days late and none may be left out, so these jobs set no watermark. Each keeps
-a table that is right for everything seen so far, and corrects it when late rows come.
+Messages land up to days late and none may be left out, so by default there is no watermark. Each
+job keeps a table that is right for everything seen so far, and corrects it when late rows come.
 """
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from chatsieve.operators.sessions import PAIR, extend_sessions, session_fragment
 from chatsieve.plans.scratch import cut, cut_and_measure
 from chatsieve.sources.store import DELETED, Store
 from chatsieve.sources.tables import stream_table
-from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, upsert_into
+from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, forgetting, upsert_into
 
 _COUNTERS = (*OUTCOMES, "masked")
 
@@ -56,11 +56,14 @@ def stream_flood_alerts(
     *,
     pace: Pace = BACKLOG,
     min_messages: int = 10,
+    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Alert on each sender with many messages in a ten-minute window; one starts every five.
 
     A streaming aggregate cannot count distinct values, and a set of recipients would grow with
     the flood. So a second branch passes each recipient of a window once, and both are summed.
+
+    ``forget_after_seconds`` bounds the state, at the price of ignoring rows later than that.
     """
     job = StreamJob(spark, "stream_flood_alerts", output_dir, state_dir, pace)
     alerts = open_flood_alerts(spark, job.output_dir)
@@ -71,10 +74,13 @@ def stream_flood_alerts(
         .select("sender", F.window("ts", "10 minutes", "5 minutes"), "record_key")
         .select("sender", F.col("window.start").alias("window_start"), "record_key")
     )
-    first_contacts = _distinct_within_batches(sent.dropna()).dropDuplicates()
+    sent, contacts = (
+        forgetting(rows, "window_start", forget_after_seconds)
+        for rows in (sent, _distinct_within_batches(sent.dropna()))
+    )
     floods = (
         sent.drop("record_key")
-        .unionByName(first_contacts, allowMissingColumns=True)
+        .unionByName(contacts.dropDuplicates(), allowMissingColumns=True)
         .groupBy("sender", "window_start")
         .agg(
             F.count_if(F.col("record_key").isNull()).alias("message_count"),

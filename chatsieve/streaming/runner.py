@@ -126,6 +126,13 @@ class StreamJob:
             raise ValueError(f"The state of {self.output_dir} is not in {self.state_dir}")
 
 
+def forgetting(stream: DataFrame, time_column: str, after_seconds: int | None) -> DataFrame:
+    """Let Spark drop state, and ignore rows, that far behind the newest; by default never."""
+    if after_seconds is None:
+        return stream
+    return stream.withWatermark(time_column, f"{after_seconds} seconds")
+
+
 def upsert_into(store: Store) -> BatchHandler:
     """A handler that commits the changed rows of a streaming aggregate to a store."""
 

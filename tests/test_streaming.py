@@ -167,6 +167,23 @@ def test_feedback_through_a_chain_of_misrouted_messages(spark, tmp_path):
     assert_same_rows(rows, brute_force.moderate_with_feedback(source))
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_always", "kept_when_forgetting"),
+    [("stream_flood_alerts", 6, 4), ("stream_drop_resends", 3, 2)],
+)
+def test_very_late_rows_are_ignored_only_on_request(
+    spark, tmp_path, name, kept_always, kept_when_forgetting
+):
+    def burst(day):
+        return [message(100 * day + n, "bob", "ann", ts=at(days=day)) for n in range(10)]
+
+    for days in ([9], [1, 8]):
+        source = land(tmp_path / "in", messages=[m for day in days for m in burst(day)])
+        patient = JOBS[name](spark, source, str(tmp_path / "a"))
+        forgetful = JOBS[name](spark, source, str(tmp_path / "b"), forget_after_seconds=2 * 86_400)
+    assert (patient.count(), forgetful.count()) == (kept_always, kept_when_forgetting)
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     apart = [message(1, "Ann", "bob", "spam"), message(2, "bob", "ann", None, ts=at(minutes=60))]

@@ -14,7 +14,6 @@ from chatsieve.plans.lookups import Lookup, lookup_join, total_bytes
 from chatsieve.plans.scratch import cut, cut_and_measure, table_and_measure
 
 _LINKS_PER_CHUNK = 10_000
-_RANK_STEPS_PER_CHECKPOINT = 6
 _INNER_EDGE_DISCOUNT = 10
 _SITS_OUT_ONE_IN = 4
 
@@ -35,14 +34,19 @@ class Adjacency:
         degrees = Lookup.of(edges.groupBy("node").agg(F.count("*").alias("degree")))
         chunks = (
             lookup_join(edges, degrees, ["node"], spread_by=["other"])
-            .groupBy("node", (F.pmod(F.hash("other"), _chunk_count()) + 1).alias("chunk"))
+            .groupBy("node", (F.pmod(F.hash("other"), cls.chunk_count()) + 1).alias("chunk"))
             .agg(F.collect_list("other").alias("neighbours"))
         )
         return cls(degrees, Lookup.of(chunks))
 
+    @staticmethod
+    def chunk_count() -> Column:
+        """How many chunks a node of some ``degree`` has. They are numbered from 1."""
+        return F.ceil(F.col("degree") / _LINKS_PER_CHUNK).cast("int")
+
     def expand(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Repeat rows that have a ``node`` and its ``degree`` once for each ``neighbour``."""
-        chunked = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), _chunk_count())))
+        chunked = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), self.chunk_count())))
         joined = lookup_join(chunked, self.chunks, ["node", "chunk"], spread_by=spread_by)
         return joined.select(*rows.columns, F.explode("neighbours").alias("neighbour"))
 
@@ -153,55 +157,6 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         size = core.count
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Each ``node`` with its ``score`` and ``out_links``, for distinct links from it to ``other``.
-
-    Nodes without links share their score among all. The solution is the vector whose surplus,
-    a node's score less what flows in over links, is the same everywhere. Scores rise and fall
-    with the surpluses, so once those differ by less than the relative ``tolerance``, every single
-    score is within that tolerance of its solution. That is when the iteration stops.
-    """
-    adjacency = Adjacency.of(links)
-    # A node has no neighbours in chunk 0. That row carries its own values through the step.
-    is_own = F.col("chunk") == 0
-    chunk = F.explode(F.sequence(F.lit(0), _chunk_count())).alias("chunk")
-    neighbour = F.explode_outer("neighbours").alias("neighbour")
-    recipient = F.coalesce("neighbour", "node").alias("node")
-    per_link = F.col("score") / F.col("degree")
-    balance = [
-        F.max(F.when(is_own, F.col("degree"))).alias("degree"),
-        F.max(F.when(is_own, F.col("score"))).alias("previous"),
-        (damping * F.sum(F.when(is_own, 0).otherwise(per_link))).alias("inflow"),
-    ]
-    actual_surplus = F.col("previous") - F.col("inflow")
-    measures = {
-        "low": F.min(actual_surplus),
-        "high": F.max(actual_surplus),
-        "total": F.sum("previous"),
-        "kept": F.avg(F.col("score") * F.when(F.col("degree") > 0, 1 - damping).otherwise(1)),
-    }
-
-    scores = nodes.join(adjacency.degrees.join_side, "node", "left").fillna(0)
-    scores, surplus = scores.withColumn("score", F.lit(1.0)), 1 - damping
-    while True:
-        score = (F.col("inflow") + surplus).alias("score")
-        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            scores = (
-                scores.select("node", "degree", "score", chunk)
-                .join(adjacency.chunks.join_side, ["node", "chunk"], "left")
-                .select("*", neighbour)
-                .groupBy(recipient)
-                .agg(*balance)
-                .select("*", score)
-            )
-        scores, found = cut_and_measure(scores, **measures)
-        if found["total"] is None or found["high"] <= found["low"] * (1 + tolerance):
-            share = F.col("previous") / F.lit(found["total"])
-            return scores.select("node", share.alias("score"), F.col("degree").alias("out_links"))
-        # Handing out just what the nodes keep holds the total steady, which speeds convergence.
-        surplus = found["kept"]
-
-
 def communities(edges: DataFrame, steps: Sequence[int]) -> DataFrame:
     """Each ``node`` with its ``community``, for edges in both directions with a whole ``weight``.
 
@@ -253,10 +208,6 @@ def _walk(pairs: DataFrame, first_legs: Adjacency, second_legs: DataFrame) -> Da
     return closed.select("node", "other")
 
 
-def _chunk_count() -> Column:
-    return F.ceil(F.col("degree") / _LINKS_PER_CHUNK).cast("int")
-
-
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"node": F.col("other"), "other": F.col("node")})
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import user_id
-from chatsieve.graphs.algorithms import both_ways, connected_components, count_paths, page_rank
+from chatsieve.graphs.algorithms import both_ways, connected_components, count_paths
+from chatsieve.graphs.page_rank import page_rank
 from chatsieve.operators.policy import mutual_pairs, user_blocks
 from chatsieve.plans.lookups import lookup_join
 from chatsieve.plans.scratch import cut

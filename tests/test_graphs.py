@@ -87,6 +87,18 @@ def test_reputation_with_a_hub_split_into_chunks(spark, tmp_path, without_broadc
     assert {r.user_name: (r.score, r.out_links) for r in rows} == exact_reputation(folder)
 
 
+@pytest.mark.parametrize(
+    "links",
+    [[(0, 1), (1, 0)], [(0, 1)], [*pairwise(range(60)), (59, 20)]],
+    ids=["balanced from the start", "one link", "a long way into a long cycle"],
+)
+def test_reputation_where_extrapolation_is_no_help(spark, tmp_path, links):
+    messages = [message(seq, f"u{a}", f"u{b}") for seq, (a, b) in enumerate(links)]
+    folder = write_tables(tmp_path, messages=messages)
+    rows = rows_of(sender_reputation(spark, folder))
+    assert {r.user_name: (r.score, r.out_links) for r in rows} == exact_reputation(folder)
+
+
 def test_planted_circles_are_found_despite_a_hub_and_ranked_by_trouble(spark, tmp_path):
     # Made-up chats: five circles of twelve, all of whom also talk with one help desk.
     dice = random.Random(3)

@@ -50,7 +50,7 @@ def moderate_asof(
     messages are read and only its partition is replaced. The whole table is returned.
     """
     output_dir = output_dir or fresh_dir(spark, "moderate_asof")
-    messages = read_texts(spark, data_dir)
+    messages = read_texts(spark, data_dir, together=utc_day("ts"))
     if day is not None:
         start = datetime.combine(day, time.min, timezone.utc)
         messages = messages.where((F.col("ts") >= start) & (F.col("ts") < start + timedelta(1)))

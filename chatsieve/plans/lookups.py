@@ -107,7 +107,9 @@ def lookup_join(
     common = _common_keys((sample_of(facts) if sample is None else sample).select(key_hash))
     if how in ("inner", "semi"):
         common = _without_salts_if_absent(common, lookup.rows.select(key_hash))
-    special = F.broadcast(common.where(F.col("_salts") != 1))
+    # The limit is never reached. It tells Spark the bound, whose own estimate would multiply the
+    # sizes of both sides and, over a loop of such joins, grow until planning stalls.
+    special = F.broadcast(common.where(F.col("_salts") != 1).limit(_MOST_COMMON_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -6,7 +6,7 @@ second copy. They touch only the table they name, never the rest of the folder.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return _spread(rows, path) if spread else rows
 
 
-def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``messages`` table, for a job that works through their content."""
-    return read_table(spark, data_dir, "messages", spread=True)
+def read_texts(spark: SparkSession, data_dir: str, together: Column | None = None) -> DataFrame:
+    """The ``messages`` table, spread for a job that works through their content.
+
+    If rows are dealt out, those that agree in ``together`` go to the same core.
+    """
+    messages = read_table(spark, data_dir, "messages")
+    return _spread(messages, table_path(data_dir, "messages"), together)
 
 
 def stream_table(
@@ -119,10 +123,10 @@ def write_routes(
     return counts.get
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def _spread(rows: DataFrame, path: str, together: Column | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     stored = Location(rows.sparkSession, path)
     if stored.is_file() and 2 * stored.row_groups() < cores:
         row_id = next(name for name, kind in rows.dtypes if kind == "bigint")
-        return rows.repartition(cores, row_id)
+        return rows.repartition(cores, row_id if together is None else together)
     return rows

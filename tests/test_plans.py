@@ -74,6 +74,16 @@ def test_a_hot_key_without_a_match_changes_no_result(spark, skewed, without_broa
     assert joined.toArrow().sort_by("seq").to_pydict() == plain.toArrow().sort_by("seq").to_pydict()
 
 
+def test_size_estimates_do_not_compound_over_a_loop_of_lookups(spark, without_broadcasts):
+    facts = spark.range(100).selectExpr("id AS seq", "id % 10 AS key")
+    table, digits = facts.select("key").distinct(), []
+    for _ in range(4):
+        table = lookup_join(facts, table, ["key"]).select("key").distinct()
+        estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        digits.append(len(str(estimate)))
+    assert digits[3] - digits[2] <= digits[1] - digits[0] + 2
+
+
 def test_running_totals_spread_a_hot_key_and_equal_a_plain_window(skewed):
     value = F.hash("seq")
     split = with_preceding(skewed, ["key"], ["seq"], sums={"total": value}, maxima={"peak": value})

@@ -121,6 +121,10 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = last
 
 
+def ascii_lower(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> Spans:
     """The longest runs of bytes that are no separators and lie within one text."""
     inside = ~separators.take(data)

@@ -10,13 +10,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_bucketed(
     rows: DataFrame, folder: str, key: str, buckets: int, compression: str = "zstd"
 ) -> None:
     """Write a new folder. Each task writes one file for every bucket that it has rows of."""
     writer = rows.write.bucketBy(buckets, key).option("parquet.enable.dictionary", "false")
-    with _table_name(rows.sparkSession) as name:
+    with _table_name(rows.sparkSession) as name, _releasing_shuffles(rows.sparkSession):
         writer.saveAsTable(name, format="parquet", path=folder, compression=compression)
 
 
@@ -37,3 +39,14 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a finished write at once; its output replaces them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

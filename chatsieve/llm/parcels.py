@@ -73,6 +73,25 @@ def map_texts(texts: DataFrame, measure: Callable[[pa.Array], Columns], schema:
     return texts.mapInArrow(run, output)
 
 
+def map_tiles(
+    rows: DataFrame, order: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Apply ``work`` to batches of whole tiles, each sorted by ``order``.
+
+    Rows with the same struct ``tile`` are a tile, and the caller bounds its size. Most tiles are
+    tiny, so many are handled in one call; ``work`` sees them numbered in the column ``tile``.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            numbered = batch.drop_columns("tile").append_column("tile", _tile_numbers(batch))
+            yield pa.record_batch(work(numbered), arrow_schema)
+
+    spread = rows.repartition(shuffle_width(rows.sparkSession), "tile")
+    return spread.sortWithinPartitions("tile", *order).mapInArrow(run, schema)
+
+
 @dataclass(frozen=True)
 class Parcels:
     """Records of one ``kind``, packed into ``rows`` with an address and a sender.
@@ -85,6 +104,16 @@ class Parcels:
     rows: DataFrame
     kind: type
 
+    @staticmethod
+    def from_frame(rows: DataFrame, kind: type) -> "Parcels":
+        """Pack plain rows that have an ``address`` and the numeric columns of ``kind``."""
+
+        def run(key, table):
+            record = kind(*(table[name].to_numpy() for name in kind._fields))
+            return pa.table(_parcel_columns(0, [key[0].as_py()], [0, len(table)], record))
+
+        return Parcels(rows.groupBy("address").applyInArrow(run, _PARCELS), kind)
+
     def send(self, address: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Send items elsewhere. ``address`` returns their addresses, ascending, and a record."""
 
@@ -104,19 +133,20 @@ class Parcels:
         return Parcels(self._per_address(step, _PARCELS, given), kind)
 
     def reduce(self, merge: Callable, kind: type, *given: "Parcels") -> "Parcels":
-        """Replace all that an address holds by the one record that ``merge`` returns."""
+        """Replace all that an address holds by the one record that ``merge`` returns; store it."""
 
         def step(here, senders, counts, *records):
             merged = merge(*records)
             return _parcel_columns(here, [here], [0, max(map(len, merged))], merged)
 
-        return Parcels(self._per_address(step, _PARCELS, given), kind)
+        return Parcels(_bucketed(self._per_address(step, _PARCELS, given)), kind)
 
     def to_frame(self, columns: Callable[..., Columns], schema: str, *given: "Parcels") -> DataFrame:
-        """Return to plain rows, which ``columns`` makes from the records of an address."""
+        """Return to plain rows, which ``columns`` makes. The schema may also have ``address``."""
 
         def step(here, senders, counts, *records):
-            return columns(*records)
+            made = columns(*records)
+            return {"address": np.full(max(map(len, made.values())), here), **made}
 
         return self._per_address(step, schema, given)
 
@@ -209,6 +239,23 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
         yield pa.concat_batches(waiting), held / size
 
 
+def _tile_numbers(batch: pa.RecordBatch) -> np.ndarray:
+    parts = np.stack([part.to_numpy() for part in batch["tile"].flatten()])
+    return offsets_of((parts[:, 1:] != parts[:, :-1]).any(axis=0))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that end where a tile ends."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        last = run_starts(_tile_numbers(batch))[-1]
+        unfinished = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from unfinished
+
+
 def _parcel_columns(sender: int, addresses: Sequence, bounds: Sequence, record: tuple) -> Columns:
     """One parcel for each address, with the items between consecutive ``bounds``."""
     parts = (type(record)(*(c[a:b] for c in record)) for a, b in zip(bounds, bounds[1:]))

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from chatsieve.llm import arrays, byte_bpe, packing
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels, tokenizer_file
 from chatsieve.llm.exact_dedup import find_exact_duplicates
+from chatsieve.llm.language_model import LanguageModel, tokenize
+from chatsieve.llm.line_dedup import remove_repeated_lines
+from chatsieve.llm.near_dedup import find_near_duplicates
 from chatsieve.llm.quality import judge_quality
 from chatsieve.llm.sharding import assign_shards
+from chatsieve.llm.suffix_dedup import remove_repeated_passages
 from chatsieve.llm.toxicity import train_toxicity
 
 SEQUENCE_TOKENS = 2048
@@ -28,6 +32,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every text the strings of 50 bytes that an earlier document has."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("span_starts").cast("bigint").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the labels of one fold in five held out."""
     docs, held_out = read_documents(spark, data_dir), fold_of(5) == 0
@@ -35,11 +50,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every text the lines that repeat an earlier one, exactly or within two edits."""
+    return remove_repeated_lines(read_documents(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ only in whitespace, and choose one of each group."""
     return find_exact_duplicates(read_documents(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 75% of their five-word shingles, and keep each group's first."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in as few sequences of 2,048 tokens as best fit allows."""
     return sequence_layout(read_documents(spark, data_dir), tokenizer_dir)
@@ -53,6 +78,14 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a Pitman-Yor model of the corpus, with one fold in seven held out."""
+    held_out = fold_of(7) == 2
+    tokens = tokenize(read_documents(spark, data_dir), training=~held_out)
+    scores = LanguageModel.fit(tokens).score(tokens)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into one of 24 shards whose row counts are at most one apart."""
     return assign_shards(read_documents(spark, data_dir), SHARDS).selectExpr(

@@ -36,17 +36,21 @@ _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range
 class Ftrl:
     """A feature's learning rate is ``alpha / (beta + sqrt(its summed squared gradients))``."""
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.0
-    mixing_steps: int = 3
+    mixing_steps: int = 5
     passes_per_step: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = z - np.clip(z, -self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
+    def is_promising(self, z: np.ndarray) -> np.ndarray:
+        """Whether a feature has a weight, or enough evidence for one that it is worth sharing."""
+        return np.abs(z) > self.l1 / 4
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -90,9 +94,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
         mean = changes.groupBy("feature").agg(*means).toArrow()
         features, slots = np.unique(np.append(features, mean["feature"]), return_inverse=True)
         z, n = np.bincount(slots, np.append(z, mean["z"])), np.bincount(slots, np.append(n, mean["n"]))
-        active = ftrl.weights(z, n) != 0
-        features, z, n = features[active], z[active], n[active]
-    return ToxicityModel(features, ftrl.weights(z, n))
+        shared = ftrl.is_promising(z)
+        features, z, n = features[shared], z[shared], n[shared]
+    weights = ftrl.weights(z, n)
+    return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,7 +130,7 @@ def _examples(doc_id: np.ndarray, text: pa.Array, label: np.ndarray) -> _Example
 
 
 def _learn(ftrl: Ftrl, state: Broadcast, block: _Examples) -> Columns:
-    """How a block changes the state of its active features, weighted by its documents."""
+    """How a block changes the state of its promising features, weighted by its documents."""
     known, known_z, known_n = state.value
     z, n = np.zeros(len(block.features)), np.zeros(len(block.features))
     _, here, there = np.intersect1d(block.features, known, assume_unique=True, return_indices=True)
@@ -141,11 +146,11 @@ def _learn(ftrl: Ftrl, state: Broadcast, block: _Examples) -> Columns:
             gradient = _sigmoid(weights.sum()) - block.label[row]
             n[own] = grown = own_n + gradient**2
             z[own] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / ftrl.alpha * weights
-    active = (ftrl.weights(z, n) != 0) | (start_n > 0)
+    shared = ftrl.is_promising(z) | (start_n > 0)
     return {
-        "feature": block.features[active],
-        "z": (z - start_z)[active] * len(documents),
-        "n": (n - start_n)[active] * len(documents),
+        "feature": block.features[shared],
+        "z": (z - start_z)[shared] * len(documents),
+        "n": (n - start_n)[shared] * len(documents),
     }
 
 

@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,5 +74,13 @@ def _pre_tokens(pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _load_encoder(ranks: Broadcast) -> Encoder:
-    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={})
-    return lambda words: [whole.encode_ordinary(word) for word in words]
+    """Merges the bytes of each word by rank; the pattern splits nothing further."""
+    merge = tiktoken.Encoding(
+        "words", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={}
+    ).encode_ordinary
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [merge(word) for word in words]
+        return np.fromiter(chain.from_iterable(lists), int), np.fromiter(map(len, lists), int)
+
+    return encode_words

@@ -5,11 +5,13 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from chatsieve.llm.bin_plan import Pattern, plan_bins
 from chatsieve.llm.corpus import unicode_texts_of
@@ -27,8 +29,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
     look across it, because each distinct word of the corpus is tokenized once, on its own.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    whole, *parts = _encoder(definition)(["a b\nc", "a", "b", "c"])
-    if whole != sum(parts, []):
+    encode = _encoder(definition)
+    if not np.array_equal(encode(["a b\nc"])[0], encode(["a", "b", "c"])[0]):
         raise ValueError(f"The tokenizer {tokenizer_path} does not treat words separately")
     load = partial(_load_encoder, docs.sparkSession.sparkContext.broadcast(definition))
     tokens = encode_by_words(unicode_texts_of(docs), split_at_whitespace, load)
@@ -103,5 +105,15 @@ def _load_encoder(definition: Broadcast) -> Encoder:
 
 
 def _encoder(definition: str) -> Encoder:
-    encode = partial(Tokenizer.from_str(definition).encode_batch_fast, add_special_tokens=False)
-    return lambda words: [encoding.ids for encoding in encode(words)]
+    """Runs on one thread, as Spark has a task on every core, and caches nothing: no word recurs."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        tokenizer.model._resize_cache(0)
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, int), np.bincount(found.word_ids, minlength=len(words))
+
+    return encode_words

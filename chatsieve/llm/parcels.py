@@ -162,6 +162,8 @@ class Parcels:
         def run(key, own, others):
             if not own.num_rows:
                 return arrow_schema.empty_table()
+            # Arrow and NumPy allocate apart, so what one has freed the other could not use.
+            pa.default_memory_pool().release_unused()
             own = own.sort_by("sender")
             records = [_unpack(own["parcel"], kind)]
             for place, given_kind in enumerate(given_kinds):

@@ -5,9 +5,8 @@ the block's distinct words are shuffled, to the bucket that their hash names. Th
 encoded once for the whole corpus. The ids are joined back and put in place by position.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +17,9 @@ from chatsieve.llm import arrays
 from chatsieve.llm.parcels import Blocks, Columns, bucket_of, take
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 2_000
 
 
 class WordBlock(NamedTuple):
@@ -44,7 +43,7 @@ def encode_by_words(texts: DataFrame, split: Splitter, load: Callable[[], Encode
     """Each ``doc_id`` with its token ``ids``.
 
     ``split`` returns all words of some texts and how many each text has. ``load`` runs on the
-    executors and returns the function that gives each word of a list its ids.
+    executors and returns the function that does the same for the ids of some words.
     """
     blocks = Blocks.of(texts, partial(word_block, split), WordBlock)
     buckets = blocks.buckets(per_block=0.25)
@@ -87,9 +86,8 @@ def _encode_distinct(load: Callable[[], Encoder], asked: Words) -> _Ids:
     encode, coded = load(), asked.word.dictionary_encode()
     distinct, encoded = coded.dictionary.cast(pa.large_string()), []
     for first in range(0, len(distinct), _WORDS_PER_CALL):
-        lists = encode(distinct[first : first + _WORDS_PER_CALL].to_pylist())
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        encoded.append(arrays.strings_of(ids, arrays.offsets_of([len(each) for each in lists])))
+        ids, counts = encode(distinct[first : first + _WORDS_PER_CALL].to_pylist())
+        encoded.append(arrays.strings_of(ids.astype(np.int32), arrays.offsets_of(counts)))
     return _Ids(pa.concat_arrays(encoded).take(coded.indices))
 
 

@@ -6,7 +6,9 @@ salted or broadcast joins, and are reduced only by aggregates that combine befor
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from chatsieve.plans.scratch import cut, cut_and_measure, table_and_measure
 _LINKS_PER_CHUNK = 10_000
 _INNER_EDGE_DISCOUNT = 10
 _SITS_OUT_ONE_IN = 4
+_STEPS_BEFORE_SPLITTING = 12
+_EDGES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -141,63 +145,118 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours in it, with that ``core_degree``.
 
-    ``edges`` are distinct, in both directions and cheap to read again. A node's count of
-    surviving neighbours only falls, so a node that has dropped out never comes back, and after a
-    step that drops many, their edges are dropped for good.
+    ``edges`` are distinct, in both directions and cheap to read again. Each step removes the nodes
+    that are short of neighbours, and subtracts only their edges from the degrees. A thin strip
+    would take a step per node. So whenever the number of steps has doubled, the components that
+    are settled, or small enough to peel within a task, are finished and set aside.
     """
-    survivors, size = edges, None
-    while True:
-        degrees = survivors.groupBy("node").agg(F.count("*").alias("core_degree"))
-        core = Lookup.of(degrees.where(F.col("core_degree") >= k).toDF("other", "core_degree"))
-        if core.count in (0, size):
-            return core.rows.withColumnRenamed("other", "node")
-        survivors = lookup_join(edges, core, ["other"], "semi", spread_by=["node"])
-        if size is not None and 2 * core.count <= size:
-            edges = survivors = cut(survivors)
-        size = core.count
+    is_weak = f"core_degree < {k}"
+    degrees = edges.groupBy("node").agg(F.count("*").alias("core_degree"))
+    finished, next_split = degrees.limit(0), _STEPS_BEFORE_SPLITTING
+    for step in count(1):
+        degrees, found = table_and_measure(
+            degrees, weak=F.count_if(F.expr(is_weak)), bytes=total_bytes(degrees)
+        )
+        if not found["weak"]:
+            return finished.unionByName(degrees)
+        if step == next_split:
+            done, edges, degrees = _finish_easy_components(edges, degrees, k)
+            finished, next_split = finished.unionByName(done), 2 * step
+        weak = degrees.where(is_weak).select(F.col("node").alias("other"))
+        # All degrees bound the weak ones, which then need not be measured themselves.
+        if (bounded := Lookup(weak, found["weak"], found["bytes"])).fits_broadcast:
+            weak = bounded
+        lost = lookup_join(edges, weak, ["other"], "semi", spread_by=["node"])
+        degrees = degrees.where(f"NOT {is_weak}").join(lost.groupBy("node").count(), "node", "left")
+        degrees = degrees.selectExpr("node", "core_degree - zeroifnull(count) AS core_degree")
+
+
+def _finish_easy_components(
+    edges: DataFrame, degrees: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The core of the small or settled components, and the edges and degrees of the others."""
+    alive = Lookup.of(degrees.select("node"))
+    for _ in range(2):
+        edges = _reversed(lookup_join(edges, alive, ["node"], "semi", spread_by=["other"]))
+    edges = cut(edges)
+    members = cut(connected_components(edges).join(degrees, "node"))
+    kinds = members.groupBy("component").agg(
+        F.when(F.min("core_degree") >= k, "settled")
+        .when(F.sum("core_degree") <= _EDGES_PER_TASK, "small")
+        .otherwise("open")
+        .alias("kind")
+    )
+    members = cut(lookup_join(members, kinds, ["component"], spread_by=["node"]))
+    edges = cut(lookup_join(edges, members, ["node"], spread_by=["other"]))
+
+    def peel(component: pd.DataFrame) -> pd.DataFrame:
+        neighbours = component.groupby("node")["other"].agg(set).to_dict()
+        weak = [node for node, others in neighbours.items() if len(others) < k]
+        for node in weak:
+            for other in neighbours.pop(node):
+                neighbours[other].remove(node)
+                if len(neighbours[other]) == k - 1:
+                    weak.append(other)
+        return pd.DataFrame([(node, len(others)) for node, others in neighbours.items()])
+
+    peeled = edges.where("kind = 'small'").groupBy("component").applyInPandas(peel, degrees.schema)
+    return (
+        peeled.unionByName(members.where("kind = 'settled'").select(*degrees.columns)),
+        edges.where("kind = 'open'").select("node", "other"),
+        members.where("kind = 'open'").select(*degrees.columns),
+    )
 
 
-def communities(edges: DataFrame, steps: Sequence[int]) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, for edges in both directions with a whole ``weight``.
 
     Label propagation alone gets stuck in many tight little groups. So, as in the Louvain method,
-    the groups then become nodes and propagate labels in turn; ``steps`` has the number of steps
-    for each such level. Whether two groups merge depends only on their own edges, so communities
-    do not swell with the size of the graph as those of maximal modularity do.
+    the groups then become nodes and propagate labels in turn, until a level merges none. Whether
+    two groups merge depends only on their own edges, so communities do not swell with the size of
+    the graph as those of maximal modularity do.
     """
     levels = []
-    for step_count in steps:
-        if levels:
-            edges = _collapse(edges, levels[-1])
-        levels.append(_propagate_labels(edges, step_count))
-    return _follow_roots(levels).toDF("node", "community")
+    while True:
+        edges = cut(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        labels, any_moved = _propagate_labels(edges)
+        if levels and not any_moved:
+            return _follow_roots(levels).toDF("node", "community")
+        levels.append(labels)
+        edges = _collapse(edges, labels)
 
 
-def _propagate_labels(edges: DataFrame, steps: int) -> Lookup:
-    """Each ``node`` with the label, ``root``, that most of its neighbours have, by weight.
+def _propagate_labels(edges: DataFrame) -> tuple[Lookup, bool]:
+    """Each ``node`` with a label, ``root``, than which its neighbours have none with more weight.
 
-    The edges within a node speak for its present label, at a discount. In each step some nodes,
-    chosen by hash, sit out, so that neighbours do not keep swapping labels.
+    The edges within a node speak for its present label, at a discount, and that label wins ties.
+    In each step some nodes, chosen by hash, sit out, so that neighbours do not keep swapping
+    labels. Also tells whether any node wanted to move.
     """
     is_inner = F.col("node") == F.col("other")
-    weight = F.sum("weight") * F.when(is_inner, 1).otherwise(_INNER_EDGE_DISCOUNT)
-    loops = edges.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
-    ballots = cut(edges.unionByName(loops).groupBy("node", "other").agg(weight.alias("weight")))
-    labels = None
-    for step in range(steps):
-        takes_part = F.pmod(F.hash(F.lit(step), "other"), _SITS_OUT_ONE_IN) > 0
-        votes = ballots.where(is_inner | takes_part)
-        if labels is None:
-            votes = votes.withColumn("root", F.col("node"))
-        else:
-            votes = lookup_join(votes, labels, ["node"], spread_by=["other"])
-        labels = Lookup.of(
+    weight = F.col("weight") * F.when(is_inner, 1).otherwise(_INNER_EDGE_DISCOUNT)
+    loops = edges.select("node", F.col("node").alias("other"), F.lit(0).alias("weight")).distinct()
+    ballots = cut(edges.withColumn("weight", weight).unionByName(loops))
+    votes = ballots.withColumn("root", F.col("node"))
+    for step in count():
+        sits_out = F.pmod(F.hash(F.lit(step), "node"), _SITS_OUT_ONE_IN) == 0
+        choices = (
             votes.groupBy("other", "root")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("weight").alias("weight"), F.bool_or(is_inner).alias("own"))
             .groupBy(F.col("other").alias("node"))
-            .agg(F.max(F.struct("weight", "root"))["root"].alias("root"))
+            .agg(
+                F.max(F.struct("weight", "own", "root"))["root"].alias("best"),
+                F.max_by("root", "own").alias("root"),
+            )
+        )
+        restless = F.bool_or(F.col("best") != F.col("root"))
+        choices, found = table_and_measure(
+            choices, count=F.count("*"), bytes=total_bytes(choices), restless=restless
         )
-    return labels
+        moved = choices.select("node", F.when(sits_out, F.col("root")).otherwise(F.col("best")))
+        labels = Lookup(moved.toDF("node", "root"), found["count"], found["bytes"])
+        if not found["restless"]:
+            return labels, step > 0
+        votes = lookup_join(ballots, labels, ["node"], spread_by=["other"])
 
 
 def _walk(pairs: DataFrame, first_legs: Adjacency, second_legs: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.tables import read_texts
 
-_PROPAGATION_STEPS = (6, 4)
 _ORDINARY_PARTNERS = 25
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
 _WEIGHT_SCALE = 1_000_000
@@ -78,7 +77,8 @@ def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     ``trouble_share`` was blocked or masked. ``circle_rank`` is 1 for the highest trouble share,
     and equal shares have equal ranks.
 
-    Circles come from label propagation, and each is named after one of the users it grew from.
+    Circles come from label propagation, run until nothing changes, and each is named after one of
+    the users it grew from.
     """
     traffic = cut(
         read_moderated(spark, data_dir)
@@ -86,7 +86,7 @@ def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sent"), *outcome_counts())
         .where(F.col("node") != F.col("other"))
     )
-    found = communities(_weighted_ties(traffic), _PROPAGATION_STEPS)
+    found = communities(_weighted_ties(traffic))
     members = cut(found.toDF("node", "circle_id"))
     circles = _with_dense_rank(cut(_circle_figures(traffic, members)))
     return lookup_join(members, circles, ["circle_id"], spread_by=["node"]).select(

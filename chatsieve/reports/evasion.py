@@ -4,7 +4,7 @@ Every search here is an equi-join on keys that only true matches share, so the w
 input and the result, never with tokens times words.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.evaluation import once
@@ -16,6 +16,8 @@ from chatsieve.plans.lookups import Lookup, lookup_join
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.tables import read_table, read_texts
 
+_LEADING_CHARACTERS = 4
+
 
 def punctuation_evasions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banned words that escape masking because something other than a letter touches them."""
@@ -67,17 +69,16 @@ def lookalike_tokens(spark: SparkSession, data_dir: str, *, min_length: int = 5)
 def embedded_banned_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbanned tokens that contain a banned word: what substring matching would add.
 
-    Each distinct token is cut into its substrings of the lengths that banned words have. These
-    travel with a number and not with the token, so a very long token costs linear space.
+    Places and substrings travel with a number and not with their token, so a very long token costs
+    linear space.
     """
     banned = read_words(spark, data_dir, Clock.SNAPSHOT).table
     vocabulary = cut(
         _unbanned_tokens(spark, data_dir, banned).withColumn("id", F.monotonically_increasing_id())
     )
     spelled = vocabulary.select("id", once(F.split("token", ""), "items"))
-    substrings = _runs_of_items(spelled, "", banned.rows.select(F.length("word")), "word")
-    found = lookup_join(substrings, banned, ["word"], "semi", spread_by=["id", "start"])
-    pairs = found.select("id", "word").distinct()
+    words = Lookup(banned.rows.select("word"), banned.count, banned.bytes)
+    pairs = _occurrences(spelled, words, "", _LEADING_CHARACTERS).toDF("id", "word").distinct()
     return pairs.join(vocabulary, "id").select("token", "word", "occurrences")
 
 
@@ -90,9 +91,9 @@ def banned_phrase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     texts = read_texts(spark, data_dir).select("seq", once(folded_tokens("content"), "items"))
-    runs = _runs_of_items(texts, " ", phrases.rows.select(F.size(pieces("phrase"))), "phrase")
     return (
-        lookup_join(runs, phrases, ["phrase"], "semi")
+        _occurrences(texts.toDF("id", "items"), phrases, " ", 1)
+        .toDF("seq", "phrase")
         .groupBy("seq", "phrase")
         .agg(F.count("*").cast("int").alias("occurrences"))
     )
@@ -116,19 +117,46 @@ def _with_gaps(rows: DataFrame, text: str) -> DataFrame:
     return steps.select(*rows.columns, F.xxhash64(before, after).alias("gap"))
 
 
-def _runs_of_items(rows: DataFrame, separator: str, lengths: DataFrame, name: str) -> DataFrame:
-    """Replace the array ``items`` by each run of one of the ``lengths``, joined, and its ``start``.
+def candidate_runs(rows: DataFrame, entries: DataFrame, separator: str, lead: int) -> DataFrame:
+    """Each ``id`` with every run of its ``items`` that could be an ``entry``, and its ``start``.
 
-    Entries of n different lengths add up to at least n²/2 items, so the distinct lengths are few.
+    A run is built only where up to ``lead`` items are the beginning of some entry, and only in the
+    lengths that the entries with this beginning have.
     """
-    distinct_lengths = lengths.toDF("length").agg(F.collect_set("length")).scalar()
-    last_start = F.size("items") - F.col("length") + 1
-    run = F.array_join(F.slice("items", F.col("start"), F.col("length")), separator)
-    return (
-        rows.withColumn("lengths", distinct_lengths)
-        .withColumn("length", F.explode("lengths"))
+
+    def run(start: Column, length: Column) -> Column:
+        return F.array_join(F.slice("items", start, length), separator)
+
+    heads = Lookup.of(
+        entries.select(F.split("entry", separator).alias("items"))
+        .withColumn("width", F.least(F.size("items"), F.lit(lead)))
+        .groupBy("width", run(F.lit(1), F.col("width")).alias("head"))
+        .agg(F.collect_set(F.size("items")).alias("lengths"))
+    )
+    widths = F.lit(heads.rows.agg(F.collect_set("width")).first()[0]).cast("array<int>")
+    last_start = F.size("items") - F.col("width") + 1
+    places = (
+        rows.withColumn("width", F.explode(widths))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn(name, run)
-        .drop("items", "lengths", "length")
+        .select("id", "start", "width", run(F.col("start"), F.col("width")).alias("head"))
     )
+    spans = (
+        lookup_join(places, heads, ["width", "head"], spread_by=["id", "start"])
+        .withColumn("length", F.explode("lengths"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    )
+    return (
+        lookup_join(rows, spans, ["id"], spread_by=["id"])
+        .select("id", "items", F.inline("spans"))
+        .where("start + length - 1 <= size(items)")
+        .select("id", "start", run(F.col("start"), F.col("length")).alias("entry"))
+    )
+
+
+def _occurrences(rows: DataFrame, entries: Lookup, separator: str, lead: int) -> DataFrame:
+    """An ``id`` and an ``entry`` for each place at which the row's ``items`` spell the entry."""
+    entries = entries.renamed("entry")
+    runs = candidate_runs(rows, entries.rows, separator, lead)
+    return lookup_join(runs, entries, ["entry"], "semi", ["id", "start"]).select("id", "entry")

@@ -50,11 +50,14 @@ def test_roots_and_depths_of_a_deep_tree(spark):
     )
 
 
-def test_core_sheds_a_strip_that_unravels_from_its_end(spark):
-    clique = list(combinations(range(4), 2))
-    strip = [(n, n - back) for n in range(4, 16) for back in (1, 2)]
-    core = k_core(both_ways(edges_of(spark, clique + strip)), 3)
-    assert_same_rows(rows_of(core), [(n, 3) for n in range(4)])
+@pytest.mark.parametrize(("length", "edges_per_task"), [(500, 10_000), (16, 0)])
+def test_core_sheds_a_strip_that_unravels_from_its_end(spark, monkeypatch, length, edges_per_task):
+    monkeypatch.setattr(algorithms, "_STEPS_BEFORE_SPLITTING", 7)
+    monkeypatch.setattr(algorithms, "_EDGES_PER_TASK", edges_per_task)
+    cliques = [*combinations(range(4), 2), *combinations(range(-4, 0), 2)]
+    strip = [(n, n - back) for n in range(4, length) for back in (1, 2)]
+    core = k_core(both_ways(edges_of(spark, cliques + strip)), 3)
+    assert_same_rows(rows_of(core), [(n, 3) for n in range(-4, 4)])
 
 
 def test_abuse_core(spark, data_dir, either_join):
@@ -133,3 +136,10 @@ def test_circles_in_the_sample_keep_most_traffic_inside(spark, sample_dir):
     circles = {row.circle_id: row for row in rows}.values()
     assert max(circle.circle_size for circle in circles) < len(rows) / 4
     assert sum(c.sent * c.internal_share for c in circles) > 0.6 * sum(c.sent for c in circles)
+
+
+def test_nearly_every_circle_of_a_larger_sample_keeps_half_its_traffic(spark, data_root):
+    rows = rows_of(chat_communities(spark, str(data_root / "sf0.1")))
+    circles = {row.circle_id: row for row in rows}.values()
+    assert np.mean([circle.internal_share >= 0.5 for circle in circles]) >= 0.95
+    assert all(1 < circle.circle_size < len(rows) / 10 for circle in circles)

@@ -7,11 +7,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from chatsieve.learning import words
 from chatsieve.learning.abuse import learn_abuse_score, score_messages
 from chatsieve.learning.block_risk import learn_block_risk
 from chatsieve.learning.models import load_model
 from chatsieve.learning.segments import learn_sender_segments
 from chatsieve.learning.words import learn_similar_words
+from chatsieve.sources.tables import read_texts
 from tests.brute_force import area_under_roc, banned_words, fold, folded_tokens, listed_pairs
 from tests.support import assert_same_rows, ban, frame, load, message, rows_of, write_tables
 
@@ -123,8 +125,8 @@ def test_replacement_slang_is_the_most_similar_token(spark, tmp_path):
         ("lunch", "dinner"): ["have", "late", "with", "me", "today"],
     }
     texts = [None, "", " ", "lonely"] + [
-        " ".join([*dice.sample(around, 2), dice.choice(words), *dice.sample(around, 2), "ok"])
-        for words, around in list(settings.items()) * 300
+        " ".join([*dice.sample(around, 2), dice.choice(pair), *dice.sample(around, 2), "ok"])
+        for pair, around in list(settings.items()) * 300
     ]
     folder = write_tables(
         tmp_path,
@@ -150,3 +152,26 @@ def test_similar_words_in_the_sample_are_abusive_ones(spark, large_dir):
     abusive_share = {token: np.mean(labels) for token, labels in verdicts.items()}
     typical = np.mean(list(abusive_share.values()))
     assert np.mean([abusive_share[t] for t in proposed & abusive_share.keys()]) > typical + 0.2
+
+
+@pytest.mark.parametrize(("scale", "entries_per_block"), [("sf0.001", 500), ("sf0.01", 50_000)])
+def test_similar_words_are_the_best_by_exact_cosine(spark, data_root, monkeypatch, scale, entries_per_block):
+    monkeypatch.setattr(words, "_ENTRIES_PER_BLOCK", entries_per_block)
+    folder = str(data_root / scale)
+    banned, holders, cosines = banned_words(folder), defaultdict(list), defaultdict(Counter)
+    profiles = rows_of(words.context_profiles(read_texts(spark, folder)))
+    for row in profiles:
+        if row.word not in banned:
+            holders[row.context].append(row)
+    for row in profiles:
+        for other in holders[row.context] if row.word in banned else ():
+            cosines[row.word][other.word] += row.weight * other.weight
+
+    found = defaultdict(list)
+    for row in sorted(rows_of(learn_similar_words(spark, folder))):
+        assert row.similarity == pytest.approx(cosines[row.word][row.token], abs=1e-6)
+        found[row.word].append(row.similarity)
+    assert found and found == {
+        word: pytest.approx(sorted(tokens.values(), reverse=True)[:10], abs=1e-6)
+        for word, tokens in cosines.items()
+    }

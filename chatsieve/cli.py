@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from chatsieve.catalog import all_jobs
@@ -22,7 +23,10 @@ logger = logging.getLogger("chatsieve")
 _OPTIONS = {
     "state_dir": {"help": "what a restart needs (default: OUTPUT_DIR/state)"},
     "broker": {"help": "also send the records to kafka://host:port"},
-    "forget_after_seconds": {"type": int, "help": "bound the state; later rows are dropped"},
+    "policy_dir": {"help": "where the word topic is (default: DATA_DIR)"},
+    "records_per_batch": {"type": int, "help": "the most messages in a batch from Kafka"},
+    "since": {"type": date.fromisoformat, "help": "the first UTC day of the period"},
+    "before": {"type": date.fromisoformat, "help": "the first UTC day after the period"},
     "day": {"type": date.fromisoformat, "help": "rebuild only this UTC day"},
     "clock": {"choices": ["timestamp", "snapshot"], "help": "which updates a message sees"},
 }
@@ -35,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parameters = inspect.signature(job).parameters
     report_dir = None if "output_dir" in parameters else options.pop("output_dir", None)
     if "pace" in parameters:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval_seconds"))
+        options["pace"] = Pace(*(options.pop(field.name, None) for field in fields(Pace)))
     if "clock" in options:
         options["clock"] = Clock[options["clock"].upper()]
 
@@ -88,6 +92,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(
                 "--interval-seconds", type=int, default=None, help="keep running at this interval"
             )
+            command.add_argument("--records-per-batch", **_OPTIONS["records_per_batch"])
         elif default is False:
             command.add_argument(flag, action="store_true")
         elif isinstance(default, (int, float)):

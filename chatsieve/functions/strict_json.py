@@ -72,6 +72,11 @@ class JsonShape:
             .select(*rows.columns, once(F.expr(self._fields_and_fault()), *self.fields, fault))
         )
 
+    def absent(self, rows: DataFrame, fault: str) -> DataFrame:
+        """Add the columns of ``read``, all null, to rows that have no such payload."""
+        kinds = {**self.fields, fault: "string"}
+        return rows.selectExpr("*", *(f"CAST(NULL AS {kinds[name]}) AS {name}" for name in kinds))
+
     def _fields_and_fault(self) -> str:
         values = ", ".join(
             f"if(_unusual, try_cast(_values.{name} AS {kind}), _quick_{name})"

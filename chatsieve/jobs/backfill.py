@@ -8,8 +8,6 @@ from chatsieve.operators.records import accepted, dead_letters, decode_records,
 from chatsieve.operators.relay import fail_on_bad_record, moderate_records
 from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
-from chatsieve.sources.schemas import SCHEMAS
-from chatsieve.sources.tables import read_output
 
 OUTPUT_TOPICS = (
     *topics.MODERATED_TOPICS,
@@ -36,27 +34,26 @@ def moderate_topics(
     Returns each routed message with the topic in which it ended.
     """
     output_dir = output_dir or fresh_dir(spark, "moderate_topics")
-    updates = cut(decode_records(topics.read_topics(spark, data_dir, topics.POLICY_TOPICS)))
+    policy = topics.read_topics(spark, data_dir, topics.POLICY_TOPICS)
+    updates = cut(decode_records(policy, *topics.POLICY_TOPICS))
     blocks = block_rules(accepted(updates, topics.BLOCK_LISTS), clock)
     words = word_rules(accepted(updates, topics.WORD_FLAGS), clock)
-    messages = decode_records(topics.read_topics(spark, data_dir, [topics.NEW_MESSAGES]).distinct())
+    records = topics.read_topics(spark, data_dir, [topics.NEW_MESSAGES]).distinct()
+    messages = decode_records(records, topics.NEW_MESSAGES)
     outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates).distinct())
-    if strict:
-        outgoing = fail_on_bad_record(outgoing)
-    topics.write_topics(outgoing, output_dir, OUTPUT_TOPICS, broker=broker)
-    return read_routed(spark, output_dir)
+    producer = topics.Producer(spark, "moderate_topics", output_dir, broker)
+    producer.write(fail_on_bad_record(outgoing) if strict else outgoing, OUTPUT_TOPICS)
+    return read_routed(producer)
 
 
-def read_published(spark: SparkSession, output_dir: str, *names: str) -> DataFrame:
+def read_published(producer: topics.Producer, *names: str) -> DataFrame:
     """The messages that a job has published to the named topics, as typed rows."""
-    records = read_output(spark, output_dir, topics.RECORDS_TABLE, SCHEMAS[topics.RECORDS_TABLE])
-    return read_own_messages(records.where(F.col("topic").isin(*names)))
+    return read_own_messages(producer.read(names))
 
 
-def read_routed(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each message that moderation has published, with the topic in which it ended."""
-    final = read_published(spark, output_dir, topics.BLOCKED_MESSAGES, topics.PROCESSED_MESSAGES)
-    return final.select(
+def read_routed(producer: topics.Producer) -> DataFrame:
+    """Each message that a job has moderated, with the topic in which it ended."""
+    return read_published(producer, topics.BLOCKED_MESSAGES, topics.PROCESSED_MESSAGES).select(
         *topics.POSITION,
         F.col("topic").alias("out_topic"),
         "record_key",

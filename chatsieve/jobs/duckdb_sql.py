@@ -120,3 +120,25 @@ SELECT word,
        CASE WHEN s.word IS NULL THEN 'inserted' WHEN f.last_seq > s.last_seq THEN 'updated'
             ELSE 'unchanged' END AS merge_action
 FROM stored_word_flags s FULL JOIN flags f USING (word)"""
+
+_SECOND_PERIOD = "TIMESTAMPTZ '2025-03-15 00:00:00+00'"
+_PUBLISHED_BY_THEN = f"(u.ts < {_SECOND_PERIOD} OR m.ts >= {_SECOND_PERIOD})"
+_IN_A_BATCH = f"""EXISTS (
+    SELECT 1 FROM (SELECT ts, unnest(ban_words) AS word FROM word_batches) u
+    WHERE lower(upper(u.word)) = m.token AND {_PUBLISHED_BY_THEN})"""
+
+MODERATE_PERIOD = f"""
+WITH {LISTED},
+{masked("token IN (SELECT coalesce(lower(upper(unnest(ban_words))), '') FROM word_batches)")}
+SELECT seq, ts,
+       if({blocks("m.receiver", ANY_TIME)}, 'blocked_messages', 'processed_messages') AS out_topic,
+       receiver, sender, if({blocks("m.receiver", ANY_TIME)}, m.content, masked.content) AS content
+FROM messages m JOIN masked USING (seq) WHERE sender IS NOT NULL AND receiver IS NOT NULL"""
+
+REPUBLISH_POLICY = f"""
+WITH {LISTED}, {masked(_IN_A_BATCH)},
+judged AS (SELECT *, {blocks("m.receiver", _PUBLISHED_BY_THEN)} AS stopped FROM messages m)
+SELECT seq, if(ts < {_SECOND_PERIOD}, 1, 2) AS round_no,
+       if(stopped, 'blocked_messages', 'processed_messages') AS out_topic, receiver, sender,
+       if(stopped, judged.content, masked.content) AS content
+FROM judged JOIN masked USING (seq) WHERE sender IS NOT NULL AND receiver IS NOT NULL"""

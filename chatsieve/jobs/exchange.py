@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.jobs.backfill import moderate_topics, read_published
-from chatsieve.jobs.publish import read_drafts, read_policy_records, send_messages
+from chatsieve.jobs.backfill import moderate_topics
+from chatsieve.jobs.publish import read_drafts, read_policy_records, read_sent, send_messages
 from chatsieve.operators.moderation import BLOCKED, DELIVERED
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.quotas import SENT
@@ -26,20 +26,26 @@ def exchange_messages(
     The result is also written to the table ``draft_outcomes``.
     """
     output_dir = output_dir or fresh_dir(spark, "exchange_messages")
-    topics.write_topics(read_policy_records(spark, data_dir), output_dir, topics.POLICY_TOPICS)
-    sent = send_messages(spark, data_dir, output_dir).count()
-    moderate_topics(spark, output_dir, output_dir, clock=Clock.SNAPSHOT)
-
-    arrived = read_published(spark, output_dir, topics.BLOCKED_MESSAGES, topics.PROCESSED_MESSAGES)
-    is_received = F.col("topic") == topics.PROCESSED_MESSAGES
-    finished = arrived.select(
-        F.col("record_offset").alias("seq"),
+    administrator = topics.Producer(spark, "exchange_messages", output_dir)
+    administrator.append(read_policy_records(spark, data_dir), topics.POLICY_TOPICS, ["seq"])
+    send_messages(spark, data_dir, output_dir)
+    arrived = moderate_topics(spark, output_dir, output_dir, clock=Clock.SNAPSHOT)
+
+    drafts = read_drafts(spark, output_dir)
+    sent_ids = drafts.where(F.col("status") == SENT).select("seq")
+    sent = sent_ids.count()
+    # The topic may also hold the messages of other runs and other producers.
+    ours = read_sent(topics.Producer(spark, "send_messages", output_dir)).join(sent_ids, "seq")
+    latest = ours.groupBy("seq").agg(F.max(F.struct("record_offset", "partition_id")).alias("at"))
+    is_received = F.col("out_topic") == topics.PROCESSED_MESSAGES
+    finished = arrived.join(latest.select("seq", "at.*"), list(topics.POSITION)).select(
+        "seq",
         "receiver",
         "sender",
         F.when(is_received, DELIVERED).otherwise(BLOCKED).alias("status"),
         F.when(is_received, F.col("content")).alias("received_content"),
     )
-    unsent = read_drafts(spark, output_dir).where(F.col("status") != SENT)
+    unsent = drafts.where(F.col("status") != SENT)
     outcomes = finished.unionByName(
         unsent.select("seq", "receiver", "sender", "status"), allowMissingColumns=True
     )

@@ -81,7 +81,7 @@ def import_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     sources = []
     for topic, log in _LOG_OF_TOPIC.items():
         columns = [*StructType.fromDDL(SCHEMAS[log]).names, "topic", *topics.POSITION]
-        rows = accepted(decode_records(numbered), topic).select(*columns)
+        rows = accepted(decode_records(numbered, topic), topic).select(*columns)
         sources.append(write_table(rows, output_dir, log).select("topic", *topics.POSITION, "seq"))
     return reduce(lambda a, b: a.union(b), sources)
 
@@ -189,7 +189,8 @@ def _ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None, topic: str, fields: Sequence[str]
 ) -> DataFrame:
     output_dir = output_dir or fresh_dir(spark, topic)
-    rows = sort_out(decode_records(topics.read_topics(spark, data_dir, [topic]).distinct()), fields)
+    records = topics.read_topics(spark, data_dir, [topic]).distinct()
+    rows = sort_out(decode_records(records, topic), fields)
     write_routes(rows, output_dir, topic, "status", [ACCEPTED, QUARANTINED])
     written = read_output(spark, output_dir, topic, rows.schema)
     return written.where(F.col("status") == ACCEPTED).select(*topics.POSITION, "ts", *fields)

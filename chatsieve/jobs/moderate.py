@@ -77,7 +77,8 @@ def auto_block_updates(
     output_dir = output_dir or fresh_dir(spark, "auto_block_updates")
     offences = read_moderated(spark, data_dir).where(is_delivered() & offends())
     records = encode_block_updates(as_block_updates(offences))
-    topics.write_topics(records, output_dir, [topics.BLOCK_LISTS])
-    return decode_records(topics.read_topics(spark, output_dir, [topics.BLOCK_LISTS])).select(
-        F.col("record_offset").alias("seq"), "record_key", "user_name", "blocked_users"
+    producer = topics.Producer(spark, "auto_block_updates", output_dir)
+    published = producer.append(records, [topics.BLOCK_LISTS], ["seq"])
+    return decode_records(published, topics.BLOCK_LISTS).select(
+        "seq", "record_key", "user_name", "blocked_users"
     )

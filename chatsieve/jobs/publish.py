@@ -1,12 +1,14 @@
 """Jobs that fill topics: the administrator's policy, the clients' messages, and whole logs.
 
 Each writes its topics as folders of ``topic_records.parquet``, so its output folder can be the
-input of any job that reads topics. A run replaces its own topics and leaves the others alone.
+input of any job that reads topics. Topics only grow: a run appends what it has not published
+before, at offsets above all earlier ones, so that a running service takes it up.
 With a ``broker`` (``kafka://host:port``) the records are also sent to Kafka.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatsieve.operators.block_lists import account_lists
 from chatsieve.operators.quotas import INVALID, OVER_QUOTA, SENT, screen_drafts
@@ -30,9 +32,8 @@ def publish_block_lists(
         read_table(spark, data_dir, "stored_block_lists"),
     )
     stamped = lists.withColumns({"seq": F.monotonically_increasing_id(), "ts": F.now()})
-    records = encode_block_updates(stamped)
-    topics.write_topics(records, output_dir, [topics.BLOCK_LISTS], broker=broker)
-    published = topics.read_topics(spark, output_dir, [topics.BLOCK_LISTS])
+    producer = topics.Producer(spark, "publish_block_lists", output_dir, broker)
+    published = producer.append(encode_block_updates(stamped), [topics.BLOCK_LISTS], ["key_bytes"])
     return published.select(_text("key_bytes", "record_key"), _text("value_bytes", "value_json"))
 
 
@@ -44,18 +45,23 @@ def publish_word_batches(
     Offsets rise with ``batch_id`` and ``send_order``, and both are stored beside each record.
     """
     output_dir = output_dir or fresh_dir(spark, "publish_word_batches")
-    order = ["batch_id", "send_order"]
-    changes = batch_changes(read_table(spark, data_dir, "word_batches"))
-    numbered = changes.orderBy(*order).withColumn("seq", F.monotonically_increasing_id())
-    records = encode_word_updates(numbered, keep=order)
-    topics.write_topics(records, output_dir, [topics.WORD_FLAGS], broker=broker)
-    return (
-        read_output(spark, output_dir, topics.RECORDS_TABLE, records.schema)
-        .where(F.col("topic") == topics.WORD_FLAGS)
-        .select(*order, _text("key_bytes", "word"), F.hex("value_bytes").alias("value_hex"))
+    producer = topics.Producer(spark, "publish_word_batches", output_dir, broker)
+    return append_word_batches(producer, read_table(spark, data_dir, "word_batches")).select(
+        "batch_id",
+        "send_order",
+        _text("key_bytes", "word"),
+        F.hex("value_bytes").alias("value_hex"),
     )
 
 
+def append_word_batches(producer: topics.Producer, word_batches: DataFrame) -> DataFrame:
+    """Append the changes of some batches to the word topic, and return them as published."""
+    order = ["batch_id", "send_order"]
+    changes = batch_changes(word_batches).orderBy(*order)
+    records = encode_word_updates(changes.withColumn("seq", F.monotonically_increasing_id()), order)
+    return producer.append(records, [topics.WORD_FLAGS], order)
+
+
 def send_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, broker: str | None = None
 ) -> DataFrame:
@@ -70,14 +76,18 @@ def send_messages(
     )
     write_routes(screened, output_dir, DRAFTS_TABLE, "status", [SENT, INVALID, OVER_QUOTA])
     records = encode_messages(read_drafts(spark, output_dir).where(F.col("status") == SENT))
-    topics.write_topics(records, output_dir, [topics.NEW_MESSAGES], broker=broker)
-    return topics.read_topics(spark, output_dir, [topics.NEW_MESSAGES]).select(
-        F.col("record_offset").alias("seq"),
-        _text("key_bytes", "record_key"),
-        _text("value_bytes", "value_json"),
+    producer = topics.Producer(spark, "send_messages", output_dir, broker)
+    return producer.append(records, [topics.NEW_MESSAGES], ["seq"]).select(
+        "seq", _text("key_bytes", "record_key"), _text("value_bytes", "value_json")
     )
 
 
+def read_sent(producer: topics.Producer) -> DataFrame:
+    """The position, ``ts`` and ``seq`` of each new message that a producer has published."""
+    schema = StructType.fromDDL(f"{SCHEMAS[topics.RECORDS_TABLE]}, seq bigint")
+    return producer.read([topics.NEW_MESSAGES], schema).select(*topics.POSITION, "ts", "seq")
+
+
 def read_drafts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The drafts that ``send_messages`` has screened, each with its ``status``."""
     return read_output(spark, output_dir, DRAFTS_TABLE, f"{SCHEMAS['messages']}, status string")
@@ -86,7 +96,7 @@ def read_drafts(spark: SparkSession, output_dir: str) -> DataFrame:
 def export_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, broker: str | None = None
 ) -> DataFrame:
-    """Encode the three logs, row for row, as records of their topics; ``seq`` is the offset.
+    """Encode the three logs, row for row, as records of their topics, in the order of ``seq``.
 
     The result shows each value as text: JSON, or the word flag in hex.
     """
@@ -94,15 +104,11 @@ def export_logs(
     exported = [topics.NEW_MESSAGES, *topics.POLICY_TOPICS]
     messages = encode_messages(read_texts(spark, data_dir))
     records = messages.union(read_policy_records(spark, data_dir))
-    topics.write_topics(records, output_dir, exported, broker=broker)
+    producer = topics.Producer(spark, "export_logs", output_dir, broker)
     value = F.col("value_bytes")
     text = F.when(F.col("topic") == topics.WORD_FLAGS, F.hex(value)).otherwise(value.cast("string"))
-    return topics.read_topics(spark, output_dir, exported).select(
-        "topic",
-        F.col("record_offset").alias("seq"),
-        "ts",
-        _text("key_bytes", "record_key"),
-        text.alias("value_text"),
+    return producer.append(records, exported, ["seq"]).select(
+        "topic", "seq", "ts", _text("key_bytes", "record_key"), text.alias("value_text")
     )
 
 

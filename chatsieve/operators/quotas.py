@@ -1,9 +1,11 @@
 """Sending quotas: an account may send as many messages in all as its quota says."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.plans.lookups import lookup_join
 from chatsieve.plans.ordered import with_preceding
+from chatsieve.plans.scratch import cut_and_measure
 
 SENT = "sent"
 INVALID = "invalid"
@@ -33,14 +35,34 @@ def admit(messages: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
+def address_drafts(drafts: DataFrame) -> DataFrame:
+    """Key drafts by their recipient, with ``blocked`` false, whatever they say themselves."""
+    return drafts.withColumns({"record_key": F.col("receiver"), "blocked": F.lit(False)})
+
+
+def is_incomplete() -> Column:
+    return F.col("sender").isNull() | F.col("receiver").isNull() | F.col("content").isNull()
+
+
 def screen_drafts(drafts: DataFrame, user_quotas: DataFrame) -> DataFrame:
-    """Add a ``status`` to drafts, and key them by recipient with ``blocked`` false.
+    """Address drafts and add their ``status``.
 
-    A draft without sender, receiver or content is invalid and uses no quota.
+    A draft without sender, receiver or content is invalid and uses no quota. Each sender's last
+    admitted ``seq`` is found from senders and numbers alone, so no text is sorted.
     """
-    drafts = drafts.withColumns({"record_key": F.col("receiver"), "blocked": F.lit(False)})
-    incomplete = F.col("sender").isNull() | F.col("receiver").isNull() | F.col("content").isNull()
-    charged = admit(drafts.where(~incomplete), allowances(user_quotas)).select(
-        *drafts.columns, F.when(F.col("admitted"), SENT).otherwise(OVER_QUOTA).alias("status")
+    attempts, found = cut_and_measure(
+        drafts.where(~is_incomplete()).select("sender", "seq"), count=F.count("*")
+    )
+    counted = with_preceding(
+        attempts, ["sender"], ["seq"], sums={"earlier": F.lit(1)}, row_count=found["count"]
+    )
+    cutoffs = (
+        lookup_join(counted, allowances(user_quotas).where("credit > 0"), ["sender"])
+        .where("earlier < credit")
+        .groupBy("sender")
+        .agg(F.max("seq").alias("cutoff"))
+    )
+    status = F.when(is_incomplete(), INVALID).when(F.expr("seq <= cutoff"), SENT)
+    return lookup_join(address_drafts(drafts), cutoffs, ["sender"], "left").select(
+        *drafts.columns, status.otherwise(OVER_QUOTA).alias("status")
     )
-    return charged.unionByName(drafts.where(incomplete).withColumn("status", F.lit(INVALID)))

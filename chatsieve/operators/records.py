@@ -28,18 +28,25 @@ QUARANTINED = "quarantined"
 TOPIC_PARTITIONS = 3
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Add typed columns to raw records of any mix of topics, in one pass.
+def decode_records(records: DataFrame, *names: str) -> DataFrame:
+    """Add typed columns to the raw records of the named topics, or of all, in one pass.
 
     Every record gets ``record_key``. Messages get ``content``, ``receiver``, ``sender`` and
     ``blocked``; block lists get ``user_name`` and ``blocked_users``; word flags get ``word`` and
     ``banned``. ``reason`` says why a record is bad, and is null otherwise. A record without a
-    value is not bad; it just carries nothing.
+    value is not bad; it just carries nothing. Only the validators that the topics need are run.
     """
     topic, value = F.col("topic"), F.col("value_bytes")
     is_flag, is_list = topic == topics.WORD_FLAGS, topic == topics.BLOCK_LISTS
-    parsed = MESSAGE_JSON.read(records, F.when(~is_flag & ~is_list, value), "message_fault")
-    parsed = BLOCK_LIST_JSON.read(parsed, F.when(is_list, value), "list_fault")
+    parsed = records.where(topic.isin(*names)) if names else records
+    if not names or set(names) - set(topics.POLICY_TOPICS):
+        parsed = MESSAGE_JSON.read(parsed, F.when(~is_flag & ~is_list, value), "message_fault")
+    else:
+        parsed = MESSAGE_JSON.absent(parsed, "message_fault")
+    if not names or topics.BLOCK_LISTS in names:
+        parsed = BLOCK_LIST_JSON.read(parsed, F.when(is_list, value), "list_fault")
+    else:
+        parsed = BLOCK_LIST_JSON.absent(parsed, "list_fault")
     key = F.make_valid_utf8(F.col("key_bytes").cast("string"))
     flag = F.when(value == F.lit(BAN), True).when(value == F.lit(LIFT), False)
     unsigned = F.when(F.col("sender").isNull(), NULL_SENDER)
@@ -65,9 +72,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    """Whether a decoded record is good and carries something. An update also needs its key."""
-    has_key = F.col("key_bytes").isNotNull() | ~F.col("topic").isin(*topics.POLICY_TOPICS)
-    return F.col("value_bytes").isNotNull() & F.col("reason").isNull() & has_key
+    """Whether a decoded record is good and carries something."""
+    return _carries_something() & F.col("reason").isNull()
 
 
 def accepted(decoded: DataFrame, topic: str) -> DataFrame:
@@ -77,8 +83,8 @@ def accepted(decoded: DataFrame, topic: str) -> DataFrame:
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The records that have a ``reason``, intact, addressed to their topic's quarantine."""
-    bad = decoded.where(F.col("reason").isNotNull()).withColumn("topic", _quarantine_topic())
-    return bad.select(*topics.RECORD_COLUMNS, "reason")
+    bad = decoded.where(_carries_something() & F.col("reason").isNotNull())
+    return bad.withColumn("topic", _quarantine_topic()).select(*topics.RECORD_COLUMNS, "reason")
 
 
 def sort_out(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -88,7 +94,7 @@ def sort_out(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
     their bytes. Records that carry nothing are dropped.
     """
     is_bad = F.col("reason").isNotNull()
-    return decoded.where(is_accepted() | is_bad).select(
+    return decoded.where(_carries_something()).select(
         *topics.POSITION,
         "ts",
         *fields,
@@ -148,11 +154,18 @@ def read_own_messages(records: DataFrame) -> DataFrame:
     return records.select(
         "topic",
         *topics.POSITION,
+        "ts",
         F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("record_key"),
         once(MESSAGE_JSON.read_trusted(F.col("value_bytes")), *MESSAGE_JSON.fields),
     )
 
 
+def _carries_something() -> Column:
+    """A record without a value is skipped, and so is an update without a key, whatever it holds."""
+    has_key = F.col("key_bytes").isNotNull() | ~F.col("topic").isin(*topics.POLICY_TOPICS)
+    return F.col("value_bytes").isNotNull() & has_key
+
+
 def _quarantine_topic() -> Column:
     return F.concat("topic", F.lit(topics.QUARANTINE_SUFFIX))
 
@@ -160,7 +173,10 @@ def _quarantine_topic() -> Column:
 def _as_records(
     rows: DataFrame, topic: str, key: str, value: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The key picks the partition and ``seq`` is the offset, so each key keeps its order."""
+    """The key picks the partition and ``seq`` is the offset, so each key keeps its order.
+
+    ``seq`` is also kept beside the record, since a topic that is not empty may raise the offset.
+    """
     return rows.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.hash(key), F.lit(TOPIC_PARTITIONS)).alias("partition_id"),
@@ -168,5 +184,6 @@ def _as_records(
         "ts",
         F.col(key).cast("binary").alias("key_bytes"),
         value.cast("binary").alias("value_bytes"),
+        "seq",
         *keep,
     )

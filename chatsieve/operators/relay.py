@@ -33,6 +33,18 @@ def moderate_records(decoded: DataFrame, blocks: Rules, words: Rules) -> DataFra
     )
 
 
+def block_records(decoded: DataFrame, blocks: Rules) -> DataFrame:
+    """Route new-message records to the blocked or the unblocked topic; they need no content."""
+    flagged = flag_blocked(_ready_for(decoded, blocks), blocks, topics.POSITION)
+    return forward(
+        flagged,
+        {
+            topics.BLOCKED_MESSAGES: is_accepted() & F.col("blocked"),
+            topics.UNBLOCKED_MESSAGES: is_accepted() & ~F.col("blocked"),
+        },
+    )
+
+
 def mask_records(decoded: DataFrame, words: Rules) -> DataFrame:
     """Mask unblocked-message records for the processed topic; they need content."""
     checked = _refuse_textless(_ready_for(decoded, words), is_accepted())

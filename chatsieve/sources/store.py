@@ -1,13 +1,15 @@
 """A keyed Parquet table that takes upserts safely, for policy and other state kept across runs."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatsieve.plans.lookups import lookup_join
+from chatsieve.plans.lookups import Lookup, lookup_join
 from chatsieve.sources.files import Location
 from chatsieve.sources.tables import empty_table
 
@@ -15,6 +17,7 @@ DELETED = "deleted"
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_MOST_LISTED_KEYS = 500
 
 
 class _Part(NamedTuple):
@@ -80,9 +83,9 @@ class Store:
     ) -> DataFrame:
         """The state after ``version``, by default the latest.
 
-        Two filters apply before commits are merged, so that a small batch does not shuffle a
+        Two filters reach the scan of the sorted files, so that a small batch reads little of a
         large store. ``matching`` has some or all key columns, and keeps the rows that agree with
-        one of its own. ``where`` reaches the scan; once true of a key, it must stay true.
+        one of its own. ``where``, once true of a key, must stay true.
         """
         parts = self._parts(version)
         if not parts:
@@ -92,7 +95,9 @@ class Store:
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "semi", self._keys)
+            wanted = Lookup.of(matching.distinct())
+            nearby = rows.where(_scan_filter(wanted))
+            rows = lookup_join(nearby, wanted, matching.columns, "semi", self._keys)
         if len(parts) > 1:
             rows = self._merge(rows, base_version=parts[0].version)
         return rows.where(~F.col(DELETED)).select(*self._columns)
@@ -102,7 +107,7 @@ class Store:
         if version <= self.latest_version():
             return
         part = _Part(version, _CHANGES)
-        if self._write(part, changes) == 0:
+        if self._write(part, changes.sortWithinPartitions(*self._keys)) == 0:
             Location(self._spark, self._folder(part)).remove()
             return
         self._mark(part)
@@ -150,7 +155,7 @@ class Store:
 
     def _take_snapshot(self, version: int) -> None:
         snapshot = _Part(version, _SNAPSHOT)
-        self._write(snapshot, self.read())
+        self._write(snapshot, self.read().orderBy(*self._keys))
         self._mark(snapshot)
         # A retry of the batch that committed this version starts from the version before it.
         oldest = version - 1 if self.keep_from is None else min(version - 1, self.keep_from)
@@ -162,3 +167,15 @@ class Store:
 
     def _folder(self, part: _Part) -> str:
         return f"{self._location}/{part.name}"
+
+
+def _scan_filter(wanted: Lookup) -> Column:
+    """A list or range of the wanted keys, as a condition that lets Parquet skip pages."""
+    names = [name for name, kind in wanted.rows.dtypes if kind in ("string", "int", "bigint")]
+    if not names:
+        return F.lit(True)
+    if wanted.count <= _MOST_LISTED_KEYS:
+        lists = wanted.rows.agg(*map(F.collect_set, names)).first()
+        return reduce(and_, (F.col(name).isin(values) for name, values in zip(names, lists)))
+    ranges = wanted.rows.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+    return reduce(and_, (F.col(name).between(*ends) for name, ends in zip(names, ranges)))

@@ -4,7 +4,7 @@ Writers replace what an earlier run of the same job or batch wrote, so reruns an
 second copy. They touch only the table they name, never the rest of the folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -98,29 +98,30 @@ def write_routes(
     name: str,
     column: str,
     routes: Sequence[str],
-    batch_id: int | None = None,
+    within: Mapping[str, object] | None = None,
 ) -> dict[str, int]:
     """Write each row to the output that ``column`` names, and return the count per output.
 
     Every route is a Parquet folder of its own, ``name.parquet/column=route``, and all of them are
-    written in one pass over the rows. With a ``batch_id`` only that batch's part of each route is
-    replaced. What an earlier run wrote to a route that now gets no rows is emptied too.
+    written in one pass over the rows. ``within`` names a subfolder, such as a batch's, and only
+    that part of each route is replaced. What an earlier run wrote to a route that now gets no rows
+    is emptied too.
     """
     table = table_path(folder, name)
-    counts = Observation()
-    counted = rows.observe(counts, *(F.count_if(F.col(column) == r).alias(r) for r in routes))
-    if batch_id is None:
-        writer, part = counted.write.partitionBy(column), ""
-    else:
-        batched = counted.withColumn("batch", F.lit(batch_id))
-        writer, part = batched.write.partitionBy(column, "batch"), f"/batch={batch_id}"
+    tally, tallies = Observation(), [F.count_if(F.col(column) == r).alias(r) for r in routes]
+    counted = rows.observe(tally, *tallies) if routes else rows
+    within = within or {}
+    placed = counted.withColumns({level: F.lit(value) for level, value in within.items()})
+    part = "".join(f"/{level}={value}" for level, value in within.items())
+    writer = placed.write.partitionBy(column, *within)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
-    for route, count in counts.get.items():
+    counts = tally.get if routes else {}
+    for route, count in counts.items():
         path = f"{table}/{column}={route}{part}"
         if count == 0 and Location(rows.sparkSession, path).exists():
             rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
-    return counts.get
+    return counts
 
 
 def _spread(rows: DataFrame, path: str, together: Column | None = None) -> DataFrame:

@@ -2,15 +2,22 @@
 
 A location is either a folder with a ``topic_records`` table or ``kafka://host:port[,...]``, which
 needs Spark's Kafka connector on the class path. Both give the columns of ``topic_records``.
+
+In a folder, a job writes below ``topic=NAME/producer=JOB`` and never touches another's records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chatsieve.plans.scratch import cut_and_measure
+from chatsieve.sources.files import Location
 from chatsieve.sources.schemas import SCHEMAS
-from chatsieve.sources.tables import read_output, read_table, stream_table, write_routes
+from chatsieve.sources.tables import read_output, read_table, stream_table, table_path, write_routes
 
 # The names of the service's topics.
 WORD_FLAGS = "cenz_words"
@@ -30,6 +37,8 @@ RECORDS_TABLE = "topic_records"
 RECORD_COLUMNS = ("topic", "partition_id", "record_offset", "ts", "key_bytes", "value_bytes")
 POSITION = ("partition_id", "record_offset")
 
+RECORDS_PER_SEND = 20_000_000
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -53,36 +62,105 @@ def read_topics(
 
 
 def stream_topics(
-    spark: SparkSession, location: str, topics: Sequence[str], files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    topics: Sequence[str],
+    files_per_batch: int | None = None,
+    records_per_batch: int | None = None,
 ) -> DataFrame:
-    """The records of the given topics as a stream, from the earliest one."""
+    """The records of the given topics as a stream, from the earliest one.
+
+    A batch from a folder is limited by its files, and one from Kafka by its records.
+    """
     if is_kafka(location):
-        options = kafka_source_options(location, topics)
+        if files_per_batch is not None and records_per_batch is None:
+            raise ValueError("Kafka has no files; limit its batches with records_per_batch")
+        options = kafka_source_options(location, topics, records_per_batch)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     records = stream_table(spark, location, RECORDS_TABLE, files_per_batch)
     return records.select(*RECORD_COLUMNS).where(F.col("topic").isin(*topics))
 
 
-def write_topics(
-    records: DataFrame,
-    output_dir: str,
-    topics: Sequence[str],
-    batch_id: int = 0,
-    broker: str | None = None,
-) -> None:
-    """Write each record to the folder of its topic, one of ``topics``; a rerun replaces it.
-
-    A batch job writes batch 0, so that its topics and those of a stream can share a folder.
+@dataclass(frozen=True)
+class Producer:
+    """A job that writes records to the topics of a folder.
 
     With a ``broker`` the records are then sent there too. Kafka cannot take a record back, so
     that delivery is at least once.
     """
-    write_routes(records, output_dir, RECORDS_TABLE, "topic", topics, batch_id)
-    if broker is not None:
-        schema = f"{SCHEMAS[RECORDS_TABLE]}, batch bigint"
-        written = read_output(records.sparkSession, output_dir, RECORDS_TABLE, schema)
-        is_ours = F.col("topic").isin(*topics) & (F.col("batch") == batch_id)
-        send_to_kafka(to_kafka(written.where(is_ours)), broker)
+
+    spark: SparkSession
+    name: str
+    folder: str
+    broker: str | None = None
+
+    def write(self, records: DataFrame, topics: Sequence[str], batch_id: int = 0) -> None:
+        """Write records of ``topics`` at the positions they have; a rerun replaces its batch."""
+        within = {"producer": self.name, "batch": batch_id}
+        write_routes(records, self.folder, RECORDS_TABLE, "topic", topics, within)
+        if self.broker is not None:
+            self._send(self.read(topics, records.schema, F.col("batch") == batch_id))
+
+    def append(
+        self, records: DataFrame, topics: Sequence[str], identity: Sequence[str]
+    ) -> DataFrame:
+        """Add the records that this producer has not yet published, and return all as published.
+
+        A record is known by its ``identity`` columns, key and value. New records keep the order of
+        their offsets, which are raised where needed to lie above all that the topics hold: a
+        consumer takes a position that it has seen for a repeat.
+        """
+        if not {f"topic={topic}" for topic in topics} & set(self._topic_folders()):
+            self.add_batch(records, topics)
+            return self.read(topics, records.schema)
+
+        def matched(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+            content = F.xxhash64("key_bytes", "value_bytes").alias("_content")
+            known = others.select("topic", *identity, content)
+            return rows.select("*", content).join(known, known.columns, how).select(*rows.columns)
+
+        new = matched(records, self.read(topics, records.schema), "anti")
+        new, found = cut_and_measure(new, lowest=F.min("record_offset"))
+        held = read_topics(self.spark, self.folder, topics)
+        (highest,) = held.agg(F.max("record_offset")).first()
+        if None not in (found["lowest"], highest) and found["lowest"] <= highest:
+            raised = F.col("record_offset") - found["lowest"] + highest + 1
+            new = new.withColumn("record_offset", raised)
+        self.add_batch(new, topics)
+        return matched(self.read(topics, records.schema), records, "semi")
+
+    def add_batch(self, records: DataFrame, topics: Sequence[str] = ()) -> None:
+        """Write records as a new batch. The broker also gets any that a failed run left unsent."""
+        own = (self._location(f"{topic}/producer={self.name}") for topic in self._topic_folders())
+        batches = [int(name.removeprefix("batch=")) for folder in own for name in folder.names()]
+        receipts = f"{self.folder}/_sent/{'+'.join([self.name, *topics])}"
+        sent = max(map(int, Location(self.spark, receipts).names()), default=-1)
+        batch_id = max([sent, *batches]) + 1
+        Producer(self.spark, self.name, self.folder).write(records, topics, batch_id)
+        if self.broker is not None:
+            self._send(self.read(topics, records.schema, F.col("batch") > sent))
+            Location(self.spark, f"{receipts}/{batch_id}").touch()
+
+    def read(
+        self, topics: Sequence[str], schema: StructType | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """What this producer has written to ``topics``, or to any. ``where`` may test ``batch``."""
+        columns = SCHEMAS[RECORDS_TABLE] if schema is None else schema.toNullable().toDDL()
+        stored = f"{columns}, producer string, batch bigint"
+        rows = read_output(self.spark, self.folder, RECORDS_TABLE, stored)
+        own = rows.where(F.col("producer") == self.name)
+        own = own.where(F.col("topic").isin(*topics)) if topics else own
+        return (own if where is None else own.where(where)).drop("producer", "batch")
+
+    def _send(self, records: DataFrame) -> None:
+        for part in _offset_ranges(records):
+            send_to_kafka(to_kafka(part), self.broker)
+
+    def _topic_folders(self) -> list[str]:
+        return [name for name in self._location("").names() if name.startswith("topic=")]
+
+    def _location(self, below: str) -> Location:
+        return Location(self.spark, f"{table_path(self.folder, RECORDS_TABLE)}/{below}")
 
 
 def send_to_kafka(rows: DataFrame, broker: str) -> None:
@@ -90,11 +168,15 @@ def send_to_kafka(rows: DataFrame, broker: str) -> None:
     rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def kafka_source_options(location: str, topics: Sequence[str] | None) -> dict[str, str]:
+def kafka_source_options(
+    location: str, topics: Sequence[str] | None, records_per_batch: int | None = None
+) -> dict[str, str]:
+    limit = {} if records_per_batch is None else {"maxOffsetsPerTrigger": str(records_per_batch)}
     return {
         "kafka.bootstrap.servers": location.removeprefix(_KAFKA_SCHEME),
         "subscribe": ",".join(topics or (NEW_MESSAGES, *POLICY_TOPICS, *MODERATED_TOPICS)),
         "startingOffsets": "earliest",
+        **limit,
     }
 
 
@@ -106,14 +188,33 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Topic records as rows for Spark's Kafka sink.
+    """Topic records as rows for Spark's Kafka sink; a quarantine ``reason`` becomes a header.
 
-    Only for word flags does order change the meaning, so those of one word are sent by one task,
-    in order. All other records are spread evenly, however hot their key.
+    All records of a key are sent by one task, in order. Those without a key have no order to keep.
     """
-    lane = F.when(F.col("topic") != WORD_FLAGS, F.col("record_offset"))
+    reason = F.col("reason") if "reason" in records.columns else F.lit(None)
+    header = F.struct(F.lit("reason").alias("key"), reason.cast("binary").alias("value"))
     return (
-        records.repartition("key_bytes", lane)
+        records.repartition("key_bytes", F.when(F.isnull("key_bytes"), F.col("record_offset")))
         .sortWithinPartitions("record_offset")
-        .select("topic", F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))
+        .select(
+            "topic",
+            F.col("key_bytes").alias("key"),
+            F.col("value_bytes").alias("value"),
+            F.when(reason.isNotNull(), F.array(header)).alias("headers"),
+        )
     )
+
+
+def _offset_ranges(records: DataFrame) -> Iterator[DataFrame]:
+    """The records in successive parts of bounded size, so that a hot key's task is bounded too."""
+    parts, offset = ceil(records.count() / RECORDS_PER_SEND), F.col("record_offset")
+    if parts > 1:
+        shares = [n / parts for n in range(1, parts)]
+        (bounds,) = records.agg(F.approx_percentile(offset, shares, 100 * parts)).first()
+        rest = records
+        for bound in sorted(set(bounds)):
+            yield rest.where(offset <= bound)
+            rest = records.where(offset > bound)
+        records = rest
+    yield records

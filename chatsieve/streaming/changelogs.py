@@ -19,9 +19,10 @@ def stream_block_lists(
     *,
     pace: Pace = BACKLOG,
 ) -> DataFrame:
-    """Keep each owner's merged block list current. Updates must land in ``seq`` order.
+    """Keep each owner's merged block list current, in the order of ``seq``.
 
-    A batch merges and rewrites only the lists of the owners that it touches.
+    A batch merges and rewrites only the lists of the owners that it touches. An update that lands
+    after a later one was merged stops the job.
     """
     job = StreamJob(spark, "stream_block_lists", output_dir, state_dir, pace)
     lists = open_block_lists(spark, job.output_dir)
@@ -33,7 +34,7 @@ def stream_block_lists(
         merged = merge_lists(stored, updates).join(counted, "record_key", "left")
         lists.commit(batch_id, merged.withColumn("updates", total))
 
-    job.run(stream_table(spark, data_dir, "block_updates", pace.files_per_batch), handle)
+    job.run_in_order(job.log_in_order(data_dir, "block_updates"), handle, [lists])
     return lists.read()
 
 

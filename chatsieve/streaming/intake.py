@@ -1,18 +1,19 @@
 """Filters in front of moderation: producers' retries, and senders beyond their quota.
 
-Both go by the order of arrival, so messages must land in ``seq`` order.
+Both go by ``seq``. A backlog may lie in its files in any order, but a message that lands after a
+later one was handled stops the job.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fingerprint
 from chatsieve.operators.quotas import admit, allowances
-from chatsieve.plans.lookups import Lookup
+from chatsieve.plans.lookups import Lookup, lookup_join
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.schemas import SCHEMAS
-from chatsieve.sources.tables import read_table, require_apart, stream_table
-from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, forgetting
+from chatsieve.sources.tables import read_table, require_apart
+from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
 
 ADMITTED = "admitted"
 REFUSED = "refused"
@@ -25,35 +26,29 @@ def stream_drop_resends(
     state_dir: str | None = None,
     *,
     pace: Pace = BACKLOG,
-    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Append the first copy of each message to the table ``messages``, however late a retry is.
 
-    Spark's state holds only each message's time and digest, with its smallest ``seq``. A batch
-    carries the entries it touched next to its own rows, and keeps the rows that have such a
-    ``seq``. Unlike ``dropDuplicates`` this always keeps the first copy, and copies are merged
-    before the shuffle, so a storm of retries does not end up in one task.
-
-    ``forget_after_seconds`` bounds the state. Rows later than that are dropped, retries or not.
+    Only a digest of each message is remembered. Copies are merged before the shuffle, so a storm of
+    retries does not end up in one task.
     """
     if output_dir is not None:
         require_apart(spark, data_dir, output_dir)
     job = StreamJob(spark, "stream_drop_resends", output_dir, state_dir, pace)
-    messages = stream_table(spark, data_dir, "messages", pace.files_per_batch)
-    sameness = fingerprint("record_key", "content", "receiver", "sender", "blocked")
-    firsts = (
-        forgetting(messages, "ts", forget_after_seconds)
-        .groupBy("ts", sameness.alias("digest"))
-        .agg(F.min("seq").alias("seq"))
-        .drop("ts")
+    seen = job.state("digests", "micros bigint, digest binary", ["micros", "digest"])
+    sameness = (
+        F.unix_micros("ts").alias("micros"),
+        fingerprint("record_key", "content", "receiver", "sender", "blocked").alias("digest"),
     )
-    is_first = F.count("digest").over(Window.partitionBy("seq")) > 0
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.withColumn("keep", is_first & F.col("digest").isNull()).where("keep")
-        job.append(kept.select(*messages.columns), "messages", batch_id)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        firsts = cut(messages.groupBy(*sameness).agg(F.min("seq").alias("seq")))
+        known = seen.read(batch_id - 1, firsts.drop("seq"))
+        new = firsts.join(known, known.columns, "anti")
+        job.append(lookup_join(messages, new.select("seq"), ["seq"], "semi"), "messages", batch_id)
+        seen.commit(batch_id, firsts)
 
-    job.run(messages.unionByName(firsts, allowMissingColumns=True), handle)
+    job.run_in_order(job.log_in_order(data_dir, "messages"), handle, [seen])
     return job.read("messages", SCHEMAS["messages"])
 
 
@@ -86,5 +81,5 @@ def stream_sender_quota(
         job.route(charged, "charged", "route", [ADMITTED, REFUSED], batch_id)
         used.commit(batch_id, accounts.select("sender", F.least("credit", "count").alias("used")))
 
-    job.run(stream_table(spark, data_dir, "messages", pace.files_per_batch), handle)
+    job.run_in_order(job.log_in_order(data_dir, "messages"), handle, [used])
     return job.read("charged", "seq bigint, sender string, admitted boolean, remaining int")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatsieve.jobs.backfill import read_routed
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.records import accepted, dead_letters, decode_records
-from chatsieve.operators.relay import moderate_records
+from chatsieve.operators.relay import fail_on_bad_record, moderate_records
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
@@ -34,11 +34,14 @@ class LiveService:
         state_dir: str | None = None,
         interval_seconds: int = 1,
         broker: str | None = None,
+        strict: bool = False,
+        records_per_batch: int | None = None,
     ):
-        pace = Pace(interval_seconds=interval_seconds)
+        pace = Pace(interval_seconds=interval_seconds, records_per_batch=records_per_batch)
         self._job = StreamJob(spark, "stream_moderate_live", output_dir, state_dir, pace)
         self._source = source
-        self._broker = broker
+        self._producer = self._job.producer(broker)
+        self._strict = strict
         self._policy = PolicyMemory(self._job, Clock.SNAPSHOT)
         self._policy.blocks.keep_from = self._policy.words.keep_from = -1
         self._queries: list[StreamingQuery] = []
@@ -79,15 +82,18 @@ class LiveService:
 
     def routed(self) -> DataFrame:
         """Each message published so far, with the topic in which it ended."""
-        return read_routed(self._job.spark, self._job.output_dir)
+        return read_routed(self._producer)
 
     def _follow(self, topic: str, handle_decoded: BatchHandler, pace: Pace) -> None:
         seen = SeenPositions(self._job, f"positions_{topic}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            handle_decoded(decode_records(seen.take_new(batch, batch_id)), batch_id)
+            handle_decoded(decode_records(seen.take_new(batch, batch_id), topic), batch_id)
 
-        stream = topics.stream_topics(self._job.spark, self._source, [topic])
+        if topic in topics.POLICY_TOPICS:
+            stream = topics.stream_topics(self._job.spark, self._source, [topic])
+        else:
+            stream = self._job.topic(self._source, topic)
         self._queries.append(self._job.start(stream, handle, topic, pace))
 
     def _follow_policy(self, pace: Pace) -> None:
@@ -112,7 +118,8 @@ class LiveService:
         self._publish(moderate_records(messages, blocks, words), outputs, batch_id)
 
     def _publish(self, records: DataFrame, outputs: list[str], batch_id: int) -> None:
-        topics.write_topics(records, self._job.output_dir, outputs, batch_id, self._broker)
+        checked = fail_on_bad_record(records) if self._strict else records
+        self._producer.write(checked, outputs, batch_id)
 
     def _versions_for(self, batch_id: int) -> Row:
         """The newest policy versions, or those that an earlier attempt at this batch recorded."""
@@ -132,11 +139,17 @@ def stream_moderate_live(
     state_dir: str | None = None,
     *,
     keep_running: bool = False,
+    strict: bool = False,
+    records_per_batch: int | None = None,
     broker: str | None = None,
 ) -> DataFrame:
-    """Run the live service until it has caught up, or with ``keep_running`` until it is stopped."""
+    """Run the live service until it has caught up, or with ``keep_running`` until it is stopped.
+
+    With ``strict`` a bad record on any topic stops the service before its batch is published.
+    """
     interval_seconds = 1 if keep_running else 0
-    with LiveService(spark, data_dir, output_dir, state_dir, interval_seconds, broker) as service:
+    options = interval_seconds, broker, strict, records_per_batch
+    with LiveService(spark, data_dir, output_dir, state_dir, *options) as service:
         if keep_running:
             service.serve()
         else:

@@ -5,7 +5,6 @@ The logs are read jointly. An update must land no later than the messages that f
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from chatsieve.operators.moderation import (
     moderate_messages,
 )
 from chatsieve.operators.policy import Clock
-from chatsieve.operators.records import encode_block_updates
+from chatsieve.operators.records import TOPIC_PARTITIONS, encode_block_updates
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.sources.tables import stream_table
@@ -111,8 +110,9 @@ def stream_auto_block(
     """Moderation with feedback: more than two masks in a delivery block its sender from then on.
 
     An automatic block takes effect with the very next message, within a batch too. It is kept
-    with the given blocks and published to the block-list topic. Messages must land in ``seq``
-    order. The table ``verdicts`` holds each one's outcome and whether it triggered a block.
+    with the given blocks and published to the block-list topic. A message that lands after a
+    later one was judged stops the job. The table ``verdicts`` holds each message's outcome and
+    whether it triggered a block.
     """
     job = StreamJob(spark, "stream_auto_block", output_dir, state_dir, pace)
     policy = PolicyMemory(job, Clock.ARRIVAL)
@@ -125,21 +125,33 @@ def stream_auto_block(
         tentative = cut(moderated.select(*envelope, "outcome", "offends"))
         verdicts, new_blocks = apply_feedback(tentative)
         updates = encode_block_updates(as_block_updates(verdicts.where("triggers_block")))
-        topics.write_topics(updates, job.output_dir, [topics.BLOCK_LISTS], batch_id)
+        # Partitions of their own, so that no position clashes with a publish at the same moment.
+        apart = updates.withColumn("partition_id", F.col("partition_id") + TOPIC_PARTITIONS)
+        job.producer().append(apart, [topics.BLOCK_LISTS], ["seq"])
         job.append(verdicts.select("seq", "outcome", "triggers_block"), "verdicts", batch_id)
         policy.blocks.commit(automatic_version, new_blocks)
 
-    job.run(_joint_stream(job, data_dir, "block_updates", "word_updates"), handle)
+    logs = _joint_stream(job, data_dir, "block_updates", "word_updates", in_order=True)
+    job.run_in_order(logs, handle, [policy.blocks, policy.words], "messages.seq")
     return job.read("verdicts", "seq bigint, outcome string, triggers_block boolean")
 
 
-def _joint_stream(job: StreamJob, data_dir: str, *policy_logs: str) -> DataFrame:
+def _joint_stream(
+    job: StreamJob, data_dir: str, *policy_logs: str, in_order: bool = False
+) -> DataFrame:
     """The messages and some policy logs as one stream, with a struct column per log."""
-    limit = job.pace.files_per_batch
-    logs = {"messages": stream_table(job.spark, data_dir, "messages", limit, spread=True)}
-    logs |= {name: stream_table(job.spark, data_dir, name) for name in policy_logs}
-    packed = (rows.select(F.struct("*").alias(name)) for name, rows in logs.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
+    if in_order:
+        messages = job.log_in_order(data_dir, "messages", spread=True)
+        message = F.struct(*messages.drop("_file").columns)
+        joint = messages.select(message.alias("messages"), "_file")
+    else:
+        limit = job.pace.files_per_batch
+        messages = stream_table(job.spark, data_dir, "messages", limit, spread=True)
+        joint = messages.select(F.struct("*").alias("messages"))
+    for name in policy_logs:
+        updates = stream_table(job.spark, data_dir, name).select(F.struct("*").alias(name))
+        joint = joint.unionByName(updates, allowMissingColumns=True)
+    return joint
 
 
 def _rows_of(batch: DataFrame, log: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live views of the traffic: hourly outcomes, floods, overdue messages and chat sessions.
 
-Messages land up to days late and none may be left out, so by default there is no watermark. Each
-job keeps a table that is right for everything seen so far, and corrects it when late rows come.
+Messages land up to days late and none may be left out, so there is no watermark. Each job keeps a
+table that is right for everything seen so far, and corrects it when late rows come.
 """
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from chatsieve.operators.sessions import PAIR, extend_sessions, session_fragment
 from chatsieve.plans.scratch import cut, cut_and_measure
 from chatsieve.sources.store import DELETED, Store
 from chatsieve.sources.tables import stream_table
-from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, forgetting, upsert_into
+from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob, upsert_into
 
 _COUNTERS = (*OUTCOMES, "masked")
 
@@ -56,14 +56,11 @@ def stream_flood_alerts(
     *,
     pace: Pace = BACKLOG,
     min_messages: int = 10,
-    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Alert on each sender with many messages in a ten-minute window; one starts every five.
 
     A streaming aggregate cannot count distinct values, and a set of recipients would grow with
     the flood. So a second branch passes each recipient of a window once, and both are summed.
-
-    ``forget_after_seconds`` bounds the state, at the price of ignoring rows later than that.
     """
     job = StreamJob(spark, "stream_flood_alerts", output_dir, state_dir, pace)
     alerts = open_flood_alerts(spark, job.output_dir)
@@ -74,10 +71,7 @@ def stream_flood_alerts(
         .select("sender", F.window("ts", "10 minutes", "5 minutes"), "record_key")
         .select("sender", F.col("window.start").alias("window_start"), "record_key")
     )
-    sent, contacts = (
-        forgetting(rows, "window_start", forget_after_seconds)
-        for rows in (sent, _distinct_within_batches(sent.dropna()))
-    )
+    contacts = _distinct_within_batches(sent.dropna())
     floods = (
         sent.drop("record_key")
         .unionByName(contacts.dropDuplicates(), allowMissingColumns=True)
@@ -105,29 +99,35 @@ def stream_receipt_timeouts(
 
     The two streams may interleave in any way: a timely receipt that lands late takes its message
     off the table again. While input still flows, read the rows whose ``deadline_ts`` has passed.
+    Besides the table, only receipts without a message are kept; a message on time leaves no state.
     """
     job = StreamJob(spark, "stream_receipt_timeouts", output_dir, state_dir, pace)
     timeouts = open_timeouts(spark, job.output_dir)
     sent = stream_table(spark, data_dir, "messages", pace.files_per_batch)
     receipts = stream_table(spark, data_dir, "receipts", pace.files_per_batch)
-    progress = (
-        sent.select("seq", "ts", "record_key")
-        .unionByName(receipts.select("seq", "finished_ts"), allowMissingColumns=True)
-        .groupBy("seq")
-        .agg(*(F.min(name).alias(name) for name in ("ts", "record_key", "finished_ts")))
-        .where(F.col("ts").isNotNull())
-        .withColumn("deadline_ts", shift_time("ts", allowed_seconds))
-    )
+    unclaimed = job.state("unclaimed_receipts", "seq bigint, finished_ts timestamp", ["seq"])
     on_time = F.coalesce(F.col("finished_ts") <= F.col("deadline_ts"), F.lit(False))
+    has_message = F.col("ts").isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = cut(batch).withColumn(DELETED, on_time)
-        timely, overdue = changed.where(on_time), changed.where(~on_time)
-        listed = timeouts.read(batch_id - 1, timely.select("seq"))
-        cleared = listed.withColumn(DELETED, F.lit(True))
-        timeouts.commit(batch_id, overdue.select(*cleared.columns).union(cleared))
-
-    job.run(progress, handle)
+        touched = batch.select("seq")
+        for store, flag in ((timeouts, "listed"), (unclaimed, "waiting")):
+            stored = store.read(batch_id - 1, touched).withColumn(flag, F.lit(True))
+            batch = batch.unionByName(stored.drop("deadline_ts"), allowMissingColumns=True)
+        changes = cut(
+            batch.groupBy("seq")
+            .agg(*(F.min(name).alias(name) for name in batch.drop("seq").columns))
+            .withColumn("deadline_ts", shift_time("ts", allowed_seconds))
+            .where(~on_time | F.col("listed") | F.col("waiting"))
+        )
+        listing = changes.where((has_message & ~on_time) | F.col("listed"))
+        timeouts.commit(batch_id, listing.withColumn(DELETED, on_time))
+        waiting = changes.where(~has_message | F.col("waiting"))
+        unclaimed.commit(batch_id, waiting.withColumn(DELETED, has_message))
+
+    finished = receipts.select("seq", "finished_ts")
+    both = sent.select("seq", "ts", "record_key").unionByName(finished, allowMissingColumns=True)
+    job.run(both, handle)
     return timeouts.read()
 
 

@@ -9,14 +9,17 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.plans.scratch import fresh_dir
+from chatsieve.sources import topics
 from chatsieve.sources.files import Location
 from chatsieve.sources.store import Store
-from chatsieve.sources.tables import read_output, write_partition, write_routes
+from chatsieve.sources.tables import read_output, stream_table, write_partition, write_routes
 
 logger = logging.getLogger(__name__)
 
@@ -37,18 +40,24 @@ _STATE_ON_DISK = {
 class Pace:
     """How a job takes its input.
 
-    ``files_per_batch`` limits the main input of a batch. Policy updates are never held back, so
-    they cannot fall behind the messages. With ``interval_seconds`` the job does not stop at the
-    end of the backlog but looks for more at that interval.
+    ``files_per_batch`` limits the main input of a batch from a folder, and ``records_per_batch``
+    from Kafka. Policy updates are never held back, so they cannot fall behind the messages. With
+    ``interval_seconds`` the job does not stop at the end of the backlog but looks for more at that
+    interval.
     """
 
     files_per_batch: int | None = None
     interval_seconds: int | None = None
+    records_per_batch: int | None = None
 
 
 BACKLOG = Pace()
 
 
+class OutOfOrderInput(RuntimeError):
+    """A row landed after the job had already acted on one with a greater ``seq``."""
+
+
 class StreamJob:
     """One run of a streaming job."""
 
@@ -75,6 +84,50 @@ class StreamJob:
         finally:
             query.stop()
 
+    def run_in_order(
+        self, stream: DataFrame, handle: BatchHandler, stores: Sequence[Store], seq: str = "seq"
+    ) -> None:
+        """Like ``run``, for a job whose results depend on the order of ``seq``.
+
+        Files need not be in that order, so ``stream`` must bring all that have landed. The pace
+        then only says into how many ranges of ``seq`` they are cut; ``handle`` gets one range after
+        another, each with a batch id of its own. Rows without that column go with the first. A
+        retry repeats all the ranges, so ``stores`` keep the version that the first one saw.
+        """
+
+        def handle_ranges(batch: DataFrame, batch_id: int) -> None:
+            before = Location(self.spark, f"{self.state_dir}/progress/{batch_id - 1}").names()
+            next_id, *handled = map(int, before[0].split("_")) if before else [batch_id]
+            for store in stores:
+                store.keep_from = store.latest_version()
+            low, high, files = batch.agg(F.min(seq), F.max(seq), F.count_distinct("_file")).first()
+            if files and handled and low <= handled[0]:
+                raise OutOfOrderInput(f"seq {low} landed after {handled[0]} was handled")
+            ranges = max(ceil(files / (self.pace.files_per_batch or inf)), 1)
+            for number in range(ranges):
+                rows = batch.drop("_file")
+                if ranges > 1:
+                    width = (high - low) // ranges + 1
+                    rows = rows.where(f"coalesce(({seq} - {low}) DIV {width}, 0) = {number}")
+                handle(rows, next_id + number)
+            progress = "_".join(map(str, [next_id + ranges, *([high] if files else handled)]))
+            Location(self.spark, f"{self.state_dir}/progress/{batch_id}/{progress}").touch()
+
+        self.run(stream, handle_ranges)
+
+    def log_in_order(self, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+        """An input log as ``run_in_order`` needs it: whole, and with each row's ``_file``."""
+        rows = stream_table(self.spark, data_dir, name, spread=spread)
+        return rows.withColumn("_file", F.xxhash64(F.input_file_name()))
+
+    def topic(self, location: str, name: str) -> DataFrame:
+        """The job's main input topic, at the job's pace."""
+        limits = self.pace.files_per_batch, self.pace.records_per_batch
+        return topics.stream_topics(self.spark, location, [name], *limits)
+
+    def producer(self, broker: str | None = None) -> topics.Producer:
+        return topics.Producer(self.spark, self.name, self.output_dir, broker)
+
     def start(
         self, stream: DataFrame, handle: BatchHandler, part: str = "main", pace: Pace | None = None
     ) -> StreamingQuery:
@@ -107,7 +160,7 @@ class StreamJob:
         self, rows: DataFrame, name: str, column: str, routes: Sequence[str], batch_id: int
     ) -> dict[str, int]:
         """Add each of a batch's rows to the output that ``column`` names; log and return counts."""
-        counts = write_routes(rows, self.output_dir, name, column, routes, batch_id)
+        counts = write_routes(rows, self.output_dir, name, column, routes, {"batch": batch_id})
         logger.info("%s, batch %d, %s: %s", self.name, batch_id, name, counts)
         return counts
 
@@ -126,13 +179,6 @@ class StreamJob:
             raise ValueError(f"The state of {self.output_dir} is not in {self.state_dir}")
 
 
-def forgetting(stream: DataFrame, time_column: str, after_seconds: int | None) -> DataFrame:
-    """Let Spark drop state, and ignore rows, that far behind the newest; by default never."""
-    if after_seconds is None:
-        return stream
-    return stream.withWatermark(time_column, f"{after_seconds} seconds")
-
-
 def upsert_into(store: Store) -> BatchHandler:
     """A handler that commits the changed rows of a streaming aggregate to a store."""
 

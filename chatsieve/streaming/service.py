@@ -1,4 +1,4 @@
-"""The service's stages on raw topics: moderation, masking alone, and the clients' inbox.
+"""The service's stages on raw topics: moderation, each half of it alone, and the clients' inbox.
 
 ``data_dir`` is a folder with a ``topic_records`` table, or ``kafka://host:port``. A record that
 was captured more than once counts once. Bad records are quarantined with their reason and bytes,
@@ -13,13 +13,19 @@ from chatsieve.jobs.backfill import OUTPUT_TOPICS, read_published, read_routed
 from chatsieve.operators.policy import Clock
 from chatsieve.operators.records import (
     ACCEPTED,
+    MESSAGE_JSON,
     QUARANTINED,
     accepted,
     dead_letters,
     decode_records,
     sort_out,
 )
-from chatsieve.operators.relay import fail_on_bad_record, mask_records, moderate_records
+from chatsieve.operators.relay import (
+    block_records,
+    fail_on_bad_record,
+    mask_records,
+    moderate_records,
+)
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
 from chatsieve.streaming.memory import PolicyMemory, SeenPositions
@@ -44,19 +50,52 @@ def stream_moderate_topics(
     """
     job = StreamJob(spark, "stream_moderate_topics", output_dir, state_dir, pace)
     policy, seen = PolicyMemory(job, Clock.SNAPSHOT), SeenPositions(job)
+    inputs, producer = (topics.NEW_MESSAGES, *topics.POLICY_TOPICS), job.producer(broker)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates, messages = _decode_apart(seen.take_new(batch, batch_id))
+        updates, messages = _decode_apart(seen.take_new(batch, batch_id), *inputs)
         policy.learn_blocks(accepted(updates, topics.BLOCK_LISTS), batch_id)
         policy.learn_words(accepted(updates, topics.WORD_FLAGS), batch_id)
         blocks, words = policy.blocks_for(messages, batch_id), policy.words_for(messages, batch_id)
         outgoing = moderate_records(messages, blocks, words).union(dead_letters(updates))
-        if strict:
-            outgoing = fail_on_bad_record(outgoing)
-        topics.write_topics(outgoing, job.output_dir, OUTPUT_TOPICS, batch_id, broker)
+        checked = fail_on_bad_record(outgoing) if strict else outgoing
+        producer.write(checked, OUTPUT_TOPICS, batch_id)
+
+    job.run(_with_policy(job, data_dir, data_dir, *inputs), handle)
+    return read_routed(producer)
 
-    job.run(_with_policy(job, data_dir, topics.NEW_MESSAGES, *topics.POLICY_TOPICS), handle)
-    return read_routed(spark, job.output_dir)
+
+def stream_block_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    pace: Pace = BACKLOG,
+    strict: bool = False,
+    broker: str | None = None,
+) -> DataFrame:
+    """The blocking stage alone: route new messages to the blocked or the unblocked topic.
+
+    A block applies to the messages with an equal or later timestamp. ``stream_mask`` takes the
+    output as it is. With ``strict`` a bad record stops the stream before its batch is published.
+    """
+    job = StreamJob(spark, "stream_block_topics", output_dir, state_dir, pace)
+    policy, seen = PolicyMemory(job, Clock.TIMESTAMP), SeenPositions(job)
+    inputs, producer = (topics.NEW_MESSAGES, topics.BLOCK_LISTS), job.producer(broker)
+    routes = (topics.BLOCKED_MESSAGES, topics.UNBLOCKED_MESSAGES)
+    outputs = (*routes, *topics.quarantine_of(*inputs))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updates, messages = _decode_apart(seen.take_new(batch, batch_id), *inputs)
+        policy.learn_blocks(accepted(updates, topics.BLOCK_LISTS), batch_id)
+        routed = block_records(messages, policy.blocks_for(messages, batch_id))
+        outgoing = routed.union(dead_letters(updates))
+        producer.write(fail_on_bad_record(outgoing) if strict else outgoing, outputs, batch_id)
+
+    job.run(_with_policy(job, data_dir, data_dir, *inputs), handle)
+    published = read_published(producer, *routes).withColumnRenamed("topic", "out_topic")
+    return published.select(*topics.POSITION, "ts", "out_topic", "record_key", *MESSAGE_JSON.fields)
 
 
 def stream_mask(
@@ -66,26 +105,29 @@ def stream_mask(
     state_dir: str | None = None,
     *,
     pace: Pace = BACKLOG,
+    policy_dir: str | None = None,
+    strict: bool = False,
     broker: str | None = None,
 ) -> DataFrame:
     """The masking stage alone: mask unblocked messages and publish them for delivery.
 
-    A ban applies to the messages with an equal or later timestamp.
+    A ban applies to the messages with an equal or later timestamp. ``policy_dir`` has the word
+    topic, if ``data_dir`` does not. With ``strict`` a bad record stops the stream.
     """
     job = StreamJob(spark, "stream_mask", output_dir, state_dir, pace)
     policy, seen = PolicyMemory(job, Clock.TIMESTAMP), SeenPositions(job)
-    inputs = (topics.UNBLOCKED_MESSAGES, topics.WORD_FLAGS)
+    inputs, producer = (topics.UNBLOCKED_MESSAGES, topics.WORD_FLAGS), job.producer(broker)
     outputs = (topics.PROCESSED_MESSAGES, *topics.quarantine_of(*inputs))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates, messages = _decode_apart(seen.take_new(batch, batch_id))
+        updates, messages = _decode_apart(seen.take_new(batch, batch_id), *inputs)
         policy.learn_words(accepted(updates, topics.WORD_FLAGS), batch_id)
         masked = mask_records(messages, policy.words_for(messages, batch_id))
         outgoing = masked.union(dead_letters(updates))
-        topics.write_topics(outgoing, job.output_dir, outputs, batch_id, broker)
+        producer.write(fail_on_bad_record(outgoing) if strict else outgoing, outputs, batch_id)
 
-    job.run(_with_policy(job, data_dir, *inputs), handle)
-    return read_published(spark, job.output_dir, topics.PROCESSED_MESSAGES).drop("topic")
+    job.run(_with_policy(job, data_dir, policy_dir or data_dir, *inputs), handle)
+    return read_published(producer, topics.PROCESSED_MESSAGES).drop("topic", "ts")
 
 
 def stream_inbox(
@@ -106,12 +148,11 @@ def stream_inbox(
     unreadable = F.when(F.col("reason") == MALFORMED, MALFORMED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(seen.take_new(batch, batch_id)).withColumn("reason", unreadable)
-        rows = sort_out(decoded, ["receiver", "sender", "content"])
+        decoded = decode_records(seen.take_new(batch, batch_id), topics.PROCESSED_MESSAGES)
+        rows = sort_out(decoded.withColumn("reason", unreadable), ["receiver", "sender", "content"])
         job.route(rows, "inbox", "status", [ACCEPTED, QUARANTINED], batch_id)
 
-    delivered = [topics.PROCESSED_MESSAGES]
-    job.run(topics.stream_topics(spark, data_dir, delivered, pace.files_per_batch), handle)
+    job.run(job.topic(data_dir, topics.PROCESSED_MESSAGES), handle)
     schema = (
         "partition_id int, record_offset bigint, ts timestamp, receiver string, sender string,"
         " content string, status string"
@@ -119,12 +160,13 @@ def stream_inbox(
     return job.read("inbox", schema).where(F.col("status") == ACCEPTED).drop("status")
 
 
-def _decode_apart(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decode_apart(records: DataFrame, messages: str, *policy: str) -> tuple[DataFrame, DataFrame]:
     """A batch's policy updates, which are few and used several times, and its messages."""
-    is_update = F.col("topic").isin(*topics.POLICY_TOPICS)
-    return cut(decode_records(records.where(is_update))), decode_records(records.where(~is_update))
+    return cut(decode_records(records, *policy)), decode_records(records, messages)
 
 
-def _with_policy(job: StreamJob, location: str, message_topic: str, *policy: str) -> DataFrame:
-    messages = topics.stream_topics(job.spark, location, [message_topic], job.pace.files_per_batch)
-    return messages.union(topics.stream_topics(job.spark, location, policy))
+def _with_policy(
+    job: StreamJob, location: str, policy_location: str, messages: str, *policy: str
+) -> DataFrame:
+    updates = topics.stream_topics(job.spark, policy_location, policy)
+    return job.topic(location, messages).union(updates)

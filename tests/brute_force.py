@@ -57,6 +57,7 @@ def read_value(topic, value):
 class Record:
     def __init__(self, row):
         self.topic, self.ts, self.value = row.topic, row.ts, row.value_bytes
+        self.key_bytes = row.key_bytes
         self.position = (row.partition_id, row.record_offset)
         self.key = None if row.key_bytes is None else row.key_bytes.decode(errors="replace")
         self.fields, self.reason = read_value(row.topic, row.value_bytes)
@@ -76,6 +77,19 @@ def accepted(folder, topic):
     return [r for r in good if r.key is not None or not needs_key]
 
 
+def refused(folder):
+    bad = (r for r in records(folder) if r.reason)
+    return [r for r in bad if r.key is not None or r.topic not in ("user_info", "cenz_words")]
+
+
+def topic_blocks(folder):
+    times = defaultdict(list)
+    for record in accepted(folder, "user_info"):
+        for name in record.fields.get("blockedUsers") or []:
+            times[record.key, fold(name)].append(record.ts)
+    return times
+
+
 def topic_bans(folder):
     times = defaultdict(list)
     for record in accepted(folder, "cenz_words"):
@@ -90,10 +104,7 @@ def mask_record(record, bans, applies):
 
 def moderate_topics(folder, applies):
     """``applies`` tells from an update's time and a message's whether the message sees it."""
-    bans, blocks = topic_bans(folder), defaultdict(list)
-    for record in accepted(folder, "user_info"):
-        for name in record.fields.get("blockedUsers") or []:
-            blocks[record.key, fold(name)].append(record.ts)
+    bans, blocks = topic_bans(folder), topic_blocks(folder)
     for record in accepted(folder, "new_messages"):
         content, receiver, sender = record.get("content", "receiver", "sender")
         if any(applies(ts, record.ts) for ts in blocks[record.key, fold(sender)]):

@@ -22,6 +22,11 @@ def spark():
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            # Python workers do not see this package, as on a cluster where it is not installed.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, off the full hour and with daylight saving, so nothing can lean on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -32,6 +37,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

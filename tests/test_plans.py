@@ -8,12 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatsieve.inputs import read_moderated
+from chatsieve.operators.quotas import screen_drafts
 from chatsieve.operators.records import accepted, decode_records
 from chatsieve.plans.lookups import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import shared_dir
 from chatsieve.reports.blocks import block_evidence
+from chatsieve.reports.evasion import candidate_runs
 from chatsieve.reports.outcomes import inbox_latest
+from chatsieve.sources.tables import read_table
 from chatsieve.sources.topics import read_topics
 from tests.support import assert_same_rows, land, load, rows_of, settings
 
@@ -129,3 +132,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_quotas_sort_no_text(spark, awkward_dir, capsys):
+    tables = (read_table(spark, awkward_dir, name) for name in ("messages", "user_quotas"))
+    plan = plan_of(screen_drafts(*tables), capsys)
+    assert plan.count("FileScan") == 1 and not re.search("Window|Sort|hashpartitioning", plan)
+
+
+def test_phrases_are_tried_only_where_one_begins(spark, either_join):
+    texts = spark.range(100).selectExpr("id", "split(repeat('plain ', 500) || 'bad day', ' ') items")
+    phrases = spark.createDataFrame([("bad word",), ("bad old word",), ("no way",)], ["entry"])
+    runs = rows_of(candidate_runs(texts, phrases, " ", 1))
+    assert_same_rows(runs, [(n, 501, "bad day") for n in range(100)])

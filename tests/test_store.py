@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.sources.store import Store
-from tests.support import files_under, rows_of
+from tests.support import files_under, rows_of, settings
 
 
 @pytest.fixture
@@ -89,3 +89,17 @@ def test_a_version_in_use_elsewhere_is_kept(open_store, changes):
     for version in range(7):
         store.commit(version, changes(a=version))
     assert state(store, 1) == {"a": 1}
+
+
+@pytest.mark.parametrize("wanted", [3, 5000])
+def test_rows_read_for_a_batch_do_not_grow_with_the_store(spark, tmp_path, wanted):
+    def rows_scanned(size):
+        store = Store(spark, f"{tmp_path}/{size}", "id bigint", ["id"])
+        store.commit(0, spark.range(size).repartition(1).sortWithinPartitions(F.hash("id")))
+        found = store.read(matching=spark.range(size - wanted, size))
+        assert len(found.collect()) == wanted
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_scanned(100_000) == rows_scanned(1_000_000) <= 20_000

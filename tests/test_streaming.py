@@ -4,6 +4,7 @@ All chat texts and payloads written here are made up for the tests.
 """
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,7 @@ ARRIVALS = {
     "stream_chat_sessions": (["messages"], in_any_order),
     "stream_receipt_timeouts": (["messages", "receipts"], in_any_order),
     "stream_inbox": (["topic_records"], in_any_order),
+    "stream_block_topics": (["topic_records"], in_time_order_with_repeats),
     "stream_mask": (["topic_records"], in_time_order_with_repeats),
     "stream_moderate_topics": (["topic_records"], policy_first),
 }
@@ -167,21 +169,31 @@ def test_feedback_through_a_chain_of_misrouted_messages(spark, tmp_path):
     assert_same_rows(rows, brute_force.moderate_with_feedback(source))
 
 
+@pytest.mark.parametrize(("name", "rows"), [("stream_flood_alerts", 6), ("stream_drop_resends", 3)])
+def test_very_late_rows_count(spark, tmp_path, name, rows):
+    for arrival, days in enumerate(([9], [1, 8])):
+        times = [at(days=day) for day in days] * 10
+        burst = [message(seq, "bob", "ann", ts=ts) for seq, ts in enumerate(times, 100 * arrival)]
+        result = JOBS[name](spark, land(tmp_path / "in", messages=burst), str(tmp_path / "out"))
+    assert result.count() == rows
+
+
 @pytest.mark.parametrize(
-    ("name", "kept_always", "kept_when_forgetting"),
-    [("stream_flood_alerts", 6, 4), ("stream_drop_resends", 3, 2)],
+    "name", ["stream_sender_quota", "stream_drop_resends", "stream_block_lists", "stream_auto_block"]
 )
-def test_very_late_rows_are_ignored_only_on_request(
-    spark, tmp_path, name, kept_always, kept_when_forgetting
-):
-    def burst(day):
-        return [message(100 * day + n, "bob", "ann", ts=at(days=day)) for n in range(10)]
-
-    for days in ([9], [1, 8]):
-        source = land(tmp_path / "in", messages=[m for day in days for m in burst(day)])
-        patient = JOBS[name](spark, source, str(tmp_path / "a"))
-        forgetful = JOBS[name](spark, source, str(tmp_path / "b"), forget_after_seconds=2 * 86_400)
-    assert (patient.count(), forgetful.count()) == (kept_always, kept_when_forgetting)
+def test_a_backlog_in_unordered_files_is_taken_in_ranges_of_seq(spark, awkward_dir, tmp_path, crash, name):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    for table in (*LOGS, "user_quotas"):
+        for portion in in_any_order(load(awkward_dir, table)):
+            land(source, **{table: portion})
+    paced = partial(JOBS[name], pace=Pace(files_per_batch=2))
+    crash(paced, spark, source, output)
+    assert_same_rows(rows_of(paced(spark, source, output)), rows_of(JOBS[name](spark, awkward_dir)))
+    assert list(Path(output).rglob("changes-1"))
+
+    land(source, messages=[message(-9999, "bob", "ann")], block_updates=[block(-9998, "ann")])
+    with pytest.raises(StreamingQueryException, match="landed after"):
+        paced(spark, source, output)
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path):

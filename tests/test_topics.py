@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from chatsieve.jobs.backfill import moderate_topics, read_published, read_routed
+from chatsieve.jobs.backfill import moderate_topics, read_published
 from chatsieve.jobs.ingest import (
     StoppedOnBadInput,
     decode_block_updates,
@@ -25,7 +25,12 @@ from chatsieve.operators.records import decode_records
 from chatsieve.reports.operations import partition_keys
 from chatsieve.sources import topics
 from chatsieve.streaming.live import stream_moderate_live
-from chatsieve.streaming.service import stream_inbox, stream_mask, stream_moderate_topics
+from chatsieve.streaming.service import (
+    stream_block_topics,
+    stream_inbox,
+    stream_mask,
+    stream_moderate_topics,
+)
 from tests import brute_force
 from tests.support import START, assert_same_rows, frame, load, rows_of, write_tables
 
@@ -52,7 +57,7 @@ def test_ingest_keeps_good_records_and_quarantines_the_rest(
         rows_of(job(spark, data_dir, str(tmp_path))),
         [(*r.position, r.ts, r.key, *r.get(*fields)) for r in good],
     )
-    refused = [r for r in brute_force.records(data_dir) if r.topic == topic and r.reason]
+    refused = [r for r in brute_force.refused(data_dir) if r.topic == topic]
     quarantine = [row for row in load(tmp_path, topic) if row.status == "quarantined"]
     assert_same_rows(
         [(q.record_offset, q.value_bytes, q.reason) for q in quarantine],
@@ -145,8 +150,8 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
         routed = rows_of(moderate_topics(spark, awkward_dir, output))
     set_aside = [q for q in load(output, "topic_records") if q.topic == "new_messages.quarantine"]
     read = ("new_messages", *topics.POLICY_TOPICS)
-    inputs = [r for r in brute_force.records(awkward_dir) if r.topic in read]
-    sent = [r for r in inputs if r.topic == "new_messages"]
+    refused = [r for r in brute_force.refused(awkward_dir) if r.topic in read]
+    sent = [r for r in brute_force.records(awkward_dir) if r.topic == "new_messages"]
     assert_same_rows(
         [(row.partition_id, row.record_offset) for row in routed + set_aside],
         [r.position for r in sent if r.value is not None],
@@ -156,26 +161,31 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
     undecodable = [q for q in published if q.reason not in (None, "null_content")]
     assert_same_rows(
         [(q.topic, q.value_bytes, q.reason) for q in undecodable],
-        [(f"{r.topic}.quarantine", r.value, r.reason) for r in inputs if r.reason],
+        [(f"{r.topic}.quarantine", r.value, r.reason) for r in refused],
     )
 
     originals = {r.position: r.fields.get("content") for r in sent}
-    for row in rows_of(read_published(spark, output, *topics.MODERATED_TOPICS)):
+    producer = topics.Producer(spark, "moderate_topics", output)
+    for row in rows_of(read_published(producer, *topics.MODERATED_TOPICS)):
         assert row.blocked == (row.topic == "blocked_messages")
         if row.topic != "processed_messages":
             assert row.content == originals[row.partition_id, row.record_offset]
 
 
-@pytest.mark.parametrize("job", [moderate_topics, stream_moderate_topics])
+@pytest.mark.parametrize(
+    "job",
+    [moderate_topics, stream_moderate_topics, stream_block_topics, stream_mask, stream_moderate_live],
+)
 def test_strict_moderation_publishes_nothing_until_the_bad_record_is_let_go(spark, tmp_path, job):
-    rows = [("new_messages", 0, offset, START, b"ann", v) for offset, v in enumerate([GOOD, b"{"])]
+    topic = "unblocked_messages" if job is stream_mask else "new_messages"
+    rows = [(topic, 0, offset, START, b"ann", v) for offset, v in enumerate([GOOD, b"{"])]
     clean = write_tables(tmp_path / "clean", topic_records=rows[:1])
     assert job(spark, clean, strict=True).count() == 1
 
     source, output = write_tables(tmp_path / "in", topic_records=rows), str(tmp_path / "out")
     with pytest.raises(Exception, match="partition 0, offset 1 is malformed"):
         job(spark, source, output, strict=True)
-    assert read_routed(spark, output).count() == 0
+    assert topics.Producer(spark, job.__name__, output).read(()).count() == 0
     assert job(spark, source, output).count() == 1
 
 
@@ -208,6 +218,37 @@ def test_busiest_and_split_keys_of_each_partition(spark, data_dir):
     assert_same_rows(rows_of(partition_keys(spark, data_dir)), expected)
 
 
+def test_blocking_stage(spark, data_dir, either_join):
+    blocks, expected = brute_force.topic_blocks(data_dir), []
+    for r in brute_force.accepted(data_dir, "new_messages"):
+        blocked = any(ts <= r.ts for ts in blocks[r.key, brute_force.fold(r.fields["sender"])])
+        topic = "blocked_messages" if blocked else "unblocked_messages"
+        fields = r.get("content", "receiver", "sender")
+        expected.append((*r.position, r.ts, topic, r.key, *fields, blocked))
+    assert_same_rows(rows_of(stream_block_topics(spark, data_dir)), expected)
+
+
+def test_the_two_stages_in_a_chain_deliver_what_the_whole_service_does(spark, awkward_dir, tmp_path):
+    long_ago = START.replace(year=1960)
+    records = load(awkward_dir, "topic_records")
+    records = [r._replace(ts=long_ago) if r.topic in topics.POLICY_TOPICS else r for r in records]
+    source, between = write_tables(tmp_path / "in", topic_records=records), str(tmp_path / "out")
+    stream_block_topics(spark, source, between)
+    whole = stream_moderate_topics(spark, source).where("out_topic = 'processed_messages'")
+    chained = stream_mask(spark, between, policy_dir=source)
+    assert_same_rows(rows_of(chained.drop("blocked")), rows_of(whole.drop("out_topic")))
+
+
+def test_a_topic_is_decoded_without_the_validators_of_others(spark, awkward_dir, capsys):
+    def plan_for(topic):
+        decode_records(topics.read_topics(spark, awkward_dir), topic).explain()
+        return capsys.readouterr().out
+
+    assert "from_json" not in plan_for("cenz_words")
+    assert "StructField(userName" not in plan_for("new_messages")
+    assert "StructField(userName" in plan_for("user_info")
+
+
 def test_masking_stage(spark, data_dir, either_join):
     bans = brute_force.topic_bans(data_dir)
     expected = [
@@ -256,12 +297,13 @@ def test_kafka_rows_map_to_records_and_back(spark):
     records = topics.from_kafka(kafka_rows)
     assert rows_of(records)[0] == ("cenz_words", 2, 9, START, b"spam", b"\x01")
     assert rows_of(topics.to_kafka(records)) == [
-        ("cenz_words", b"spam", flag) for flag in (b"\x00", b"\x01", b"\x01")
+        ("cenz_words", b"spam", flag, None) for flag in (b"\x00", b"\x01", b"\x01")
     ]
-    assert topics.kafka_source_options("kafka://a:1,b:2", ["user_info", "cenz_words"]) == {
+    assert topics.kafka_source_options("kafka://a:1,b:2", ["user_info", "cenz_words"], 500) == {
         "kafka.bootstrap.servers": "a:1,b:2",
         "subscribe": "user_info,cenz_words",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
     }
 
 

@@ -89,6 +89,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. Sorting finds them faster than ``np.unique`` does."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def count_between(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many marks are set between consecutive offsets."""
     return np.diff(np.searchsorted(np.flatnonzero(marks), offsets))

@@ -80,7 +80,8 @@ def _dominant_bin(counts: np.ndarray, length: int, capacity: int) -> list[int]:
         return []
 
     # At most two companions fit. Pair each with the largest item before it that still fits.
-    partners = np.minimum(np.searchsorted(others, room - others, "right"), np.arange(len(others))) - 1
+    fitting = np.searchsorted(others, room - others, "right")
+    partners = np.minimum(fitting, np.arange(len(others))) - 1
     paired = partners >= 0
     if (others[paired] + others[partners[paired]]).max() <= largest:
         return [length, largest]

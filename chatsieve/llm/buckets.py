@@ -22,7 +22,9 @@ def write_bucketed(
         writer.saveAsTable(name, format="parquet", path=folder, compression=compression)
 
 
-def read_bucketed(spark: SparkSession, folder: str, schema: str, key: str, buckets: int) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: str, key: str, buckets: int
+) -> DataFrame:
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(

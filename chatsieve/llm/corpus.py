@@ -46,9 +46,9 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return distinct_documents(docs.select(F.col("doc_id").cast("bigint"), text, *others))
 
 
-def unicode_texts_of(docs: DataFrame) -> DataFrame:
+def unicode_texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     """Like ``texts_of``, with U+FFFD in place of any bytes that are not UTF-8."""
-    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts_of(docs, *others).withColumn("text", F.make_valid_utf8("text"))
 
 
 def labels_of(labels: DataFrame, column: str) -> DataFrame:
@@ -63,17 +63,27 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return distinct_documents(docs).join(dropped.join_side, "doc_id", "anti").select(_columns(docs))
 
 
+def carried_columns(docs: DataFrame) -> Column:
+    """The struct ``carried``: all columns but the text, for an operator to pass through."""
+    return F.struct(*_columns(docs.drop("text"))).alias("carried")
+
+
+def with_carried(schema: str, texts: DataFrame) -> str:
+    """A result's schema, extended by any columns that ``texts`` has besides id and text."""
+    others = texts.drop("doc_id", "text").schema.toNullable()
+    return f"{schema}, {others.toDDL()}" if others.fields else schema
+
+
 def replace_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
-    """The documents with their rewritten ``text``, and ``n_chars`` to match if they have it.
+    """The documents again, from their rewritten ``text`` and their ``carried`` columns.
 
-    A document that is left without a word goes.
+    ``n_chars``, if they have it, is counted anew. A document that is left without a word goes.
     """
-    texts = rewritten.select("doc_id", "text").where(F.col("text").rlike(WORD))
-    rest = Lookup.of(distinct_documents(docs).drop("text"))
-    joined = texts.join(rest.join_side, "doc_id")
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(_columns(docs))
+    columns = {name: F.col("carried")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    with_words = rewritten.where(F.col("text").rlike(WORD))
+    return with_words.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _columns(rows: DataFrame) -> list[Column]:

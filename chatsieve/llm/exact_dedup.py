@@ -29,7 +29,7 @@ _FILTERS = "shard bigint, seed bigint, segment bigint, cells binary"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Distinct ``texts`` in ``shards`` buckets by digest, and as many ``filters`` of the digests."""
+    """Distinct ``texts`` in ``shards`` buckets by digest, and as many ``filters`` of them."""
 
     texts: DataFrame
     filters: DataFrame

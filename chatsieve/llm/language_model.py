@@ -1,8 +1,8 @@
 """A hierarchical Pitman-Yor language model (Teh, 2006), for scoring documents by perplexity.
 
-Every word has a Chinese restaurant whose customers are the tokens that follow it. Each of its tables
-is a customer of the parent restaurant that all contexts share, and the parent draws from a uniform
-distribution over the vocabulary and one unknown word.
+Every word has a Chinese restaurant whose customers are the tokens that follow it. Each of its
+tables is a customer of the parent restaurant that all contexts share, and the parent draws from a
+uniform distribution over the vocabulary and one unknown word.
 
 The seating is sampled by blocked Gibbs. Given an auxiliary Gamma variable for each restaurant and
 the parent's distribution, the *dishes*, pairs of context and word, are independent. They are spread
@@ -40,7 +40,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The priors of the contexts and of their parent, and how many sweeps to drop and to average."""
+    """The priors of the contexts and their parent, and how many sweeps to drop and to average."""
 
     discount: float = 0.85
     strength: float = 10.0
@@ -167,9 +167,10 @@ class _Sweep:
 
     def draw_weights(self, asked: _Ids, seating: _Seating) -> _Weights:
         random, prior = self._random(0, asked.id[:1] >> 32), self.prior
-        new_table = prior.discount * random.gamma(prior.strength / prior.discount + seating.own_tables)
+        auxiliary = random.gamma(prior.strength / prior.discount + seating.own_tables)
         own_weight = random.gamma(seating.customers - prior.parent_discount * seating.tables)
-        return take(_Weights(new_table, self.parent_probability(own_weight)), _place(asked.id))
+        weights = _Weights(prior.discount * auxiliary, self.parent_probability(own_weight))
+        return take(weights, _place(asked.id))
 
     def extra_tables(self, cell: _Movable, drawn: _Weights) -> np.ndarray:
         weights = drawn.new_table[cell.context].astype(float) * drawn.probability[cell.word]
@@ -189,7 +190,8 @@ class _Sweep:
 
     def _random(self, step: int, content: np.ndarray) -> np.random.Generator:
         """Seeded by what it is for, so that a task that runs again draws the same."""
-        return np.random.default_rng([self.prior.seed, self.number, step, arrays.mix(content).sum()])
+        seed = [self.prior.seed, self.number, step, arrays.mix(content).sum()]
+        return np.random.default_rng(seed)
 
 
 @dataclass(frozen=True)
@@ -282,8 +284,8 @@ class _Scorer:
         pairs, pair_at = np.unique(_pair_at(block), return_inverse=True)
         (context, word), prior = _halves(pairs), self.samples[0].prior
         tables = (served.customers > 0) + served.extra_tables / len(self.samples)
-        mass = np.zeros(len(pairs))
-        mass[_cells_of(self.cells, ids[context], ids[word])[1]] = served.customers - prior.discount * tables
+        mass, asked = np.zeros(len(pairs)), _cells_of(self.cells, ids[context], ids[word])[1]
+        mass[asked] = served.customers - prior.discount * tables
         for sample, columns in zip(self.samples, np.split(seatings.T, len(self.samples))):
             own_tables, customers, tables = columns
             opening = (prior.strength + prior.discount * own_tables) / len(self.samples)
@@ -310,8 +312,8 @@ def _totals(parcels: Parcels, two_numbers: Callable) -> list[int]:
     return [total or 0 for total in parcels.to_frame(row, "a long, b long").groupBy().sum().first()]
 
 
-def _token_block(doc_id: np.ndarray, text: pa.Array, training: np.ndarray) -> _Tokens:
-    return _Tokens(*word_block(_split_with_ends, doc_id, text), training)
+def _token_block(doc_id: np.ndarray, text: pa.Array, training: pa.Array) -> _Tokens:
+    return _Tokens(*word_block(_split_with_ends, doc_id, text), np.asarray(training))
 
 
 def _split_with_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -6,7 +6,7 @@ by probing with a few substrings whose places follow from the two lengths. Exact
 first, and only a line whose segments meet another line's is shuffled with its text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
-from chatsieve.llm.corpus import unicode_texts_of
+from chatsieve.llm.corpus import unicode_texts_of, with_carried
 from chatsieve.llm.edit_distance import within_edits
 from chatsieve.llm.parcels import Blocks, Columns, Parcels, Texts, block_bytes, map_tiles
 from chatsieve.llm.tallies import FirstDocuments, Totals, distinct_digests, first_documents, tally
@@ -30,35 +30,53 @@ _ENTRIES = (
 _RESULT = "doc_id bigint, n_lines bigint, n_exact_copies bigint, n_near_copies bigint, text string"
 
 
+class _Probes(NamedTuple):
+    """Substrings with which a ``line`` looks for lines of some ``length``.
+
+    Those that are the line's own segments are also what it is ``indexed`` under.
+    """
+
+    key: np.uint64
+    indexed: np.bool_
+    line: np.int64
+    length: np.int64
+
+
 class _NearCopies(NamedTuple):
     """Numbers of lines within their block."""
 
     line: np.int32
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Each document's ``text`` without the lines that repeat an earlier line of the corpus.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. A line goes, with its
     line feed, if an earlier line equals it, or if both have ``min_chars`` code points or more and
     are at most ``max_edits`` apart. Lines are judged on the input, so the earlier one may go too.
     Lines without a word always stay, and so a null, empty or blank text has nothing to lose.
-    Also returns ``n_lines`` with a word, ``n_exact_copies`` and ``n_near_copies``.
+    Also returns ``n_lines`` with a word, ``n_exact_copies``, ``n_near_copies``, and the columns to
+    ``carry`` along, which spares a join.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
-    blocks = Blocks.of(unicode_texts_of(docs))
+    texts = unicode_texts_of(docs, *carry)
+    blocks = Blocks.of(texts)
     join = _SegmentJoin(max_edits, min_chars, block_bytes(docs.sparkSession))
     firsts = first_documents(blocks, _line_digests, blocks.buckets(per_block=0.25)).stored()
     meetings = tally(blocks, join.marked_keys, blocks.buckets(), firsts)
     entries = blocks.to_frame(join.entries, _ENTRIES, firsts, meetings)
     near = map_tiles(_in_tiles(entries), ["doc_id", "line"], join.match, "address bigint, line int")
-    return blocks.to_frame(_rewrite, _RESULT, firsts, Parcels.from_frame(near.distinct(), _NearCopies))
+    near_copies = Parcels.from_frame(near.distinct(), _NearCopies)
+    return blocks.to_frame(_rewrite, with_carried(_RESULT, texts), firsts, near_copies)
 
 
 def _in_tiles(entries: DataFrame) -> DataFrame:
     """Split a crowded key: each slice of its index meets each slice of its probes in one tile."""
-    row, column = (F.pmod(F.hash("doc_id", "line"), F.col(f"{n}_slices")) for n in ("index", "probe"))
+    row = F.pmod(F.hash("doc_id", "line"), F.col("index_slices"))
+    column = F.pmod(F.hash("doc_id", "line"), F.col("probe_slices"))
 
     def tiles(slices: str, place: Callable) -> Column:
         numbers = F.sequence(F.lit(0), F.col(slices) - 1)
@@ -86,12 +104,13 @@ class _SegmentJoin:
     tile_bytes: int
 
     def marked_keys(self, block: Texts, firsts: FirstDocuments) -> tuple[np.ndarray, ...]:
-        _, keys, indexed, _, _ = self._keys(block, firsts)
-        return keys, indexed, np.ones(len(keys), bool)
+        probes = self._probes(block, *_original_lines(block, firsts))
+        return probes.key, probes.indexed, np.ones(len(probes.key), bool)
 
     def entries(self, block: Texts, firsts: FirstDocuments, meetings: Totals) -> Columns:
-        """A row for each key of a line under which something is indexed and something else probes."""
-        lines, keys, indexed, line, lengths = self._keys(block, firsts)
+        """A row for each of a line's keys that has an indexed line and more than one in all."""
+        lines, originals = _original_lines(block, firsts)
+        keys, indexed, line, lengths = self._probes(block, lines, originals)
         totals = meetings.of(keys).reshape(-1, 2)
         met = (totals[:, 0] > 0) & (totals[:, 1] > 1)
         per_slice = np.maximum(self.tile_bytes // (lengths[met] + _LINE_WEIGHT_BYTES), 1)
@@ -128,37 +147,37 @@ class _SegmentJoin:
     def _candidates(self, tiles: pa.RecordBatch, parities: np.ndarray) -> Iterator[tuple]:
         """Sorted portions of the later and earlier rows of pairs whose parities allow a match."""
         tile = tiles["tile"].to_numpy()
-        index, probes = (np.flatnonzero(tiles[name].to_numpy(False)) for name in ("indexed", "probes"))
+        index, probes = np.flatnonzero(tiles["indexed"]), np.flatnonzero(tiles["probes"])
         first = np.searchsorted(tile[index], tile[probes])
         counts = np.searchsorted(tile[index], tile[probes], "right") - first
         for part in arrays.portions(arrays.offsets_of(counts), _PAIRS_PER_STEP):
-            a, b = np.repeat(probes[part], counts[part]), index[arrays.ranges(first[part], counts[part])]
+            a = np.repeat(probes[part], counts[part])
+            b = index[arrays.ranges(first[part], counts[part])]
             for flips_per_edit, bits in zip((2, 4), parities):
                 close = np.bitwise_count(bits[a] ^ bits[b]) <= flips_per_edit * self.max_edits
                 a, b = a[close], b[close]
-            pairs = np.sort((np.maximum(a, b) << 32 | np.minimum(a, b))[a != b])
-            pairs = pairs[arrays.run_starts(pairs)]
+            pairs = arrays.distinct((np.maximum(a, b) << 32 | np.minimum(a, b))[a != b])
             yield pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _keys(self, block: Texts, firsts: FirstDocuments) -> tuple:
-        """The block's lines, and for every substring that an original line probes with: its key,
-        whether the line is also indexed under it, the line, and the length that it looks for."""
-        data, offsets = arrays.bytes_of(block.text)
-        lines, originals = _original_lines(block, firsts)
+    def _probes(self, block: Texts, lines: arrays.Spans, originals: np.ndarray) -> _Probes:
+        """The probes of the original lines. Segments are cut by code points and hashed as bytes."""
+        data = arrays.bytes_of(block.text)[0]
         trailing = np.flatnonzero(~arrays.STARTS_CHARACTER.take(data))
         characters_before = trailing - np.arange(len(trailing))
-        starts, ends = (b - np.searchsorted(trailing, b) for b in (lines.starts, sum(lines[:2])))
+        byte_edges = lines.starts, lines.starts + lines.lengths
+        starts, ends = (edge - np.searchsorted(trailing, edge) for edge in byte_edges)
         segments, found = self.max_edits + 1, []
-        for surplus, segment, shift in self._probes():
+        for surplus, segment, shift in self._shifts():
             line = np.flatnonzero(originals & (ends - starts - surplus >= self.min_chars))
             length = (ends - starts)[line] - surplus
             edges = (starts[line] + shift + n * length // segments for n in (segment, segment + 1))
             low, high = (c + np.searchsorted(characters_before, c, "right") for c in edges)
-            keys = arrays.combine(arrays.hash_spans(data, low, high - low), length * segments + segment)
+            substrings = arrays.hash_spans(data, low, high - low)
+            keys = arrays.combine(substrings, length * segments + segment)
             found.append((keys, np.full(len(line), surplus == shift == 0), line, length))
-        return lines, *map(np.concatenate, zip(*found))
+        return _Probes(*map(np.concatenate, zip(*found)))
 
-    def _probes(self) -> Iterator[tuple[int, int, int]]:
+    def _shifts(self) -> Iterator[tuple[int, int, int]]:
         """Where a line can hold a segment of one that is shorter by ``surplus``.
 
         Some intact segment has no more edits before it than segments, and likewise after it.
@@ -209,10 +228,12 @@ def _rewrite(block: Texts, firsts: FirstDocuments, near: _NearCopies) -> Columns
     starts, owners = lines.starts[gone], lines.owners[gone]
     ends = np.minimum(starts + lines.lengths[gone] + 1, offsets[owners + 1])
     removed = arrays.offsets_of(arrays.sum_by(owners, ends - starts, len(block.doc_id)))
+    remaining = data[~arrays.covered(starts, ends, len(data))]
     return {
+        **block.other_columns(),
         "doc_id": block.doc_id,
         "n_lines": lines.counts,
         "n_exact_copies": arrays.count_between(~originals, lines.offsets),
         "n_near_copies": arrays.count_between(gone & originals, lines.offsets),
-        "text": arrays.strings_of(data[~arrays.covered(starts, ends, len(data))], offsets - removed),
+        "text": arrays.strings_of(remaining, offsets - removed),
     }

@@ -1,10 +1,10 @@
 """Near duplicates by MinHash, joined through an inverted index of signature coordinates.
 
 Two documents agree in a coordinate as often as their Jaccard similarity says. So documents are
-posted under each pair of coordinate and value, and a pair of documents is retained if it collides on
-enough lists. Prefix and skip merging (Li, Lu and Lu, 2008) keeps that cheap: with lists ordered from
-short to long, such a pair must meet on one of its first few, the *prefix*. Only these lists are
-merged. The long ones are skipped, and just probed for the candidates that the prefix yields.
+posted under each pair of coordinate and value, and two are retained if they collide on enough
+lists. Prefix and skip merging (Li, Lu and Lu, 2008) keeps that cheap. With lists ordered from short
+to long, such a pair must meet on one of its first few, the *prefix*. Only these lists are merged.
+The long ones are skipped, and just probed for the candidates that the prefix yields.
 
 Each list is merged at its *home*, its most typical document, and a document travels once to each
 home of its prefix. A crowded home is joined in slices, which links most of a large family through
@@ -12,11 +12,7 @@ the home document; only those left outside then meet the other slices. Tasks emi
 never pairs. Copies with the same shingles take part as one.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
-from math import comb
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,160 +23,48 @@ from pyspark.sql import functions as F
 from chatsieve.graphs.algorithms import connected_components
 from chatsieve.llm import arrays
 from chatsieve.llm.corpus import texts_of
-from chatsieve.llm.parcels import PORTION_BYTES, Blocks, Columns, block_bytes, map_tiles
+from chatsieve.llm.minhash import MinHash
+from chatsieve.llm.parcels import Blocks, Columns, block_bytes, map_tiles
 from chatsieve.llm.tallies import FirstDocuments, Totals, first_documents, tally
-from chatsieve.plans.lookups import lookup_join
+from chatsieve.plans.lookups import lookup_join, shuffle_width
 from chatsieve.plans.scratch import cut, cut_and_measure
 
-_SHINGLES_PER_STEP = 1024
-_DOCUMENT_WEIGHT_BYTES = 8192
 _PROFILES = (
     "doc_id bigint, n_shingles bigint, original bigint, typicality double,"
     " coordinates array<smallint>, lists array<bigint>, signature binary, shingles binary"
 )
+_TREES = "home bigint, doc_id bigint, root bigint, outside boolean"
+# What a document counts for in a tile besides its shingles. It limits a tile's pairs.
+_DOCUMENT_BYTES = 8192
 
 
 class _Signed(NamedTuple):
+    """``digest`` stands for a document's whole set, and ``lists`` for its coordinates' values."""
+
     doc_id: np.int64
     text: bytes
     n_shingles: np.int64
     digest: np.uint64
-    signature: np.uint64
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """Documents are linked if ``percent`` or more of all their shingles are shared.
-
-    A pair at exactly that similarity is overlooked with probability ``miss_rate`` at most.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    coordinates: int = 128
-    miss_rate: float = 1e-6
-
-    @cached_property
-    def min_collisions(self) -> int:
-        n, p = self.coordinates, self.percent / 100
-        tails = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return max(sum(tail <= self.miss_rate for tail in tails), 1)
-
-    def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the sorted 64-bit hashes of its distinct shingles."""
-        for rows in arrays.portions(arrays.bytes_of(texts)[1], PORTION_BYTES):
-            data, offsets = arrays.bytes_of(texts[rows])
-            words = arrays.word_spans(data, offsets)
-            hashes = arrays.hash_spans(arrays.ascii_lower(data), words.starts, words.lengths)
-            first, windows = arrays.hash_windows(hashes, words.owners, range(self.shingle_words))
-            by_text = np.split(windows, np.searchsorted(first, words.offsets[1:-1]))
-            for own, start, count in zip(by_text, words.offsets, words.counts):
-                if 0 < count < self.shingle_words:
-                    whole = hashes[start : start + count]
-                    own = arrays.hash_windows(whole, np.zeros(count), range(count))[1]
-                own = np.sort(own)
-                yield own[arrays.run_starts(own)]
-
-    def sign(self, doc_id: np.ndarray, text: pa.Array) -> _Signed:
-        """A coordinate's value is the whole hash of the shingle that its permutation puts first."""
-        every = np.arange(self.coordinates)
-        factors = arrays.mix(every + 1).astype(np.uint32)[:, None] | 1
-        sizes, digests = np.zeros(len(text), np.int64), np.zeros((len(text), 2), np.uint64)
-        values = np.zeros((len(text), self.coordinates), np.uint64)
-        for row, shingles in enumerate(self.shingle_sets(text)):
-            sizes[row], digests[row] = len(shingles), (shingles.sum(), arrays.mix(shingles).sum())
-            best = shingles[:0]
-            for first in range(0, len(shingles), _SHINGLES_PER_STEP):
-                rivals = np.append(best, shingles[first : first + _SHINGLES_PER_STEP])
-                values[row] = best = rivals[(factors * (rivals.astype(np.uint32) | 1)).argmin(axis=1)]
-        return _Signed(doc_id, text, sizes, digests, arrays.combine(values, every))
-
-    def profiles(self, block: _Signed, firsts: FirstDocuments, lengths: Totals) -> Columns:
-        """Each document's ``original``, and its prefix lists if other documents are on any."""
-        originals, posted = _originals(block, firsts)
-        lists = block.signature[posted]
-        sizes = lengths.of(lists.ravel()).reshape(lists.shape)
-        prefix = np.lexsort((lists, sizes))[:, : self.coordinates - self.min_collisions + 1]
-        wanted = np.zeros(block.signature.shape, bool)
-        wanted[posted[:, None], prefix] = np.take_along_axis(sizes, prefix, axis=1) > 1
-        typicality = np.zeros(len(originals))
-        typicality[posted] = np.log(sizes).sum(axis=1)
-        active, offsets = wanted.any(axis=1), arrays.offsets_of(wanted.sum(axis=1))
-        sets = [np.empty(0, np.uint64), *self.shingle_sets(block.text.filter(active))]
-        values = block.signature[active].astype(np.uint32).ravel()
-        return {
-            "doc_id": block.doc_id,
-            "n_shingles": block.n_shingles,
-            "original": originals,
-            "typicality": typicality,
-            "coordinates": arrays.lists_of(np.nonzero(wanted)[1], offsets),
-            "lists": arrays.lists_of(block.signature[wanted].view(np.int64), offsets),
-            "signature": arrays.strings_of(values, arrays.offsets_of(active * self.coordinates)),
-            "shingles": arrays.strings_of(np.concatenate(sets), arrays.offsets_of(active * block.n_shingles)),
-        }
-
-    def link(self, tiles: pa.RecordBatch) -> Columns:
-        """For each row, its ``root``: the smallest that the links within its tile lead to."""
-        roots, starts = tiles["root"].to_numpy().copy(), arrays.run_starts(tiles["tile"].to_numpy())
-        at_home = tiles["doc_id"].to_numpy() == tiles["home"].to_numpy()
-        outside = np.zeros(len(roots), bool)
-        for rows in map(slice, starts, [*starts[1:], len(roots)]):
-            self._link_tile(tiles[rows], roots[rows])
-            outside[rows] = (roots[rows, None] != roots[rows][at_home[rows]]).all(axis=1)
-        return {"home": tiles["home"], "doc_id": tiles["doc_id"], "root": roots, "outside": outside}
-
-    def _link_tile(self, tile: pa.RecordBatch, roots: np.ndarray) -> None:
-        """Confirm the retained pairs, likeliest first, unless their documents are linked already."""
-        data, offsets = arrays.bytes_of(tile["shingles"])
-        shingles, starts, sizes = data.view(np.uint64), offsets // 8, np.diff(offsets) // 8
-        for row, partners in self._retained(tile, roots):
-            own, batch = shingles[starts[row] : starts[row + 1]], 1
-            while len(partners := partners[roots[partners] != roots[row]]):
-                tried, partners, batch = partners[:batch], partners[batch:], 8 * batch
-                theirs = shingles[arrays.ranges(starts[tried], sizes[tried])]
-                found = own[np.searchsorted(own[:-1], theirs)] == theirs
-                common = arrays.count_between(found, arrays.offsets_of(sizes[tried]))
-                similar = 100 * common >= self.percent * (sizes[tried] + len(own) - common)
-                if similar.any():
-                    joined = roots[np.append(tried[similar], row)]
-                    roots[np.isin(roots, joined)] = joined.min()
-
-    def _retained(self, tile: pa.RecordBatch, roots: np.ndarray) -> Iterator[tuple]:
-        """Each probing row with the earlier rows that collide with it often enough, most first."""
-        values = arrays.bytes_of(tile["signature"])[0].view(np.uint32).reshape(len(tile), -1)
-        # A posting is one number: coordinate, value and row. Sorted, they are the inverted index.
-        lists = (np.arange(self.coordinates) << 32 | values) * len(tile)
-        postings = np.sort((lists + np.arange(len(tile))[:, None])[tile["posted"].to_numpy(False)], None)
-        prefixes, offsets = arrays.values_of(tile["coordinates"])
-        rows = postings % len(tile)
-        for row in np.flatnonzero(tile["probes"].to_numpy(False)[1:]) + 1:
-            prefix = prefixes[offsets[row] : offsets[row + 1]]
-            first, end = (np.searchsorted(postings, lists[row, prefix] + n) for n in (0, row))
-            merged = np.bincount(rows[arrays.ranges(first, end - first)], minlength=row)
-            met = np.flatnonzero((merged > 0) & (roots[:row] != roots[row]))
-            skipped = np.ones(self.coordinates, bool)
-            skipped[prefix] = False
-            collisions = merged[met] + ((values[met] == values[row]) & skipped).sum(axis=1)
-            order = np.argsort(-collisions, kind="stable")
-            yield row, met[order[collisions[order] >= self.min_collisions]]
+    lists: np.uint64
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Words are separated by ASCII whitespace, with A to Z in lower case. A text with too few words for
-    a shingle has them all as its only one; a null, empty or blank text has none and no links. Every
-    link is confirmed on the full sets. A component is named after its smallest ``doc_id``, which is
-    the one kept.
+    Words are separated by ASCII whitespace, with A to Z in lower case. A text with too few words
+    for a shingle has them all as its only one; a null, empty or blank text has none and no links.
+    Every link is confirmed on the full sets. A component is named after its smallest ``doc_id``,
+    which is the one kept.
     """
-    blocks = Blocks.of(texts_of(docs), minhash.sign, _Signed)
-    documents = blocks.rows.agg(F.sum("items")).first()[0] or 0
-    buckets = max(blocks.buckets(0), documents * minhash.coordinates * 8 // block_bytes(docs.sparkSession))
+    spark = docs.sparkSession
+    blocks = Blocks.of(texts_of(docs), partial(_sign, minhash), _Signed)
+    posting_bytes = 8 * minhash.coordinates * blocks.documents
+    buckets = max(posting_bytes // block_bytes(spark), shuffle_width(spark))
     firsts = first_documents(blocks, lambda block: (block.digest, block.doc_id), buckets).stored()
-    lengths = tally(blocks, _postings, buckets, firsts)
-    profiles = cut(blocks.to_frame(minhash.profiles, _PROFILES, firsts, lengths))
+    list_sizes = tally(blocks, _postings, buckets, firsts)
+    profiles = cut(blocks.to_frame(partial(_profiles, minhash), _PROFILES, firsts, list_sizes))
 
-    links = _links(profiles.where(F.size("lists") > 0), minhash).where("doc_id != root")
+    links = _spanning_links(profiles.where(F.size("lists") > 0), minhash)
     components = connected_components(links.toDF("node", "other")).toDF("original", "component")
     sizes = profiles.select("doc_id", "n_shingles", "original")
     return (
@@ -190,62 +74,101 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     )
 
 
-def _links(profiles: DataFrame, minhash: MinHash) -> DataFrame:
+def _spanning_links(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Edges from ``doc_id`` to ``root`` that connect what all links together would."""
-    weight = (8 * F.col("n_shingles") + _DOCUMENT_WEIGHT_BYTES) / block_bytes(profiles.sparkSession)
-    visits = cut(_visits(profiles.withColumn("weight", weight)))
-
-    def slices_for(among: Column) -> Column:
-        return F.ceil(F.sum(F.least("weight", F.lit(1.0)) * among.cast("int"))).cast("int")
-
-    def join_tiles(rows: DataFrame, tiles: Column, probes: Column, posted: Column) -> DataFrame:
-        members = rows.join(profiles.select("doc_id", "signature", "shingles"), "doc_id")
-        tiled = members.withColumn("tile", F.explode(tiles)).withColumns(
-            {"probes": probes, "posted": posted, "guest": F.col("doc_id") != F.col("home")}
-        )
-        schema = "home bigint, doc_id bigint, root bigint, outside boolean"
-        return map_tiles(tiled, ["probes", "guest", "doc_id"], minhash.link, schema)
-
-    crowded = visits.groupBy("home").agg(slices_for(F.lit(True)).alias("slices")).where("slices > 1")
-    crowded, found = cut_and_measure(crowded, homes=F.count("*"))
-    sliced = lookup_join(visits, crowded, ["home"], "left", spread_by=["doc_id"]).fillna({"slices": 1})
-    own_slices = "IF(doc_id = home, sequence(0, slices - 1), array(pmod(hash(doc_id), slices)))"
-    tiles = F.expr(f"transform({own_slices}, slice -> struct(home, slice))")
-    trees = cut(join_tiles(sliced.withColumn("root", F.col("doc_id")), tiles, F.lit(True), F.lit(True)))
-    if not found["homes"]:
-        return trees.select("doc_id", "root")
-
-    # Slices of documents that are linked with their home come first. They need not meet each other.
-    placed = cut(sliced.where("slices > 1").drop("slices").join(trees, ["home", "doc_id"]))
-    counts = placed.groupBy("home").agg(
-        slices_for(~F.col("outside")).alias("linked"), slices_for(F.col("outside")).alias("others")
-    )
-    own_slice = "IF(outside, linked + pmod(hash(doc_id), others), pmod(hash(doc_id), linked))"
-    resliced = lookup_join(placed, counts.where("others > 0"), ["home"], spread_by=["doc_id"])
-    tiles = F.expr(
-        "transform(sequence(IF(outside, 0, linked), linked + others - 1),"
-        " other -> struct(home, greatest(slice, other) AS upper, least(slice, other) AS lower))"
-    )
-    roles = F.expr("slice = tile.upper"), F.expr("slice = tile.lower")
-    across = join_tiles(resliced.withColumn("slice", F.expr(own_slice)), tiles, *roles)
-    return trees.unionByName(across).select("doc_id", "root")
+    visits = cut(_visits(profiles))
+    homes = visits.groupBy("home").agg(_slices_for(F.lit(True)).alias("slices"))
+    crowded, found = cut_and_measure(homes.where("slices > 1"), homes=F.count("*"))
+    visits = lookup_join(visits, crowded, ["home"], "left", spread_by=["doc_id"])
+    trees = cut(_join_tiles(_within_slices(visits.fillna({"slices": 1})), profiles, minhash))
+    if found["homes"]:
+        placed = cut(visits.where("slices > 1").join(trees, ["home", "doc_id"]))
+        trees = trees.unionByName(_join_tiles(_across_slices(placed), profiles, minhash))
+    return trees.where("doc_id != root").select("doc_id", "root")
 
 
 def _visits(profiles: DataFrame) -> DataFrame:
-    """Each document with each ``home`` of its prefix lists, and the lists' ``coordinates``."""
-    each_list = F.inline(F.arrays_zip("coordinates", "lists")).alias("coordinate", "list")
-    postings = profiles.select("doc_id", "weight", "typicality", each_list)
-    homes = postings.groupBy("list").agg(
-        F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("home"), F.count("*").alias("size")
+    """Each document with each ``home`` of its prefix lists, and those lists' ``coordinates``."""
+    share = (8 * F.col("n_shingles") + _DOCUMENT_BYTES) / block_bytes(profiles.sparkSession)
+    postings = profiles.select(
+        "doc_id",
+        "typicality",
+        F.least(share, F.lit(1.0)).alias("share_of_tile"),
+        F.inline(F.arrays_zip("coordinates", "lists")).alias("coordinate", "list"),
     )
-    homes = homes.where("size > 1").select("list", "home")
+    home = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("home")
+    lists = postings.groupBy("list").agg(home, F.count("*").alias("size")).where("size > 1")
     return (
-        lookup_join(postings, homes, ["list"], spread_by=["doc_id"])
-        .groupBy("home", "doc_id", "weight")
+        lookup_join(postings, lists.drop("size"), ["list"], spread_by=["doc_id"])
+        .groupBy("home", "doc_id", "share_of_tile")
         .agg(F.collect_list("coordinate").alias("coordinates"))
     )
 
 
+def _slices_for(among: Column) -> Column:
+    """An aggregate: how many slices the visitors that meet a condition fill."""
+    return F.ceil(F.sum(F.col("share_of_tile") * among.cast("int"))).cast("int")
+
+
+def _within_slices(visits: DataFrame) -> DataFrame:
+    """Each slice is a tile, and the home document is in all of them."""
+    own = "IF(doc_id = home, sequence(0, slices - 1), array(pmod(hash(doc_id), slices)))"
+    tiles = F.expr(f"transform({own}, slice -> struct(struct(home, slice), true, true))")
+    return visits.withColumns({"root": F.col("doc_id"), "tiles": tiles})
+
+
+def _across_slices(placed: DataFrame) -> DataFrame:
+    """Slice anew, with the documents that are ``linked`` to their home first.
+
+    Each slice of the ``others`` probes itself and every slice before it, in a tile for each.
+    """
+    outside = F.col("outside")
+    counts = placed.groupBy("home").agg(
+        _slices_for(~outside).alias("linked"), _slices_for(outside).alias("others")
+    )
+    own = "IF(outside, linked + pmod(hash(doc_id), others), pmod(hash(doc_id), linked))"
+    tiles = """transform(
+        sequence(IF(outside, 0, linked), linked + others - 1),
+        other -> struct(struct(home, greatest(slice, other), least(slice, other)),
+                        slice >= other, slice <= other))"""
+    return (
+        lookup_join(placed, counts.where("others > 0"), ["home"], spread_by=["doc_id"])
+        .withColumn("slice", F.expr(own))
+        .withColumn("tiles", F.expr(tiles))
+    )
+
+
+def _join_tiles(visits: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Send each visitor with its sets to its ``tiles``, and link the documents of each tile."""
+    members = visits.join(profiles.select("doc_id", "signature", "shingles"), "doc_id").select(
+        *("home", "doc_id", "root", "coordinates", "signature", "shingles"),
+        (F.col("doc_id") != F.col("home")).alias("guest"),
+        F.inline("tiles").alias("tile", "probes", "posted"),
+    )
+    return map_tiles(members, ["probes", "guest", "doc_id"], partial(_trees, minhash), _TREES)
+
+
+def _trees(minhash: MinHash, tiles: pa.RecordBatch) -> Columns:
+    """Each row's new ``root``, and whether it is still ``outside`` the tree of its home."""
+    starts = arrays.run_starts(tiles["tile"].to_numpy())
+    at_home = ~tiles["guest"].to_numpy(zero_copy_only=False)
+    roots, outside = np.empty(len(tiles), np.int64), np.empty(len(tiles), bool)
+    for rows in map(slice, starts, [*starts[1:], len(tiles)]):
+        roots[rows] = linked = minhash.link(tiles[rows])
+        outside[rows] = (linked[:, None] != linked[at_home[rows]]).all(axis=1)
+    return {"home": tiles["home"], "doc_id": tiles["doc_id"], "root": roots, "outside": outside}
+
+
+def _sign(minhash: MinHash, doc_id: np.ndarray, text: pa.Array) -> _Signed:
+    sizes, digests = np.empty(len(text), np.int64), np.empty((len(text), 2), np.uint64)
+    values = np.empty((len(text), minhash.coordinates), np.uint64)
+    for row, shingles in enumerate(minhash.shingle_sets(text)):
+        sizes[row], values[row] = len(shingles), minhash.signature(shingles)
+        digests[row] = shingles.sum(), arrays.mix(shingles).sum()
+    lists = arrays.combine(values, np.arange(minhash.coordinates))
+    return _Signed(doc_id, text, sizes, digests, lists)
+
+
 def _originals(block: _Signed, firsts: FirstDocuments) -> tuple[np.ndarray, np.ndarray]:
     """For each document the first with the same shingles, and the rows that stand for a set."""
     has_shingles = block.n_shingles > 0
@@ -254,5 +177,34 @@ def _originals(block: _Signed, firsts: FirstDocuments) -> tuple[np.ndarray, np.n
 
 
 def _postings(block: _Signed, firsts: FirstDocuments) -> tuple[np.ndarray, np.ndarray]:
-    lists = block.signature[_originals(block, firsts)[1]].ravel()
+    lists = block.lists[_originals(block, firsts)[1]].ravel()
     return lists, np.ones(len(lists), bool)
+
+
+def _profiles(minhash: MinHash, block: _Signed, firsts: FirstDocuments, totals: Totals) -> Columns:
+    """Each document's ``original``, and the lists of its prefix that it does not have to itself.
+
+    Most documents have none, and then need neither their signature nor their shingles.
+    """
+    originals, posted = _originals(block, firsts)
+    lists = block.lists[posted]
+    sizes = totals.of(lists.ravel()).reshape(lists.shape)
+    prefix = np.lexsort((lists, sizes))[:, : minhash.prefix_length]
+    shared = np.zeros(block.lists.shape, bool)
+    shared[posted[:, None], prefix] = np.take_along_axis(sizes, prefix, axis=1) > 1
+    typicality = np.zeros(len(originals))
+    typicality[posted] = np.log(sizes).sum(axis=1)
+
+    active, offsets = shared.any(axis=1), arrays.offsets_of(shared.sum(axis=1))
+    values = block.lists[active].astype(np.uint32).ravel()
+    sets = np.concatenate([lists[:0, 0], *minhash.shingle_sets(block.text.filter(active))])
+    return {
+        "doc_id": block.doc_id,
+        "n_shingles": block.n_shingles,
+        "original": originals,
+        "typicality": typicality,
+        "coordinates": arrays.lists_of(np.nonzero(shared)[1], offsets),
+        "lists": arrays.lists_of(block.lists[shared].view(np.int64), offsets),
+        "signature": arrays.strings_of(values, arrays.offsets_of(active * minhash.coordinates)),
+        "shingles": arrays.strings_of(sets, arrays.offsets_of(active * block.n_shingles)),
+    }

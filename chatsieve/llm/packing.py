@@ -38,7 +38,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
 
 
 def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Cut ``ids`` every ``capacity`` tokens: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``."""
+    """Cut ``ids`` every ``capacity`` tokens; each ``piece`` has a ``start`` and a ``length``."""
     starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
     slices = F.transform(starts, lambda start: F.slice("ids", start + 1, capacity))
     pieces = F.posexplode(F.when(F.size("ids") > 0, slices)).alias("piece", "ids")
@@ -80,7 +80,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with ``ids``: each sequence's ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join placed pieces: each sequence's ``ids``, and its ``doc_ids`` with their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.selectExpr(

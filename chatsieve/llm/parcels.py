@@ -10,6 +10,8 @@ task's memory does not grow with it. A block sends each key once, so a hot key d
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -26,6 +28,7 @@ from chatsieve.llm.arrays import bytes_of, offsets_of, portions, run_starts, str
 from chatsieve.llm.buckets import read_bucketed, write_bucketed
 from chatsieve.plans.lookups import shuffle_width
 from chatsieve.plans.scratch import fresh_dir
+from chatsieve.sources.files import Location
 
 BLOCK_BYTES_SETTING = "spark.chatsieve.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 * 1024 * 1024
@@ -36,12 +39,29 @@ _PARCELS = "address bigint, sender bigint, items bigint, parcel binary"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+_made_tables: ContextVar[list[Location]] = ContextVar("made_tables")
+
 
 class Texts(NamedTuple):
-    """The plainest record. A record's annotations give the type of each column's elements."""
+    """The plainest record. A record's annotations give the type of each column's elements.
+
+    ``others`` holds any further columns of the documents, as one Arrow stream.
+    """
 
     doc_id: np.int64
     text: bytes
+    others: np.uint8
+
+    @classmethod
+    def of(cls, doc_id: np.ndarray, text: pa.Array, **others: pa.Array) -> "Texts":
+        table, stream = pa.table(others), pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, table.schema) as writer:
+            writer.write_table(table)
+        return cls(doc_id, text, np.frombuffer(stream.getvalue(), np.uint8))
+
+    def other_columns(self) -> Columns:
+        table = pa.ipc.open_stream(self.others.tobytes()).read_all()
+        return dict(zip(table.column_names, table.columns))
 
 
 def block_bytes(spark: SparkSession) -> int:
@@ -49,6 +69,19 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
+@contextmanager
+def temporary_blocks() -> Iterator[None]:
+    """On leaving, remove the tables that operators stored meanwhile. Write their results inside."""
+    made: list[Location] = []
+    token = _made_tables.set(made)
+    try:
+        yield
+    finally:
+        _made_tables.reset(token)
+        for table in made:
+            table.remove()
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket for each 64-bit hash, from its upper half. Sorted hashes get sorted buckets."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -141,7 +174,7 @@ class Parcels:
 
         return Parcels(_bucketed(self._per_address(step, _PARCELS, given)), kind)
 
-    def to_frame(self, columns: Callable[..., Columns], schema: str, *given: "Parcels") -> DataFrame:
+    def to_frame(self, columns: Callable, schema: str, *given: "Parcels") -> DataFrame:
         """Return to plain rows, which ``columns`` makes. The schema may also have ``address``."""
 
         def step(here, senders, counts, *records):
@@ -185,28 +218,27 @@ class Parcels:
 class Blocks(Parcels):
     """A corpus in blocks of whole documents, stored once and never shuffled.
 
-    ``fill`` is its size, counted in full blocks.
+    ``fill`` is the size of its ``documents``, counted in full blocks.
     """
 
+    documents: int
     fill: float
 
     @classmethod
-    def of(cls, texts: DataFrame, prepare: Callable = Texts, kind: type = Texts) -> "Blocks":
+    def of(cls, texts: DataFrame, prepare: Callable = Texts.of, kind: type = Texts) -> "Blocks":
         """Each block is the record that ``prepare`` makes from the columns of its documents."""
         size = block_bytes(texts.sparkSession)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, fill in _blocks(batches, size):
                 columns = dict(zip(block.column_names, block.sort_by("doc_id").columns))
-                text = columns.pop("text")
-                rest = {name: c.to_numpy(zero_copy_only=False) for name, c in columns.items()}
-                parcel = _pack(prepare(text=text, **rest))
+                parcel = _pack(prepare(columns.pop("doc_id").to_numpy(), **columns))
                 yield pa.record_batch({"items": [len(block)], "parcel": [parcel], "fill": [fill]})
 
         packed = texts.mapInArrow(run, "items bigint, parcel binary, fill double")
         table = _bucketed(packed.withColumn("address", F.monotonically_increasing_id()))
         rows = table.select("address", F.col("address").alias("sender"), "items", "parcel")
-        return cls(rows, kind, table.agg(F.sum("fill")).first()[0] or 0.0)
+        return cls(rows, kind, *table.groupBy().sum("items", "fill").fillna(0).first())
 
     def buckets(self, per_block: float = 1.0) -> int:
         """A number of buckets that grows with the corpus and occupies the cluster."""
@@ -217,6 +249,7 @@ def _bucketed(rows: DataFrame) -> DataFrame:
     """Write parcels to the shared folder, bucketed by address, and read them back."""
     spark = rows.sparkSession
     folder, buckets = fresh_dir(spark, "parcels"), shuffle_width(spark)
+    _made_tables.get([]).append(Location(spark, folder))
     write_bucketed(rows, folder, "address", buckets, compression="none")
     return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), "address", buckets)
 
@@ -303,6 +336,7 @@ def _unpack(parcels: pa.ChunkedArray, kind: type) -> tuple:
             return np.concatenate([numbers(s, element) for s in streams] or [np.empty(0, element)])
         lengths = [numbers(stream, np.uint32) for stream in streams]
         data = b"".join(stream.read(int(n.sum())) for stream, n in zip(streams, lengths))
-        return strings_of(np.frombuffer(data, np.uint8), offsets_of(np.concatenate(lengths or [[]])))
+        offsets = offsets_of(np.concatenate([np.empty(0, np.uint32), *lengths]))
+        return strings_of(np.frombuffer(data, np.uint8), offsets)
 
     return kind(*map(column, kind.__annotations__.values()))

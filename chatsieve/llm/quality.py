@@ -134,9 +134,8 @@ def apply_rules(signals: DataFrame, levels: DataFrame, rules: Sequence[Rule] = R
     levels = levels.select("stratum", "level", "risk_bound")
     rows = lookup_join(signals, levels, ["stratum"], "left", spread_by=["doc_id"])
     level, passed = F.coalesce("level", F.lit(0)), ~F.col("base_failed")
-    broken = F.array_compact(
-        F.array(*(F.when(passed, F.when(r.first_rejecting_level() <= level, r.name)) for r in rules))
-    )
+    names = (F.when(rule.first_rejecting_level() <= level, rule.name) for rule in rules)
+    broken = F.when(passed, F.array_compact(F.array(*names))).otherwise(F.array())
     return rows.select(
         "doc_id",
         *_BASE_SIGNALS,
@@ -157,7 +156,8 @@ def binomial_upper_bound(events: int, trials: int, error: float) -> float:
     low, high = events / trials, 1.0
     while high - low > 1e-12:
         rate = (low + high) / 2
-        low, high = (rate, high) if _chance_of_at_most(events, trials, rate) > error else (low, rate)
+        plausible = _chance_of_at_most(events, trials, rate) > error
+        low, high = (rate, high) if plausible else (low, rate)
     return high
 
 

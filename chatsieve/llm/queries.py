@@ -61,11 +61,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 75% of their five-word shingles, and keep each group's first."""
+    """Group the documents that share 75% of their five-word shingles; keep each group's first."""
     return find_near_duplicates(read_documents(spark, data_dir))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay all documents out in as few sequences of 2,048 tokens as best fit allows."""
     return sequence_layout(read_documents(spark, data_dir), tokenizer_dir)
 
@@ -93,7 +95,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(

@@ -26,10 +26,11 @@ def draw_tables(
             log_weights = np.log(np.maximum(weights[dishes], 1e-300))
             odds = log_stirling[:, None] + np.arange(count)[:, None] * log_weights
             cumulative = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
-            tables[dishes] = 1 + (cumulative < cumulative[-1] * random.random(len(dishes))).sum(axis=0)
+            drawn = cumulative[-1] * random.random(len(dishes))
+            tables[dishes] = 1 + (cumulative < drawn).sum(axis=0)
     crowded = customers > EXACT_CUSTOMERS
     mean, variance = _limit_moments(customers[crowded], weights[crowded], discount)
-    tables[crowded] = np.clip(np.rint(random.normal(mean, np.sqrt(variance))), 1, customers[crowded])
+    tables[crowded] = random.normal(mean, np.sqrt(variance)).round().clip(1, customers[crowded])
     return tables
 
 

@@ -63,7 +63,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write a new folder with one Parquet file for each shard: ``slot`` and ``document``, in order."""
+    """Write a new folder with a Parquet file of ``slot`` and ``document`` for each shard."""
     rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("document"))
     placed = rows.join(assignment.select("doc_id", "shard", "slot"), "doc_id").drop("doc_id")
     in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
@@ -111,8 +111,9 @@ def _stays(nodes: DataFrame, capacities: Column, total: int) -> DataFrame:
             (placed + taken - 1).alias("last"),
             (F.col("capacities")[shard] - room[shard]).alias("first_slot"),
         )
+        less_room = F.transform(room, lambda n, i: F.when(i == shard, n - taken).otherwise(n))
         after = F.struct(
-            F.transform(room, lambda n, i: F.when(i == shard, n - taken).otherwise(n)).alias("room"),
+            less_room.alias("room"),
             (placed + taken).alias("placed"),
             F.concat(state["stays"], F.array(stay)).alias("stays"),
         )

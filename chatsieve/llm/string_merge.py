@@ -88,7 +88,9 @@ class _LoserTrees:
     without a look at the bytes, and if both are equal, the comparison starts right behind them.
     """
 
-    def __init__(self, keys: np.ndarray, shared: np.ndarray, starts: np.ndarray, leaves: np.ndarray):
+    def __init__(
+        self, keys: np.ndarray, shared: np.ndarray, starts: np.ndarray, leaves: np.ndarray
+    ):
         count, self.width = keys.shape
         padded = np.append(keys, np.zeros(self.width, np.uint8))
         self.bytes_from = sliding_window_view(padded, self.width)

@@ -4,8 +4,8 @@ A *window* is a string of ``min_bytes``. Sorting the suffix at every byte would
 the corpus, so the suffix array is sparse, in a way that loses no match:
 
 1. Each window has an *anchor*, a position in its first half that its bytes alone decide. Equal
-   windows have the same anchor, and a dozen neighbouring windows share one. Only suffixes that start
-   at an anchor are sorted, each with the bytes of its windows that lie before it.
+   windows have the same anchor, and a dozen neighbouring windows share one. Only suffixes that
+   start at an anchor are sorted, each with the bytes of its windows that lie before it.
 2. A suffix whose first half window, by its hash, occurs only once cannot match, and stays behind.
 3. Each block sorts the others and sends every bucket a front-coded run. Loser trees merge the runs.
    The common prefixes that they yield delimit the suffixes that share a window.
@@ -14,16 +14,16 @@ An anchor in very many contexts would crowd its bucket. Each of its windows is t
 suffix of its own, in the bucket that all its bytes name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from chatsieve.llm import arrays
-from chatsieve.llm.corpus import texts_of
+from chatsieve.llm.corpus import texts_of, with_carried
 from chatsieve.llm.parcels import Blocks, Columns, Texts, bucket_of, take
 from chatsieve.llm.string_merge import (
     as_strings,
@@ -53,6 +53,21 @@ class _Suffixes(NamedTuple):
     doc_id: np.int64
 
 
+class _Choice(NamedTuple):
+    """The steps from a block's ``repeated`` suffixes to those that are ``sent`` to be sorted.
+
+    ``copies`` maps each repeated suffix to a ``distinct`` one, and so does ``origins`` for each
+    sent one. ``hashes`` name the buckets of the sent ones.
+    """
+
+    repeated: _Suffixes
+    distinct: _Suffixes
+    copies: np.ndarray
+    origins: np.ndarray
+    sent: _Suffixes
+    hashes: np.ndarray
+
+
 class _Run(NamedTuple):
     shared: np.int16
     tail: bytes
@@ -60,14 +75,18 @@ class _Run(NamedTuple):
 
 
 class _Repeats(NamedTuple):
-    """The outermost windows of a suffix that an earlier document has; none if ``nearest`` is 255."""
+    """A suffix's outermost windows that an earlier document has; none if ``nearest`` is 255."""
 
     nearest: np.uint8
     furthest: np.uint8
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, whole_characters: bool = False, crowd: int = 20_000
+    docs: DataFrame,
+    min_bytes: int = 50,
+    whole_characters: bool = False,
+    carry: Sequence[Column] = (),
+    crowd: int = 20_000,
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that a smaller ``doc_id`` also has.
 
@@ -75,15 +94,17 @@ def remove_repeated_passages(
     ``span_starts`` and exclusive ``span_ends``, and the ``remaining`` bytes. Strings are judged on
     the input and never cross documents. Repeats within one document stay, as do null, empty and
     short texts. With ``whole_characters`` a character goes if any of its bytes does, so that the
-    rest is UTF-8. ``crowd``, the most uses of an anchor that one bucket takes, changes no result.
+    rest is UTF-8. Columns to ``carry`` are passed through, which spares a join. ``crowd``, the most
+    uses of an anchor that one bucket takes, changes no result.
     """
     if not 2 <= min_bytes <= 500:
         raise ValueError("min_bytes must be from 2 to 500")
-    blocks = Blocks.of(texts_of(docs))
+    texts = texts_of(docs, *carry)
+    blocks = Blocks.of(texts)
     sort = _SuffixSort(min_bytes, whole_characters, crowd, blocks.buckets())
     uses = tally(blocks, sort.anchor_hashes, sort.buckets).stored()
     repeats = blocks.send(sort.sorted_runs, _Run, uses).reply(sort.find_repeats, _Repeats)
-    return blocks.to_frame(sort.remove, _RESULT, uses, repeats)
+    return blocks.to_frame(sort.remove, with_carried(_RESULT, texts), uses, repeats)
 
 
 @dataclass(frozen=True)
@@ -107,11 +128,12 @@ class _SuffixSort:
         return hashes, np.ones(len(hashes), bool)
 
     def sorted_runs(self, block: Texts, uses: Totals) -> tuple[np.ndarray, _Run]:
-        *_, sent, hashes = self._suffixes_to_sort(block, uses)
-        addresses, keys, slots = self._sort(block, sent, hashes)
+        chosen = self._choose(block, uses)
+        addresses, keys, slots = self._sort(block, chosen.sent, chosen.hashes)
         shared = common_prefixes(keys)
         shared[arrays.run_starts(addresses)] = 0
-        return addresses, _Run(shared, front_code(keys, shared), arrays.min_by(slots, sent.doc_id))
+        first_doc = arrays.min_by(slots, chosen.sent.doc_id)
+        return addresses, _Run(shared, front_code(keys, shared), first_doc)
 
     def find_repeats(self, runs: _Run) -> _Repeats:
         keys = front_decode(runs.shared, runs.tail, self.width)
@@ -122,7 +144,7 @@ class _SuffixSort:
 
     def remove(self, block: Texts, uses: Totals, found: _Repeats) -> Columns:
         """Follow the verdicts back through the block's sort, and cut the repeated windows out."""
-        repeated, distinct, copies, origins, sent, hashes = self._suffixes_to_sort(block, uses)
+        repeated, distinct, copies, origins, sent, hashes = self._choose(block, uses)
         slots = self._sort(block, sent, hashes)[2]
         found = _inherit(sent, slots, arrays.min_by(slots, sent.doc_id), found)
         hits = np.flatnonzero(found.nearest != _NO_WINDOW)
@@ -159,43 +181,41 @@ class _SuffixSort:
                 lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
             anchors = np.where(wanted, lowest & 0xFFFF, _NO_ANCHOR)
             starts = arrays.run_starts(anchors)
-            ends, real = starts + np.diff(starts, append=len(anchors)), anchors[starts] != _NO_ANCHOR
+            ends = starts + np.diff(starts, append=len(anchors))
+            real = anchors[starts] != _NO_ANCHOR
             at = anchors[starts[real]].astype(np.int32)
             nearest, furthest = at - ends[real] + 1, at - starts[real]
             yield at + first, nearest.astype(np.uint8), furthest.astype(np.uint8)
 
-    def _suffixes_to_sort(self, block: Texts, uses: Totals) -> tuple:
-        """The steps from the block's ``repeated`` suffixes to those that are ``sent``.
-
-        ``copies`` maps each repeated suffix to a ``distinct`` one, and ``origins`` each sent one.
-        Last come the hashes that name the buckets of the sent suffixes.
-        """
+    def _choose(self, block: Texts, uses: Totals) -> _Choice:
         data = arrays.bytes_of(block.text)[0]
         suffixes, hashes = self._anchors(block)
         totals = uses.of(hashes).ravel()
-        repeated, hashes, totals = take(suffixes, totals > 1), hashes[totals > 1], totals[totals > 1]
+        repeated, hashes = take(suffixes, totals > 1), hashes[totals > 1]
         first_copy = np.empty(len(hashes), np.int32)
         for rows, keys in self._keys(data, repeated):
             _, first, same = np.unique(as_strings(keys), return_index=True, return_inverse=True)
             first_copy[rows] = rows.start + first[same]
         is_first = first_copy == np.arange(len(hashes), dtype=np.int32)
-        distinct, copies = take(repeated, is_first), np.cumsum(is_first, dtype=np.int32)[first_copy] - 1
+        distinct = take(repeated, is_first)
+        copies = np.cumsum(is_first, dtype=np.int32)[first_copy] - 1
 
-        crowded = totals[is_first] > self.crowd
+        crowded = totals[totals > 1][is_first] > self.crowd
         counts = np.where(crowded, distinct.furthest - distinct.nearest + 1, 1)
         origins = arrays.owners_of(counts)
         sent, hashes, split = take(distinct, origins), hashes[is_first][origins], crowded[origins]
         sent.position[split] -= arrays.ranges(distinct.nearest[crowded], counts[crowded])
         sent.nearest[split] = sent.furthest[split] = 0
         hashes[split] = _hash_at(data, sent.position[split], self.length)
-        return repeated, distinct, copies, origins, sent, hashes
+        return _Choice(repeated, distinct, copies, origins, sent, hashes)
 
     def _keys(self, data: np.ndarray, suffixes: _Suffixes) -> Iterator[tuple[slice, np.ndarray]]:
         """Sort keys: the suffix, the bytes before it backwards, ``nearest`` and ``furthest``.
 
         Bytes outside the suffix's own windows are zero.
         """
-        around = sliding_window_view(np.pad(data, (self.reach, self.length)), self.reach + self.length)
+        padded = np.pad(data, (self.reach, self.length))
+        around = sliding_window_view(padded, self.reach + self.length)
         keep_first = np.tri(self.length + 1, self.length, -1, np.uint8)
         for first in range(0, len(suffixes.position), _KEYS_PER_SORT):
             rows = slice(first, first + _KEYS_PER_SORT)
@@ -233,7 +253,8 @@ class _SuffixSort:
             intervals |= np.cumsum(before < back)[place[own]]
             windows = np.unique(intervals, return_inverse=True)[1]
             later = rows[own[doc_id[own] > arrays.min_by(windows, doc_id[own])[windows]]]
-            found.nearest[later], found.furthest[later] = np.minimum(found.nearest[later], back), back
+            found.nearest[later] = np.minimum(found.nearest[later], back)
+            found.furthest[later] = back
         return found
 
     def _cut(self, block: Texts, starts: np.ndarray, ends: np.ndarray) -> Columns:
@@ -248,8 +269,10 @@ class _SuffixSort:
         opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
         starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
         removed = arrays.sum_by(owners, ends - starts, len(block.doc_id))
-        remaining, bounds = data[~arrays.covered(starts, ends, len(data))], np.searchsorted(starts, offsets)
+        remaining = data[~arrays.covered(starts, ends, len(data))]
+        bounds = np.searchsorted(starts, offsets)
         return {
+            **block.other_columns(),
             "doc_id": block.doc_id,
             "n_bytes": np.diff(offsets),
             "n_removed": removed,
@@ -264,7 +287,7 @@ def _no_repeats(count: int) -> _Repeats:
 
 
 def _inherit(own: _Suffixes, slots: np.ndarray, first_doc: np.ndarray, found: _Repeats) -> _Repeats:
-    """Copies of a key: those in its first document get its verdict, and later ones repeat it all."""
+    """Copies of a key in its first document get its verdict; later ones are repeats in full."""
     later = own.doc_id > first_doc[slots]
     return _Repeats(
         np.where(later, own.nearest, found.nearest[slots]),

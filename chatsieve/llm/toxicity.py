@@ -28,6 +28,7 @@ HASH_BITS = 23
 # Words have the lower half of the features to themselves, safe from the far more numerous phrases.
 INTERCEPT = 2 << HASH_BITS
 
+_CHANGES = "feature bigint, z double, n double"
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 
@@ -83,17 +84,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
 
     A null label is no label, and of conflicting ones toxic wins. Without any, all scores are 0.5.
     """
-    labelled = unicode_texts_of(docs).join(Lookup.of(labels_of(labels, "toxic")).join_side, "doc_id")
-    blocks = Blocks.of(labelled, _examples, _Examples)
-    total = blocks.rows.agg(F.sum("items")).first()[0]
+    known = Lookup.of(labels_of(labels, "toxic"))
+    blocks = Blocks.of(unicode_texts_of(docs).join(known.join_side, "doc_id"), _examples, _Examples)
     features, z, n = np.empty(0, np.int64), np.empty(0), np.empty(0)
     for _ in range(ftrl.mixing_steps):
         state = docs.sparkSession.sparkContext.broadcast((features, z, n))
-        changes = blocks.to_frame(partial(_learn, ftrl, state), "feature bigint, z double, n double")
-        means = (F.sum(F.col(name) / total).alias(name) for name in "zn")
+        changes = blocks.to_frame(partial(_learn, ftrl, state), _CHANGES)
+        means = (F.sum(F.col(name) / blocks.documents).alias(name) for name in "zn")
         mean = changes.groupBy("feature").agg(*means).toArrow()
         features, slots = np.unique(np.append(features, mean["feature"]), return_inverse=True)
-        z, n = np.bincount(slots, np.append(z, mean["z"])), np.bincount(slots, np.append(n, mean["n"]))
+        z = np.bincount(slots, np.append(z, mean["z"]))
+        n = np.bincount(slots, np.append(n, mean["n"]))
         shared = ftrl.is_promising(z)
         features, z, n = features[shared], z[shared], n[shared]
     weights = ftrl.weights(z, n)
@@ -111,11 +112,12 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield features + ((len(shape) > 1) << HASH_BITS), owners[first]
 
 
-def _examples(doc_id: np.ndarray, text: pa.Array, label: np.ndarray) -> _Examples:
+def _examples(doc_id: np.ndarray, text: pa.Array, label: pa.Array) -> _Examples:
     """A block's features. One that only a single document of the block has is not included."""
     found = [INTERCEPT << 32 | np.arange(len(text))]
     for rows in arrays.portions(arrays.bytes_of(text)[1], PORTION_BYTES):
-        found += [features << 32 | owners + rows.start for features, owners in _features(text[rows])]
+        for features, owners in _features(text[rows]):
+            found.append(features << 32 | owners + rows.start)
     pairs = np.concatenate(found)
     found.clear()
     pairs.sort()
@@ -126,7 +128,7 @@ def _examples(doc_id: np.ndarray, text: pa.Array, label: np.ndarray) -> _Example
     features, indices = np.unique(pairs >> 32, return_inverse=True)
     owners = pairs & 0xFFFFFFFF
     by_document = np.sort(owners << 32 | indices) & 0xFFFFFFFF
-    return _Examples(label, np.bincount(owners), by_document, features)
+    return _Examples(np.asarray(label), np.bincount(owners), by_document, features)
 
 
 def _learn(ftrl: Ftrl, state: Broadcast, block: _Examples) -> Columns:

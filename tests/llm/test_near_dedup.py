@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from chatsieve.llm.near_dedup import MinHash, find_near_duplicates
+from chatsieve.llm.minhash import MinHash
+from chatsieve.llm.near_dedup import find_near_duplicates
 from chatsieve.llm.queries import near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, prose

@@ -8,9 +8,16 @@ documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm.corpus import keep_documents, read_documents, read_labels, replace_texts
+from chatsieve.llm.corpus import (
+    carried_columns,
+    keep_documents,
+    read_documents,
+    read_labels,
+    replace_texts,
+)
 from chatsieve.llm.line_dedup import remove_repeated_lines
 from chatsieve.llm.near_dedup import find_near_duplicates
+from chatsieve.llm.parcels import temporary_blocks
 from chatsieve.llm.quality import judge_quality
 from chatsieve.llm.queries import sequence_layout
 from chatsieve.llm.suffix_dedup import remove_repeated_passages
@@ -25,7 +32,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines. A document that has no word left, or had none, goes."""
-    return replace_texts(docs, remove_repeated_lines(docs))
+    return replace_texts(docs, remove_repeated_lines(docs, carry=[carried_columns(docs)]))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated passages, in whole characters. A document that has no word left goes."""
-    cleaned = remove_repeated_passages(docs, whole_characters=True)
+    cleaned = remove_repeated_passages(docs, whole_characters=True, carry=[carried_columns(docs)])
     return replace_texts(docs, cleaned.withColumn("text", F.col("remaining").cast("string")))
 
 
@@ -62,6 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or fresh_dir(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
+        with temporary_blocks():
+            stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
         docs = spark.read.parquet(table_path(output_dir, name))
     return docs

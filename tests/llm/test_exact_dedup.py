@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.llm import exact_dedup
+from chatsieve.llm.duckdb_sql import EXACT_DUPLICATES
 from chatsieve.llm.exact_dedup import Batch, Snapshot, find_exact_duplicates
 from chatsieve.llm.fuse_filter import FuseFilter
+from chatsieve.llm.queries import exact_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 50, 1000, 200_000])
@@ -46,3 +49,7 @@ def test_bytes_decide_when_digests_collide(spark, tmp_path, monkeypatch):
 
 def test_no_documents(spark):
     assert find_exact_duplicates(frame(spark, {})).count() == 0
+
+
+def test_query_agrees_with_sql(spark, sample_dir):
+    assert_matches_sql(exact_duplicates(spark, sample_dir), EXACT_DUPLICATES, sample_dir)

@@ -13,9 +13,11 @@ from chatsieve.operators.policy import Clock
 from chatsieve.operators.records import decode_records, encode_block_updates
 from chatsieve.plans.scratch import fresh_dir
 from chatsieve.sources import topics
+from chatsieve.sources.files import Location
 from chatsieve.sources.tables import (
     read_output,
     read_texts,
+    table_path,
     write_partition,
     write_routes,
     write_table,
@@ -61,6 +63,9 @@ def moderate_asof(
     )
     if day is None:
         dated = history.withColumn("utc_day", utc_day("ts"))
+        if not Location(spark, table_path(data_dir, "messages")).is_file():
+            # Late rows give every input file every day, and each pair would be a file of its own.
+            dated = dated.hint("rebalance", "utc_day")
         write_table(dated, output_dir, HISTORY_TABLE, ["utc_day"])
     else:
         write_partition(history, output_dir, HISTORY_TABLE, "utc_day", day)

@@ -136,8 +136,10 @@ def forward(messages: DataFrame, goes_to: Mapping[str, Column]) -> DataFrame:
     """
     targets = [F.when(condition, topic) for topic, condition in goes_to.items()]
     targets.append(F.when(F.col("reason").isNotNull(), _quarantine_topic()))
-    is_processed = F.col("target") == topics.PROCESSED_MESSAGES
-    text = F.when(is_processed, F.col("masked_content")).otherwise(F.col("content"))
+    text = F.col("content")
+    if topics.PROCESSED_MESSAGES in goes_to:
+        is_processed = F.col("target") == topics.PROCESSED_MESSAGES
+        text = F.when(is_processed, F.col("masked_content")).otherwise(text)
     is_dead = ~F.col("target").isin(*goes_to)
     value = F.when(is_dead, F.col("value_bytes")).otherwise(message_json().cast("binary"))
     return (

@@ -4,12 +4,12 @@ Both go by ``seq``. A backlog may lie in its files in any order, but a message t
 later one was handled stops the job.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fingerprint
 from chatsieve.operators.quotas import admit, allowances
-from chatsieve.plans.lookups import Lookup, lookup_join
+from chatsieve.plans.lookups import Lookup
 from chatsieve.plans.scratch import cut
 from chatsieve.sources.schemas import SCHEMAS
 from chatsieve.sources.tables import read_table, require_apart
@@ -29,26 +29,25 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Append the first copy of each message to the table ``messages``, however late a retry is.
 
-    Only a digest of each message is remembered. Copies are merged before the shuffle, so a storm of
-    retries does not end up in one task.
+    Spark's state holds only each message's digest, with its smallest ``seq``. A batch carries the
+    entries it touched next to its own rows, and keeps the rows that have such a ``seq``. Unlike
+    ``dropDuplicates`` this always keeps the first copy, and copies are merged before the shuffle,
+    so a storm of retries does not end up in one task.
     """
     if output_dir is not None:
         require_apart(spark, data_dir, output_dir)
     job = StreamJob(spark, "stream_drop_resends", output_dir, state_dir, pace)
-    seen = job.state("digests", "micros bigint, digest binary", ["micros", "digest"])
-    sameness = (
-        F.unix_micros("ts").alias("micros"),
-        fingerprint("record_key", "content", "receiver", "sender", "blocked").alias("digest"),
-    )
+    messages = job.log_in_order(data_dir, "messages")
+    sameness = fingerprint("record_key", "content", "receiver", "sender", "blocked")
+    firsts = messages.groupBy("ts", sameness.alias("digest")).agg(F.min("seq").alias("seq"))
+    is_first = F.count("digest").over(Window.partitionBy("seq")) > 0
 
-    def handle(messages: DataFrame, batch_id: int) -> None:
-        firsts = cut(messages.groupBy(*sameness).agg(F.min("seq").alias("seq")))
-        known = seen.read(batch_id - 1, firsts.drop("seq"))
-        new = firsts.join(known, known.columns, "anti")
-        job.append(lookup_join(messages, new.select("seq"), ["seq"], "semi"), "messages", batch_id)
-        seen.commit(batch_id, firsts)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.withColumn("keep", is_first & F.col("digest").isNull()).where("keep")
+        job.append(kept.drop("digest", "keep"), "messages", batch_id)
 
-    job.run_in_order(job.log_in_order(data_dir, "messages"), handle, [seen])
+    both = messages.unionByName(firsts.drop("ts"), allowMissingColumns=True)
+    job.run_in_order(both, handle, stateful=True)
     return job.read("messages", SCHEMAS["messages"])
 
 

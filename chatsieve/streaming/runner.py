@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatsieve.plans.scratch import fresh_dir
+from chatsieve.plans.scratch import cut, fresh_dir
 from chatsieve.sources import topics
 from chatsieve.sources.files import Location
 from chatsieve.sources.store import Store
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_BEFORE_ANY_SEQ = -(2**63) - 1
+
 # State that no watermark expires must not live on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,24 +87,32 @@ class StreamJob:
             query.stop()
 
     def run_in_order(
-        self, stream: DataFrame, handle: BatchHandler, stores: Sequence[Store], seq: str = "seq"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        stores: Sequence[Store] = (),
+        seq: str = "seq",
+        *,
+        stateful: bool = False,
     ) -> None:
         """Like ``run``, for a job whose results depend on the order of ``seq``.
 
         Files need not be in that order, so ``stream`` must bring all that have landed. The pace
         then only says into how many ranges of ``seq`` they are cut; ``handle`` gets one range after
         another, each with a batch id of its own. Rows without that column go with the first. A
-        retry repeats all the ranges, so ``stores`` keep the version that the first one saw.
+        retry repeats all the ranges, so ``stores`` keep the version that the first one saw. The
+        batch of a ``stateful`` stream is computed only once.
         """
 
         def handle_ranges(batch: DataFrame, batch_id: int) -> None:
-            before = Location(self.spark, f"{self.state_dir}/progress/{batch_id - 1}").names()
-            next_id, *handled = map(int, before[0].split("_")) if before else [batch_id]
+            next_id, handled = self._progress_after(batch_id - 1)
             for store in stores:
                 store.keep_from = store.latest_version()
-            low, high, files = batch.agg(F.min(seq), F.max(seq), F.count_distinct("_file")).first()
-            if files and handled and low <= handled[0]:
-                raise OutOfOrderInput(f"seq {low} landed after {handled[0]} was handled")
+            batch = cut(batch) if stateful else batch
+            landed = batch.where(F.col("_file").isNotNull())
+            low, high, files = landed.agg(F.min(seq), F.max(seq), F.count_distinct("_file")).first()
+            if files and low <= handled:
+                raise OutOfOrderInput(f"seq {low} landed after {handled} was handled")
             ranges = max(ceil(files / (self.pace.files_per_batch or inf)), 1)
             for number in range(ranges):
                 rows = batch.drop("_file")
@@ -110,7 +120,7 @@ class StreamJob:
                     width = (high - low) // ranges + 1
                     rows = rows.where(f"coalesce(({seq} - {low}) DIV {width}, 0) = {number}")
                 handle(rows, next_id + number)
-            progress = "_".join(map(str, [next_id + ranges, *([high] if files else handled)]))
+            progress = f"{next_id + ranges}_{high if files else handled}"
             Location(self.spark, f"{self.state_dir}/progress/{batch_id}/{progress}").touch()
 
         self.run(stream, handle_ranges)
@@ -168,6 +178,13 @@ class StreamJob:
         """An output table, with the batches of all runs."""
         return read_output(self.spark, self.output_dir, name, schema)
 
+    def _progress_after(self, batch_id: int) -> tuple[int, int]:
+        """The id for the next range, and the greatest ``seq`` handled, from a marker's name."""
+        for marker in Location(self.spark, f"{self.state_dir}/progress/{batch_id}").names():
+            next_id, handled = marker.split("_")
+            return int(next_id), int(handled)
+        return batch_id + 1, _BEFORE_ANY_SEQ
+
     def _pair_output_with_state(self) -> None:
         """Refuse to go on without the state: batches would count from 0 and replace old output."""
         state_marker = Location(self.spark, f"{self.state_dir}/_started")

@@ -19,7 +19,8 @@ from chatsieve.llm.buckets import read_bucketed, write_bucketed
 from chatsieve.llm.corpus import WHITESPACE, texts_of
 from chatsieve.llm.fuse_filter import FuseFilter
 from chatsieve.plans.lookups import Lookup, lookup_join, shuffle_width
-from chatsieve.plans.scratch import cut, fresh_dir
+from chatsieve.plans.scratch import cut, cut_and_measure, fresh_dir
+from chatsieve.sources.tables import empty_table
 
 KEYS_PER_FILTER = 500_000
 
@@ -41,10 +42,10 @@ class Snapshot:
         texts = read_bucketed(spark, f"{folder}/texts", _STORED_TEXTS, "digest", shards)
         return cls(texts, spark.read.schema(_FILTERS).parquet(f"{folder}/filters"), shards)
 
-    def screen(self, groups: Lookup) -> DataFrame:
-        """Each ``digest`` of the groups that this snapshot may hold."""
-        portions = ceil(max(groups.count, 1) / self.shards / KEYS_PER_FILTER)
-        asked = groups.rows.groupBy(_shard(self.shards), F.pmod(F.hash("digest"), portions))
+    def screen(self, groups: DataFrame, count: int) -> DataFrame:
+        """Each ``digest`` of ``count`` groups that this snapshot may hold."""
+        portions = ceil(max(count, 1) / self.shards / KEYS_PER_FILTER)
+        asked = groups.groupBy(_shard(self.shards), F.pmod(F.hash("digest"), portions))
         digests = asked.agg(F.collect_list("digest").alias("digests")).select("shard", "digests")
         return digests.join(self.filters, "shard").mapInArrow(_positives, "digest bigint")
 
@@ -59,31 +60,40 @@ class Batch:
 
     texts: DataFrame
     members: DataFrame
-    new_ids: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, snapshots: Sequence[Snapshot] = ()) -> "Batch":
         texts = texts_of(docs)
         sha256 = F.sha2(_content(), 256).alias("text_sha256")
-        rows = cut(texts.select("doc_id", sha256, F.length("text").alias("n_chars")))
-        groups = rows.groupBy("text_sha256").agg(F.min("doc_id").alias("doc_id"))
-        groups = Lookup.of(groups.withColumn("digest", digest_of(F.col("text_sha256"))))
-        if snapshots:
-            classes = cut(groups.rows.join(_known(texts, groups, snapshots), "doc_id", "left"))
-        else:
-            classes = groups.rows.withColumn("class_id", F.lit(None).cast("bigint"))
-        named = classes.select("text_sha256", F.coalesce("class_id", "doc_id").alias("class_id"))
-        named = Lookup(named, groups.count, groups.bytes)
-        members = lookup_join(rows, named, ["text_sha256"], spread_by=["doc_id"])
-        return cls(texts, members, classes.where("class_id IS NULL").select("doc_id", "digest"))
+        rows, found = cut_and_measure(
+            texts.select("doc_id", sha256, F.length("text").alias("n_chars")), count=F.count("*")
+        )
+        groups = rows.groupBy("text_sha256").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
+        # Most documents are a class of their own, and only the others are looked up.
+        shared = (
+            groups.join(_known(texts, groups, found["count"], snapshots), "doc_id", "left")
+            .where("copies > 1 OR class_id IS NOT NULL")
+            .selectExpr("text_sha256", "coalesce(class_id, doc_id) AS class_id")
+        )
+        members = lookup_join(rows, shared, ["text_sha256"], "left", spread_by=["doc_id"])
+        return cls(texts, members.withColumn("class_id", F.coalesce("class_id", "doc_id")))
 
     def seal(self, folder: str) -> Snapshot:
         """Write the texts that no snapshot had to a new folder, as one more snapshot."""
-        spark, new = self.texts.sparkSession, Lookup.of(self.new_ids)
-        shards = max(ceil(new.count / KEYS_PER_FILTER), shuffle_width(spark))
-        texts = _with_content(self.texts, new).withColumnRenamed("doc_id", "class_id")
-        write_bucketed(texts.repartition(shards, "digest"), f"{folder}/texts", "digest", shards)
-        digests = new.rows.select(_shard(shards), "digest").groupBy("shard")
+        spark = self.texts.sparkSession
+        copies = Lookup.of(self.members.where("doc_id != class_id").select("doc_id"))
+        count = self.members.count() - copies.count
+        shards = max(ceil(count / KEYS_PER_FILTER), shuffle_width(spark))
+        new = (
+            self.texts.join(copies.join_side, "doc_id", "anti")
+            .select(F.col("doc_id").alias("class_id"), _content().alias("content"))
+            .withColumn("digest", digest_of(F.sha2("content", 256)))
+        )
+        write_bucketed(new.repartition(shards, "digest"), f"{folder}/texts", "digest", shards)
+        stored = spark.read.schema("digest bigint").parquet(f"{folder}/texts")
+        digests = stored.select(_shard(shards), "digest").groupBy("shard")
         digests.applyInArrow(_build_filter, _FILTERS).write.parquet(f"{folder}/filters")
         # Written last, so that a snapshot can be opened only once it is complete.
         spark.sql(f"SELECT {shards} AS shards").write.parquet(f"{folder}/layout")
@@ -113,8 +123,13 @@ def choose_keepers(members: DataFrame) -> DataFrame:
     best = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id")).alias("keep_id")
     members = cut(members)
     classes = members.groupBy("class_id").agg(best, F.count("*").alias("group_size"))
-    return lookup_join(members, classes, ["class_id"], spread_by=["doc_id"]).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
+    shared = classes.where("group_size > 1")
+    return lookup_join(members, shared, ["class_id"], "left", spread_by=["doc_id"]).selectExpr(
+        "doc_id",
+        "coalesce(keep_id, doc_id) AS keep_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(keep_id = doc_id, true) AS kept",
+        "text_sha256",
     )
 
 
@@ -123,11 +138,20 @@ def digest_of(sha256: Column) -> Column:
     return F.xxhash64(sha256)
 
 
-def _known(texts: DataFrame, groups: Lookup, snapshots: Sequence[Snapshot]) -> DataFrame:
+def _known(
+    texts: DataFrame, groups: DataFrame, count: int, snapshots: Sequence[Snapshot]
+) -> DataFrame:
     """The ``class_id`` of each group, named by its ``doc_id``, whose bytes a snapshot holds."""
-    screened = (s.screen(groups).withColumn("snapshot", F.lit(n)) for n, s in enumerate(snapshots))
-    positives = groups.rows.join(reduce(DataFrame.unionByName, screened).distinct(), "digest")
-    suspects = cut(_with_content(texts, Lookup.of(positives.drop("text_sha256"))))
+    if not snapshots:
+        return empty_table(texts.sparkSession, "doc_id bigint, class_id bigint")
+    groups = groups.select("doc_id", digest_of(F.col("text_sha256")).alias("digest"))
+    screened = (
+        snapshot.screen(groups, count).withColumn("snapshot", F.lit(number))
+        for number, snapshot in enumerate(snapshots)
+    )
+    positives = Lookup.of(groups.join(reduce(DataFrame.unionByName, screened).distinct(), "digest"))
+    suspects = texts.join(positives.join_side, "doc_id").withColumn("content", _content())
+    suspects = cut(suspects.drop("text"))
     matches = []
     for number, snapshot in enumerate(snapshots):
         stored = snapshot.texts.withColumnRenamed("content", "stored")
@@ -138,10 +162,6 @@ def _known(texts: DataFrame, groups: Lookup, snapshots: Sequence[Snapshot]) -> D
     return matched.agg(F.min("class_id").alias("class_id"))
 
 
-def _with_content(texts: DataFrame, wanted: Lookup) -> DataFrame:
-    return texts.join(wanted.join_side, "doc_id").withColumn("content", _content()).drop("text")
-
-
 def _content() -> Column:
     return F.regexp_replace("text", WHITESPACE, "").cast("binary")
 

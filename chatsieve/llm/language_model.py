@@ -275,7 +275,7 @@ class _Scorer:
 
     def ask(self, block: _Tokens, entries: _Entries) -> tuple[np.ndarray, _Pairs]:
         ids = in_block_order(self.buckets, block, _Ids(entries.id)).id
-        context, word = _halves(np.unique(_pair_at(block), return_counts=True)[0])
+        context, word = _halves(arrays.distinct(_pair_at(block)))
         addresses, order = _cells_of(self.cells, ids[context], ids[word])
         return addresses, _Pairs(ids[context[order]], ids[word[order]])
 
@@ -336,10 +336,14 @@ def _place(ids: np.ndarray) -> np.ndarray:
     return ids & 0xFFFFFFFF
 
 
+def _hash_pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return arrays.combine(arrays.mix(context), word)
+
+
 def _cells_of(cells: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cells of the pairs of known words, ascending, and the pairs' indices in that order."""
     known = np.flatnonzero((context != _UNKNOWN) & (word != _UNKNOWN))
-    addresses = bucket_of(arrays.combine(arrays.mix(context), word), cells)[known]
+    addresses = bucket_of(_hash_pairs(context, word), cells)[known]
     return _halves(np.sort(addresses << 32 | known))
 
 
@@ -414,8 +418,6 @@ def _with_tables(sweeps: list[_Sweep], dishes: _Dishes, *drawn: _Weights) -> _Di
 
 def _serve(asked: _Pairs, dishes: _Dishes) -> _Served:
     """The customers and tables of each pair that is asked for; none if it was never seen."""
-    context, word = np.append(dishes.context, asked.context), np.append(dishes.word, asked.word)
-    both = _indexed(dishes._replace(context=context, word=word))
-    stored, wanted = np.split(both.context << 32 | both.word, [len(dishes.word)])
-    rows = pc.index_in(wanted, pa.array(stored)).fill_null(-1).to_numpy()
+    rows = pc.index_in(_hash_pairs(*asked), pa.array(_hash_pairs(dishes.context, dishes.word)))
+    rows = rows.fill_null(-1).to_numpy()
     return _Served(np.append(dishes.customers, 0)[rows], np.append(dishes.extra_tables, 0)[rows])

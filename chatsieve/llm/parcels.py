@@ -313,11 +313,12 @@ def _pack(record: tuple) -> bytes:
     return zstandard.compress(b"".join(parts), 1)
 
 
-def _planes(numbers: np.ndarray, element: type) -> list[bytes]:
-    """The shape, then all first bytes, all second bytes and so on, which compresses well."""
-    shape = np.array([*numbers.shape, 0][:2], np.uint32)
-    cells = np.ascontiguousarray(numbers, element).reshape(-1, 1).view(np.uint8)
-    return [shape.tobytes(), cells.T.tobytes()]
+def _planes(numbers: np.ndarray, element: type) -> list[np.ndarray]:
+    """The shape, then all lowest bytes, all next bytes and so on, as long as any is not zero."""
+    unsigned = np.ascontiguousarray(numbers, element).view(f"<u{np.dtype(element).itemsize}")
+    used = ceil(int(unsigned.max(initial=0)).bit_length() / 8)
+    shape = np.array([len(numbers), numbers.shape[1] if numbers.ndim > 1 else 0, used], np.uint32)
+    return [shape, unsigned.reshape(-1, 1).view(np.uint8).T[:used].ravel()]
 
 
 def _unpack(parcels: pa.ChunkedArray, kind: type) -> tuple:
@@ -325,11 +326,11 @@ def _unpack(parcels: pa.ChunkedArray, kind: type) -> tuple:
     streams = [pa.BufferReader(zstandard.decompress(parcel.as_buffer())) for parcel in parcels]
 
     def numbers(stream: pa.BufferReader, element: type) -> np.ndarray:
-        rows, width = np.frombuffer(stream.read(8), np.uint32).tolist()
-        size = np.dtype(element).itemsize
-        planes = np.frombuffer(stream.read_buffer(rows * max(width, 1) * size), np.uint8)
-        values = np.stack(planes.reshape(size, -1), axis=1).view(element)
-        return values.reshape((rows, width) if width else rows)
+        rows, width, used = np.frombuffer(stream.read(12), np.uint32).tolist()
+        values = np.zeros((rows, width) if width else rows, element)
+        for plane in values.reshape(-1, 1).view(np.uint8).T[:used]:
+            plane[:] = np.frombuffer(stream.read(values.size), np.uint8)
+        return values
 
     def column(element: type) -> np.ndarray | pa.Array:
         if element is not bytes:

@@ -35,6 +35,7 @@ DEFAULT_BLOCK_BYTES = 8 * 1024 * 1024
 PORTION_BYTES = 256 * 1024
 
 _ROW_BYTES = 64
+_MOST_SPLITS = 4
 _PARCELS = "address bigint, sender bigint, items bigint, parcel binary"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -241,8 +242,12 @@ class Blocks(Parcels):
         return cls(rows, kind, *table.groupBy().sum("items", "fill").fillna(0).first())
 
     def buckets(self, per_block: float = 1.0) -> int:
-        """A number of buckets that grows with the corpus and occupies the cluster."""
-        return max(ceil(self.fill * per_block), shuffle_width(self.rows.sparkSession))
+        """A number of buckets that follows the size of the corpus.
+
+        A small corpus is split finer, to occupy more tasks, but not into parcels of a few items.
+        """
+        needed, tasks = self.fill * per_block, shuffle_width(self.rows.sparkSession)
+        return ceil(max(needed, min(_MOST_SPLITS * needed, tasks), 1))
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
@@ -28,7 +28,7 @@ HASH_BITS = 23
 # Words have the lower half of the features to themselves, safe from the far more numerous phrases.
 INTERCEPT = 2 << HASH_BITS
 
-_CHANGES = "feature bigint, z double, n double"
+_CHANGES = "feature bigint, known boolean, z double, n double"
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 
@@ -48,9 +48,9 @@ class Ftrl:
         shrunk = z - np.clip(z, -self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def is_promising(self, z: np.ndarray) -> np.ndarray:
+    def is_promising(self, z: np.ndarray | Column) -> np.ndarray | Column:
         """Whether a feature has a weight, or enough evidence for one that it is worth sharing."""
-        return np.abs(z) > self.l1 / 4
+        return (z < -self.l1 / 4) | (z > self.l1 / 4)
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
         state = docs.sparkSession.sparkContext.broadcast((features, z, n))
         changes = blocks.to_frame(partial(_learn, ftrl, state), _CHANGES)
         means = (F.sum(F.col(name) / blocks.documents).alias(name) for name in "zn")
-        mean = changes.groupBy("feature").agg(*means).toArrow()
+        mixed = changes.groupBy("feature", "known").agg(*means)
+        mean = mixed.where(F.col("known") | ftrl.is_promising(F.col("z"))).toArrow()
         features, slots = np.unique(np.append(features, mean["feature"]), return_inverse=True)
         z = np.bincount(slots, np.append(z, mean["z"]))
         n = np.bincount(slots, np.append(n, mean["n"]))
@@ -151,6 +152,7 @@ def _learn(ftrl: Ftrl, state: Broadcast, block: _Examples) -> Columns:
     shared = ftrl.is_promising(z) | (start_n > 0)
     return {
         "feature": block.features[shared],
+        "known": start_n[shared] > 0,
         "z": (z - start_z)[shared] * len(documents),
         "n": (n - start_n)[shared] * len(documents),
     }

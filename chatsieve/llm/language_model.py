@@ -232,11 +232,11 @@ class LanguageModel:
             sweeps.append(sweep_from(seatings[-1], number + 1))
 
         kept = slice(-prior.samples, None)
-        return cls(
-            vocabulary.reduce(_with_seatings, _Lexicon, *seatings[kept]),
-            dishes.reduce(partial(_with_tables, sweeps[:-1][kept]), _Dishes, *drawn[kept]),
-            _Scorer(buckets, cells, train_tokens, tuple(sweeps[kept])),
-        )
+        lexicon = vocabulary.reduce(_with_seatings, _Lexicon, *seatings[kept])
+        seated = dishes.reduce(partial(_with_tables, sweeps[:-1][kept]), _Dishes, *drawn[kept])
+        for parcels in (vocabulary, dishes, movable, asked, *seatings):
+            parcels.discard()
+        return cls(lexicon, seated, _Scorer(buckets, cells, train_tokens, tuple(sweeps[kept])))
 
     def score(self, tokens: Blocks) -> DataFrame:
         """Each document's log10 probability, ``score``, and its ``perplexity``.

@@ -12,7 +12,7 @@ task's memory does not grow with it. A block sends each key once, so a hot key d
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import ceil
 from typing import NamedTuple
 
@@ -137,6 +137,7 @@ class Parcels:
 
     rows: DataFrame
     kind: type
+    table: Location | None = field(default=None, kw_only=True)
 
     @staticmethod
     def from_frame(rows: DataFrame, kind: type) -> "Parcels":
@@ -173,7 +174,7 @@ class Parcels:
             merged = merge(*records)
             return _parcel_columns(here, [here], [0, max(map(len, merged))], merged)
 
-        return Parcels(_bucketed(self._per_address(step, _PARCELS, given)), kind)
+        return _store(self._per_address(step, _PARCELS, given), kind)
 
     def to_frame(self, columns: Callable, schema: str, *given: "Parcels") -> DataFrame:
         """Return to plain rows, which ``columns`` makes. The schema may also have ``address``."""
@@ -187,7 +188,11 @@ class Parcels:
     def stored(self) -> "Parcels":
         """Compute the parcels once, into a table that later steps read without a shuffle."""
         gathered = self.rows.repartition(shuffle_width(self.rows.sparkSession), "address")
-        return Parcels(_bucketed(gathered), self.kind)
+        return _store(gathered, self.kind)
+
+    def discard(self) -> None:
+        """Remove the table that ``reduce`` or ``stored`` made, once nothing will read it again."""
+        self.table.remove()
 
     def _per_address(self, step: Callable, schema: str, given: Sequence["Parcels"]) -> DataFrame:
         kind, given_kinds = self.kind, [parcels.kind for parcels in given]
@@ -237,7 +242,7 @@ class Blocks(Parcels):
                 yield pa.record_batch({"items": [len(block)], "parcel": [parcel], "fill": [fill]})
 
         packed = texts.mapInArrow(run, "items bigint, parcel binary, fill double")
-        table = _bucketed(packed.withColumn("address", F.monotonically_increasing_id()))
+        table = _store(packed.withColumn("address", F.monotonically_increasing_id()), kind).rows
         rows = table.select("address", F.col("address").alias("sender"), "items", "parcel")
         return cls(rows, kind, *table.groupBy().sum("items", "fill").fillna(0).first())
 
@@ -250,13 +255,15 @@ class Blocks(Parcels):
         return ceil(max(needed, min(_MOST_SPLITS * needed, tasks), 1))
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
+def _store(rows: DataFrame, kind: type) -> Parcels:
     """Write parcels to the shared folder, bucketed by address, and read them back."""
     spark = rows.sparkSession
     folder, buckets = fresh_dir(spark, "parcels"), shuffle_width(spark)
-    _made_tables.get([]).append(Location(spark, folder))
+    table = Location(spark, folder)
+    _made_tables.get([]).append(table)
     write_bucketed(rows, folder, "address", buckets, compression="none")
-    return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), "address", buckets)
+    written = read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), "address", buckets)
+    return Parcels(written, kind, table=table)
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:

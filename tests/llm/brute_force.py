@@ -26,7 +26,8 @@ def repeated_bytes(texts: dict, length: int) -> dict[int, list[tuple[int, int]]]
     seen, spans = set(), {}
     for doc_id in sorted(texts):
         data = (texts[doc_id] or "").encode()
-        windows, marks = [data[i : i + length] for i in range(len(data) - length + 1)], bytearray(len(data))
+        windows = [data[i : i + length] for i in range(len(data) - length + 1)]
+        marks = bytearray(len(data))
         for start, window in enumerate(windows):
             if window in seen:
                 marks[start : start + length] = b"x" * length
@@ -108,5 +109,7 @@ def fewest_bins(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ())
         return len(rooms)
     length, *rest = lengths
     choices = {(*rooms, capacity - length)}
-    choices |= {(*rooms[:i], r - length, *rooms[i + 1 :]) for i, r in enumerate(rooms) if r >= length}
+    for i, room in enumerate(rooms):
+        if room >= length:
+            choices.add((*rooms[:i], room - length, *rooms[i + 1 :]))
     return min(fewest_bins(rest, capacity, c) for c in {tuple(sorted(each)) for each in choices})

@@ -15,7 +15,8 @@ _SYLLABLES = "ka lo mi tu re sa no vi é ß ж 語".split()
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    spellings = (chance.choices(_SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def edited(chance: random.Random, text: str, edits: int, alphabet: str = "xyé語") -> str:
@@ -29,14 +30,16 @@ def odd_texts(seed: int) -> dict[int, str | None]:
     """Texts by id: null, blank, huge and periodic ones, copies, near copies and shared parts."""
     chance = random.Random(seed)
     passage, line, original = prose(chance, 60), prose(chance, 8), prose(chance, 120)
-    texts = [None, "", None, " \t\r\n\x0b\x0c", "\n\n", "one", "ONE", "o n e", "one two", "\x00", "\x00" * 70]
+    texts = [None, "", None, " \t\r\n\x0b\x0c", "\n\n", "one", "ONE", "o n e", "one two"]
+    texts += ["\x00", "\x00" * 70]
     texts += ["a" * 3000, "a" * 49, "a" * 50, "ab " * 900, "x" * 70_000, prose(chance, 30_000)]
     texts += ["it's 12,5 € and I'LL\x1c\x85 pay  \n 😀 é ΟΔΟΣ <|endoftext|> #*$%&|<>  "]
     texts += [original] * 20 + [original.upper(), original.replace(" ", " \n"), original + " "]
     texts += [edited(chance, original, chance.randint(1, 6)) for _ in range(40)]
     for _ in range(120):
         parts = [prose(chance, chance.randint(1, 60)) for _ in range(chance.randint(1, 4))]
-        parts += chance.choices([passage, passage[chance.randint(1, 400) :], line, parts[0], ""], k=2)
+        ending = passage[chance.randint(1, 400) :]
+        parts += chance.choices([passage, ending, line, parts[0], ""], k=2)
         parts.append(edited(chance, line, chance.randint(0, 4)))
         chance.shuffle(parts)
         texts.append(chance.choice([" ", "\n", "\n"]).join(parts))
@@ -45,7 +48,7 @@ def odd_texts(seed: int) -> dict[int, str | None]:
 
 
 def frame(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
-    """The texts as documents, with repeated ids, a row without id and columns with clashing names."""
+    """The texts as documents, with repeated ids, a row without id and clashing columns."""
     rows = list(texts.items())
     if rows:
         rows += [*rows[::9], (rows[-1][0], None), (None, rows[-1][1])]

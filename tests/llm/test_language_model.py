@@ -62,14 +62,16 @@ def test_counts_and_base_score_on_odd_texts(spark, small_blocks, texts):
 
 def test_probabilities_of_all_texts_add_up_and_follow_word_order(spark):
     corpus = ["", "", "a", "a b", "b b a"] + ["a b a b a b"] * 40
-    model = LanguageModel.fit(tokenize(frame(spark, dict(enumerate(corpus)))), PitmanYor(burn_in=1, samples=2))
+    tokens = tokenize(frame(spark, dict(enumerate(corpus))))
+    model = LanguageModel.fit(tokens, PitmanYor(burn_in=1, samples=2))
     words = ["a", "b", "unknown"]
     probes = ["", *words, *(f"{x} {y}" for x in words for y in words)]
     rows = by_id(model.score(tokenize(frame(spark, dict(enumerate(probes))))))
     empty, *rest = (10 ** rows[n].score for n in range(len(probes)))
     one, two = np.array(rest[:3]), np.reshape(rest[3:], (3, 3))
-    # In a Markov chain, the texts of one and two words give the geometric series of all longer ones.
-    assert empty + one @ np.linalg.solve(np.eye(3) - two / one[:, None], np.ones(3)) == pytest.approx(1)
+    # In a Markov chain, texts of one and two words give the geometric series of all longer ones.
+    continuations = np.linalg.solve(np.eye(3) - two / one[:, None], np.ones(3))
+    assert empty + one @ continuations == pytest.approx(1)
     assert two[0, 1] > 20 * two[1, 0]
 
 

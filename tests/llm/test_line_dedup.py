@@ -19,7 +19,7 @@ def test_banded_distance_agrees_with_the_full_table():
     for _ in range(5000):
         a = "".join(chance.choices("ab語", k=chance.randint(0, 14)))
         b, limit = edited(chance, a, chance.randint(0, 8), "ab語"), chance.randint(0, 5)
-        assert within_edits(a, b, limit) == (brute_force.edit_distance(a, b) <= limit), (a, b, limit)
+        assert within_edits(a, b, limit) == (brute_force.edit_distance(a, b) <= limit)
 
 
 def test_odd_texts(spark, small_blocks, texts):
@@ -30,19 +30,21 @@ def test_odd_texts(spark, small_blocks, texts):
 def test_a_family_of_lines_that_fills_many_tiles(spark, small_blocks, edits):
     chance = random.Random(edits)
     line = prose(chance, 2)
-    texts = {n: "\n".join(edited(chance, line, chance.randint(0, 6)) for _ in range(3)) for n in range(120)}
+    lines = [edited(chance, line, chance.randint(0, 6)) for _ in range(360)]
+    texts = {n: "\n".join(lines[n::120]) for n in range(120)}
+    expected = brute_force.without_repeated_lines(texts, edits, 8)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        assert cleaned(spark, texts, edits, 8) == brute_force.without_repeated_lines(texts, edits, 8)
+        assert cleaned(spark, texts, edits, 8) == expected
 
 
 def test_what_goes_and_what_stays(spark):
     texts = {
-        1: "All rights reserved 2024\n\nok\n",
-        2: "ok!\nAll rights reserved 2025\n\nok\nAll rights reserved 1995.\nAll rights reserved 2024",
+        1: "Copyright by owner 2024\n\nok\n",
+        2: "ok!\nCopyright by owner 2025\n\nok\nCopyright by owner 1995.\nCopyright by owner 2024",
     }
     rows = by_id(remove_repeated_lines(frame(spark, texts)))
     assert rows[1][1:] == (2, 0, 0, texts[1])
-    assert rows[2][1:] == (5, 2, 1, "ok!\n\nAll rights reserved 1995.\n")
+    assert rows[2][1:] == (5, 2, 1, "ok!\n\nCopyright by owner 1995.\n")
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: " \n", 3: " \n"}])

@@ -27,7 +27,8 @@ def test_odd_texts_chains_and_a_crowd_around_the_threshold(spark, small_blocks,
     words, passage = prose(chance, 400).split(), prose(chance, 60)
     chain = [" ".join(words[start : start + 74]) for start in range(0, 300, 10)]
     tails = [prose(chance, chance.randint(8, 30)) for _ in range(40)]
-    crowd = [f"{passage} {chance.choice(tails)} {prose(chance, chance.randint(1, 15))}" for _ in range(90)]
+    endings = [prose(chance, chance.randint(1, 15)) for _ in range(90)]
+    crowd = [f"{passage} {chance.choice(tails)} {ending}" for ending in endings]
     texts = texts | dict(zip(chance.sample(range(1000, 2000), 120), chain + crowd))
     assert_components(find_near_duplicates(frame(spark, texts)), texts)
 

@@ -16,7 +16,8 @@ from tests.llm.corpora import frame
 
 def token_ids(texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    return {n: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for n, t in texts.items()}
+    whole = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values())
+    return {doc_id: [*encoding.ids, 0] for doc_id, encoding in zip(texts, whole)}
 
 
 def bins_of(plan):
@@ -31,7 +32,8 @@ def test_fixed_bins_are_part_of_an_optimal_packing():
         left = list(Counter(rest).elements())
         assert sorted(sum(bins_of(fixed), left)) == sorted(lengths)
         assert all(sum(items) <= 30 for items in bins_of(fixed))
-        assert fixed.total() + brute_force.fewest_bins(left, 30) == brute_force.fewest_bins(lengths, 30)
+        optimum = brute_force.fewest_bins(lengths, 30)
+        assert fixed.total() + brute_force.fewest_bins(left, 30) == optimum
         sizes_fixed |= set(map(len, bins_of(fixed)))
     assert sizes_fixed == {1, 2, 3}
 

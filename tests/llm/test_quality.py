@@ -21,8 +21,8 @@ def test_binomial_bound_is_exact(events, trials):
 
 
 def test_odd_texts_with_too_few_labels_meet_only_the_base_test(spark, texts):
-    some = max(texts)
-    labels = spark.createDataFrame([(some, 1, ""), (some, 0, ""), (None, 1, ""), (3, None, "")], LABELS)
+    odd_labels = [(max(texts), 1, ""), (max(texts), 0, ""), (None, 1, ""), (3, None, "")]
+    labels = spark.createDataFrame(odd_labels, LABELS)
     rows = by_id(quality.judge_quality(frame(spark, texts), labels))
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
@@ -52,9 +52,10 @@ def test_the_guarantee_holds_in_all_strata_at_once(spark):
 
 def test_levels_from_half_the_labels_sort_the_other_half(spark, data_root):
     folder = str(data_root / "sf0.1")
-    labels, signals = read_labels(spark, folder), quality_rules(spark, folder).drop("level", "risk_bound")
+    labels = read_labels(spark, folder)
+    signals = quality_rules(spark, folder).drop("level", "risk_bound")
     levels = quality.calibrate(signals, labels.where("doc_id % 2 = 0"))
     unseen = quality.apply_rules(signals, levels).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    shares = unseen.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = unseen.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(shares.collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

@@ -46,7 +46,7 @@ def test_odd_texts_with_and_without_crowded_anchors(spark, small_blocks, texts,
 @pytest.mark.parametrize("length", [2, 13])
 def test_short_matches_in_two_letters(spark, length):
     chance = random.Random(length)
-    texts = {n: "".join(chance.choices("a\x00", k=chance.randint(0, 4 * length))) for n in range(300)}
+    texts = {n: "".join(chance.choices("a\x00", k=n * 7 % (4 * length))) for n in range(300)}
     assert_removes(remove_repeated_passages(frame(spark, texts), length, crowd=25), texts, length)
 
 

@@ -8,6 +8,7 @@ from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
 
 LABELS = "doc_id bigint, toxic int"
+QUICK = Ftrl(mixing_steps=1)
 
 
 def test_skip_grams_tell_an_insult_from_its_words_in_another_order(spark, small_blocks):
@@ -23,21 +24,23 @@ def test_skip_grams_tell_an_insult_from_its_words_in_another_order(spark, small_
 
 def test_odd_texts_and_labels(spark, texts):
     rows = [(n, [0, 1, None][n % 3]) for n in texts] + [(None, 1), (max(texts), 0), (10**6, 1)]
-    model = train_toxicity(frame(spark, texts), spark.createDataFrame(rows, LABELS), Ftrl(mixing_steps=1))
+    model = train_toxicity(frame(spark, texts), spark.createDataFrame(rows, LABELS), QUICK)
     scores = {n: row.score for n, row in by_id(model.score(frame(spark, texts))).items()}
     assert scores.keys() == texts.keys() and all(0 <= score <= 1 for score in scores.values())
-    assert len({(texts[n] or "", scores[n]) for n in texts}) == len({t or "" for t in texts.values()})
+    by_text = {texts[doc_id] or "": score for doc_id, score in scores.items()}
+    assert all(by_text[texts[doc_id] or ""] == score for doc_id, score in scores.items())
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "some words"}])
 def test_no_labels(spark, texts):
-    model = train_toxicity(frame(spark, texts), spark.createDataFrame([], LABELS), Ftrl(mixing_steps=1))
+    model = train_toxicity(frame(spark, texts), spark.createDataFrame([], LABELS), QUICK)
     assert [row.score for row in model.score(frame(spark, texts)).collect()] == [0.5] * len(texts)
 
 
 def test_query_on_held_out_labels(spark, data_root):
     rows = by_id(toxicity_scores(spark, str(data_root / "sf0.1")))
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()
-    pairs = [(rows[x["doc_id"]].predicted, x["toxic"]) for x in labels if rows[x["doc_id"]].held_out]
+    toxic = {label["doc_id"]: label["toxic"] for label in labels}
+    pairs = [(rows[doc_id].predicted, toxic[doc_id]) for doc_id in toxic if rows[doc_id].held_out]
     caught, missed, accused = (pairs.count(pair) for pair in [(1, 1), (0, 1), (1, 0)])
     assert caught / (caught + missed) > 0.75 and caught / (caught + accused) > 0.9

@@ -5,10 +5,20 @@ import pytest
 
 from chatsieve.plans.lookups import BROADCAST_LIMIT_SETTING
 from chatsieve.session import build_session
+from tests import parallel
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
 
+def pytest_addoption(parser):
+    cores = os.cpu_count() or 1
+    parser.addoption("--processes", type=int, default=min(cores // 2, 4), help="to share the tests")
+
+
+def pytest_configure(config):
+    config.pluginmanager.register(parallel.plugin(config))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

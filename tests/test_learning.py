@@ -155,7 +155,9 @@ def test_similar_words_in_the_sample_are_abusive_ones(spark, large_dir):
 
 
 @pytest.mark.parametrize(("scale", "entries_per_block"), [("sf0.001", 500), ("sf0.01", 50_000)])
-def test_similar_words_are_the_best_by_exact_cosine(spark, data_root, monkeypatch, scale, entries_per_block):
+def test_similar_words_are_the_best_by_exact_cosine(
+    spark, data_root, monkeypatch, scale, entries_per_block
+):
     monkeypatch.setattr(words, "_ENTRIES_PER_BLOCK", entries_per_block)
     folder = str(data_root / scale)
     banned, holders, cosines = banned_words(folder), defaultdict(list), defaultdict(Counter)

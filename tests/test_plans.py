@@ -141,7 +141,7 @@ def test_quotas_sort_no_text(spark, awkward_dir, capsys):
 
 
 def test_phrases_are_tried_only_where_one_begins(spark, either_join):
-    texts = spark.range(100).selectExpr("id", "split(repeat('plain ', 500) || 'bad day', ' ') items")
+    texts = spark.range(100).withColumn("items", F.split(F.lit("plain " * 500 + "bad day"), " "))
     phrases = spark.createDataFrame([("bad word",), ("bad old word",), ("no way",)], ["entry"])
     runs = rows_of(candidate_runs(texts, phrases, " ", 1))
     assert_same_rows(runs, [(n, 501, "bad day") for n in range(100)])

@@ -6,6 +6,7 @@ All chat texts and payloads written here are made up for the tests.
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from chatsieve.jobs.exchange import exchange_messages
@@ -30,6 +31,10 @@ def sends(monkeypatch):
     return calls
 
 
+def in_hex(*values):
+    return [None if value is None else value.hex().upper() for value in values]
+
+
 def records_in(folder):
     records = load(folder, "topic_records")
     assert len({(r.topic, r.partition_id, r.record_offset) for r in records}) == len(records)
@@ -67,7 +72,8 @@ def test_policy_published_again_reaches_a_running_and_a_fresh_service(spark, tmp
 @pytest.mark.parametrize("job", [auto_block_updates, stream_auto_block])
 def test_automatic_blocks_leave_published_lists_intact(spark, tmp_path, job):
     rude = [message(0, "bob", "ann", "*** *** ***")]
-    source, shared = write_tables(tmp_path / "in", user_quotas=ACCOUNTS, messages=rude), f"{tmp_path}/out"
+    source = write_tables(tmp_path / "in", user_quotas=ACCOUNTS, messages=rude)
+    shared = str(tmp_path / "out")
     publish_block_lists(spark, source, shared)
     published = records_in(shared)
     job(spark, source, shared)
@@ -84,7 +90,8 @@ def test_an_exchange_finds_its_drafts_at_raised_offsets(spark, tmp_path):
 
 
 def test_a_period_sets_incomplete_messages_aside_and_can_be_rerun(spark, tmp_path):
-    drafts = [message(1, "bob", "ann"), message(2, "bob", None), message(3, "bob", "ann", ts=at(days=1))]
+    drafts = [message(1, "bob", "ann"), message(2, "bob", None)]
+    drafts.append(message(3, "bob", "ann", ts=at(days=1)))
     source, output = write_tables(tmp_path / "in", messages=drafts), str(tmp_path / "out")
     for _ in range(2):
         moderated = moderate_period(spark, source, output, before=date(2025, 3, 2))
@@ -97,7 +104,7 @@ def test_compaction_keeps_just_the_records_that_change_something(spark, data_dir
     for topic in topics.POLICY_TOPICS:
         for record in sorted(brute_force.accepted(data_dir, topic), key=lambda r: r.position):
             key = (topic, record.position[0], record.key_bytes)
-            row = (topic, *record.position, record.ts, *(b.hex().upper() for b in (key[2], record.value)))
+            row = (topic, *record.position, record.ts, *in_hex(record.key_bytes, record.value))
             if topic == topics.WORD_FLAGS:
                 last_flags[key], facts = row, {record.value} - {b"\x00"}
             else:
@@ -114,13 +121,13 @@ def test_compaction_keeps_just_the_records_that_change_something(spark, data_dir
 def test_forwarding_keeps_keys_together_and_in_order_across_runs(spark, data_dir, tmp_path, sends):
     records, output = load(data_dir, "topic_records"), str(tmp_path / "out")
     middle = sorted(r.record_offset for r in records)[len(records) // 2]
-    early = write_tables(tmp_path / "in", topic_records=[r for r in records if r.record_offset < middle])
-    for source in (early, data_dir, data_dir):
+    early = [r for r in records if r.record_offset < middle]
+    for source in (write_tables(tmp_path / "in", topic_records=early), data_dir, data_dir):
         rows = rows_of(forward_topics(spark, source, output, broker="kafka://a:1"))
 
     assert_same_rows(
         [(*row[:3], *row[5:]) for row in rows],
-        [(*r[:4], *(b if b is None else b.hex().upper() for b in r[4:])) for r in set(records)],
+        [(*r[:4], *in_hex(*r[4:])) for r in set(records)],
     )
     offsets, homes, orders = defaultdict(list), defaultdict(set), defaultdict(list)
     for row in sorted(rows, key=lambda row: row.new_offset):
@@ -132,17 +139,22 @@ def test_forwarding_keeps_keys_together_and_in_order_across_runs(spark, data_dir
     assert homes.pop(None) == {0, 1, 2} and all(len(each) == 1 for each in homes.values())
     assert all(each == sorted(each) for each in orders.values())
     assert sum(map(len, sends)) == len(rows)
+    for file in (tmp_path / "out").rglob("part-*.parquet"):
+        stored = [(r["partition_id"], r["record_offset"]) for r in pq.read_table(file).to_pylist()]
+        assert stored == sorted(stored)
 
 
-def test_a_broker_gets_each_key_in_order_and_reasons_as_headers(spark, tmp_path, sends, monkeypatch):
+def test_a_broker_gets_keys_in_order_and_reasons_as_headers(spark, tmp_path, sends, monkeypatch):
     monkeypatch.setattr(topics, "RECORDS_PER_SEND", 20)
     rows = [("t", 0, n, START, b"hot" if n % 5 else b"cold", bytes([n])) for n in range(59, -1, -1)]
-    records = frame(spark, "topic_records", rows).selectExpr("*", "IF(record_offset = 7, 'bad', NULL) reason")
+    reason = "IF(record_offset = 7, 'bad', NULL) AS reason"
+    records = frame(spark, "topic_records", rows).selectExpr("*", reason)
     topics.Producer(spark, "test", str(tmp_path), "kafka://a:1").write(records, ["t"])
     sent = sum(sends, [])
     assert list(map(len, sends)) == [20, 20, 20]
     assert [row.value[0] for row in sent if row.key == b"hot"] == [n for n in range(60) if n % 5]
-    assert [(r.value, r.headers) for r in sent if r.headers] == [(b"\x07", [{"key": "reason", "value": b"bad"}])]
+    headers = {row.value[0]: row.headers for row in sent if row.headers}
+    assert headers == {7: [{"key": "reason", "value": b"bad"}]}
 
 
 def test_what_a_broker_did_not_get_is_sent_by_the_next_run(spark, tmp_path, sends, monkeypatch):

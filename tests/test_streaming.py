@@ -179,9 +179,10 @@ def test_very_late_rows_count(spark, tmp_path, name, rows):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_sender_quota", "stream_drop_resends", "stream_block_lists", "stream_auto_block"]
+    "name",
+    ["stream_sender_quota", "stream_drop_resends", "stream_block_lists", "stream_auto_block"],
 )
-def test_a_backlog_in_unordered_files_is_taken_in_ranges_of_seq(spark, awkward_dir, tmp_path, crash, name):
+def test_unordered_files_are_taken_in_ranges_of_seq(spark, awkward_dir, tmp_path, crash, name):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     for table in (*LOGS, "user_quotas"):
         for portion in in_any_order(load(awkward_dir, table)):

@@ -174,7 +174,13 @@ def test_backfill_accounts_for_every_message_and_can_be_rerun(spark, awkward_dir
 
 @pytest.mark.parametrize(
     "job",
-    [moderate_topics, stream_moderate_topics, stream_block_topics, stream_mask, stream_moderate_live],
+    [
+        moderate_topics,
+        stream_moderate_topics,
+        stream_block_topics,
+        stream_mask,
+        stream_moderate_live,
+    ],
 )
 def test_strict_moderation_publishes_nothing_until_the_bad_record_is_let_go(spark, tmp_path, job):
     topic = "unblocked_messages" if job is stream_mask else "new_messages"
@@ -228,7 +234,7 @@ def test_blocking_stage(spark, data_dir, either_join):
     assert_same_rows(rows_of(stream_block_topics(spark, data_dir)), expected)
 
 
-def test_the_two_stages_in_a_chain_deliver_what_the_whole_service_does(spark, awkward_dir, tmp_path):
+def test_the_two_stages_in_a_chain_equal_the_whole_service(spark, awkward_dir, tmp_path):
     long_ago = START.replace(year=1960)
     records = load(awkward_dir, "topic_records")
     records = [r._replace(ts=long_ago) if r.topic in topics.POLICY_TOPICS else r for r in records]

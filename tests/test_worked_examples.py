@@ -36,7 +36,8 @@ STORY = {
     ],
     "word_batches": [(1, START, ["You", "idiot"], [])],
     "topic_records": [
-        ("t", 0, offset, T[minute], None, None) for offset, minute in [(1, 5), (1, 5), (2, 4), (5, 6)]
+        ("t", 0, offset, T[minute], None, None)
+        for offset, minute in [(1, 5), (1, 5), (2, 4), (5, 6)]
     ],
     "documents": [(1, "Aa b. .Aa1.."), (2, "b")],
 }
@@ -173,12 +174,14 @@ def test_a_pile_on_needs_three_offenders_who_are_half_of_the_senders(run):
 def test_a_block_is_suggested_when_two_contacts_have_it(run):
     wrote = [("ann", "cy"), ("ann", "dee"), ("bob", "ann"), ("eve", "cy"), ("bob", "eve")]
     lists = [block(-1, "cy", "BOB"), block(-2, "Dee", "bob")]
-    assert run("block_suggestions", messages=chats(*wrote), block_updates=lists) == [("ann", "bob", 2)]
+    found = run("block_suggestions", messages=chats(*wrote), block_updates=lists)
+    assert found == [("ann", "bob", 2)]
 
 
 def test_a_ban_candidate_is_likelier_in_blocked_messages(run):
     texts = [("bob", "ann", "Pills pills")] * 4 + [("cy", "ann", "pills")] + [("cy", "ann")] * 3
-    found = run("learn_ban_candidates", messages=chats(*texts), block_updates=[block(0, "ann", "bob")])
+    lists = [block(0, "ann", "bob")]
+    found = run("learn_ban_candidates", messages=chats(*texts), block_updates=lists)
     assert_same_rows(found, [("pills", 4, 1, (5 / 6) / (2 / 6))])
 
 

@@ -82,7 +82,9 @@ def _spanning_links(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     visits = lookup_join(visits, crowded, ["home"], "left", spread_by=["doc_id"])
     trees = cut(_join_tiles(_within_slices(visits.fillna({"slices": 1})), profiles, minhash))
     if found["homes"]:
-        placed = cut(visits.where("slices > 1").join(trees, ["home", "doc_id"]))
+        # The home document was in every slice, and goes on only once.
+        visitor = ["home", "doc_id"]
+        placed = cut(visits.where("slices > 1").join(trees, visitor).dropDuplicates(visitor))
         trees = trees.unionByName(_join_tiles(_across_slices(placed), profiles, minhash))
     return trees.where("doc_id != root").select("doc_id", "root")
 

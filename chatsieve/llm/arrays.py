@@ -56,11 +56,6 @@ def strings_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def values_of(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of Arrow lists of numbers without nulls."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-
-
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
 from chatsieve.llm.corpus import unicode_texts_of
-from chatsieve.llm.word_shuffle import Encoder, encode_by_words
+from chatsieve.llm.parcels import PORTION_BYTES
+from chatsieve.llm.word_shuffle import ID_BYTES, ID_TYPE, Encoder, encode_by_words
 
 # The split pattern of the public GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_IDS_PER_PORTION = 250_000
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary from a local file with a token in Base64 and its rank on each line."""
@@ -33,8 +32,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``: those of every match of ``pattern``, in order.
 
-    There are no special tokens. An empty or null text has no ids, and bytes that are not UTF-8
-    count as U+FFFD. A pre-token is merged once, however often the corpus holds it.
+    The ids are packed as little-endian unsigned 32-bit integers, and there are no special tokens.
+    An empty or null text has no ids, and bytes that are not UTF-8 count as U+FFFD. A pre-token is
+    merged once, however often the corpus holds it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     split, load = partial(_pre_tokens, pattern), partial(_load_encoder, shared)
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
 
 def decoded(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that an array of token ids stands for; null if it is null or has an unknown id.
+    """The bytes that packed token ids stand for; null if they are null, cut off or unknown.
 
     The ids are joined to the token-byte table, which is broadcast since the vocabulary fixes its
     size. They never leave their row, so their order needs no sort to restore it.
@@ -51,20 +51,19 @@ def decoded(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Col
     by_id = [tokens.get(rank) for rank in range(max(tokens) + 1)]
     table = spark.sparkContext.broadcast(pa.array([*by_id, None], pa.binary()))
 
-    def join(lists: pa.Array) -> Iterator[pa.Array]:
-        values, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths()
-        offsets, unknown = arrays.offsets_of(offsets.fill_null(0).to_numpy()), len(table.value) - 1
-        for rows in arrays.portions(offsets, _IDS_PER_PORTION):
-            bounds = offsets[rows.start : rows.stop + 1]
-            keys = np.minimum(values[bounds[0] : bounds[-1]].view(np.uint32), unknown)
-            pieces = arrays.lists_of(table.value.take(keys), bounds - bounds[0])
-            yield pc.binary_join(pieces, b"")
+    def join(packed: pa.Array) -> Iterator[pa.Array]:
+        unknown = len(table.value) - 1
+        for rows in arrays.portions(arrays.bytes_of(packed)[1], PORTION_BYTES):
+            data, offsets = arrays.bytes_of(packed[rows])
+            pieces = table.value.take(np.minimum(data.view(ID_TYPE), unknown))
+            yield pc.binary_join(arrays.lists_of(pieces, offsets // ID_BYTES), b"")
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(list(join(lists))), None)
+    def decode(packed: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(join(packed.fill_null(b""))))
 
-    return decode(ids.cast("array<int>"))
+    are_whole = F.length(ids) % ID_BYTES == 0
+    return F.when(are_whole, decode(F.when(are_whole, ids)))
 
 
 def _pre_tokens(pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

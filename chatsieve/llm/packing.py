@@ -15,7 +15,13 @@ from tokenizers.models import BPE
 
 from chatsieve.llm.bin_plan import Pattern, plan_bins
 from chatsieve.llm.corpus import unicode_texts_of
-from chatsieve.llm.word_shuffle import Encoder, encode_by_words, split_at_whitespace
+from chatsieve.llm.word_shuffle import (
+    ID_BYTES,
+    Encoder,
+    count_ids,
+    encode_by_words,
+    split_at_whitespace,
+)
 from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import cut
 
@@ -23,7 +29,7 @@ _PLACES = ("length", "first_turn", "last_turn", "first_sequence", "first_offset"
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
-    """Each ``doc_id`` with its token ``ids`` and then ``end_id``, which is all an empty text has.
+    """Each ``doc_id`` with its packed ``ids`` and then ``end_id``, all that an empty text has.
 
     The local file is a tokenizer of the ``tokenizers`` library. It must drop whitespace and never
     look across it, because each distinct word of the corpus is tokenized once, on its own.
@@ -34,19 +40,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
         raise ValueError(f"The tokenizer {tokenizer_path} does not treat words separately")
     load = partial(_load_encoder, docs.sparkSession.sparkContext.broadcast(definition))
     tokens = encode_by_words(unicode_texts_of(docs), split_at_whitespace, load)
-    return tokens.withColumn("ids", F.concat("ids", F.array(F.lit(end_id))))
+    return tokens.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))))
 
 
 def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     """Cut ``ids`` every ``capacity`` tokens; each ``piece`` has a ``start`` and a ``length``."""
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
-    slices = F.transform(starts, lambda start: F.slice("ids", start + 1, capacity))
-    pieces = F.posexplode(F.when(F.size("ids") > 0, slices)).alias("piece", "ids")
+    size = capacity * ID_BYTES
+    starts = F.sequence(F.lit(1), F.length("ids"), F.lit(size))
+    slices = F.transform(starts, lambda start: F.substring("ids", start, size))
+    pieces = F.posexplode(F.when(F.length("ids") > 0, slices)).alias("piece", "ids")
     return tokens.select("doc_id", pieces).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
-        F.size("ids").cast("bigint").alias("length"),
+        count_ids("ids").alias("length"),
         "ids",
     )
 
@@ -84,7 +91,10 @@ def build_sequences(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.selectExpr(
-        "sequence_id", "flatten(parts.ids) ids", "parts.doc_id doc_ids", "parts.offset offsets"
+        "sequence_id",
+        "aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids",
+        "parts.doc_id AS doc_ids",
+        "parts.offset AS offsets",
     )
 
 

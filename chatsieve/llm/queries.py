@@ -4,15 +4,10 @@ Where an operator returns texts or token ids, the query returns their sizes and
 enough to compare two runs.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import arrays, byte_bpe, packing
+from chatsieve.llm import byte_bpe, packing
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels, tokenizer_file
 from chatsieve.llm.exact_dedup import find_exact_duplicates
 from chatsieve.llm.language_model import LanguageModel, tokenize
@@ -22,6 +17,7 @@ from chatsieve.llm.quality import judge_quality
 from chatsieve.llm.sharding import assign_shards
 from chatsieve.llm.suffix_dedup import remove_repeated_passages
 from chatsieve.llm.toxicity import train_toxicity
+from chatsieve.llm.word_shuffle import count_ids
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
@@ -76,7 +72,7 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Each piece of each document with the CRC-32 of its ids and its place in a sequence."""
     tokens = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     pieces = packing.cut_pieces(tokens, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", _of_id_bytes(zlib.crc32, "bigint")).drop("ids")
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
 
 
@@ -102,18 +98,7 @@ def bpe_round_trip(
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _of_id_bytes(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
+        count_ids("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
-
-
-def _of_id_bytes(digest: Callable, result_type: str) -> Column:
-    """A digest of the column ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        values, offsets = arrays.values_of(lists)
-        return pa.array(digest(values[a:b].astype("<u4")) for a, b in zip(offsets, offsets[1:]))
-
-    return digests("ids")

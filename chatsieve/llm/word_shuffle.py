@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
 from chatsieve.llm.parcels import Blocks, Columns, bucket_of, take
@@ -19,6 +20,9 @@ from chatsieve.llm.parcels import Blocks, Columns, bucket_of, take
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
+ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
+
 _WORDS_PER_CALL = 2_000
 
 
@@ -40,7 +44,7 @@ class _Ids(NamedTuple):
 
 
 def encode_by_words(texts: DataFrame, split: Splitter, load: Callable[[], Encoder]) -> DataFrame:
-    """Each ``doc_id`` with its token ``ids``.
+    """Each ``doc_id`` with its token ``ids``, packed as little-endian unsigned 32-bit integers.
 
     ``split`` returns all words of some texts and how many each text has. ``load`` runs on the
     executors and returns the function that does the same for the ids of some words.
@@ -49,7 +53,11 @@ def encode_by_words(texts: DataFrame, split: Splitter, load: Callable[[], Encode
     buckets = blocks.buckets(per_block=0.25)
     words = blocks.send(partial(address_words, buckets), Words)
     ids = words.reply(partial(_encode_distinct, load), _Ids)
-    return blocks.to_frame(partial(_reassemble, buckets), "doc_id bigint, ids array<int>", ids)
+    return blocks.to_frame(partial(_reassemble, buckets), "doc_id bigint, ids binary", ids)
+
+
+def count_ids(ids: Column | str) -> Column:
+    return (F.length(ids) / ID_BYTES).cast("bigint")
 
 
 def split_at_whitespace(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -87,12 +95,12 @@ def _encode_distinct(load: Callable[[], Encoder], asked: Words) -> _Ids:
     distinct, encoded = coded.dictionary.cast(pa.large_string()), []
     for first in range(0, len(distinct), _WORDS_PER_CALL):
         ids, counts = encode(distinct[first : first + _WORDS_PER_CALL].to_pylist())
-        encoded.append(arrays.strings_of(ids.astype(np.int32), arrays.offsets_of(counts)))
+        encoded.append(arrays.strings_of(ids.astype(ID_TYPE), arrays.offsets_of(counts)))
     return _Ids(pa.concat_arrays(encoded).take(coded.indices))
 
 
 def _reassemble(buckets: int, block: WordBlock, answers: _Ids) -> Columns:
     by_position = in_block_order(buckets, block, answers).ids.take(block.word_at)
     data, offsets = arrays.bytes_of(by_position)
-    bounds = offsets[arrays.offsets_of(block.n_words)] // 4
-    return {"doc_id": block.doc_id, "ids": arrays.lists_of(data.view(np.int32), bounds)}
+    bounds = offsets[arrays.offsets_of(block.n_words)]
+    return {"doc_id": block.doc_id, "ids": arrays.strings_of(data, bounds)}

@@ -59,6 +59,10 @@ def frame(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
     return spark.createDataFrame(table).coalesce(2).withColumns(extras)
 
 
+def packed(ids: list[int]) -> bytes:
+    return b"".join(each.to_bytes(4, "little") for each in ids)
+
+
 def by_id(result: DataFrame) -> dict[int, Row]:
     rows = result.collect()
     assert len({row.doc_id for row in rows}) == len(rows)

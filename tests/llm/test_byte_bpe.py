@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatsieve.llm import byte_bpe
 from chatsieve.llm.corpus import tokenizer_file
 from chatsieve.llm.queries import bpe_round_trip
-from tests.llm.corpora import by_id, frame
+from tests.llm.corpora import by_id, frame, packed
 
 
 def vocabulary(name):
@@ -23,13 +23,13 @@ def test_odd_texts_encode_as_whole_texts_do_and_come_back(spark, small_blocks, t
     tokens = byte_bpe.encode(frame(spark, texts), ranks)
     rows = by_id(tokens.withColumn("back", byte_bpe.decoded(spark, F.col("ids"), ranks)))
     assert {n: row[1:] for n, row in rows.items()} == {
-        n: (encode(text or ""), (text or "").encode()) for n, text in texts.items()
+        n: (packed(encode(text or "")), (text or "").encode()) for n, text in texts.items()
     }
 
 
 def test_unknown_ids_decode_to_null(spark):
-    lists = [[1, 0, 1], [], None, [0, 2], [9], [-1], [None]]
-    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<bigint>")
+    lists = [*map(packed, [[1, 0, 1], [], [0, 2], [9], [2**32 - 1]]), None, b"\0"]
+    rows = spark.createDataFrame([(ids,) for ids in lists], "ids binary")
     back = rows.select(byte_bpe.decoded(spark, F.col("ids"), {b"a": 0, b"\xff": 1, b"c": 3}))
     assert [row[0] for row in back.collect()] == [b"\xffa\xff", b"", *[None] * 5]
 
@@ -37,7 +37,7 @@ def test_unknown_ids_decode_to_null(spark):
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_no_words(spark, texts):
     rows = byte_bpe.encode(frame(spark, texts), {b"a": 0}).collect()
-    assert dict(rows) == dict.fromkeys(texts, [])
+    assert dict(rows) == dict.fromkeys(texts, b"")
 
 
 def test_query_on_the_sample(spark, sample_dir, sample_texts):

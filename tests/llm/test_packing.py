@@ -11,7 +11,7 @@ from chatsieve.llm import bin_plan, packing
 from chatsieve.llm.corpus import tokenizer_file
 from chatsieve.llm.queries import packed_pieces, sequence_layout
 from tests.llm import brute_force
-from tests.llm.corpora import frame
+from tests.llm.corpora import frame, packed
 
 
 def token_ids(texts):
@@ -51,12 +51,12 @@ def test_sequences_hold_every_token_of_odd_texts(spark, small_blocks, texts):
     tokens = packing.tokenize(frame(spark, texts), tokenizer_file("word_bpe_49k.json"))
     placed = packing.place_pieces(packing.cut_pieces(tokens, 256), 256)
     sequences = {row.sequence_id: row.ids for row in packing.build_sequences(placed).collect()}
-    restored = defaultdict(list)
+    restored = defaultdict(bytes)
     for row in sorted(placed.collect()):
-        assert row.start == 256 * row.piece == len(restored[row.doc_id])
-        restored[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
-    assert restored == token_ids(texts)
-    assert max(map(len, sequences.values())) == 256
+        assert row.start == 256 * row.piece == len(restored[row.doc_id]) / 4
+        restored[row.doc_id] += sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+    assert restored == {doc_id: packed(ids) for doc_id, ids in token_ids(texts).items()}
+    assert max(map(len, sequences.values())) == 4 * 256
     assert sum(map(len, sequences.values())) == sum(map(len, restored.values()))
 
 

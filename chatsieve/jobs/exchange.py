@@ -28,17 +28,17 @@ def exchange_messages(
     output_dir = output_dir or fresh_dir(spark, "exchange_messages")
     administrator = topics.Producer(spark, "exchange_messages", output_dir)
     administrator.append(read_policy_records(spark, data_dir), topics.POLICY_TOPICS, ["seq"])
-    send_messages(spark, data_dir, output_dir)
+    offsets_are_seq = administrator.is_first_to_write(topics.NEW_MESSAGES)
+    sent = send_messages(spark, data_dir, output_dir).count()
     arrived = moderate_topics(spark, output_dir, output_dir, clock=Clock.SNAPSHOT)
 
     drafts = read_drafts(spark, output_dir)
-    sent_ids = drafts.where(F.col("status") == SENT).select("seq")
-    sent = sent_ids.count()
-    # The topic may also hold the messages of other runs and other producers.
-    ours = read_sent(topics.Producer(spark, "send_messages", output_dir)).join(sent_ids, "seq")
-    latest = ours.groupBy("seq").agg(F.max(F.struct("record_offset", "partition_id")).alias("at"))
+    if offsets_are_seq:
+        arrived = arrived.withColumn("seq", F.col("record_offset"))
+    else:
+        arrived = arrived.join(_positions_of(drafts, output_dir), list(topics.POSITION))
     is_received = F.col("out_topic") == topics.PROCESSED_MESSAGES
-    finished = arrived.join(latest.select("seq", "at.*"), list(topics.POSITION)).select(
+    finished = arrived.select(
         "seq",
         "receiver",
         "sender",
@@ -56,3 +56,11 @@ def exchange_messages(
     if tally.get["finished"] != sent:
         raise UnfinishedMessages(f"{sent} sent, but {tally.get['finished']} blocked or delivered")
     return written
+
+
+def _positions_of(drafts: DataFrame, output_dir: str) -> DataFrame:
+    """Where each sent draft lies in a topic that also holds the messages of other runs."""
+    published = read_sent(topics.Producer(drafts.sparkSession, "send_messages", output_dir))
+    ours = published.join(drafts.where(F.col("status") == SENT), "seq", "semi")
+    latest = F.max(F.struct("record_offset", "partition_id")).alias("position")
+    return ours.groupBy("seq").agg(latest).select("seq", "position.*")

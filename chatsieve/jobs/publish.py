@@ -71,9 +71,8 @@ def send_messages(
     hold what was set aside, and why.
     """
     output_dir = output_dir or fresh_dir(spark, "send_messages")
-    screened = screen_drafts(
-        read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "user_quotas")
-    )
+    quotas = read_table(spark, data_dir, "user_quotas")
+    screened = screen_drafts(read_texts(spark, data_dir), quotas)
     write_routes(screened, output_dir, DRAFTS_TABLE, "status", [SENT, INVALID, OVER_QUOTA])
     records = encode_messages(read_drafts(spark, output_dir).where(F.col("status") == SENT))
     producer = topics.Producer(spark, "send_messages", output_dir, broker)

@@ -63,7 +63,7 @@ def forward_topics(
         records.distinct().join(sent, _SOURCE_ID, "anti"), count=F.count("*")
     )
     order, ahead = ["source_offset", "source_partition"], {"ahead": F.lit(1)}
-    queued = with_preceding(unsent, partition, order, sums=ahead, row_count=found["count"])
+    queued = with_preceding(unsent, partition, order, sums=ahead, most_rows=found["count"])
     ends = sent.groupBy(*partition).agg(F.count("*").alias("end"))
     placed = lookup_join(queued, ends, partition, "left", spread_by=order).withColumn(
         "record_offset", F.zeroifnull("end") + F.col("ahead")

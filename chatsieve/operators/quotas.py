@@ -18,16 +18,16 @@ def allowances(user_quotas: DataFrame) -> DataFrame:
     return user_quotas.select(F.col("user_name").alias("sender"), credit.alias("credit"))
 
 
-def admit(messages: DataFrame, credits: DataFrame) -> DataFrame:
+def admit(messages: DataFrame, credits: DataFrame, count: int | None = None) -> DataFrame:
     """Charge messages to their senders in ``seq`` order; add ``admitted`` and ``remaining``.
 
     A sender starts with the sum of their rows in ``credits``, or with nothing. Credits and
     messages form one ledger with a running balance, so a sender with a large share of all
-    messages is neither joined nor sorted in a single task.
+    messages is neither joined nor sorted in a single task. Pass their ``count`` if it is known.
     """
     ledger = messages.unionByName(credits, allowMissingColumns=True)
-    change = F.coalesce("credit", F.lit(-1))
-    balanced = with_preceding(ledger, ["sender"], ["seq"], sums={"balance": change})
+    balance = {"balance": F.coalesce("credit", F.lit(-1))}
+    balanced = with_preceding(ledger, ["sender"], ["seq"], sums=balance, most_rows=count)
     return balanced.where(F.col("credit").isNull()).select(
         *messages.columns,
         (F.col("balance") > 0).alias("admitted"),
@@ -53,15 +53,8 @@ def screen_drafts(drafts: DataFrame, user_quotas: DataFrame) -> DataFrame:
     attempts, found = cut_and_measure(
         drafts.where(~is_incomplete()).select("sender", "seq"), count=F.count("*")
     )
-    counted = with_preceding(
-        attempts, ["sender"], ["seq"], sums={"earlier": F.lit(1)}, row_count=found["count"]
-    )
-    cutoffs = (
-        lookup_join(counted, allowances(user_quotas).where("credit > 0"), ["sender"])
-        .where("earlier < credit")
-        .groupBy("sender")
-        .agg(F.max("seq").alias("cutoff"))
-    )
+    admitted = admit(attempts, allowances(user_quotas), found["count"]).where("admitted")
+    cutoffs = admitted.groupBy("sender").agg(F.max("seq").alias("cutoff"))
     status = F.when(is_incomplete(), INVALID).when(F.expr("seq <= cutoff"), SENT)
     return lookup_join(address_drafts(drafts), cutoffs, ["sender"], "left").select(
         *drafts.columns, status.otherwise(OVER_QUOTA).alias("status")

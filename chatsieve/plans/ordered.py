@@ -21,7 +21,7 @@ def with_preceding(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
-    row_count: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key that come earlier in ``order``.
 
@@ -32,12 +32,12 @@ def with_preceding(
     A plain window would sort a hot key in one task. Here the order is cut at its quantiles, a
     window runs within each key and slice, and what earlier slices contribute is carried in from
     one summary row per key and slice. ``rows`` is read three times: cut it first if it is costly.
-    Rows whose measured ``row_count`` would fit a single task anyway are not sliced.
+    Nothing is sliced if ``most_rows``, a measured bound for any key, fits a single task anyway.
     """
     sums, maxima = sums or {}, maxima or {}
     totals = {name: F.sum(value) for name, value in sums.items()}
     totals |= {name: F.max(value) for name, value in maxima.items()}
-    if keys and row_count is not None and row_count <= _ROWS_PER_TASK:
+    if keys and most_rows is not None and most_rows <= _ROWS_PER_TASK:
         earlier = _preceding(Window.partitionBy(*keys).orderBy(*order))
         plain = rows.withColumns({name: total.over(earlier) for name, total in totals.items()})
         return plain.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})

@@ -110,7 +110,7 @@ class Producer:
         their offsets, which are raised where needed to lie above all that the topics hold: a
         consumer takes a position that it has seen for a repeat.
         """
-        if not {f"topic={topic}" for topic in topics} & set(self._topic_folders()):
+        if self.is_first_to_write(*topics):
             self.add_batch(records, topics)
             return self.read(topics, records.schema)
 
@@ -129,6 +129,10 @@ class Producer:
         self.add_batch(new, topics)
         return matched(self.read(topics, records.schema), records, "semi")
 
+    def is_first_to_write(self, *topics: str) -> bool:
+        """Whether the topics are still missing, so that appended records keep their offsets."""
+        return not {f"topic={topic}" for topic in topics} & set(self._topic_folders())
+
     def add_batch(self, records: DataFrame, topics: Sequence[str] = ()) -> None:
         """Write records as a new batch. The broker also gets any that a failed run left unsent."""
         own = (self._location(f"{topic}/producer={self.name}") for topic in self._topic_folders())

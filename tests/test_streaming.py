@@ -190,7 +190,7 @@ def test_unordered_files_are_taken_in_ranges_of_seq(spark, awkward_dir, tmp_path
     paced = partial(JOBS[name], pace=Pace(files_per_batch=2))
     crash(paced, spark, source, output)
     assert_same_rows(rows_of(paced(spark, source, output)), rows_of(JOBS[name](spark, awkward_dir)))
-    assert list(Path(output).rglob("changes-1"))
+    assert list(Path(output).rglob("progress/0/2_*")), "three files make two ranges"
 
     land(source, messages=[message(-9999, "bob", "ann")], block_updates=[block(-9998, "ann")])
     with pytest.raises(StreamingQueryException, match="landed after"):

@@ -318,4 +318,5 @@ def test_a_broker_gets_exactly_the_topics_of_this_run(spark, awkward_dir, tmp_pa
     monkeypatch.setattr(topics, "send_to_kafka", lambda rows, broker: sent.extend(rows_of(rows)))
     export_logs(spark, awkward_dir, str(tmp_path))
     published = publish_block_lists(spark, awkward_dir, str(tmp_path), broker="kafka://a:1")
-    assert_same_rows(sent, [("user_info", k.encode(), v.encode()) for k, v in rows_of(published)])
+    expected = [("user_info", k.encode(), v.encode(), None) for k, v in rows_of(published)]
+    assert_same_rows(sent, expected)

@@ -73,12 +73,21 @@ class SeenPositions:
         """Note a batch's positions, and return once each record that no earlier batch had."""
         spanned = records.withColumn("span", F.shiftright("record_offset", 6))
         spans = spanned.groupBy(*self._SPAN).agg(F.bit_or(_offset_bit()).alias("seen"))
-        earlier = self._store.read(batch_id - 1, spans.select(*self._SPAN))
+        nearby = _within_ranges(spans) if self._store.latest_version(batch_id - 1) >= 0 else None
+        earlier = self._store.read(batch_id - 1, spans.select(*self._SPAN), nearby)
         self._store.commit(batch_id, spans)
         is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(_offset_bit()) == 0
         marked = spanned.distinct().join(earlier, self._SPAN, "left")
         return marked.where(is_new).select(*records.columns)
 
 
+def _within_ranges(spans: DataFrame) -> Column:
+    """A scan filter for the range of spans that a batch has in each of its few topics."""
+    condition = F.lit(False)
+    for topic, low, high in spans.groupBy("topic").agg(F.min("span"), F.max("span")).collect():
+        condition |= (F.col("topic") == topic) & F.col("span").between(low, high)
+    return condition
+
+
 def _offset_bit() -> Column:
     return F.expr("shiftleft(1L, int(record_offset & 63))")

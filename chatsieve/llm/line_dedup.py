@@ -3,11 +3,13 @@
 Near copies are found as in Pass-Join (Li, Deng, Wang and Feng, 2011). A line is indexed under
 ``max_edits + 1`` segments. That many edits leave one of them intact, so a near copy finds the line
 by probing with a few substrings whose places follow from the two lengths. Exact copies are settled
-first, and only a line whose segments meet another line's is shuffled with its text.
+first, and only a line whose segments meet another line's is shuffled with its text. The lines
+of a crowded segment are divided further, as ``segments`` describes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +21,16 @@ from chatsieve.llm import arrays
 from chatsieve.llm.corpus import unicode_texts_of, with_carried
 from chatsieve.llm.edit_distance import within_edits
 from chatsieve.llm.parcels import Blocks, Columns, Parcels, Texts, block_bytes, map_tiles
+from chatsieve.llm.segments import DEFERRED, LINE_WEIGHT_BYTES, defer_crowded, shifts, subdivide
 from chatsieve.llm.tallies import FirstDocuments, Totals, distinct_digests, first_documents, tally
+from chatsieve.plans.scratch import table_and_measure
 
-_LINE_WEIGHT_BYTES = 4096
 _PAIRS_PER_STEP = 500_000
 _ENTRIES = (
-    "key bigint, indexed boolean, index_slices int, probe_slices int,"
+    "key bigint, indexed boolean, choice int, index_slices int, probe_slices int,"
     " doc_id bigint, address bigint, line int, text string"
 )
+_OUTCOMES = f"address bigint, line int, deferred {DEFERRED}"
 _RESULT = "doc_id bigint, n_lines bigint, n_exact_copies bigint, n_near_copies bigint, text string"
 
 
@@ -40,6 +44,7 @@ class _Probes(NamedTuple):
     indexed: np.bool_
     line: np.int64
     length: np.int64
+    choice: np.int32
 
 
 class _NearCopies(NamedTuple):
@@ -68,13 +73,27 @@ def remove_repeated_lines(
     firsts = first_documents(blocks, _line_digests, blocks.buckets(per_block=0.25)).stored()
     meetings = tally(blocks, join.marked_keys, blocks.buckets(), firsts)
     entries = blocks.to_frame(join.entries, _ENTRIES, firsts, meetings)
-    near = map_tiles(_in_tiles(entries), ["doc_id", "line"], join.match, "address bigint, line int")
-    near_copies = Parcels.from_frame(near.distinct(), _NearCopies)
+    near_copies = Parcels.from_frame(_near_copies(entries, join), _NearCopies)
     return blocks.to_frame(_rewrite, with_carried(_RESULT, texts), firsts, near_copies)
 
 
+def _near_copies(entries: DataFrame, join: "_SegmentJoin") -> DataFrame:
+    """The ``address`` and ``line`` of the lines that are within reach of an earlier one."""
+    entries, found = entries.withColumn("core", F.col("text")), []
+    while True:
+        tiles = _in_tiles(defer_crowded(entries, join.max_edits))
+        outcomes, counted = table_and_measure(
+            map_tiles(tiles, ["doc_id", "line"], join.match, _OUTCOMES), left=F.count("deferred")
+        )
+        found.append(outcomes.where("deferred IS NULL").select("address", "line"))
+        if not counted["left"]:
+            return reduce(DataFrame.union, found).distinct()
+        deferred = outcomes.where("deferred IS NOT NULL").select("address", "line", "deferred.*")
+        entries = subdivide(deferred, join.max_edits)
+
+
 def _in_tiles(entries: DataFrame) -> DataFrame:
-    """Split a crowded key: each slice of its index meets each slice of its probes in one tile."""
+    """Split a common key: each slice of its index meets each slice of its probes in one tile."""
     row = F.pmod(F.hash("doc_id", "line"), F.col("index_slices"))
     column = F.pmod(F.hash("doc_id", "line"), F.col("probe_slices"))
 
@@ -94,6 +113,7 @@ def _in_tiles(entries: DataFrame) -> DataFrame:
         "address",
         "line",
         "text",
+        "deferred",
     )
 
 
@@ -110,16 +130,17 @@ class _SegmentJoin:
     def entries(self, block: Texts, firsts: FirstDocuments, meetings: Totals) -> Columns:
         """A row for each of a line's keys that has an indexed line and more than one in all."""
         lines, originals = _original_lines(block, firsts)
-        keys, indexed, line, lengths = self._probes(block, lines, originals)
+        keys, indexed, line, lengths, choices = self._probes(block, lines, originals)
         totals = meetings.of(keys).reshape(-1, 2)
         met = (totals[:, 0] > 0) & (totals[:, 1] > 1)
-        per_slice = np.maximum(self.tile_bytes // (lengths[met] + _LINE_WEIGHT_BYTES), 1)
+        per_slice = np.maximum(self.tile_bytes // (lengths[met] + LINE_WEIGHT_BYTES), 1)
         slices, line = -(-totals[met] // per_slice[:, None]), line[met]
         edges = np.column_stack([lines.starts, lines.starts + lines.lengths])
         gaps_and_lines = arrays.strings_of(arrays.bytes_of(block.text)[0], np.append(0, edges))
         return {
             "key": keys[met].view(np.int64),
             "indexed": indexed[met],
+            "choice": choices[met],
             "index_slices": slices[:, 0],
             "probe_slices": slices[:, 1],
             "doc_id": block.doc_id[lines.owners[line]],
@@ -128,7 +149,7 @@ class _SegmentJoin:
         }
 
     def match(self, tiles: pa.RecordBatch) -> Columns:
-        """The lines that are within reach of an earlier line of their tile.
+        """The lines that are within reach of an earlier line of their tile, and the deferred.
 
         A line's search ends at its first match, so a family of near copies takes about one
         verification for each member.
@@ -142,7 +163,8 @@ class _SegmentJoin:
                 others = (texts[partner] for partner in partners if texts[partner] != texts[row])
                 found = (within_edits(texts[row], other, self.max_edits) for other in others)
                 settled[row] = settled[row] or any(found)
-        return {name: tiles[name].filter(settled) for name in ("address", "line")}
+        returned = settled | tiles["deferred"].is_valid().to_numpy(zero_copy_only=False)
+        return {name: tiles[name].filter(returned) for name in ("address", "line", "deferred")}
 
     def _candidates(self, tiles: pa.RecordBatch, parities: np.ndarray) -> Iterator[tuple]:
         """Sorted portions of the later and earlier rows of pairs whose parities allow a match."""
@@ -167,27 +189,17 @@ class _SegmentJoin:
         byte_edges = lines.starts, lines.starts + lines.lengths
         starts, ends = (edge - np.searchsorted(trailing, edge) for edge in byte_edges)
         segments, found = self.max_edits + 1, []
-        for surplus, segment, shift in self._shifts():
+        for choice, (surplus, segment, shift) in enumerate(shifts(self.max_edits)):
             line = np.flatnonzero(originals & (ends - starts - surplus >= self.min_chars))
             length = (ends - starts)[line] - surplus
             edges = (starts[line] + shift + n * length // segments for n in (segment, segment + 1))
             low, high = (c + np.searchsorted(characters_before, c, "right") for c in edges)
             substrings = arrays.hash_spans(data, low, high - low)
             keys = arrays.combine(substrings, length * segments + segment)
-            found.append((keys, np.full(len(line), surplus == shift == 0), line, length))
+            indexed = np.full(len(line), surplus == shift == 0)
+            found.append((keys, indexed, line, length, np.full(len(line), choice, np.int32)))
         return _Probes(*map(np.concatenate, zip(*found)))
 
-    def _shifts(self) -> Iterator[tuple[int, int, int]]:
-        """Where a line can hold a segment of one that is shorter by ``surplus``.
-
-        Some intact segment has no more edits before it than segments, and likewise after it.
-        """
-        for surplus in range(self.max_edits + 1):
-            for before in range(self.max_edits + 1):
-                after = self.max_edits - before
-                for shift in range(max(-before, surplus - after), min(before, surplus + after) + 1):
-                    yield surplus, before, shift
-
 
 def _parities(texts: list[str]) -> np.ndarray:
     """For characters and for pairs of them, in 64 classes, whether each text has an odd number."""

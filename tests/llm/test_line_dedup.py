@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from chatsieve.llm import line_dedup, segments
 from chatsieve.llm.edit_distance import within_edits
 from chatsieve.llm.line_dedup import remove_repeated_lines
+from chatsieve.llm.parcels import BLOCK_BYTES_SETTING, map_tiles
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, prose
 from tests.support import settings
@@ -37,6 +39,39 @@ def test_a_family_of_lines_that_fills_many_tiles(spark, small_blocks, edits):
         assert cleaned(spark, texts, edits, 8) == expected
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_dividing_crowded_segments_loses_no_match(spark, monkeypatch, edits):
+    chance = random.Random(edits)
+
+    def field():
+        return "".join(chance.choices("ab語😀", k=chance.randint(2, 4)))
+
+    lines = [f"sent by {field()} on aaaaaa {field()} ago" for _ in range(200)]
+    lines += [edited(chance, line, chance.randint(1, 3), "ab語😀") for line in lines[:100]]
+    texts = {n: "\n".join(lines[n::70]) for n in range(70)}
+    monkeypatch.setattr(segments, "_MOST_SLICES", 1)
+    with settings(spark, {BLOCK_BYTES_SETTING: "20000"}):
+        found = cleaned(spark, texts, edits, 8)
+    assert found == brute_force.without_repeated_lines(texts, edits, 8)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    chance, pairs = random.Random(0), []
+
+    def counting(tiles, *arguments):
+        sizes = tiles.selectExpr("tile", "int(indexed) a", "int(probes) b").groupBy("tile").sum()
+        pairs.extend(indexed * probes for _, indexed, probes in sizes.collect())
+        return map_tiles(tiles, *arguments)
+
+    template = "Your order {:018x} has left our warehouse and will arrive within three working days"
+    lines = [template.format(chance.getrandbits(72)) for _ in range(20_000)]
+    texts = {n: "\n".join(lines[n::100]) for n in range(100)}
+    monkeypatch.setattr(line_dedup, "map_tiles", counting)
+    near_copy = lines[7][:14] + "z" + lines[7][15:25] + lines[7][26:]
+    assert cleaned(spark, texts | {100: near_copy}) == texts | {100: ""}
+    assert sum(pairs) < 5 * len(lines)
+
+
 def test_what_goes_and_what_stays(spark):
     texts = {
         1: "Copyright by owner 2024\n\nok\n",

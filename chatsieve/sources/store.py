@@ -16,19 +16,29 @@ from chatsieve.sources.tables import empty_table
 DELETED = "deleted"
 
 _CHANGES = "changes"
+_MERGED = "merged"
 _SNAPSHOT = "snapshot"
 _MOST_LISTED_KEYS = 500
 
 
 class _Part(NamedTuple):
-    """A folder of the store. Parts sort by version, a snapshot after that version's changes."""
+    """A folder of the store. Parts sort by version, and a version's own changes come first.
+
+    Merged changes stand for all commits ``after`` a version, and a snapshot for all there were.
+    """
 
     version: int
     kind: str
+    after: int | None = None
+
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        kind, version, *after = name.split("-")
+        return cls(int(version), kind, *map(int, after))
 
     @property
     def name(self) -> str:
-        return f"{self.kind}-{self.version}"
+        return f"{self.kind}-{self.version}" + ("" if self.after is None else f"-{self.after}")
 
 
 class Store:
@@ -41,9 +51,10 @@ class Store:
     The newest row of a key wins, and one with ``deleted`` set removes the key. With ``combine``,
     an aggregate such as ``F.min``, the values of all commits are combined instead.
 
-    After ``snapshot_every`` commits the whole state is written once, so that a read opens a
-    bounded number of folders. Folders that a snapshot replaced are removed one snapshot later,
-    and only if this object wrote them and ``keep_from`` does not need them.
+    A read opens at most ``snapshot_every`` folders. Beyond that the newest are merged into one, and
+    an older one joins them only once they are half its size. So small commits do not rewrite a
+    large state. Replaced folders are removed one merge later, and only if this object wrote them
+    and ``keep_from`` does not need them.
     """
 
     def __init__(
@@ -90,8 +101,7 @@ class Store:
         parts = self._parts(version)
         if not parts:
             return empty_table(self._spark, self._schema)
-        stored_schema = f"{self._schema}, {DELETED} boolean, version bigint"
-        rows = self._spark.read.schema(stored_schema).parquet(*map(self._folder, parts))
+        rows = self._scan(parts)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
@@ -112,12 +122,16 @@ class Store:
             return
         self._mark(part)
         if len(self._parts()) > self._snapshot_every:
-            self._take_snapshot(version)
+            self._compact(version)
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply ``changes`` as the next version."""
         self.commit(self.latest_version() + 1, changes)
 
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        stored_schema = f"{self._schema}, {DELETED} boolean, version bigint"
+        return self._spark.read.schema(stored_schema).parquet(*map(self._folder, parts))
+
     def _merge(self, rows: DataFrame, base_version: int) -> DataFrame:
         if self._combine is not None:
             combined = (self._combine(name).alias(name) for name in self._values)
@@ -133,11 +147,16 @@ class Store:
 
     def _parts(self, version: int | None = None) -> list[_Part]:
         """What makes up ``version``: the last snapshot, if any, and the changes after it."""
-        markers = (name.split("-") for name in Location(self._spark, self._markers).names())
-        parts = sorted(_Part(int(number), kind) for kind, number in markers)
-        parts = [part for part in parts if version is None or part.version <= version]
-        start = max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
-        return parts[start:]
+        parts: list[_Part] = []
+        for part in sorted(map(_Part.named, Location(self._spark, self._markers).names())):
+            if version is not None and part.version > version:
+                break
+            if part.kind == _SNAPSHOT:
+                parts = []
+            elif part.kind == _MERGED:
+                parts = [earlier for earlier in parts if earlier.version <= part.after]
+            parts.append(part)
+        return parts
 
     def _write(self, part: _Part, rows: DataFrame) -> int:
         """Write a part, which nobody sees yet, and return its number of rows."""
@@ -153,15 +172,24 @@ class Store:
         Location(self._spark, f"{self._markers}/{part.name}").touch()
         self._written.append(part)
 
-    def _take_snapshot(self, version: int) -> None:
-        snapshot = _Part(version, _SNAPSHOT)
-        self._write(snapshot, self.read().orderBy(*self._keys))
-        self._mark(snapshot)
+    def _compact(self, version: int) -> None:
+        parts = self._parts()
+        sizes = [Location(self._spark, self._folder(part)).size() for part in parts]
+        kept = max(len(parts) - 2, 0)
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        if kept:
+            part = _Part(version, _MERGED, after=parts[kept - 1].version)
+            rows = self._merge(self._scan(parts[kept:]), base_version=parts[kept].version)
+        else:
+            part, rows = _Part(version, _SNAPSHOT), self.read()
+        self._write(part, rows.orderBy(*self._keys))
+        self._mark(part)
         # A retry of the batch that committed this version starts from the version before it.
         oldest = version - 1 if self.keep_from is None else min(version - 1, self.keep_from)
         needed = self._parts(oldest)
-        while needed and self._written[0] < needed[0]:
-            replaced = self._written.pop(0)
+        for replaced in [p for p in self._written if p.version <= oldest and p not in needed]:
+            self._written.remove(replaced)
             Location(self._spark, f"{self._markers}/{replaced.name}").remove()
             Location(self._spark, self._folder(replaced)).remove()
 

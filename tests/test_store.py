@@ -83,6 +83,22 @@ def test_snapshots_keep_the_state_and_the_folder_small(
     }
 
 
+@pytest.mark.parametrize("combine", [None, F.max])
+def test_small_commits_do_not_rewrite_a_large_state(spark, open_store, changes, tmp_path, combine):
+    open_store().commit(0, spark.range(50_000).selectExpr("concat('k', id) key", "-id n"))
+    for versions in (range(1, 4), range(4, 8)):
+        store = open_store(combine=combine, snapshot_every=3)
+        for version in versions:
+            deletion = {"k2": None} if version == 2 and not combine else {}
+            store.commit(version, changes(k1=version, **deletion))
+    wanted = changes(k1=0, k2=0, k3=0).select("key")
+    others = {"k2": -2, "k3": -3} if combine else {"k3": -3}
+    assert state(open_store(combine=combine), None, wanted) == {"k1": 7, **others}
+    assert state(store, 6, wanted) == {"k1": 6, **others}
+    assert not list(tmp_path.glob("snapshot-*"))
+    assert spark.read.parquet(f"{tmp_path}/merged-7-0").count() <= 2
+
+
 def test_a_version_in_use_elsewhere_is_kept(open_store, changes):
     store = open_store(snapshot_every=2)
     store.keep_from = 1

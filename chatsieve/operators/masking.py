@@ -5,6 +5,7 @@ Masked text always loses its trailing spaces; everything else in it stays as it
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -101,14 +102,25 @@ def _mask_in_place(messages: DataFrame, words: Rules, only: Column) -> DataFrame
     shared = words.table.arrow_broadcast
     mask = MASK
 
+    def banned_since(folded: pa.Array) -> pa.Array:
+        """A dictionary much larger than the batch is first narrowed by a binary search."""
+        rules = shared.value
+        if len(rules) > len(folded) * len(rules).bit_length():
+            listed, wanted = rules["word"].chunk(0), folded.cast(rules["word"].type)
+            rows = np.zeros(len(folded), np.int64)
+            for bit in reversed(range(len(rules).bit_length())):
+                further = np.minimum(rows + (1 << bit), len(rules) - 1)
+                rows = np.where(pc.less_equal(listed.take(further), wanted), further, rows)
+            rules = rules.take(rows)
+        present = rules.filter(pc.is_in(rules["word"], folded))
+        return present["since"].combine_chunks().take(pc.index_in(folded, present["word"]))
+
     @F.arrow_udf("text string, hits int")
     def mask_texts(texts: pa.Array, ticks: pa.Array) -> pa.Array:
         parts = pc.split_pattern(texts.fill_null(""), " ")
         # Each distinct spelling in the batch is folded and looked up once.
         spellings = parts.values.dictionary_encode()
-        folded = pc.utf8_lower(pc.utf8_upper(spellings.dictionary))
-        present = shared.value.filter(pc.is_in(shared.value["word"], folded))
-        since = present["since"].combine_chunks().take(pc.index_in(folded, present["word"]))
+        since = banned_since(pc.utf8_lower(pc.utf8_upper(spellings.dictionary)))
         now = ticks.take(parts.value_parent_indices())
         is_hit = pc.less(since.take(spellings.indices), now).fill_null(False)
 

@@ -74,10 +74,11 @@ class Lookup:
 
     @cached_property
     def arrow_broadcast(self) -> Broadcast:
-        """The rows as an Arrow table on every executor, for a table that fits a broadcast."""
+        """The rows as a sorted Arrow table on every executor, for a table that fits a broadcast."""
         if not self.fits_broadcast:
             raise ValueError(f"A table of {self.bytes} bytes is too large to broadcast")
-        return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
+        table = self.rows.toArrow().sort_by([(name, "ascending") for name in self.rows.columns])
+        return self.rows.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
 
 def lookup_join(

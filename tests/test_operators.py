@@ -12,7 +12,7 @@ from chatsieve.operators.block_lists import list_history
 from chatsieve.operators.blocking import flag_blocked
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import moderate_messages
-from chatsieve.operators.policy import Clock, block_rules, word_rules
+from chatsieve.operators.policy import Clock, Rules, block_rules, word_rules
 from chatsieve.operators.word_flags import latest_flags
 from tests import brute_force, support
 from tests.support import START, assert_same_rows, at, ban, block, frame, message, rows_of
@@ -162,3 +162,11 @@ def test_outcomes_by_timestamp_with_updates_winning_ties(spark, either_join):
         ("delivered", None, "***", 1),
         ("delivered", None, "spam", 0),
     ]
+
+
+def test_a_few_texts_against_a_large_dictionary(spark):
+    words = spark.range(100_000).selectExpr("concat(if(id % 2 = 0, 'w', 'я'), id) word", "0L since")
+    texts = [(1, "W0 w1 Я1 w99998 я99999 я999990 a  😀"), (2, None)]
+    messages = spark.createDataFrame(texts, "seq bigint, content string")
+    masked = mask_words(messages, Rules.of(words, Clock.ARRIVAL)).drop("content")
+    assert sorted(rows_of(masked)) == [(1, "*** w1 *** *** *** я999990 a  😀", 4), (2, None, 0)]

@@ -7,13 +7,18 @@ sees the items of one address at a time.
 
 Blocks have a bounded size and the number of buckets follows the measured size of the corpus, so a
 task's memory does not grow with it. A block sends each key once, so a hot key does not either.
+
+With very many buckets a block would have only an item or two for each. Items then change parcels at
+a *relay*, which serves one group of senders and one range of buckets and holds as much as a bucket
+does. Of n blocks each then makes about the square root of n parcels, and so does each relay.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
-from math import ceil
+from dataclasses import dataclass, field, replace
+from functools import partial
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chatsieve.llm.arrays import bytes_of, offsets_of, portions, run_starts, strings_of
+from chatsieve.llm.arrays import bytes_of, mix, offsets_of, portions, run_starts, strings_of
 from chatsieve.llm.buckets import read_bucketed, write_bucketed
 from chatsieve.plans.lookups import shuffle_width
 from chatsieve.plans.scratch import fresh_dir
@@ -36,6 +41,8 @@ PORTION_BYTES = 256 * 1024
 
 _ROW_BYTES = 64
 _MOST_SPLITS = 4
+# Beyond this, a parcel of a default block would stand for less than a kilobyte of its text.
+_MOST_BLOCKS_WITHOUT_RELAYS = 8192
 _PARCELS = "address bigint, sender bigint, items bigint, parcel binary"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -133,11 +140,16 @@ class Parcels:
     Each method calls its function once for every address that has parcels here. The function gets
     their items as one record, in the order of the senders, and then one such record for each of
     the ``given`` parcels at the same address.
+
+    What these parcels send goes through relays that serve ``fanout`` addresses each, unless that
+    is 1. If they came that way themselves, ``via`` is what the relays held.
     """
 
     rows: DataFrame
     kind: type
     table: Location | None = field(default=None, kw_only=True)
+    fanout: int = field(default=1, kw_only=True)
+    via: "Parcels | None" = field(default=None, kw_only=True)
 
     @staticmethod
     def from_frame(rows: DataFrame, kind: type) -> "Parcels":
@@ -151,13 +163,20 @@ class Parcels:
 
     def send(self, address: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Send items elsewhere. ``address`` returns their addresses, ascending, and a record."""
+        fanout, sent_kind = self.fanout, kind if self.fanout == 1 else _with_destination(kind)
 
         def step(here, senders, counts, *records):
             addresses, items = address(*records)
+            if fanout > 1:
+                items, group = sent_kind(*items, addresses), int(mix(np.array([here]))[0]) % fanout
+                addresses = addresses // fanout * fanout + group
             starts = run_starts(addresses)
             return _parcel_columns(here, addresses[starts], [*starts, len(addresses)], items)
 
-        return Parcels(self._per_address(step, _PARCELS, given), kind)
+        sent = Parcels(self._per_address(step, _PARCELS, given), sent_kind)
+        if fanout == 1:
+            return sent
+        return replace(sent.send(partial(_forward, kind), kind), fanout=fanout, via=sent)
 
     def reply(self, answer: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Answer each item. A sender gets the answers in the order in which it sent the items."""
@@ -165,7 +184,10 @@ class Parcels:
         def step(here, senders, counts, *records):
             return _parcel_columns(here, senders, offsets_of(counts), answer(*records))
 
-        return Parcels(self._per_address(step, _PARCELS, given), kind)
+        answers = Parcels(self._per_address(step, _PARCELS, given), kind)
+        if self.via is not None:
+            answers = self.via.reply(_in_order_of_arrival, kind, answers)
+        return replace(answers, fanout=self.fanout)
 
     def reduce(self, merge: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Replace all that an address holds by the one record that ``merge`` returns; store it."""
@@ -174,7 +196,7 @@ class Parcels:
             merged = merge(*records)
             return _parcel_columns(here, [here], [0, max(map(len, merged))], merged)
 
-        return _store(self._per_address(step, _PARCELS, given), kind)
+        return replace(_store(self._per_address(step, _PARCELS, given), kind), fanout=self.fanout)
 
     def to_frame(self, columns: Callable, schema: str, *given: "Parcels") -> DataFrame:
         """Return to plain rows, which ``columns`` makes. The schema may also have ``address``."""
@@ -188,11 +210,14 @@ class Parcels:
     def stored(self) -> "Parcels":
         """Compute the parcels once, into a table that later steps read without a shuffle."""
         gathered = self.rows.repartition(shuffle_width(self.rows.sparkSession), "address")
-        return _store(gathered, self.kind)
+        via = self.via and self.via.stored()
+        return replace(_store(gathered, self.kind), fanout=self.fanout, via=via)
 
     def discard(self) -> None:
         """Remove the table that ``reduce`` or ``stored`` made, once nothing will read it again."""
         self.table.remove()
+        if self.via is not None:
+            self.via.discard()
 
     def _per_address(self, step: Callable, schema: str, given: Sequence["Parcels"]) -> DataFrame:
         kind, given_kinds = self.kind, [parcels.kind for parcels in given]
@@ -244,7 +269,9 @@ class Blocks(Parcels):
         packed = texts.mapInArrow(run, "items bigint, parcel binary, fill double")
         table = _store(packed.withColumn("address", F.monotonically_increasing_id()), kind).rows
         rows = table.select("address", F.col("address").alias("sender"), "items", "parcel")
-        return cls(rows, kind, *table.groupBy().sum("items", "fill").fillna(0).first())
+        documents, fill = table.groupBy().sum("items", "fill").fillna(0).first()
+        fanout = ceil(sqrt(fill)) if fill > _MOST_BLOCKS_WITHOUT_RELAYS else 1
+        return cls(rows, kind, documents, fill, fanout=fanout)
 
     def buckets(self, per_block: float = 1.0) -> int:
         """A number of buckets that follows the size of the corpus.
@@ -255,6 +282,20 @@ class Blocks(Parcels):
         return ceil(max(needed, min(_MOST_SPLITS * needed, tasks), 1))
 
 
+def _with_destination(kind: type) -> type:
+    return NamedTuple("Relayed", [*kind.__annotations__.items(), ("destination", np.int64)])
+
+
+def _forward(kind: type, held: tuple) -> tuple[np.ndarray, tuple]:
+    """A relay's items by destination. Those of one sender stay together and in their order."""
+    order = np.argsort(held.destination, kind="stable")
+    return held.destination[order], take(kind(*held[:-1]), order)
+
+
+def _in_order_of_arrival(held: tuple, answers: tuple) -> tuple:
+    return take(answers, np.argsort(np.argsort(held.destination, kind="stable")))
+
+
 def _store(rows: DataFrame, kind: type) -> Parcels:
     """Write parcels to the shared folder, bucketed by address, and read them back."""
     spark = rows.sparkSession

@@ -62,12 +62,18 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write a new folder with a Parquet file of ``slot`` and ``document`` for each shard."""
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, folder: str, rows_per_file: int = 100_000
+) -> None:
+    """Write a new folder of ``slot`` and ``document``, as Parquet files under ``shard=S/part=P``.
+
+    Each part is one file of consecutive slots, in order, so no task has to write a whole shard.
+    """
     rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("document"))
     placed = rows.join(assignment.select("doc_id", "shard", "slot"), "doc_id").drop("doc_id")
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+    parts = placed.withColumn("part", F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    in_order.write.partitionBy("shard", "part").parquet(folder)
 
 
 def _with_turns(points: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def test_odd_texts_are_placed_as_by_walking_the_ring(spark, texts, tmp_path):
     assignment = assign_shards(docs, 7, virtual_nodes=4)
     assert {doc_id: tuple(row) for doc_id, row in by_id(assignment).items()} == expected
 
-    write_shards(docs, assignment, f"{tmp_path}/shards")
+    write_shards(docs, assignment, f"{tmp_path}/shards", rows_per_file=load[3] // 2 + 1)
+    assert len(list(tmp_path.glob("shards/shard=3/part=*/*.parquet"))) == 2
     written = pq.read_table(f"{tmp_path}/shards/shard=3")["document"].to_pylist()
     assert [row["doc_id"] for row in written] == [n for n, row in expected.items() if row[3] == 3]
 

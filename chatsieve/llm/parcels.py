@@ -273,6 +273,26 @@ class Blocks(Parcels):
         fanout = ceil(sqrt(fill)) if fill > _MOST_BLOCKS_WITHOUT_RELAYS else 1
         return cls(rows, kind, documents, fill, fanout=fanout)
 
+    @classmethod
+    def dealt(cls, texts: DataFrame, joined: int = 1) -> "Blocks":
+        """Blocks of ``Texts`` that are the same however the rows are partitioned or ordered.
+
+        One shuffle deals the documents by a hash of their id to addresses from 0, each of which
+        gets about as much as ``joined`` blocks hold, or less.
+        """
+
+        def run(key, table):
+            columns = dict(zip(table.column_names, table.sort_by("doc_id").columns))
+            doc_id, text = columns.pop("doc_id").to_numpy(), columns.pop("text").combine_chunks()
+            here, parcel = [key[0].as_py()], [_pack(Texts.of(doc_id, text, **columns))]
+            return pa.table(dict(address=here, sender=here, items=[len(table)], parcel=parcel))
+
+        size = F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))
+        documents, fill = texts.agg(F.count("*"), size / block_bytes(texts.sparkSession)).first()
+        address = F.pmod(F.xxhash64("doc_id"), F.lit(max(ceil(fill / joined), 1)))
+        packed = texts.withColumn("address", address).groupBy("address").applyInArrow(run, _PARCELS)
+        return cls(_store(packed, Texts).rows, Texts, documents, fill)
+
     def buckets(self, per_block: float = 1.0) -> int:
         """A number of buckets that follows the size of the corpus.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
 from chatsieve.llm.corpus import labels_of, unicode_texts_of
-from chatsieve.llm.parcels import PORTION_BYTES, Blocks, Columns, map_texts
+from chatsieve.llm.parcels import PORTION_BYTES, Blocks, Columns, Texts, map_texts
 from chatsieve.plans.lookups import Lookup
 
 HASH_BITS = 23
@@ -85,7 +85,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     A null label is no label, and of conflicting ones toxic wins. Without any, all scores are 0.5.
     """
     known = Lookup.of(labels_of(labels, "toxic"))
-    blocks = Blocks.of(unicode_texts_of(docs).join(known.join_side, "doc_id"), _examples, _Examples)
+    blocks = Blocks.dealt(unicode_texts_of(docs).join(known.join_side, "doc_id"))
     features, z, n = np.empty(0, np.int64), np.empty(0), np.empty(0)
     for _ in range(ftrl.mixing_steps):
         state = docs.sparkSession.sparkContext.broadcast((features, z, n))
@@ -104,7 +104,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each shape, all its features in some texts, and the text that each one is in."""
-    data, offsets = arrays.bytes_of(pc.utf8_lower(texts))
+    data, offsets = arrays.bytes_of(pc.utf8_lower(texts.cast(pa.large_string())))
     words = arrays.word_spans(data, offsets, _SEPARATORS)
     owners, hashes = words.owners, arrays.hash_spans(data, words.starts, words.lengths)
     for shape in _SHAPES:
@@ -113,8 +113,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield features + ((len(shape) > 1) << HASH_BITS), owners[first]
 
 
-def _examples(doc_id: np.ndarray, text: pa.Array, label: pa.Array) -> _Examples:
-    """A block's features. One that only a single document of the block has is not included."""
+def _examples(text: pa.Array, label: pa.Array) -> _Examples:
+    """All features of a block's documents."""
     found = [INTERCEPT << 32 | np.arange(len(text))]
     for rows in arrays.portions(arrays.bytes_of(text)[1], PORTION_BYTES):
         for features, owners in _features(text[rows]):
@@ -123,17 +123,15 @@ def _examples(doc_id: np.ndarray, text: pa.Array, label: pa.Array) -> _Examples:
     found.clear()
     pairs.sort()
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
-    features = (pairs >> 32).astype(np.int32)
-    again = features[1:] == features[:-1]
-    pairs = pairs[np.append(again, False) | np.append(False, again) | (features == INTERCEPT)]
     features, indices = np.unique(pairs >> 32, return_inverse=True)
     owners = pairs & 0xFFFFFFFF
     by_document = np.sort(owners << 32 | indices) & 0xFFFFFFFF
     return _Examples(np.asarray(label), np.bincount(owners), by_document, features)
 
 
-def _learn(ftrl: Ftrl, state: Broadcast, block: _Examples) -> Columns:
+def _learn(ftrl: Ftrl, state: Broadcast, texts: Texts) -> Columns:
     """How a block changes the state of its promising features, weighted by its documents."""
+    block = _examples(texts.text, texts.other_columns()["label"])
     known, known_z, known_n = state.value
     z, n = np.zeros(len(block.features)), np.zeros(len(block.features))
     _, here, there = np.intersect1d(block.features, known, assume_unique=True, return_indices=True)

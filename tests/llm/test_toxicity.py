@@ -2,7 +2,9 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from chatsieve.llm.corpus import fold_of, read_documents, read_labels
 from chatsieve.llm.queries import toxicity_scores
 from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
@@ -44,3 +46,17 @@ def test_query_on_held_out_labels(spark, data_root):
     pairs = [(rows[doc_id].predicted, toxic[doc_id]) for doc_id in toxic if rows[doc_id].held_out]
     caught, missed, accused = (pairs.count(pair) for pair in [(1, 1), (0, 1), (1, 0)])
     assert caught / (caught + missed) > 0.75 and caught / (caught + accused) > 0.9
+
+
+def test_recall_of_each_language_does_not_depend_on_partitions(spark, data_root):
+    data_dir, held_out = str(data_root / "sf0.1"), fold_of(5) == 0
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    toxic = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id", "semi")
+    recalls, weights = [], []
+    for partitions in (1, 32):
+        model = train_toxicity(docs.repartition(partitions), labels.where(~held_out))
+        scored = model.score(toxic).join(toxic, "doc_id")
+        recalls.append(dict(scored.groupBy("lang").avg("predicted").collect()))
+        weights.append(dict(zip(model.features, model.weights)))
+    assert recalls[0] == recalls[1] and min(recalls[1].values()) >= 0.5, str(recalls)
+    assert weights[0] == weights[1]

@@ -2,21 +2,24 @@
 
 Features are hashed words, word n-grams and skip-grams. Each has its own learning rate, and the L1
 penalty holds most weights at exactly zero, so the model is small. Training covers all labelled
-documents by iterative parameter mixing: every block continues from the shared state on its own
-documents, and Spark averages the changes.
+documents and all their features by iterative parameter mixing: every block continues from the
+shared state on its own documents. The blocks' evidence is then summed and their weights averaged.
+Evidence too weak for a weight stays in the state, whose size the hash space bounds.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil, tanh
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
@@ -28,7 +31,9 @@ HASH_BITS = 23
 # Words have the lower half of the features to themselves, safe from the far more numerous phrases.
 INTERCEPT = 2 << HASH_BITS
 
-_CHANGES = "feature bigint, known boolean, z double, n double"
+# A block reports on each feature that it has, so larger ones send less for each byte of text.
+_JOINED_BLOCKS = 8
+_FETCHES = 8
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 
@@ -45,12 +50,15 @@ class Ftrl:
     passes_per_step: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        shrunk = z - np.clip(z, -self.l1, self.l1)
-        return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+        return (self.absorbed(z) - z) / self.inertia(n)
 
-    def is_promising(self, z: np.ndarray | Column) -> np.ndarray | Column:
-        """Whether a feature has a weight, or enough evidence for one that it is worth sharing."""
-        return (z < -self.l1 / 4) | (z > self.l1 / 4)
+    def absorbed(self, z: np.ndarray) -> np.ndarray:
+        """The part of the evidence ``z`` that the L1 penalty keeps from becoming weight."""
+        return np.minimum(np.maximum(z, -self.l1), self.l1)
+
+    def inertia(self, n: np.ndarray) -> np.ndarray:
+        """How much further evidence moves a weight by one."""
+        return (self.beta + np.sqrt(n)) / self.alpha + self.l2
 
 
 @dataclass(frozen=True)
@@ -70,36 +78,89 @@ class ToxicityModel:
         return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-class _Examples(NamedTuple):
-    """Documents of ``size`` features each, which are indices into the block's own ``features``."""
+@dataclass(frozen=True)
+class _State:
+    """``z + n * 1j`` of every feature, so that one memory access reaches both.
+
+    It lies in compressed ``pages`` of ``width`` features each. An absent page is all zeros.
+    """
+
+    width: int
+    pages: dict[int, bytes]
+
+    def page(self, number: int) -> np.ndarray:
+        if number not in self.pages:
+            return np.zeros(self.width, np.complex64)
+        return np.frombuffer(zstandard.decompress(self.pages[number]), np.complex64)
+
+    def whole(self) -> np.ndarray:
+        values = np.zeros((INTERCEPT // self.width + 1, self.width), np.complex64)
+        for number in self.pages:
+            values[number] = self.page(number)
+        return values.ravel()
+
+    def model(self, ftrl: Ftrl) -> ToxicityModel:
+        features, weights = [np.empty(0, np.int64)], [np.empty(0)]
+        for number in sorted(self.pages):
+            page = self.page(number)
+            slots = np.flatnonzero(np.abs(page.real) > ftrl.l1)
+            features.append(number * self.width + slots)
+            weights.append(ftrl.weights(page.real[slots], page.imag[slots]))
+        return ToxicityModel(np.concatenate(features), np.concatenate(weights))
 
-    label: np.uint8
-    size: np.uint32
-    indices: np.uint32
-    features: np.uint32
+
+class _Changes(NamedTuple):
+    """A block's ``documents`` with a feature, what they add to its state, and its last weight."""
+
+    feature: np.uint32
+    documents: np.uint32
+    absorbed: np.float32
+    n: np.float32
+    weight: np.float32
+
+
+class _Page(NamedTuple):
+    compressed: np.uint8
+
+    def columns(self) -> Columns:
+        return {"page": [self.compressed.tobytes()]}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn ``labels.toxic`` from the texts of all documents that have such a label.
 
     A null label is no label, and of conflicting ones toxic wins. Without any, all scores are 0.5.
+    The model does not depend on how the rows are partitioned.
     """
     known = Lookup.of(labels_of(labels, "toxic"))
-    blocks = Blocks.dealt(unicode_texts_of(docs).join(known.join_side, "doc_id"))
-    features, z, n = np.empty(0, np.int64), np.empty(0), np.empty(0)
-    for _ in range(ftrl.mixing_steps):
-        state = docs.sparkSession.sparkContext.broadcast((features, z, n))
-        changes = blocks.to_frame(partial(_learn, ftrl, state), _CHANGES)
-        means = (F.sum(F.col(name) / blocks.documents).alias(name) for name in "zn")
-        mixed = changes.groupBy("feature", "known").agg(*means)
-        mean = mixed.where(F.col("known") | ftrl.is_promising(F.col("z"))).toArrow()
-        features, slots = np.unique(np.append(features, mean["feature"]), return_inverse=True)
-        z = np.bincount(slots, np.append(z, mean["z"]))
-        n = np.bincount(slots, np.append(n, mean["n"]))
-        shared = ftrl.is_promising(z)
-        features, z, n = features[shared], z[shared], n[shared]
-    weights = ftrl.weights(z, n)
-    return ToxicityModel(features[weights != 0], weights[weights != 0])
+    labelled = unicode_texts_of(docs).join(known.join_side, "doc_id")
+    blocks = Blocks.dealt(labelled, _JOINED_BLOCKS)
+    state = _State(INTERCEPT // blocks.buckets(per_block=2) + 1, {})
+    for seed, wave in enumerate(_waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)):
+        shared = docs.sparkSession.sparkContext.broadcast((state.width, state.pages))
+        due = replace(blocks, rows=blocks.rows.where(F.col("address").between(*wave)))
+        changes = due.send(partial(_learn, ftrl, shared, seed), _Changes)
+        mixed = changes.reduce(partial(_mix, ftrl, shared), _Page)
+        shared.destroy()
+        # New pages replace the old a few at a time, so that the state is never held twice.
+        pages = mixed.to_frame(_Page.columns, "address bigint, page binary")
+        state.pages.update(pages.coalesce(_FETCHES).toLocalIterator())
+        mixed.discard()
+    return state.model(ftrl)
+
+
+def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
+    """The first and the last of the blocks that learn side by side. A step has each block once.
+
+    From an empty state all blocks would make the same early mistakes, and their sum would drown
+    the real evidence. So the first step starts with one block and doubles the number it has seen.
+    """
+    for step in range(steps):
+        first = 0
+        while first < blocks:
+            end = blocks if step else max(2 * first, 1)
+            yield first, end - 1
+            first = end
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,47 +174,77 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield features + ((len(shape) > 1) << HASH_BITS), owners[first]
 
 
-def _examples(text: pa.Array, label: pa.Array) -> _Examples:
-    """All features of a block's documents."""
-    found = [INTERCEPT << 32 | np.arange(len(text))]
-    for rows in arrays.portions(arrays.bytes_of(text)[1], PORTION_BYTES):
-        for features, owners in _features(text[rows]):
-            found.append(features << 32 | owners + rows.start)
-    pairs = np.concatenate(found)
-    found.clear()
-    pairs.sort()
-    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
-    features, indices = np.unique(pairs >> 32, return_inverse=True)
-    owners = pairs & 0xFFFFFFFF
-    by_document = np.sort(owners << 32 | indices) & 0xFFFFFFFF
-    return _Examples(np.asarray(label), np.bincount(owners), by_document, features)
-
-
-def _learn(ftrl: Ftrl, state: Broadcast, texts: Texts) -> Columns:
-    """How a block changes the state of its promising features, weighted by its documents."""
-    block = _examples(texts.text, texts.other_columns()["label"])
-    known, known_z, known_n = state.value
-    z, n = np.zeros(len(block.features)), np.zeros(len(block.features))
-    _, here, there = np.intersect1d(block.features, known, assume_unique=True, return_indices=True)
-    z[here], n[here] = known_z[there], known_n[there]
-    start_z, start_n = z.copy(), n.copy()
-    documents = np.split(block.indices.astype(np.intp), arrays.offsets_of(block.size)[1:-1])
-    shuffle = np.random.default_rng(len(known))
+def _examples(texts: pa.Array) -> Iterator[np.ndarray]:
+    """All distinct features of each text, the intercept among them."""
+    for rows in arrays.portions(arrays.bytes_of(texts)[1], PORTION_BYTES):
+        found = [owners << 32 | features for features, owners in _features(texts[rows])]
+        intercepts = np.arange(rows.stop - rows.start) << 32 | INTERCEPT
+        pairs = arrays.distinct(np.concatenate([*found, intercepts]))
+        yield from np.split(pairs.astype(np.uint32), np.searchsorted(pairs, intercepts[:-1]) + 1)
+
+
+def _learn(ftrl: Ftrl, shared: Broadcast, seed: int, block: Texts) -> tuple[np.ndarray, _Changes]:
+    """How a block changes the state of each of its features, and the pages that they lie on."""
+    start = _State(*shared.value)
+    state = start.whole()
+    features, documents = _descend(ftrl, state, seed, block)
+    changes = _Changes(features, documents, *np.empty((3, len(features)), np.float32))
+    pages = (features // start.width).view(np.int32)
+    bounds = [*arrays.run_starts(pages), len(pages)]
+    for rows in map(slice, bounds, bounds[1:]):
+        old = start.page(pages[rows.start])[features[rows] % start.width]
+        new = state[features[rows]]
+        changes.absorbed[rows] = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
+        changes.n[rows] = new.imag - old.imag
+        changes.weight[rows] = ftrl.weights(new.real, new.imag)
+    return pages, changes
+
+
+def _descend(
+    ftrl: Ftrl, state: np.ndarray, seed: int, block: Texts
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train ``state`` in place. Return the block's features, and how many documents have each."""
+    examples, labels = list(_examples(block.text)), block.other_columns()["label"].to_pylist()
+    shuffle = np.random.default_rng(seed)
     for _ in range(ftrl.passes_per_step):
-        for row in shuffle.permutation(len(documents)):
-            own = documents[row]
-            own_z, own_n = z[own], n[own]
-            weights = ftrl.weights(own_z, own_n)
-            gradient = _sigmoid(weights.sum()) - block.label[row]
-            n[own] = grown = own_n + gradient**2
-            z[own] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / ftrl.alpha * weights
-    shared = ftrl.is_promising(z) | (start_n > 0)
-    return {
-        "feature": block.features[shared],
-        "known": start_n[shared] > 0,
-        "z": (z - start_z)[shared] * len(documents),
-        "n": (n - start_n)[shared] * len(documents),
-    }
+        for row in shuffle.permutation(len(examples)):
+            features = examples[row].astype(np.intp)
+            own = state.take(features)
+            weighted = (np.abs(own.real) > ftrl.l1).nonzero()[0]
+            z, n = own.real[weighted], own.imag[weighted]
+            weights = ftrl.weights(z, n)
+            gradient = 0.5 + 0.5 * tanh(weights.sum() / 2) - labels[row]
+            own.real[weighted] = z - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.alpha * weights
+            own += complex(gradient, gradient**2)
+            state[features] = own
+    documents = np.zeros(len(state), np.uint32)
+    while examples:
+        np.add.at(documents, examples.pop(), np.uint32(1))
+    features = np.flatnonzero(documents).astype(np.uint32)
+    return features, documents[features]
+
+
+def _mix(ftrl: Ftrl, shared: Broadcast, changes: _Changes) -> _Page:
+    """A page of the state after the changes of all blocks. Those of a single one stay as they are.
+
+    Each block has moved its weights to mend the same errors, so a sum of these moves would diverge
+    and they are averaged. What the penalty absorbed has moved nothing yet and is summed. One
+    proximal step from the mean weight then applies that sum. It cannot overshoot along a feature,
+    as the logistic loss curves by at most a quarter for each document.
+    """
+    start = _State(*shared.value)
+    page = start.page(int(changes.feature[0]) // start.width).copy()
+    slots = (changes.feature % start.width).astype(np.intp)
+    holders = np.bincount(slots)
+    held = np.flatnonzero(holders)
+    documents, absorbed, n, weights = (np.bincount(slots, each)[held] for each in changes[1:])
+    n += page.imag[held]
+    inertia = ftrl.inertia(n)
+    damped = inertia + documents / 4
+    z = page.real[held] + absorbed - damped * weights / holders[held]
+    absorbed = ftrl.absorbed(z)
+    page.real[held], page.imag[held] = absorbed + (z - absorbed) * inertia / damped, n
+    return _Page(np.frombuffer(zstandard.compress(page.tobytes(), 1), np.uint8))
 
 
 def _score(model: Broadcast, texts: pa.Array) -> Columns:

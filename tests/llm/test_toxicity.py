@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels
+from chatsieve.llm.parcels import BLOCK_BYTES_SETTING
 from chatsieve.llm.queries import toxicity_scores
 from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
+from tests.support import settings
 
 LABELS = "doc_id bigint, toxic int"
 QUICK = Ftrl(mixing_steps=1)
@@ -60,3 +62,28 @@ def test_recall_of_each_language_does_not_depend_on_partitions(spark, data_root)
         weights.append(dict(zip(model.features, model.weights)))
     assert recalls[0] == recalls[1] and min(recalls[1].values()) >= 0.5, str(recalls)
     assert weights[0] == weights[1]
+
+
+def _with_rare_insult(spark, is_rare):
+    """Learn from 2,000 documents in 50 partitions and many blocks; score three unseen texts."""
+    chance = random.Random(0)
+    # Made-up text: "grelk" is a common insult, and "snorv" one that few documents have.
+    insults = ["snorv" if is_rare(n) else "grelk" if n % 8 == 1 else "" for n in range(2000)]
+    rows = [(n, f"{prose(chance, 6)} {word}", int(bool(word))) for n, word in enumerate(insults)]
+    schema = "doc_id bigint, text string, toxic int"
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 50), schema).localCheckpoint()
+    with settings(spark, {BLOCK_BYTES_SETTING: "3000"}):
+        model = train_toxicity(docs, docs)
+    unseen = {n: f"{word} {prose(chance, 6)}" for n, word in enumerate(["", "grelk", "snorv"])}
+    scores = by_id(model.score(frame(spark, unseen)))
+    return [scores[n].score for n in unseen]
+
+
+def test_an_insult_in_one_of_fifty_partitions_is_learned(spark):
+    clean, common, rare = _with_rare_insult(spark, lambda n: n < 40 and n % 2 == 0)
+    assert clean < 0.5 < min(common, rare), (clean, common, rare)
+
+
+def test_an_insult_that_each_partition_has_once_is_learned(spark):
+    clean, common, rare = _with_rare_insult(spark, lambda n: n % 40 == 0)
+    assert clean < 0.5 < min(common, rare), (clean, common, rare)

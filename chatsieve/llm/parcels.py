@@ -13,7 +13,7 @@ a *relay*, which serves one group of senders and one range of buckets and holds
 does. Of n blocks each then makes about the square root of n parcels, and so does each relay.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -178,6 +178,25 @@ class Parcels:
             return sent
         return replace(sent.send(partial(_forward, kind), kind), fanout=fanout, via=sent)
 
+    def send_gradually(self, address: Callable, kind: type) -> "Parcels":
+        """Like ``send``, without relays, where an address holds too much to unpack at once.
+
+        ``address`` iterates over one record for each parcel, in any order. It yields pairs of an
+        address and the record for it, and each pair leaves the task before the next is made.
+        """
+        own_kind, schema = self.kind, to_arrow_schema(StructType.fromDDL(_PARCELS))
+
+        def run(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            pa.default_memory_pool().release_unused()
+            records = (_unpack([each], own_kind) for batch in batches for each in batch["parcel"])
+            for there, items in address(records):
+                columns = _parcel_columns(key[0].as_py(), [there], [0, len(items[0])], items)
+                yield pa.record_batch(columns, schema)
+
+        return Parcels(self.rows.groupBy("address").applyInArrow(run, _PARCELS), kind)
+
     def reply(self, answer: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Answer each item. A sender gets the answers in the order in which it sent the items."""
 
@@ -278,19 +297,24 @@ class Blocks(Parcels):
         """Blocks of ``Texts`` that are the same however the rows are partitioned or ordered.
 
         One shuffle deals the documents by a hash of their id to addresses from 0, each of which
-        gets about as much as ``joined`` blocks hold, or less.
+        gets about as much as ``joined`` blocks hold, or less. They lie there in small parcels of
+        ascending ids, whose ranges do not overlap, to be read by ``send_gradually``.
         """
 
-        def run(key, table):
-            columns = dict(zip(table.column_names, table.sort_by("doc_id").columns))
-            doc_id, text = columns.pop("doc_id").to_numpy(), columns.pop("text").combine_chunks()
-            here, parcel = [key[0].as_py()], [_pack(Texts.of(doc_id, text, **columns))]
-            return pa.table(dict(address=here, sender=here, items=[len(table)], parcel=parcel))
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in _portions_by_address(batches):
+                columns = dict(zip(portion.column_names, portion.columns))
+                here, doc_id = columns.pop("address")[:1], columns.pop("doc_id").to_numpy()
+                parcel = _pack(Texts.of(doc_id, **columns))
+                yield pa.record_batch(
+                    dict(address=here, sender=here, items=[len(portion)], parcel=[parcel])
+                )
 
         size = F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))
         documents, fill = texts.agg(F.count("*"), size / block_bytes(texts.sparkSession)).first()
         address = F.pmod(F.xxhash64("doc_id"), F.lit(max(ceil(fill / joined), 1)))
-        packed = texts.withColumn("address", address).groupBy("address").applyInArrow(run, _PARCELS)
+        spread = texts.withColumn("address", address).repartition("address")
+        packed = spread.sortWithinPartitions("address", "doc_id").mapInArrow(run, _PARCELS)
         return cls(_store(packed, Texts).rows, Texts, documents, fill)
 
     def buckets(self, per_block: float = 1.0) -> int:
@@ -347,6 +371,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
         yield pa.concat_batches(waiting), held / size
 
 
+def _portions_by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in portions of text that each have a single ``address``."""
+    for batch in batches:
+        starts = run_starts(batch["address"].to_numpy())
+        for rows in map(slice, starts, [*starts[1:], len(batch)]):
+            own = batch[rows]
+            yield from (own[part] for part in portions(_sizes(own["text"]), PORTION_BYTES))
+
+
 def _tile_numbers(batch: pa.RecordBatch) -> np.ndarray:
     parts = np.stack([part.to_numpy() for part in batch["tile"].flatten()])
     return offsets_of((parts[:, 1:] != parts[:, :-1]).any(axis=0))
@@ -394,7 +427,7 @@ def _planes(numbers: np.ndarray, element: type) -> list[np.ndarray]:
     return [shape, unsigned.reshape(-1, 1).view(np.uint8).T[:used].ravel()]
 
 
-def _unpack(parcels: pa.ChunkedArray, kind: type) -> tuple:
+def _unpack(parcels: Iterable[pa.BinaryScalar], kind: type) -> tuple:
     """The items of several parcels as one record."""
     streams = [pa.BufferReader(zstandard.decompress(parcel.as_buffer())) for parcel in parcels]
 

@@ -10,6 +10,7 @@ Evidence too weak for a weight stays in the state, whose size the hash space bou
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from math import ceil, tanh
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
@@ -33,7 +34,8 @@ INTERCEPT = 2 << HASH_BITS
 
 # A block reports on each feature that it has, so larger ones send less for each byte of text.
 _JOINED_BLOCKS = 8
-_FETCHES = 8
+_FETCHES = 16
+_LONG_GAP = 0xFFFF
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 
@@ -82,31 +84,52 @@ class ToxicityModel:
 class _State:
     """``z + n * 1j`` of every feature, so that one memory access reaches both.
 
-    It lies in compressed ``pages`` of ``width`` features each. An absent page is all zeros.
+    It lies in compressed ``pages`` of ``width`` features each, a few of them to a broadcast. An
+    absent page is all zeros.
     """
 
     width: int
-    pages: dict[int, bytes]
+    pages: dict[int, Broadcast]
+
+    @property
+    def page_count(self) -> int:
+        return INTERCEPT // self.width + 1
 
     def page(self, number: int) -> np.ndarray:
         if number not in self.pages:
             return np.zeros(self.width, np.complex64)
-        return np.frombuffer(zstandard.decompress(self.pages[number]), np.complex64)
+        return np.frombuffer(zstandard.decompress(self.pages[number].value[number]), np.complex64)
 
     def whole(self) -> np.ndarray:
-        values = np.zeros((INTERCEPT // self.width + 1, self.width), np.complex64)
+        values = np.zeros((self.page_count, self.width), np.complex64)
         for number in self.pages:
             values[number] = self.page(number)
         return values.ravel()
 
-    def model(self, ftrl: Ftrl) -> ToxicityModel:
-        features, weights = [np.empty(0, np.int64)], [np.empty(0)]
-        for number in sorted(self.pages):
-            page = self.page(number)
-            slots = np.flatnonzero(np.abs(page.real) > ftrl.l1)
-            features.append(number * self.width + slots)
-            weights.append(ftrl.weights(page.real[slots], page.imag[slots]))
-        return ToxicityModel(np.concatenate(features), np.concatenate(weights))
+    def update(self, pages: DataFrame) -> None:
+        """Replace pages by rows of number and content. This process holds only a few at a time."""
+        rows, context = pages.coalesce(_FETCHES).toLocalIterator(), pages.sparkSession.sparkContext
+        while some := dict(islice(rows, ceil(self.page_count / _FETCHES))):
+            before = set(self.pages.values())
+            self.pages.update(dict.fromkeys(some, context.broadcast(some)))
+            for unused in before.difference(self.pages.values()):
+                unused.destroy()
+
+    def into_model(self, spark: SparkSession, ftrl: Ftrl) -> ToxicityModel:
+        """Have tasks pick out the weights that are not zero, and release the state."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                page = self.page(number)
+                slots = np.flatnonzero(np.abs(page.real) > ftrl.l1)
+                weights = ftrl.weights(page.real[slots], page.imag[slots]).astype(np.float64)
+                yield pa.record_batch({"feature": number * self.width + slots, "weight": weights})
+
+        numbers = spark.range(self.page_count, numPartitions=1)
+        found = numbers.mapInArrow(run, "feature bigint, weight double").toArrow()
+        for shared in set(self.pages.values()):
+            shared.destroy()
+        return ToxicityModel(found["feature"].to_numpy(), found["weight"].to_numpy())
 
 
 class _Changes(NamedTuple):
@@ -137,16 +160,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     blocks = Blocks.dealt(labelled, _JOINED_BLOCKS)
     state = _State(INTERCEPT // blocks.buckets(per_block=2) + 1, {})
     for seed, wave in enumerate(_waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)):
-        shared = docs.sparkSession.sparkContext.broadcast((state.width, state.pages))
         due = replace(blocks, rows=blocks.rows.where(F.col("address").between(*wave)))
-        changes = due.send(partial(_learn, ftrl, shared, seed), _Changes)
-        mixed = changes.reduce(partial(_mix, ftrl, shared), _Page)
-        shared.destroy()
-        # New pages replace the old a few at a time, so that the state is never held twice.
-        pages = mixed.to_frame(_Page.columns, "address bigint, page binary")
-        state.pages.update(pages.coalesce(_FETCHES).toLocalIterator())
+        changes = due.send_gradually(partial(_learn, ftrl, state, seed), _Changes)
+        mixed = changes.reduce(partial(_mix, ftrl, state), _Page)
+        state.update(mixed.to_frame(_Page.columns, "address bigint, page binary"))
         mixed.discard()
-    return state.model(ftrl)
+    return state.into_model(docs.sparkSession, ftrl)
 
 
 def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
@@ -183,32 +202,65 @@ def _examples(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(pairs.astype(np.uint32), np.searchsorted(pairs, intercepts[:-1]) + 1)
 
 
-def _learn(ftrl: Ftrl, shared: Broadcast, seed: int, block: Texts) -> tuple[np.ndarray, _Changes]:
-    """How a block changes the state of each of its features, and the pages that they lie on."""
-    start = _State(*shared.value)
+def _shrunk(features: np.ndarray) -> np.ndarray:
+    """Ascending features as their gaps, of two bytes each, unless they are too few to gain by it.
+
+    ``_LONG_GAP`` leads to no feature, and only adds to the gap after it.
+    """
+    if len(features) <= INTERCEPT // _LONG_GAP:
+        return features.copy()
+    gaps = features.copy()
+    gaps[1:] -= features[:-1]
+    long = gaps // _LONG_GAP
+    ends = (long + 1).cumsum(dtype=np.intp)
+    shrunk = np.full(ends[-1], _LONG_GAP, np.uint16)
+    shrunk[ends - 1] = gaps - long * _LONG_GAP
+    return shrunk
+
+
+def _restored(shrunk: np.ndarray) -> np.ndarray:
+    values = shrunk.astype(np.intp)
+    return values.cumsum()[shrunk != _LONG_GAP] if shrunk.itemsize == 2 else values
+
+
+def _read_block(portions: Iterator[Texts]) -> tuple[list[np.ndarray], list[bool]]:
+    """The shrunk features and the labels of a block's documents, by id. No text is kept."""
+    ids, examples, labels = [], [], []
+    for portion in portions:
+        ids.append(portion.doc_id)
+        examples += map(_shrunk, _examples(portion.text))
+        labels += portion.other_columns()["label"].to_pylist()
+    order = np.argsort(np.concatenate(ids))
+    return [examples[row] for row in order], [labels[row] for row in order]
+
+
+def _learn(
+    ftrl: Ftrl, start: _State, seed: int, portions: Iterator[Texts]
+) -> Iterator[tuple[int, _Changes]]:
+    """Each page that a block has features on, and how the block changes their state."""
+    examples, labels = _read_block(portions)
     state = start.whole()
-    features, documents = _descend(ftrl, state, seed, block)
-    changes = _Changes(features, documents, *np.empty((3, len(features)), np.float32))
-    pages = (features // start.width).view(np.int32)
-    bounds = [*arrays.run_starts(pages), len(pages)]
-    for rows in map(slice, bounds, bounds[1:]):
-        old = start.page(pages[rows.start])[features[rows] % start.width]
-        new = state[features[rows]]
-        changes.absorbed[rows] = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
-        changes.n[rows] = new.imag - old.imag
-        changes.weight[rows] = ftrl.weights(new.real, new.imag)
-    return pages, changes
+    _descend(ftrl, state, seed, examples, labels)
+    documents = np.zeros(len(state), np.min_scalar_type(len(examples)))
+    while examples:
+        np.add.at(documents, _restored(examples.pop()), documents.dtype.type(1))
+    for number, counts in enumerate(documents.reshape(-1, start.width)):
+        if len(slots := np.flatnonzero(counts)):
+            features = number * start.width + slots
+            old, new = start.page(number)[slots], state[features]
+            absorbed = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
+            weights = ftrl.weights(new.real, new.imag)
+            yield number, _Changes(features, counts[slots], absorbed, new.imag - old.imag, weights)
 
 
 def _descend(
-    ftrl: Ftrl, state: np.ndarray, seed: int, block: Texts
-) -> tuple[np.ndarray, np.ndarray]:
-    """Train ``state`` in place. Return the block's features, and how many documents have each."""
-    examples, labels = list(_examples(block.text)), block.other_columns()["label"].to_pylist()
+    ftrl: Ftrl, state: np.ndarray, seed: int, examples: list[np.ndarray], labels: list[bool]
+) -> None:
+    """Train ``state`` in place."""
     shuffle = np.random.default_rng(seed)
     for _ in range(ftrl.passes_per_step):
         for row in shuffle.permutation(len(examples)):
-            features = examples[row].astype(np.intp)
+            features = _restored(examples[row])
             own = state.take(features)
             weighted = (np.abs(own.real) > ftrl.l1).nonzero()[0]
             z, n = own.real[weighted], own.imag[weighted]
@@ -217,14 +269,9 @@ def _descend(
             own.real[weighted] = z - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.alpha * weights
             own += complex(gradient, gradient**2)
             state[features] = own
-    documents = np.zeros(len(state), np.uint32)
-    while examples:
-        np.add.at(documents, examples.pop(), np.uint32(1))
-    features = np.flatnonzero(documents).astype(np.uint32)
-    return features, documents[features]
 
 
-def _mix(ftrl: Ftrl, shared: Broadcast, changes: _Changes) -> _Page:
+def _mix(ftrl: Ftrl, start: _State, changes: _Changes) -> _Page:
     """A page of the state after the changes of all blocks. Those of a single one stay as they are.
 
     Each block has moved its weights to mend the same errors, so a sum of these moves would diverge
@@ -232,7 +279,6 @@ def _mix(ftrl: Ftrl, shared: Broadcast, changes: _Changes) -> _Page:
     proximal step from the mean weight then applies that sum. It cannot overshoot along a feature,
     as the logistic loss curves by at most a quarter for each document.
     """
-    start = _State(*shared.value)
     page = start.page(int(changes.feature[0]) // start.width).copy()
     slots = (changes.feature % start.width).astype(np.intp)
     holders = np.bincount(slots)

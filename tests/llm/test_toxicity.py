@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.llm import toxicity
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels
-from chatsieve.llm.parcels import BLOCK_BYTES_SETTING
+from chatsieve.llm.parcels import BLOCK_BYTES_SETTING, PORTION_BYTES, Blocks
 from chatsieve.llm.queries import toxicity_scores
 from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
@@ -87,3 +89,21 @@ def test_an_insult_in_one_of_fifty_partitions_is_learned(spark):
 def test_an_insult_that_each_partition_has_once_is_learned(spark):
     clean, common, rare = _with_rare_insult(spark, lambda n: n % 40 == 0)
     assert clean < 0.5 < min(common, rare), (clean, common, rare)
+
+
+def test_a_training_block_is_never_one_large_row(spark):
+    # Made-up text of digests, which hardly compresses.
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
+    stored = Blocks.dealt(texts).rows
+    blocks, documents, largest = stored.selectExpr(
+        "count(DISTINCT address)", "sum(items)", "max(length(parcel))"
+    ).first()
+    assert (blocks, documents) == (1, 20_000) and largest < PORTION_BYTES
+
+
+@pytest.mark.parametrize("gap", [1, 65_534, 65_535, 65_536, 3 * 65_535])
+def test_features_are_held_in_little_room_without_loss(gap):
+    features = np.array([*range(2000), 1999 + gap, toxicity.INTERCEPT], np.uint32)
+    assert toxicity._shrunk(features).nbytes < 0.6 * features.nbytes
+    for some in (features, features[-3:]):
+        assert toxicity._restored(toxicity._shrunk(some)).tolist() == some.tolist()

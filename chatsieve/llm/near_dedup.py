@@ -24,7 +24,7 @@ from chatsieve.graphs.algorithms import connected_components
 from chatsieve.llm import arrays
 from chatsieve.llm.corpus import texts_of
 from chatsieve.llm.minhash import MinHash
-from chatsieve.llm.parcels import Blocks, Columns, block_bytes, map_tiles
+from chatsieve.llm.parcels import Blocks, Columns, block_bytes, map_tiles, stored_by
 from chatsieve.llm.tallies import FirstDocuments, Totals, first_documents, tally
 from chatsieve.plans.lookups import lookup_join, shuffle_width
 from chatsieve.plans.scratch import cut, cut_and_measure
@@ -62,7 +62,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     buckets = max(posting_bytes // block_bytes(spark), shuffle_width(spark))
     firsts = first_documents(blocks, lambda block: (block.digest, block.doc_id), buckets).stored()
     list_sizes = tally(blocks, _postings, buckets, firsts)
-    profiles = cut(blocks.to_frame(partial(_profiles, minhash), _PROFILES, firsts, list_sizes))
+    profiles = blocks.to_frame(partial(_profiles, minhash), _PROFILES, firsts, list_sizes)
+    # Each pass over the tiles fetches sets by id, and must not shuffle all of them to do so.
+    profiles = stored_by(profiles, "doc_id")
 
     links = _spanning_links(profiles.where(F.size("lists") > 0), minhash)
     components = connected_components(links.toDF("node", "other")).toDF("original", "component")

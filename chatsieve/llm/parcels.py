@@ -90,6 +90,11 @@ def temporary_blocks() -> Iterator[None]:
             table.remove()
 
 
+def stored_by(rows: DataFrame, key: str) -> DataFrame:
+    """Compute rows once, into a table that any number of joins on ``key`` read unshuffled."""
+    return _bucketed_table(rows.repartition(shuffle_width(rows.sparkSession), key), key)[0]
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket for each 64-bit hash, from its upper half. Sorted hashes get sorted buckets."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -341,14 +346,18 @@ def _in_order_of_arrival(held: tuple, answers: tuple) -> tuple:
 
 
 def _store(rows: DataFrame, kind: type) -> Parcels:
-    """Write parcels to the shared folder, bucketed by address, and read them back."""
+    written, table = _bucketed_table(rows, "address")
+    return Parcels(written, kind, table=table)
+
+
+def _bucketed_table(rows: DataFrame, key: str) -> tuple[DataFrame, Location]:
+    """Write rows to the shared folder, bucketed by ``key``, and read them back."""
     spark = rows.sparkSession
     folder, buckets = fresh_dir(spark, "parcels"), shuffle_width(spark)
     table = Location(spark, folder)
     _made_tables.get([]).append(table)
-    write_bucketed(rows, folder, "address", buckets, compression="none")
-    written = read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), "address", buckets)
-    return Parcels(written, kind, table=table)
+    write_bucketed(rows, folder, key, buckets, compression="none")
+    return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), key, buckets), table
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:

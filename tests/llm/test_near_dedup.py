@@ -1,9 +1,12 @@
 import random
+import re
 
 import pytest
 
+from chatsieve.llm import near_dedup
 from chatsieve.llm.minhash import MinHash
 from chatsieve.llm.near_dedup import find_near_duplicates
+from chatsieve.llm.parcels import map_tiles
 from chatsieve.llm.queries import near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, prose
@@ -40,3 +43,18 @@ def test_no_candidates(spark, texts):
 
 def test_query_on_the_sample(spark, sample_dir, sample_texts, without_broadcasts):
     assert_components(near_duplicates(spark, sample_dir), sample_texts)
+
+
+def test_fetching_sets_for_tiles_does_not_shuffle_them(
+    spark, without_broadcasts, monkeypatch, capsys
+):
+    def explained(members, *rest):
+        members.explain()
+        return map_tiles(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "map_tiles", explained)
+    passage = prose(random.Random(0), 60)
+    texts = {n: f"{passage} {n}" for n in range(3)}
+    assert_components(find_near_duplicates(frame(spark, texts)), texts)
+    plan = capsys.readouterr().out
+    assert "shingles#" in plan and not re.search(r"Exchange.*\n.*\bshingles#", plan)

@@ -217,46 +217,79 @@ def communities(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        edges = cut(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        labels, any_moved = _propagate_labels(edges)
+        edges, found = cut_and_measure(
+            edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")), count=F.count("*")
+        )
+        ballots = _ballots(edges, found["count"]).persist()
+        try:
+            labels, any_moved = _propagate_labels(ballots)
+        finally:
+            ballots.unpersist()
         if levels and not any_moved:
             return _follow_roots(levels).toDF("node", "community")
         levels.append(labels)
         edges = _collapse(edges, labels)
 
 
-def _propagate_labels(edges: DataFrame) -> tuple[Lookup, bool]:
+def _ballots(edges: DataFrame, edge_count: int) -> DataFrame:
+    """The ``weight`` with which each ``node`` speaks to each ``other``, itself included.
+
+    They are partitioned by node and ``chunk``. A hub has several ``chunks``, numbered from 1.
+    """
+    is_inner = F.col("node") == F.col("other")
+    weight = F.col("weight") * F.when(is_inner, 1).otherwise(_INNER_EDGE_DISCOUNT)
+    degrees = cut(edges.groupBy("node").agg(F.count("*").alias("degree")))
+    loops = degrees.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
+    hubs = degrees.select("node", Adjacency.chunk_count().alias("chunks")).where("chunks > 1")
+    ballots = edges.withColumn("weight", weight).unionByName(loops)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(edge_count // _EDGES_PER_TASK + 1, min(edge_count // _LINKS_PER_CHUNK, cores))
+    return (
+        lookup_join(ballots, hubs, ["node"], "left", spread_by=["other"])
+        .fillna({"chunks": 1})
+        .withColumn("chunk", F.pmod(F.hash("other"), F.col("chunks")) + 1)
+        .repartition(tasks, "node", "chunk")
+    )
+
+
+def _propagate_labels(ballots: DataFrame) -> tuple[Lookup, bool]:
     """Each ``node`` with a label, ``root``, than which its neighbours have none with more weight.
 
     The edges within a node speak for its present label, at a discount, and that label wins ties.
     In each step some nodes, chosen by hash, sit out, so that neighbours do not keep swapping
     labels. Also tells whether any node wanted to move.
+
+    The persisted ballots stay where they are and the labels are shuffled to them. A broadcast
+    would take all labels through the driver again in every step.
     """
     is_inner = F.col("node") == F.col("other")
-    weight = F.col("weight") * F.when(is_inner, 1).otherwise(_INNER_EDGE_DISCOUNT)
-    loops = edges.select("node", F.col("node").alias("other"), F.lit(0).alias("weight")).distinct()
-    ballots = cut(edges.withColumn("weight", weight).unionByName(loops))
     votes = ballots.withColumn("root", F.col("node"))
     for step in count():
         sits_out = F.pmod(F.hash(F.lit(step), "node"), _SITS_OUT_ONE_IN) == 0
         choices = (
             votes.groupBy("other", "root")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(is_inner).alias("own"))
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.max(F.when(is_inner, F.col("chunks"))).alias("chunks"),
+            )
+            .withColumn("own", F.col("chunks").isNotNull())
             .groupBy(F.col("other").alias("node"))
             .agg(
                 F.max(F.struct("weight", "own", "root"))["root"].alias("best"),
                 F.max_by("root", "own").alias("root"),
+                F.max("chunks").alias("chunks"),
             )
         )
         restless = F.bool_or(F.col("best") != F.col("root"))
         choices, found = table_and_measure(
             choices, count=F.count("*"), bytes=total_bytes(choices), restless=restless
         )
-        moved = choices.select("node", F.when(sits_out, F.col("root")).otherwise(F.col("best")))
-        labels = Lookup(moved.toDF("node", "root"), found["count"], found["bytes"])
+        moved = choices.withColumn("root", F.when(sits_out, F.col("root")).otherwise(F.col("best")))
         if not found["restless"]:
-            return labels, step > 0
-        votes = lookup_join(ballots, labels, ["node"], spread_by=["other"])
+            return Lookup(moved.select("node", "root"), found["count"], found["bytes"]), step > 0
+        chunk = F.explode(F.sequence(F.lit(1), "chunks")).alias("chunk")
+        labels = moved.select("node", chunk, "root")
+        votes = ballots.join(labels.hint("shuffle_hash"), ["node", "chunk"])
 
 
 def _walk(pairs: DataFrame, first_legs: Adjacency, second_legs: DataFrame) -> DataFrame:

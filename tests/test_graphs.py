@@ -11,6 +11,7 @@ from chatsieve.graphs import algorithms
 from chatsieve.graphs.algorithms import both_ways, connected_components, forest_roots, k_core
 from chatsieve.graphs.blocks import sender_reputation
 from chatsieve.graphs.chats import abuse_core, chat_communities
+from chatsieve.plans.scratch import table_and_measure
 from tests.brute_force import banned_words, blocked_pairs, fold, folded_tokens
 from tests.support import assert_same_rows, ban, load, message, rows_of, write_tables
 
@@ -143,3 +144,17 @@ def test_nearly_every_circle_of_a_larger_sample_keeps_half_its_traffic(spark, da
     circles = {row.circle_id: row for row in rows}.values()
     assert np.mean([circle.internal_share >= 0.5 for circle in circles]) >= 0.95
     assert all(1 < circle.circle_size < len(rows) / 10 for circle in circles)
+
+
+def test_labels_reach_every_chunk_of_a_node_without_a_broadcast(spark, monkeypatch, capsys):
+    def explained(step, **measures):
+        step.explain(extended=True)
+        return table_and_measure(step, **measures)
+
+    monkeypatch.setattr(algorithms, "table_and_measure", explained)
+    monkeypatch.setattr(algorithms, "_LINKS_PER_CHUNK", 2)
+    cliques = [*combinations(range(6), 2), *combinations(range(6, 12), 2)]
+    found = algorithms.communities(both_ways(edges_of(spark, cliques)).selectExpr("*", "1 weight"))
+    assert_same_rows(rows_of(found), [(n, 5 if n < 6 else 11) for n in range(12)])
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join Inner" in line]
+    assert joins and not any("broadcast" in join for join in joins)

@@ -7,12 +7,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from chatsieve.learning import words
+from chatsieve.learning import nearest, words
 from chatsieve.learning.abuse import learn_abuse_score, score_messages
 from chatsieve.learning.block_risk import learn_block_risk
 from chatsieve.learning.models import load_model
 from chatsieve.learning.segments import learn_sender_segments
 from chatsieve.learning.words import learn_similar_words
+from chatsieve.plans.ordered import top_per_group
 from chatsieve.sources.tables import read_texts
 from tests.brute_force import area_under_roc, banned_words, fold, folded_tokens, listed_pairs
 from tests.support import assert_same_rows, ban, frame, load, message, rows_of, write_tables
@@ -177,3 +178,29 @@ def test_similar_words_are_the_best_by_exact_cosine(
         word: pytest.approx(sorted(tokens.values(), reverse=True)[:10], abs=1e-6)
         for word, tokens in cosines.items()
     }
+
+
+def test_later_blocks_report_only_tokens_that_can_still_win(spark, monkeypatch):
+    # Made-up profiles over contexts from common to rare. Every token has a twin, so places tie.
+    dice, blocks = np.random.default_rng(0), 8 * max(spark.sparkContext.defaultParallelism, 4)
+    weights = dice.random((520, 200)) * (dice.random((520, 200)) < 1 / np.arange(1, 201))
+    weights = np.concatenate([weights, weights[20:]])
+    entries = [(f"{w:04}", f"c{c}", float(weights[w, c])) for w, c in np.argwhere(weights)]
+    profiles = spark.createDataFrame(entries, "word string, context string, weight double")
+    marked = nearest.packed(profiles.repartition(3)).selectExpr("*", "word < '0020' AS is_query")
+    reported = []
+
+    def counted(rows, *rest):
+        reported.append(rows.count())
+        return top_per_group(rows, *rest)
+
+    monkeypatch.setattr(nearest, "top_per_group", counted)
+    found = rows_of(nearest.nearest_tokens(marked, 3, len(entries) // blocks))
+    products, shared = (weights @ weights.T).round(6), np.sign(weights) @ np.sign(weights).T
+    expected = [
+        (f"{word:04}", f"{token:04}", products[word, token], shared[word, token], place)
+        for word in range(20)
+        for place, token in enumerate(20 + np.argsort(-products[word, 20:], kind="stable")[:3], 1)
+    ]
+    assert_same_rows(found, expected)
+    assert sum(reported) < len(expected) * blocks / 2

@@ -110,15 +110,19 @@ def mass_mailings(spark: SparkSession, data_dir: str, *, min_receivers: int = 10
 def block_evasion_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that got through with the exact key and text of an earlier blocked message.
 
-    Only digests of the texts are shuffled, and only texts that were blocked at some time are put
-    in order.
+    Most messages are the only one with their key and text. Counting short hashes rules them out
+    before they meet the block lists. Of the others only digests are shuffled, and only texts that
+    were blocked at some time are put in order.
     """
     messages = read_texts(spark, data_dir).dropna(subset=["record_key", "sender"])
-    flagged = flag_blocked(
-        messages.where(F.rtrim("content") != ""), read_blocks(spark, data_dir, Clock.ARRIVAL)
-    ).select(
-        "seq", "record_key", "sender", "blocked", fingerprint("record_key", "content").alias("text")
+    digests = messages.where(F.rtrim("content") != "").select(
+        *("seq", "record_key", "sender"),
+        F.xxhash64("record_key", "content").alias("hash"),
+        fingerprint("record_key", "content").alias("text"),
     )
+    repeated = digests.groupBy("hash").count().where("count > 1").select("hash")
+    candidates = cut(lookup_join(digests, repeated, ["hash"], "semi").drop("hash"))
+    flagged = cut(flag_blocked(candidates, read_blocks(spark, data_dir, Clock.ARRIVAL)))
     first_blocked = flagged.where("blocked").groupBy("text").agg(F.min("seq").alias("since"))
     copies = cut(lookup_join(flagged, first_blocked, ["text"]).where("seq >= since"))
     if_blocked = F.when(F.col("blocked"), F.struct("seq", "sender"))

@@ -1,5 +1,7 @@
 """The dictionary of banned words: what is in it, what is wrong with it and what it achieves."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from chatsieve.inputs import read_deliverable, read_words
 from chatsieve.operators.masking import join_tokens, word_hits
 from chatsieve.operators.policy import Clock, bans
 from chatsieve.operators.word_flags import ban_periods, latest_flags, with_ban_state
-from chatsieve.plans.lookups import Lookup, lookup_join
+from chatsieve.plans.lookups import Lookup, lookup_join, shuffle_width
 from chatsieve.sources.tables import read_table, read_texts
 
+_TEXT_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def banned_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folded word ever banned, since when, and whether some spelling is still unlifted."""
@@ -98,7 +102,8 @@ def proposed_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much past traffic each proposed, not yet banned word would have masked on its own.
 
     ``newly_masked`` counts its messages that no existing ban touches. Proposals and bans are
-    looked up together, so the texts are read once.
+    looked up together, so the texts are split once. Everyday words may be proposed, and then most
+    tokens are hits. So hits are dealt to tasks by the amount of text before they are grouped.
     """
     proposals = read_table(spark, data_dir, "word_batches").select(
         "batch_id", F.explode("ban_words").alias("spelling")
@@ -114,8 +119,11 @@ def proposed_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(F.col("batch_id").isNull()).alias("banned"),
         )
     )
+    text_bytes = F.zeroifnull(F.sum(F.octet_length("content")))
+    full_tasks = read_table(spark, data_dir, "messages").agg(text_bytes / _TEXT_BYTES_PER_TASK)
     impact = (
         join_tokens(read_texts(spark, data_dir), watched)
+        .repartition(max(ceil(full_tasks.first()[0]), shuffle_width(spark)), "seq")
         .groupBy("seq", "word", "banned")
         .count()
         .withColumn("already_masked", F.bool_or("banned").over(Window.partitionBy("seq")))

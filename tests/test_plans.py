@@ -13,6 +13,7 @@ from chatsieve.operators.records import accepted, decode_records
 from chatsieve.plans.lookups import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from chatsieve.plans.ordered import with_preceding
 from chatsieve.plans.scratch import shared_dir
+from chatsieve.reports import dictionary
 from chatsieve.reports.blocks import block_evidence
 from chatsieve.reports.evasion import candidate_runs
 from chatsieve.reports.outcomes import inbox_latest
@@ -145,3 +146,16 @@ def test_phrases_are_tried_only_where_one_begins(spark, either_join):
     phrases = spark.createDataFrame([("bad word",), ("bad old word",), ("no way",)], ["entry"])
     runs = rows_of(candidate_runs(texts, phrases, " ", 1))
     assert_same_rows(runs, [(n, 501, "bad day") for n in range(100)])
+
+
+def test_hits_of_proposals_are_grouped_in_tasks_that_follow_the_amount_of_text(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    expected = rows_of(dictionary.proposed_ban_impact(spark, awkward_dir))
+    text_bytes = sum(len((m.content or "").encode()) for m in load(awkward_dir, "messages"))
+    monkeypatch.setattr(dictionary, "_TEXT_BYTES_PER_TASK", text_bytes // 20 + 1)
+    impact = dictionary.proposed_ban_impact(spark, awkward_dir)
+    plan = plan_of(impact, capsys)
+    assert re.search(r"Exchange hashpartitioning\(seq#\w+, 20\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(seq#\w+, word", plan)
+    assert_same_rows(rows_of(impact), expected)

@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
 from math import ceil, sqrt
 from typing import NamedTuple
 
@@ -41,6 +42,11 @@ PORTION_BYTES = 256 * 1024
 
 _ROW_BYTES = 64
 _MOST_SPLITS = 4
+_SHARED_FILES = 8
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "2",
+}
 # Beyond this, a parcel of a default block would stand for less than a kilobyte of its text.
 _MOST_BLOCKS_WITHOUT_RELAYS = 8192
 _PARCELS = "address bigint, sender bigint, items bigint, parcel binary"
@@ -90,6 +96,19 @@ def temporary_blocks() -> Iterator[None]:
             table.remove()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have Spark read rows and hand them to Python only a few at a time."""
+    before = {key: spark.conf.get(key) for key in _SMALL_BATCHES}
+    try:
+        for key, value in _SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def stored_by(rows: DataFrame, key: str) -> DataFrame:
     """Compute rows once, into a table that any number of joins on ``key`` read unshuffled."""
     return _bucketed_table(rows.repartition(shuffle_width(rows.sparkSession), key), key)[0]
@@ -183,24 +202,36 @@ class Parcels:
             return sent
         return replace(sent.send(partial(_forward, kind), kind), fanout=fanout, via=sent)
 
-    def send_gradually(self, address: Callable, kind: type) -> "Parcels":
+    def send_gradually(
+        self, address: Callable, kind: type, shared: "Parcels", readings: int, tasks: int
+    ) -> "Parcels":
         """Like ``send``, without relays, where an address holds too much to unpack at once.
 
-        ``address`` iterates over one record for each parcel, in any order. It yields pairs of an
-        address and the record for it, and each pair leaves the task before the next is made.
+        ``address`` gets a series of iterators, to be used up in turn: one over its own parcels,
+        then ``readings`` over all ``shared`` ones, each with a record for a parcel, in any order.
+        It yields pairs of an address and the record for it, and each pair leaves the task before
+        the next is made.
+
+        Addresses go to ``tasks`` tasks in turn. Each task reads the ``shared`` table itself, which
+        is neither broadcast nor shuffled for this. The caller bounds its size; it is not empty.
         """
-        own_kind, schema = self.kind, to_arrow_schema(StructType.fromDDL(_PARCELS))
+        kinds = [self.kind] + [shared.kind] * readings
+        schema = to_arrow_schema(StructType.fromDDL(_PARCELS))
 
-        def run(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            pa.default_memory_pool().release_unused()
-            records = (_unpack([each], own_kind) for batch in batches for each in batch["parcel"])
-            for there, items in address(records):
-                columns = _parcel_columns(key[0].as_py(), [there], [0, len(items[0])], items)
-                yield pa.record_batch(columns, schema)
+        def turns(rows: Iterator[tuple]) -> Iterator[Iterator[tuple]]:
+            for turn, some in groupby(rows, lambda row: row[1].as_py()):
+                yield (_unpack([parcel], kinds[turn]) for _, _, parcel in some)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            for here, own in groupby(rows, lambda row: row[0].as_py()):
+                pa.default_memory_pool().release_unused()
+                for there, items in address(turns(own)):
+                    columns = _parcel_columns(here, [there], [0, len(items[0])], items)
+                    yield pa.record_batch(columns, schema)
 
-        return Parcels(self.rows.groupBy("address").applyInArrow(run, _PARCELS), kind)
+        rows = _with_shared(self.rows, shared.rows, readings, tasks)
+        return Parcels(rows.mapInArrow(run, _PARCELS), kind)
 
     def reply(self, answer: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Answer each item. A sender gets the answers in the order in which it sent the items."""
@@ -237,8 +268,16 @@ class Parcels:
         via = self.via and self.via.stored()
         return replace(_store(gathered, self.kind), fanout=self.fanout, via=via)
 
+    def shared(self) -> "Parcels":
+        """Compute the parcels once, into a table of so few files that many tasks can read all."""
+        spark = self.rows.sparkSession
+        folder, table = _new_table(spark)
+        writer = self.rows.coalesce(_SHARED_FILES).write.option("compression", "none")
+        writer.option("parquet.enable.dictionary", "false").parquet(folder)
+        return Parcels(spark.read.schema(_PARCELS).parquet(folder), self.kind, table=table)
+
     def discard(self) -> None:
-        """Remove the table that ``reduce`` or ``stored`` made, once nothing will read it again."""
+        """Remove the table of ``reduce``, ``stored`` or ``shared``, once nothing will read it."""
         self.table.remove()
         if self.via is not None:
             self.via.discard()
@@ -345,6 +384,32 @@ def _in_order_of_arrival(held: tuple, answers: tuple) -> tuple:
     return take(answers, np.argsort(np.argsort(held.destination, kind="stable")))
 
 
+def _with_shared(own: DataFrame, shared: DataFrame, readings: int, tasks: int) -> DataFrame:
+    """Address by address, its own parcels as ``turn`` 0 and all shared ones in each further turn.
+
+    A further turn is one row, joined with all shared rows; an own row is joined with one empty row.
+    As these form a single partition, the join leaves the rows of an address in one task.
+    """
+    further = F.explode(F.sequence(F.lit(1), F.lit(readings)))
+    turns = own.select("address", F.lit(0).alias("turn"), "parcel").union(
+        own.select("address").distinct().select("address", further, F.lit(None))
+    )
+    spread = turns.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
+    empty = own.sparkSession.range(1, numPartitions=1).selectExpr("false", "binary(NULL)")
+    others = shared.selectExpr("true AS is_shared", "parcel AS other").union(empty).coalesce(1)
+    matching = F.expr("if(is_shared, turn > 0, turn = 0)")
+    joined = spread.join(others.hint("shuffle_replicate_nl"), matching)
+    rows = joined.select("address", "turn", F.coalesce("other", "parcel").alias("parcel"))
+    return rows.sortWithinPartitions("address", "turn")
+
+
+def _new_table(spark: SparkSession) -> tuple[str, Location]:
+    folder = fresh_dir(spark, "parcels")
+    table = Location(spark, folder)
+    _made_tables.get([]).append(table)
+    return folder, table
+
+
 def _store(rows: DataFrame, kind: type) -> Parcels:
     written, table = _bucketed_table(rows, "address")
     return Parcels(written, kind, table=table)
@@ -353,9 +418,7 @@ def _store(rows: DataFrame, kind: type) -> Parcels:
 def _bucketed_table(rows: DataFrame, key: str) -> tuple[DataFrame, Location]:
     """Write rows to the shared folder, bucketed by ``key``, and read them back."""
     spark = rows.sparkSession
-    folder, buckets = fresh_dir(spark, "parcels"), shuffle_width(spark)
-    table = Location(spark, folder)
-    _made_tables.get([]).append(table)
+    (folder, table), buckets = _new_table(spark), shuffle_width(spark)
     write_bucketed(rows, folder, key, buckets, compression="none")
     return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), key, buckets), table
 

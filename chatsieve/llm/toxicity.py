@@ -5,12 +5,14 @@ penalty holds most weights at exactly zero, so the model is small. Training cove
 documents and all their features by iterative parameter mixing: every block continues from the
 shared state on its own documents. The blocks' evidence is then summed and their weights averaged.
 Evidence too weak for a weight stays in the state, whose size the hash space bounds.
+
+The state is a table that only tasks read and write. The submitting process gets nothing of it but
+the final weights that are not zero.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 from math import ceil, tanh
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -25,7 +27,15 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import arrays
 from chatsieve.llm.corpus import labels_of, unicode_texts_of
-from chatsieve.llm.parcels import PORTION_BYTES, Blocks, Columns, Texts, map_texts
+from chatsieve.llm.parcels import (
+    PORTION_BYTES,
+    Blocks,
+    Columns,
+    Parcels,
+    Texts,
+    map_texts,
+    small_batches,
+)
 from chatsieve.plans.lookups import Lookup
 
 HASH_BITS = 23
@@ -34,7 +44,6 @@ INTERCEPT = 2 << HASH_BITS
 
 # A block reports on each feature that it has, so larger ones send less for each byte of text.
 _JOINED_BLOCKS = 8
-_FETCHES = 16
 _LONG_GAP = 0xFFFF
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
@@ -80,56 +89,17 @@ class ToxicityModel:
         return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-@dataclass(frozen=True)
-class _State:
-    """``z + n * 1j`` of every feature, so that one memory access reaches both.
+class _Page(NamedTuple):
+    """The state of a range of features from ``first`` on. A blank page's content is one zero."""
 
-    It lies in compressed ``pages`` of ``width`` features each, a few of them to a broadcast. An
-    absent page is all zeros.
-    """
+    first: np.int64
+    content: np.uint8
 
-    width: int
-    pages: dict[int, Broadcast]
-
-    @property
-    def page_count(self) -> int:
-        return INTERCEPT // self.width + 1
-
-    def page(self, number: int) -> np.ndarray:
-        if number not in self.pages:
-            return np.zeros(self.width, np.complex64)
-        return np.frombuffer(zstandard.decompress(self.pages[number].value[number]), np.complex64)
-
-    def whole(self) -> np.ndarray:
-        values = np.zeros((self.page_count, self.width), np.complex64)
-        for number in self.pages:
-            values[number] = self.page(number)
-        return values.ravel()
-
-    def update(self, pages: DataFrame) -> None:
-        """Replace pages by rows of number and content. This process holds only a few at a time."""
-        rows, context = pages.coalesce(_FETCHES).toLocalIterator(), pages.sparkSession.sparkContext
-        while some := dict(islice(rows, ceil(self.page_count / _FETCHES))):
-            before = set(self.pages.values())
-            self.pages.update(dict.fromkeys(some, context.broadcast(some)))
-            for unused in before.difference(self.pages.values()):
-                unused.destroy()
-
-    def into_model(self, spark: SparkSession, ftrl: Ftrl) -> ToxicityModel:
-        """Have tasks pick out the weights that are not zero, and release the state."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                page = self.page(number)
-                slots = np.flatnonzero(np.abs(page.real) > ftrl.l1)
-                weights = ftrl.weights(page.real[slots], page.imag[slots]).astype(np.float64)
-                yield pa.record_batch({"feature": number * self.width + slots, "weight": weights})
-
-        numbers = spark.range(self.page_count, numPartitions=1)
-        found = numbers.mapInArrow(run, "feature bigint, weight double").toArrow()
-        for shared in set(self.pages.values()):
-            shared.destroy()
-        return ToxicityModel(found["feature"].to_numpy(), found["weight"].to_numpy())
+    def values(self, width: int) -> np.ndarray:
+        """``z + n * 1j`` of every feature, so that one memory access reaches both."""
+        if len(self.content) == 1:
+            return np.zeros(width, np.complex64)
+        return self.content.view(np.complex64)
 
 
 class _Changes(NamedTuple):
@@ -142,13 +112,6 @@ class _Changes(NamedTuple):
     weight: np.float32
 
 
-class _Page(NamedTuple):
-    compressed: np.uint8
-
-    def columns(self) -> Columns:
-        return {"page": [self.compressed.tobytes()]}
-
-
 def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn ``labels.toxic`` from the texts of all documents that have such a label.
 
@@ -158,14 +121,29 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     known = Lookup.of(labels_of(labels, "toxic"))
     labelled = unicode_texts_of(docs).join(known.join_side, "doc_id")
     blocks = Blocks.dealt(labelled, _JOINED_BLOCKS)
-    state = _State(INTERCEPT // blocks.buckets(per_block=2) + 1, {})
-    for seed, wave in enumerate(_waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)):
-        due = replace(blocks, rows=blocks.rows.where(F.col("address").between(*wave)))
-        changes = due.send_gradually(partial(_learn, ftrl, state, seed), _Changes)
-        mixed = changes.reduce(partial(_mix, ftrl, state), _Page)
-        state.update(mixed.to_frame(_Page.columns, "address bigint, page binary"))
+    width = INTERCEPT // blocks.buckets(per_block=2) + 1
+    state = _blank_state(docs.sparkSession, width)
+    waves = _waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)
+    for seed, (first, last) in enumerate(waves):
+        due = replace(blocks, rows=blocks.rows.where(F.col("address").between(first, last)))
+        learn = partial(_learn, ftrl, width, seed)
+        changes = due.send_gradually(learn, _Changes, state, readings=2, tasks=last - first + 1)
+        with small_batches(docs.sparkSession):
+            mixed = state.reduce(partial(_mix, ftrl, width), _Page, changes)
+        state.discard()
+        state = mixed.shared()
         mixed.discard()
-    return state.into_model(docs.sparkSession, ftrl)
+    weighted = state.to_frame(partial(_weighted, ftrl, width), "feature bigint, weight double")
+    found = weighted.toArrow().sort_by("feature")
+    state.discard()
+    return ToxicityModel(found["feature"].to_numpy(), found["weight"].to_numpy())
+
+
+def _blank_state(spark: SparkSession, width: int) -> Parcels:
+    """A page for every ``width`` features, at the address that is its number."""
+    numbers = spark.range(INTERCEPT // width + 1)
+    pages = numbers.selectExpr("id AS address", f"id * {width} AS first", "0 AS content")
+    return Parcels.from_frame(pages, _Page).shared()
 
 
 def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
@@ -234,23 +212,53 @@ def _read_block(portions: Iterator[Texts]) -> tuple[list[np.ndarray], list[bool]
     return [examples[row] for row in order], [labels[row] for row in order]
 
 
+def _renumber(examples: list[np.ndarray], width: int) -> tuple[list[bytes], np.ndarray]:
+    """Replace each feature by its place among those that the examples have.
+
+    Returns for each page how many documents have each feature, as compressed 32-bit numbers, and
+    the offsets of the pages among the places.
+    """
+    documents = np.zeros((INTERCEPT // width + 1, width), np.min_scalar_type(len(examples)))
+    for example in examples:
+        np.add.at(documents.ravel(), _restored(example), documents.dtype.type(1))
+    offsets = arrays.offsets_of(np.array([np.count_nonzero(page) for page in documents]))
+    places = np.empty(documents.shape, np.uint32)
+    for number, page in enumerate(documents):
+        places[number, page > 0] = np.arange(offsets[number], offsets[number + 1])
+    for row, example in enumerate(examples):
+        examples[row] = _shrunk(places.take(_restored(example)))
+    return [zstandard.compress(page.astype(np.uint32), 1) for page in documents], offsets
+
+
 def _learn(
-    ftrl: Ftrl, start: _State, seed: int, portions: Iterator[Texts]
+    ftrl: Ftrl, width: int, seed: int, turns: Iterator[Iterator[Texts | _Page]]
 ) -> Iterator[tuple[int, _Changes]]:
-    """Each page that a block has features on, and how the block changes their state."""
-    examples, labels = _read_block(portions)
-    state = start.whole()
+    """Each page that a block has features on, and how the block changes their state.
+
+    After the texts the pages pass twice, to start from and to compare with. The block holds only
+    the state of its own features, and only once.
+    """
+    examples, labels = _read_block(next(turns))
+    documents, offsets = _renumber(examples, width)
+    state = np.zeros(offsets[-1], np.complex64)
+    parts = np.split(state, offsets[1:-1])
+
+    def reading() -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        for page in next(turns):
+            number = int(page.first[0]) // width
+            counts = np.frombuffer(zstandard.decompress(documents[number]), np.uint32)
+            if len(slots := np.flatnonzero(counts > 0)):
+                yield number, page.first + slots, counts[slots], page.values(width)[slots]
+
+    for number, _, _, old in reading():
+        parts[number][:] = old
     _descend(ftrl, state, seed, examples, labels)
-    documents = np.zeros(len(state), np.min_scalar_type(len(examples)))
-    while examples:
-        np.add.at(documents, _restored(examples.pop()), documents.dtype.type(1))
-    for number, counts in enumerate(documents.reshape(-1, start.width)):
-        if len(slots := np.flatnonzero(counts)):
-            features = number * start.width + slots
-            old, new = start.page(number)[slots], state[features]
-            absorbed = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
-            weights = ftrl.weights(new.real, new.imag)
-            yield number, _Changes(features, counts[slots], absorbed, new.imag - old.imag, weights)
+    examples.clear()
+    for number, features, counts, old in reading():
+        new = parts[number]
+        absorbed = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
+        weights = ftrl.weights(new.real, new.imag)
+        yield number, _Changes(features, counts, absorbed, new.imag - old.imag, weights)
 
 
 def _descend(
@@ -271,7 +279,7 @@ def _descend(
             state[features] = own
 
 
-def _mix(ftrl: Ftrl, start: _State, changes: _Changes) -> _Page:
+def _mix(ftrl: Ftrl, width: int, start: _Page, changes: _Changes) -> _Page:
     """A page of the state after the changes of all blocks. Those of a single one stay as they are.
 
     Each block has moved its weights to mend the same errors, so a sum of these moves would diverge
@@ -279,8 +287,10 @@ def _mix(ftrl: Ftrl, start: _State, changes: _Changes) -> _Page:
     proximal step from the mean weight then applies that sum. It cannot overshoot along a feature,
     as the logistic loss curves by at most a quarter for each document.
     """
-    page = start.page(int(changes.feature[0]) // start.width).copy()
-    slots = (changes.feature % start.width).astype(np.intp)
+    if not len(changes.feature):
+        return start
+    page = start.values(width)
+    slots = (changes.feature % width).astype(np.intp)
     holders = np.bincount(slots)
     held = np.flatnonzero(holders)
     documents, absorbed, n, weights = (np.bincount(slots, each)[held] for each in changes[1:])
@@ -290,7 +300,15 @@ def _mix(ftrl: Ftrl, start: _State, changes: _Changes) -> _Page:
     z = page.real[held] + absorbed - damped * weights / holders[held]
     absorbed = ftrl.absorbed(z)
     page.real[held], page.imag[held] = absorbed + (z - absorbed) * inertia / damped, n
-    return _Page(np.frombuffer(zstandard.compress(page.tobytes(), 1), np.uint8))
+    return _Page(start.first, page.view(np.uint8))
+
+
+def _weighted(ftrl: Ftrl, width: int, page: _Page) -> Columns:
+    """The features of a page whose weights are not zero."""
+    values = page.values(width)
+    slots = np.flatnonzero(np.abs(values.real) > ftrl.l1)
+    weights = ftrl.weights(values.real[slots], values.imag[slots]).astype(np.float64)
+    return {"feature": page.first + slots, "weight": weights}
 
 
 def _score(model: Broadcast, texts: pa.Array) -> Columns:

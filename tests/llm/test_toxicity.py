@@ -1,4 +1,6 @@
+import pickle
 import random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import toxicity
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels
-from chatsieve.llm.parcels import BLOCK_BYTES_SETTING, PORTION_BYTES, Blocks
+from chatsieve.llm.parcels import BLOCK_BYTES_SETTING, PORTION_BYTES, Blocks, Parcels, small_batches
 from chatsieve.llm.queries import toxicity_scores
 from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
@@ -91,6 +93,59 @@ def test_an_insult_that_each_partition_has_once_is_learned(spark):
     assert clean < 0.5 < min(common, rare), (clean, common, rare)
 
 
+def test_the_training_state_stays_out_of_the_submitting_process(spark, monkeypatch):
+    # Made-up text: "grelk" counts as an insult, and a digest's pieces give many rare features.
+    words = "regexp_replace(sha2(string(id), 512), '(.{6})', '$1 ')"
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id", f"concat({words}, if(id % 2 = 1, ' grelk', '')) AS text", "id % 2 AS toxic"
+    )
+    passed, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value):
+        passed.append(len(pickle.dumps(value)))
+        return value
+
+    def watch(name, note):
+        fetch = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda rows: note(fetch(rows)))
+
+    for name in ("collect", "toArrow", "toPandas"):
+        watch(name, noted)
+    watch("toLocalIterator", lambda rows: map(noted, rows))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(noted(value)))
+    model = train_toxicity(docs, docs, Ftrl(mixing_steps=2))
+    assert sum(passed) < 10_000
+    scores = by_id(model.score(frame(spark, {0: "hello", 1: "hello grelk"})))
+    assert [scores[n].predicted for n in (0, 1)] == [0, 1]
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_each_block_reads_all_of_a_shared_table_without_a_broadcast(spark, small_blocks, tasks):
+    class Numbers(NamedTuple):
+        number: np.int64
+
+    # Made-up text of digests, enough for several parcels in each block.
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
+    blocks = Blocks.dealt(texts, joined=20)
+    squares = spark.range(30).selectExpr("id AS address", "id * id AS number")
+    shared = Parcels.from_frame(squares.repartition(4, "address"), Numbers).shared()
+
+    def report(turns):
+        documents = sum(len(portion.doc_id) for portion in next(turns))
+        for reading in turns:
+            yield documents, Numbers(np.concatenate([record.number for record in reading]))
+
+    sent = blocks.send_gradually(report, Numbers, shared, readings=2, tasks=tasks)
+    plan = sent.rows._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "Sort [address" in plan
+    with small_batches(spark):
+        found = sent.to_frame(Numbers._asdict, "address bigint, number bigint").collect()
+    sizes = [size for _, size in blocks.rows.groupBy("address").sum("items").collect()]
+    assert len(sizes) == 5 and sum(sizes) == 20_000
+    expected = [(size, n * n) for size in sizes for n in range(30)]
+    assert sorted(map(tuple, found)) == sorted(2 * expected)
+
+
 def test_a_training_block_is_never_one_large_row(spark):
     # Made-up text of digests, which hardly compresses.
     texts = spark.range(20_000).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")

@@ -198,10 +198,16 @@ def hash_windows(
     ``shape`` lists the distances of a window's words from its first: ``(0, 1, 2)`` is a trigram,
     and ``(0, 2)`` skips a word.
     """
+    windows = hash_all_windows(hashes, shape)
+    first = np.flatnonzero(owners[: len(windows)] == owners[shape[-1] :])
+    return first, windows[first]
+
+
+def hash_all_windows(hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """The hash of the window from each word on, as if all words were one text."""
     count = max(len(hashes) - shape[-1], 0)
     windows = np.full(count, sum(1 << distance for distance in shape), np.uint64)
     for distance in shape:
         windows *= _ODD
         windows += hashes[distance : distance + count]
-    first = np.flatnonzero(owners[:count] == owners[shape[-1] :])
-    return first, mix(windows[first])
+    return mix(windows)

@@ -359,7 +359,8 @@ class Blocks(Parcels):
         address = F.pmod(F.xxhash64("doc_id"), F.lit(max(ceil(fill / joined), 1)))
         spread = texts.withColumn("address", address).repartition("address")
         packed = spread.sortWithinPartitions("address", "doc_id").mapInArrow(run, _PARCELS)
-        return cls(_store(packed, Texts).rows, Texts, documents, fill)
+        with small_batches(texts.sparkSession):
+            return cls(_store(packed, Texts).rows, Texts, documents, fill)
 
     def buckets(self, per_block: float = 1.0) -> int:
         """A number of buckets that follows the size of the corpus.

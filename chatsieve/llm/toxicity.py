@@ -13,7 +13,9 @@ the final weights that are not zero.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, pairwise
 from math import ceil, tanh
+from mmap import mmap
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -40,10 +42,14 @@ from chatsieve.plans.lookups import Lookup
 
 HASH_BITS = 23
 # Words have the lower half of the features to themselves, safe from the far more numerous phrases.
+_FIRST_PHRASE = 1 << HASH_BITS
 INTERCEPT = 2 << HASH_BITS
+_PHRASES = INTERCEPT + 1 - _FIRST_PHRASE
 
 # A block reports on each feature that it has, so larger ones send less for each byte of text.
 _JOINED_BLOCKS = 8
+# A task unpacks a page whole, and the hash space is as large for a small corpus as for a huge one.
+_WIDEST_PAGE = 1 << 17
 _LONG_GAP = 0xFFFF
 _SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 _SEPARATORS = ~arrays.byte_set((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
@@ -112,6 +118,13 @@ class _Changes(NamedTuple):
     weight: np.float32
 
 
+class _Example(NamedTuple):
+    """A document's distinct features. Its ``phrases`` count from the first one, and are shrunk."""
+
+    words: np.ndarray
+    phrases: np.ndarray
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn ``labels.toxic`` from the texts of all documents that have such a label.
 
@@ -121,7 +134,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     known = Lookup.of(labels_of(labels, "toxic"))
     labelled = unicode_texts_of(docs).join(known.join_side, "doc_id")
     blocks = Blocks.dealt(labelled, _JOINED_BLOCKS)
-    width = INTERCEPT // blocks.buckets(per_block=2) + 1
+    width = min(INTERCEPT // blocks.buckets(per_block=2) + 1, _WIDEST_PAGE)
     state = _blank_state(docs.sparkSession, width)
     waves = _waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)
     for seed, (first, last) in enumerate(waves):
@@ -160,74 +173,116 @@ def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
             first = end
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each shape, all its features in some texts, and the text that each one is in."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, arrays.Spans]:
+    """For each shape, a row with the feature that starts at each word; and the words.
+
+    Where a shape does not fit into the rest of a text, the row has the intercept.
+    """
     data, offsets = arrays.bytes_of(pc.utf8_lower(texts.cast(pa.large_string())))
     words = arrays.word_spans(data, offsets, _SEPARATORS)
-    owners, hashes = words.owners, arrays.hash_spans(data, words.starts, words.lengths)
-    for shape in _SHAPES:
-        first, windows = arrays.hash_windows(hashes, owners, shape)
-        features = (windows >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        yield features + ((len(shape) > 1) << HASH_BITS), owners[first]
-
-
-def _examples(texts: pa.Array) -> Iterator[np.ndarray]:
-    """All distinct features of each text, the intercept among them."""
+    hashes = arrays.hash_spans(data, words.starts, words.lengths)
+    features = np.zeros((len(_SHAPES), len(hashes)), np.uint32)
+    for row, shape in zip(features, _SHAPES):
+        windows = arrays.hash_all_windows(hashes, shape)
+        row[: len(windows)] = windows >> np.uint64(64 - HASH_BITS)
+        row += _FIRST_PHRASE * (len(shape) > 1)
+        unfit = np.minimum(words.counts, shape[-1])
+        row[arrays.ranges(words.offsets[1:] - unfit, unfit)] = INTERCEPT
+    return features, words
+
+
+def _distinct_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words and the phrases of each text, ascending. The intercept is the last phrase."""
     for rows in arrays.portions(arrays.bytes_of(texts)[1], PORTION_BYTES):
-        found = [owners << 32 | features for features, owners in _features(texts[rows])]
-        intercepts = np.arange(rows.stop - rows.start) << 32 | INTERCEPT
-        pairs = arrays.distinct(np.concatenate([*found, intercepts]))
-        yield from np.split(pairs.astype(np.uint32), np.searchsorted(pairs, intercepts[:-1]) + 1)
+        features, words = _features(texts[rows])
+        for start, end in pairwise(words.offsets.tolist()):
+            own = features[:, start:end].flatten() if start < end else np.uint32([INTERCEPT])
+            own.sort()
+            new = np.ones(len(own), bool)
+            np.not_equal(own[1:], own[:-1], out=new[1:])
+            own, distinct_words = own[new], np.count_nonzero(new[: end - start])
+            yield own[:distinct_words], own[distinct_words:]
 
 
 def _shrunk(features: np.ndarray) -> np.ndarray:
     """Ascending features as their gaps, of two bytes each, unless they are too few to gain by it.
 
-    ``_LONG_GAP`` leads to no feature, and only adds to the gap after it.
+    ``_LONG_GAP`` leads to no feature, and only adds to the gap after it. If there is any, one more
+    stands at the end.
     """
     if len(features) <= INTERCEPT // _LONG_GAP:
         return features.copy()
     gaps = features.copy()
     gaps[1:] -= features[:-1]
+    if gaps.max() < _LONG_GAP:
+        return gaps.astype(np.uint16)
     long = gaps // _LONG_GAP
     ends = (long + 1).cumsum(dtype=np.intp)
-    shrunk = np.full(ends[-1], _LONG_GAP, np.uint16)
+    shrunk = np.full(ends[-1] + 1, _LONG_GAP, np.uint16)
     shrunk[ends - 1] = gaps - long * _LONG_GAP
     return shrunk
 
 
 def _restored(shrunk: np.ndarray) -> np.ndarray:
-    values = shrunk.astype(np.intp)
-    return values.cumsum()[shrunk != _LONG_GAP] if shrunk.itemsize == 2 else values
+    if shrunk.itemsize > 2:
+        return shrunk.astype(np.intp)
+    sums = np.add.accumulate(shrunk, dtype=np.intp)
+    return sums[shrunk != _LONG_GAP] if shrunk[-1] == _LONG_GAP else sums
+
 
+def _examples(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[_Example]:
+    """The words and phrases of some documents, in memory that returns to the system with them.
 
-def _read_block(portions: Iterator[Texts]) -> tuple[list[np.ndarray], list[bool]]:
-    """The shrunk features and the labels of a block's documents, by id. No text is kept."""
+    A worker outlives its task, and would keep what so many small arrays had taken from its heap.
+    """
+    rows = [row for words, phrases in found for row in (words, _shrunk(phrases - _FIRST_PHRASE))]
+    offsets = arrays.offsets_of([row.nbytes for row in rows]).tolist()
+    room = np.frombuffer(mmap(-1, offsets[-1]), np.uint8)
+    np.concatenate([row.view(np.uint8) for row in rows], out=room)
+    held = [np.ndarray(len(row), row.dtype, room, offset) for row, offset in zip(rows, offsets)]
+    return map(_Example, held[::2], held[1::2])
+
+
+def _read_block(
+    portions: Iterator[Texts], width: int
+) -> tuple[list[_Example], list[bool], np.ndarray, list[bytes]]:
+    """The examples and the labels of a block's documents, by id. No text is kept.
+
+    Also returns the block's words, ascending, and for each page how many documents have each
+    feature: compressed numbers of the narrowest type that holds the number of documents.
+    """
     ids, examples, labels = [], [], []
+    counts = np.zeros(INTERCEPT + 1, np.uint8)
     for portion in portions:
         ids.append(portion.doc_id)
-        examples += map(_shrunk, _examples(portion.text))
         labels += portion.other_columns()["label"].to_pylist()
-    order = np.argsort(np.concatenate(ids))
-    return [examples[row] for row in order], [labels[row] for row in order]
+        found = list(_distinct_features(portion.text))
+        examples += _examples(found)
+        counts = counts.astype(np.min_scalar_type(len(examples)), copy=False)
+        np.add.at(counts, np.concatenate([*chain(*found)], dtype=np.intp), counts.dtype.type(1))
+    pages = np.split(counts, range(width, len(counts), width))
+    documents = [zstandard.compress(page, 1) for page in pages]
+    order, words = np.argsort(np.concatenate(ids)), np.flatnonzero(counts[:_FIRST_PHRASE])
+    return [examples[row] for row in order], [labels[row] for row in order], words, documents
+
+
+def _renumber(examples: list[_Example], words: np.ndarray) -> None:
+    """Replace the words of the examples by their places in the block's state."""
+    places = np.empty(_FIRST_PHRASE, np.uint32)
+    places[words] = _places(words, words)
+    for example in examples:
+        example.words[:] = places.take(example.words)
 
 
-def _renumber(examples: list[np.ndarray], width: int) -> tuple[list[bytes], np.ndarray]:
-    """Replace each feature by its place among those that the examples have.
+def _places(features: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where a block's state has some ascending features.
 
-    Returns for each page how many documents have each feature, as compressed 32-bit numbers, and
-    the offsets of the pages among the places.
+    A block has nearly all phrases but few words. So every phrase has a place, and only the block's
+    own ``words`` follow them.
     """
-    documents = np.zeros((INTERCEPT // width + 1, width), np.min_scalar_type(len(examples)))
-    for example in examples:
-        np.add.at(documents.ravel(), _restored(example), documents.dtype.type(1))
-    offsets = arrays.offsets_of(np.array([np.count_nonzero(page) for page in documents]))
-    places = np.empty(documents.shape, np.uint32)
-    for number, page in enumerate(documents):
-        places[number, page > 0] = np.arange(offsets[number], offsets[number + 1])
-    for row, example in enumerate(examples):
-        examples[row] = _shrunk(places.take(_restored(example)))
-    return [zstandard.compress(page.astype(np.uint32), 1) for page in documents], offsets
+    places, count = features - _FIRST_PHRASE, np.searchsorted(features, _FIRST_PHRASE)
+    places[:count] = _PHRASES + np.searchsorted(words, features[:count])
+    return places
 
 
 def _learn(
@@ -236,40 +291,44 @@ def _learn(
     """Each page that a block has features on, and how the block changes their state.
 
     After the texts the pages pass twice, to start from and to compare with. The block holds only
-    the state of its own features, and only once.
+    the state of the phrases and of its own words, and only once.
     """
-    examples, labels = _read_block(next(turns))
-    documents, offsets = _renumber(examples, width)
-    state = np.zeros(offsets[-1], np.complex64)
-    parts = np.split(state, offsets[1:-1])
+    examples, labels, words, documents = _read_block(next(turns), width)
+    # What Arrow took for the texts, NumPy could not use for the state.
+    pa.default_memory_pool().release_unused()
+    _renumber(examples, words)
+    state = np.zeros(_PHRASES + len(words), np.complex64)
+    narrow = np.min_scalar_type(len(examples))
 
     def reading() -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         for page in next(turns):
             number = int(page.first[0]) // width
-            counts = np.frombuffer(zstandard.decompress(documents[number]), np.uint32)
+            counts = np.frombuffer(zstandard.decompress(documents[number]), narrow)
             if len(slots := np.flatnonzero(counts > 0)):
                 yield number, page.first + slots, counts[slots], page.values(width)[slots]
 
-    for number, _, _, old in reading():
-        parts[number][:] = old
+    for _, features, _, old in reading():
+        state[_places(features, words)] = old
     _descend(ftrl, state, seed, examples, labels)
     examples.clear()
     for number, features, counts, old in reading():
-        new = parts[number]
+        new = state.take(_places(features, words))
         absorbed = ftrl.absorbed(new.real) - ftrl.absorbed(old.real)
         weights = ftrl.weights(new.real, new.imag)
         yield number, _Changes(features, counts, absorbed, new.imag - old.imag, weights)
 
 
 def _descend(
-    ftrl: Ftrl, state: np.ndarray, seed: int, examples: list[np.ndarray], labels: list[bool]
+    ftrl: Ftrl, state: np.ndarray, seed: int, examples: list[_Example], labels: list[bool]
 ) -> None:
     """Train ``state`` in place."""
     shuffle = np.random.default_rng(seed)
     for _ in range(ftrl.passes_per_step):
         for row in shuffle.permutation(len(examples)):
-            features = _restored(examples[row])
-            own = state.take(features)
+            words, phrases = examples[row]
+            features = np.concatenate([words, _restored(phrases)])
+            # All places are in range, and this mode is faster than having that checked.
+            own = state.take(features, mode="wrap")
             weighted = (np.abs(own.real) > ftrl.l1).nonzero()[0]
             z, n = own.real[weighted], own.imag[weighted]
             weights = ftrl.weights(z, n)
@@ -317,9 +376,11 @@ def _score(model: Broadcast, texts: pa.Array) -> Columns:
     # Few features have a weight. A table of their lower bits spares the search for most others.
     maybe = np.zeros(1 << 18, bool)
     maybe[known % len(maybe)] = True
-    for features, owners in _features(texts):
-        likely = maybe[features & len(maybe) - 1]
-        pairs = np.sort(features[likely] << 32 | owners[likely])
+    rows, words = _features(texts)
+    owners = words.owners
+    for features in rows:
+        likely = maybe.take(features & len(maybe) - 1) & (features != INTERCEPT)
+        pairs = np.sort(features[likely].astype(np.int64) << 32 | owners[likely])
         pairs = pairs[arrays.run_starts(pairs)]
         slots = np.searchsorted(known[:-1], pairs >> 32)
         found = weights[slots] * (known[slots] == pairs >> 32)

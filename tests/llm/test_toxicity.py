@@ -1,15 +1,24 @@
 import pickle
 import random
+import tracemalloc
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chatsieve.llm import toxicity
+from chatsieve.llm import arrays, toxicity
 from chatsieve.llm.corpus import fold_of, read_documents, read_labels
-from chatsieve.llm.parcels import BLOCK_BYTES_SETTING, PORTION_BYTES, Blocks, Parcels, small_batches
+from chatsieve.llm.parcels import (
+    BLOCK_BYTES_SETTING,
+    PORTION_BYTES,
+    Blocks,
+    Parcels,
+    Texts,
+    small_batches,
+)
 from chatsieve.llm.queries import toxicity_scores
 from chatsieve.llm.toxicity import Ftrl, train_toxicity
 from tests.llm.corpora import by_id, frame, prose
@@ -162,3 +171,52 @@ def test_features_are_held_in_little_room_without_loss(gap):
     assert toxicity._shrunk(features).nbytes < 0.6 * features.nbytes
     for some in (features, features[-3:]):
         assert toxicity._restored(toxicity._shrunk(some)).tolist() == some.tolist()
+
+
+def test_a_small_corpus_is_mixed_in_little_memory(spark, monkeypatch):
+    mix, pages = toxicity._mix, spark.sparkContext.accumulator(0)
+    excess = spark.sparkContext.accumulator(0)
+
+    def measured(*arguments):
+        tracemalloc.start()
+        page = mix(*arguments)
+        excess.add(max(tracemalloc.get_traced_memory()[1] - 16 * 1024 * 1024, 0))
+        tracemalloc.stop()
+        pages.add(1)
+        return page
+
+    monkeypatch.setattr(toxicity, "_mix", measured)
+    labels = spark.createDataFrame([(0, 0), (1, 1)], LABELS)
+    train_toxicity(frame(spark, {0: "some words", 1: "some other words"}), labels, QUICK)
+    assert pages.value > 0 and excess.value == 0
+
+
+def test_a_text_has_all_its_own_features_and_none_of_its_neighbours():
+    texts = ["", "a", "a b", " ", "b c a", "a b a b a b a", "d e f g h", ""]
+    found = toxicity._distinct_features(pa.array(texts))
+    for text, (words, phrases) in zip(texts, found, strict=True):
+        hashes, expected = arrays.hash_strings(pa.array(text.split(), pa.string())), []
+        for shape in toxicity._SHAPES:
+            windows = arrays.hash_windows(hashes, np.zeros(len(hashes)), shape)[1]
+            expected.append({window >> 64 - toxicity.HASH_BITS for window in windows.tolist()})
+        longer = {feature + 2**toxicity.HASH_BITS for some in expected[1:] for feature in some}
+        assert words.tolist() == sorted(expected[0])
+        assert phrases.tolist() == [*sorted(longer), toxicity.INTERCEPT]
+
+
+def _learned_from_copies(documents, text):
+    """What one block with so many copies of a text changes in a blank state."""
+    width, ids = toxicity._WIDEST_PAGE, np.array_split(np.arange(documents), 255)
+    portions = (
+        Texts.of(some, pa.array([text] * len(some)), label=pa.array(some % 2 == 0)) for some in ids
+    )
+    firsts = np.arange(0, toxicity.INTERCEPT + 1, width)
+    pages = [toxicity._Page(first, np.zeros(1, np.uint8)) for first in firsts[:, None]]
+    turns = iter([portions, pages, pages])
+    return [changes for _, changes in toxicity._learn(Ftrl(passes_per_step=1), width, 0, turns)]
+
+
+@pytest.mark.parametrize("documents", [255, 256, 65_536])
+def test_the_documents_with_a_feature_are_counted_without_overflow(documents):
+    counts = [changes.documents for changes in _learned_from_copies(documents, "some words")]
+    assert np.concatenate(counts).tolist() == [documents] * 4

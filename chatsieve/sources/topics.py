republish_policy: read each batch of the topics twice at most

Symptom: republish_policy read 10.5M rows to moderate 1M messages.
Evidence: Stage metrics show the first period's batch read 3 times and the second's 5 times, because every use of its positions or policy updates went back to the source. Each append also scanned a whole topic for its highest offset.
Fix: Gather a batch's positions and policy updates in one pass, look up the positions seen earlier once, and let an append scan only the offsets that could collide with its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1834 -> 1491 s, shuffle 5.36 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 5.66 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8152 -> 6078 s, shuffle 47.85 -> 40.13 GB, spill 0.00 -> 0.00 GB, read 50.88 -> 36.78 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1682 -> 1723 s, shuffle 5.94 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 5.56 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -122,8 +122,9 @@ class Producer:
         new = matched(records, self.read(topics, records.schema), "anti")
         new, found = cut_and_measure(new, lowest=F.min("record_offset"))
         held = read_topics(self.spark, self.folder, topics)
-        (highest,) = held.agg(F.max("record_offset")).first()
-        if None not in (found["lowest"], highest) and found["lowest"] <= highest:
+        in_the_way = held.where(F.col("record_offset") >= found["lowest"])
+        (highest,) = in_the_way.agg(F.max("record_offset")).first()
+        if highest is not None:
             raised = F.col("record_offset") - found["lowest"] + highest + 1
             new = new.withColumn("record_offset", raised)
         self.add_batch(new, topics)

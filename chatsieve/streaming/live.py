@@ -88,7 +88,9 @@ class LiveService:
         seen = SeenPositions(self._job, f"positions_{topic}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            handle_decoded(decode_records(seen.take_new(batch, batch_id), topic), batch_id)
+            new = seen.take_new(batch, batch_id)
+            records = new.updates if topic in topics.POLICY_TOPICS else new.messages
+            handle_decoded(decode_records(records, topic), batch_id)
 
         if topic in topics.POLICY_TOPICS:
             stream = topics.stream_topics(self._job.spark, self._source, [topic])

@@ -1,13 +1,17 @@
 """What streams remember between batches and across restarts: policy, and positions already read."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import fold
 from chatsieve.operators.masking import token_rows
 from chatsieve.operators.policy import BLOCK_PAIR, Clock, Rules, banned_words, block_pairs
-from chatsieve.plans.lookups import broadcast_limit
+from chatsieve.plans.lookups import Lookup, broadcast_limit
+from chatsieve.plans.scratch import cut
 from chatsieve.sources.store import Store
+from chatsieve.sources.topics import POLICY_TOPICS
 from chatsieve.streaming.runner import StreamJob
 
 # Roughly how much a policy grows from Parquet to rows. It only picks the cheaper way to read.
@@ -56,6 +60,13 @@ class PolicyMemory:
         return self._prepared[store][1]
 
 
+class NewRecords(NamedTuple):
+    """What a batch adds: the ``updates`` on the policy topics, and the ``messages`` on others."""
+
+    updates: DataFrame
+    messages: DataFrame
+
+
 class SeenPositions:
     """The topic positions that a stream has read, so that a record captured twice counts once.
 
@@ -69,16 +80,36 @@ class SeenPositions:
         schema = "topic string, partition_id int, span bigint, seen bigint"
         self._store = job.state(name, schema, self._SPAN, F.bit_or)
 
-    def take_new(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Note a batch's positions, and return once each record that no earlier batch had."""
+    def take_new(self, records: DataFrame, batch_id: int) -> NewRecords:
+        """Note a batch's positions, and return once each record that no earlier batch had.
+
+        Every use of a batch reads all of it again, as no filter reaches its source. So one pass
+        makes an outline, with a row for each distinct update and for each span of messages. Only
+        the messages themselves take a second pass.
+        """
         spanned = records.withColumn("span", F.shiftright("record_offset", 6))
-        spans = spanned.groupBy(*self._SPAN).agg(F.bit_or(_offset_bit()).alias("seen"))
-        nearby = _within_ranges(spans) if self._store.latest_version(batch_id - 1) >= 0 else None
-        earlier = self._store.read(batch_id - 1, spans.select(*self._SPAN), nearby)
+        is_update = F.col("topic").isin(*POLICY_TOPICS)
+        details = [name for name in records.columns if name not in self._SPAN]
+        of_updates = (F.when(is_update, F.col(name)).alias(name) for name in details)
+        bits = F.bit_or(_offset_bit()).alias("bits")
+        outline = cut(spanned.groupBy(*self._SPAN, *of_updates).agg(bits))
+        spans = outline.groupBy(*self._SPAN).agg(F.bit_or("bits").alias("seen"))
+        earlier = self._seen_before(batch_id, spans)
         self._store.commit(batch_id, spans)
-        is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(_offset_bit()) == 0
-        marked = spanned.distinct().join(earlier, self._SPAN, "left")
-        return marked.where(is_new).select(*records.columns)
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(_offset_bit()) == 0
+            return rows.join(earlier, self._SPAN, "left").where(is_new).select(*records.columns)
+
+        updates, messages = outline.where(is_update), spanned.where(~is_update).distinct()
+        return NewRecords(unseen(updates), unseen(messages))
+
+    def _seen_before(self, batch_id: int, spans: DataFrame) -> DataFrame:
+        """What earlier batches had of these spans: a few rows, unless a topic is replayed."""
+        if self._store.latest_version(batch_id - 1) < 0:
+            return self._store.read(batch_id - 1)
+        earlier = self._store.read(batch_id - 1, spans.select(*self._SPAN), _within_ranges(spans))
+        return Lookup.of(earlier).join_side
 
 
 def _within_ranges(spans: DataFrame) -> Column:

@@ -28,7 +28,7 @@ from chatsieve.operators.relay import (
 )
 from chatsieve.plans.scratch import cut
 from chatsieve.sources import topics
-from chatsieve.streaming.memory import PolicyMemory, SeenPositions
+from chatsieve.streaming.memory import NewRecords, PolicyMemory, SeenPositions
 from chatsieve.streaming.runner import BACKLOG, Pace, StreamJob
 
 
@@ -148,7 +148,7 @@ def stream_inbox(
     unreadable = F.when(F.col("reason") == MALFORMED, MALFORMED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(seen.take_new(batch, batch_id), topics.PROCESSED_MESSAGES)
+        decoded = decode_records(seen.take_new(batch, batch_id).messages, topics.PROCESSED_MESSAGES)
         rows = sort_out(decoded.withColumn("reason", unreadable), ["receiver", "sender", "content"])
         job.route(rows, "inbox", "status", [ACCEPTED, QUARANTINED], batch_id)
 
@@ -160,9 +160,9 @@ def stream_inbox(
     return job.read("inbox", schema).where(F.col("status") == ACCEPTED).drop("status")
 
 
-def _decode_apart(records: DataFrame, messages: str, *policy: str) -> tuple[DataFrame, DataFrame]:
+def _decode_apart(new: NewRecords, messages: str, *policy: str) -> tuple[DataFrame, DataFrame]:
     """A batch's policy updates, which are few and used several times, and its messages."""
-    return cut(decode_records(records, *policy)), decode_records(records, messages)
+    return cut(decode_records(new.updates, *policy)), decode_records(new.messages, messages)
 
 
 def _with_policy(

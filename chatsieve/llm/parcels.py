op3_toxicity_scores: leave texts and state in place between steps

Symptom: Training shuffled 706 MB for 0.10 GB of documents and labels.
Evidence: Each of the five steps shuffled the same 24 MB of packed texts again, only to give each block a task, and shuffled the whole model state to meet the changes although it had just been stored by that key.
Fix: Deal the blocks to their tasks once and keep them so in a checkpoint, and mix the changes into the bucketed state where it lies. A step now shuffles only its changes, and nothing more is broadcast.
Effect: at 0.6 GB of input CPU 823 -> 964 s, shuffle 2.52 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 5.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5740 -> 5884 s, shuffle 18.80 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 51.70 -> 52.01 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 533 -> 626 s, shuffle 1.13 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.15 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from chatsieve.llm.arrays import bytes_of, mix, offsets_of, portions, run_starts, strings_of
 from chatsieve.llm.buckets import read_bucketed, write_bucketed
 from chatsieve.plans.lookups import shuffle_width
-from chatsieve.plans.scratch import fresh_dir
+from chatsieve.plans.scratch import cut, folder_of_cut, fresh_dir
 from chatsieve.sources.files import Location
 
 BLOCK_BYTES_SETTING = "spark.chatsieve.blockBytes"
@@ -166,7 +166,8 @@ class Parcels:
     the ``given`` parcels at the same address.
 
     What these parcels send goes through relays that serve ``fanout`` addresses each, unless that
-    is 1. If they came that way themselves, ``via`` is what the relays held.
+    is 1. If they came that way themselves, ``via`` is what the relays held. ``tasks`` is the number
+    of tasks over which they have been ``spread``, if they have.
     """
 
     rows: DataFrame
@@ -174,6 +175,7 @@ class Parcels:
     table: Location | None = field(default=None, kw_only=True)
     fanout: int = field(default=1, kw_only=True)
     via: "Parcels | None" = field(default=None, kw_only=True)
+    tasks: int | None = field(default=None, kw_only=True)
 
     @staticmethod
     def from_frame(rows: DataFrame, kind: type) -> "Parcels":
@@ -185,6 +187,14 @@ class Parcels:
 
         return Parcels(rows.groupBy("address").applyInArrow(run, _PARCELS), kind)
 
+    @staticmethod
+    def side_by_side(first: "Parcels", *others: "Parcels") -> "Parcels":
+        """Unite ``spread`` parcels that have no address in common; each keeps its own tasks."""
+        rows, tasks = first.rows, first.tasks
+        for more in others:
+            rows, tasks = rows.union(more.rows), tasks + more.tasks
+        return Parcels(rows, first.kind, tasks=tasks)
+
     def send(self, address: Callable, kind: type, *given: "Parcels") -> "Parcels":
         """Send items elsewhere. ``address`` returns their addresses, ascending, and a record."""
         fanout, sent_kind = self.fanout, kind if self.fanout == 1 else _with_destination(kind)
@@ -212,8 +222,10 @@ class Parcels:
         It yields pairs of an address and the record for it, and each pair leaves the task before
         the next is made.
 
-        Addresses go to ``tasks`` tasks in turn. Each task reads the ``shared`` table itself, which
-        is neither broadcast nor shuffled for this. The caller bounds its size; it is not empty.
+        An address has exactly one parcel with ``sender`` 0, as in ``Blocks.dealt``. Parcels that
+        are already ``spread`` over ``tasks`` tasks are not shuffled again. Each task reads the
+        ``shared`` table itself, which is neither broadcast nor shuffled for this. The caller bounds
+        its size; it is not empty.
         """
         kinds = [self.kind] + [shared.kind] * readings
         schema = to_arrow_schema(StructType.fromDDL(_PARCELS))
@@ -230,7 +242,7 @@ class Parcels:
                     columns = _parcel_columns(here, [there], [0, len(items[0])], items)
                     yield pa.record_batch(columns, schema)
 
-        rows = _with_shared(self.rows, shared.rows, readings, tasks)
+        rows = _with_shared(self.spread(tasks).rows, shared.rows, readings)
         return Parcels(rows.mapInArrow(run, _PARCELS), kind)
 
     def reply(self, answer: Callable, kind: type, *given: "Parcels") -> "Parcels":
@@ -276,8 +288,23 @@ class Parcels:
         writer.option("parquet.enable.dictionary", "false").parquet(folder)
         return Parcels(spark.read.schema(_PARCELS).parquet(folder), self.kind, table=table)
 
+    def spread(self, tasks: int) -> "Parcels":
+        """Deal the addresses to ``tasks`` tasks in turn, and store them that way.
+
+        This takes a checkpoint, which keeps its partitions. The buckets of a table are chosen by a
+        hash, and would give some tasks several addresses and others none.
+        """
+        if tasks == self.tasks:
+            return self
+        spark, task = self.rows.sparkSession, F.pmod("address", F.lit(tasks)).cast("int")
+        with small_batches(spark):
+            rows = cut(self.rows.repartitionById(tasks, task))
+        table = Location(spark, folder_of_cut(rows))
+        _made_tables.get([]).append(table)
+        return Parcels(rows, self.kind, table=table, tasks=tasks)
+
     def discard(self) -> None:
-        """Remove the table of ``reduce``, ``stored`` or ``shared``, once nothing will read it."""
+        """Remove the table in which these parcels were stored, once nothing will read it."""
         self.table.remove()
         if self.via is not None:
             self.via.discard()
@@ -342,17 +369,19 @@ class Blocks(Parcels):
 
         One shuffle deals the documents by a hash of their id to addresses from 0, each of which
         gets about as much as ``joined`` blocks hold, or less. They lie there in small parcels of
-        ascending ids, whose ranges do not overlap, to be read by ``send_gradually``.
+        ascending ids, whose ranges do not overlap, to be read by ``send_gradually``. Their
+        ``sender`` numbers them from 0.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in _portions_by_address(batches):
-                columns = dict(zip(portion.column_names, portion.columns))
-                here, doc_id = columns.pop("address")[:1], columns.pop("doc_id").to_numpy()
-                parcel = _pack(Texts.of(doc_id, **columns))
-                yield pa.record_batch(
-                    dict(address=here, sender=here, items=[len(portion)], parcel=[parcel])
-                )
+            for _, block in groupby(_portions_by_address(batches), lambda rows: rows["address"][0]):
+                for number, portion in enumerate(block):
+                    columns = dict(zip(portion.column_names, portion.columns))
+                    here, doc_id = columns.pop("address")[:1], columns.pop("doc_id").to_numpy()
+                    parcel = _pack(Texts.of(doc_id, **columns))
+                    yield pa.record_batch(
+                        dict(address=here, sender=[number], items=[len(portion)], parcel=[parcel])
+                    )
 
         size = F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))
         documents, fill = texts.agg(F.count("*"), size / block_bytes(texts.sparkSession)).first()
@@ -360,7 +389,8 @@ class Blocks(Parcels):
         spread = texts.withColumn("address", address).repartition("address")
         packed = spread.sortWithinPartitions("address", "doc_id").mapInArrow(run, _PARCELS)
         with small_batches(texts.sparkSession):
-            return cls(_store(packed, Texts).rows, Texts, documents, fill)
+            stored = _store(packed, Texts)
+        return cls(stored.rows, Texts, documents, fill, table=stored.table)
 
     def buckets(self, per_block: float = 1.0) -> int:
         """A number of buckets that follows the size of the corpus.
@@ -385,21 +415,18 @@ def _in_order_of_arrival(held: tuple, answers: tuple) -> tuple:
     return take(answers, np.argsort(np.argsort(held.destination, kind="stable")))
 
 
-def _with_shared(own: DataFrame, shared: DataFrame, readings: int, tasks: int) -> DataFrame:
+def _with_shared(own: DataFrame, shared: DataFrame, readings: int) -> DataFrame:
     """Address by address, its own parcels as ``turn`` 0 and all shared ones in each further turn.
 
     A further turn is one row, joined with all shared rows; an own row is joined with one empty row.
     As these form a single partition, the join leaves the rows of an address in one task.
     """
-    further = F.explode(F.sequence(F.lit(1), F.lit(readings)))
-    turns = own.select("address", F.lit(0).alias("turn"), "parcel").union(
-        own.select("address").distinct().select("address", further, F.lit(None))
-    )
-    spread = turns.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
+    last_turn = F.when(F.col("sender") == 0, readings).otherwise(0)
+    turns = own.withColumn("turn", F.explode(F.sequence(F.lit(0), last_turn)))
     empty = own.sparkSession.range(1, numPartitions=1).selectExpr("false", "binary(NULL)")
     others = shared.selectExpr("true AS is_shared", "parcel AS other").union(empty).coalesce(1)
     matching = F.expr("if(is_shared, turn > 0, turn = 0)")
-    joined = spread.join(others.hint("shuffle_replicate_nl"), matching)
+    joined = turns.join(others.hint("shuffle_replicate_nl"), matching)
     rows = joined.select("address", "turn", F.coalesce("other", "parcel").alias("parcel"))
     return rows.sortWithinPartitions("address", "turn")
 

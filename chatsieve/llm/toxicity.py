@@ -136,16 +136,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     blocks = Blocks.dealt(labelled, _JOINED_BLOCKS)
     width = min(INTERCEPT // blocks.buckets(per_block=2) + 1, _WIDEST_PAGE)
     state = _blank_state(docs.sparkSession, width)
-    waves = _waves(ceil(blocks.fill / _JOINED_BLOCKS), ftrl.mixing_steps)
-    for seed, (first, last) in enumerate(waves):
-        due = replace(blocks, rows=blocks.rows.where(F.col("address").between(first, last)))
-        learn = partial(_learn, ftrl, width, seed)
-        changes = due.send_gradually(learn, _Changes, state, readings=2, tasks=last - first + 1)
+    count = ceil(blocks.fill / _JOINED_BLOCKS)
+    groups = _spread_by_wave(blocks, count)
+    blocks.discard()
+    for seed, (first, last) in enumerate(_waves(count, ftrl.mixing_steps)):
+        due = Parcels.side_by_side(*(groups[start] for start in groups if first <= start <= last))
+        # Blocks read a copy of the state; their changes meet its own buckets, which do not move.
+        learn, shared = partial(_learn, ftrl, width, seed), state.shared()
+        changes = due.send_gradually(learn, _Changes, shared, readings=2, tasks=due.tasks)
         with small_batches(docs.sparkSession):
             mixed = state.reduce(partial(_mix, ftrl, width), _Page, changes)
+        shared.discard()
         state.discard()
-        state = mixed.shared()
-        mixed.discard()
+        state = mixed
+    for group in groups.values():
+        group.discard()
     weighted = state.to_frame(partial(_weighted, ftrl, width), "feature bigint, weight double")
     found = weighted.toArrow().sort_by("feature")
     state.discard()
@@ -156,7 +161,19 @@ def _blank_state(spark: SparkSession, width: int) -> Parcels:
     """A page for every ``width`` features, at the address that is its number."""
     numbers = spark.range(INTERCEPT // width + 1)
     pages = numbers.selectExpr("id AS address", f"id * {width} AS first", "0 AS content")
-    return Parcels.from_frame(pages, _Page).shared()
+    return Parcels.from_frame(pages, _Page).stored()
+
+
+def _spread_by_wave(blocks: Blocks, count: int) -> dict[int, Parcels]:
+    """The waves of the first step, by their first block, with a task for each block.
+
+    Later steps take these groups side by side, so no text is shuffled for them.
+    """
+    groups = {}
+    for first, last in _waves(count, steps=1):
+        due = replace(blocks, rows=blocks.rows.where(F.col("address").between(first, last)))
+        groups[first] = due.spread(tasks=last - first + 1)
+    return groups
 
 
 def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
@@ -168,7 +185,7 @@ def _waves(blocks: int, steps: int) -> Iterator[tuple[int, int]]:
     for step in range(steps):
         first = 0
         while first < blocks:
-            end = blocks if step else max(2 * first, 1)
+            end = blocks if step else min(max(2 * first, 1), blocks)
             yield first, end - 1
             first = end
 

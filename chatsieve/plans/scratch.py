@@ -40,6 +40,11 @@ def cut(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def folder_of_cut(rows: DataFrame) -> str:
+    """The folder that ``cut`` made for the rows that it returned."""
+    return rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
 def cut_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``cut``, and evaluate some aggregates over the rows in the same pass."""
     observed, observation = _observed(rows, measures)

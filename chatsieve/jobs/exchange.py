@@ -29,7 +29,10 @@ def exchange_messages(
     administrator = topics.Producer(spark, "exchange_messages", output_dir)
     administrator.append(read_policy_records(spark, data_dir), topics.POLICY_TOPICS, ["seq"])
     offsets_are_seq = administrator.is_first_to_write(topics.NEW_MESSAGES)
-    sent = send_messages(spark, data_dir, output_dir).count()
+    by_status: dict[str, int] = {}
+    published = send_messages(spark, data_dir, output_dir, on_screened=by_status.update)
+    # A new topic gets every sent draft, whereas a used one is asked which of them it holds.
+    sent = by_status[SENT] if offsets_are_seq else published.count()
     arrived = moderate_topics(spark, output_dir, output_dir, clock=Clock.SNAPSHOT)
 
     drafts = read_drafts(spark, output_dir)

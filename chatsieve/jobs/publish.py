@@ -6,6 +6,8 @@ before, at offsets above all earlier ones, so that a running service takes it up
 With a ``broker`` (``kafka://host:port``) the records are also sent to Kafka.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,17 +65,24 @@ def append_word_batches(producer: topics.Producer, word_batches: DataFrame) -> D
 
 
 def send_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, broker: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    broker: str | None = None,
+    on_screened: Callable[[dict[str, int]], None] | None = None,
 ) -> DataFrame:
     """Publish each sender's first valid drafts, up to their quota, keyed by recipient.
 
     The table ``drafts`` has a folder per status, so ``status=invalid`` and ``status=over_quota``
-    hold what was set aside, and why.
+    hold what was set aside, and why. ``on_screened`` is told how many drafts got each status.
     """
     output_dir = output_dir or fresh_dir(spark, "send_messages")
     quotas = read_table(spark, data_dir, "user_quotas")
     screened = screen_drafts(read_texts(spark, data_dir), quotas)
-    write_routes(screened, output_dir, DRAFTS_TABLE, "status", [SENT, INVALID, OVER_QUOTA])
+    counts = write_routes(screened, output_dir, DRAFTS_TABLE, "status", [SENT, INVALID, OVER_QUOTA])
+    if on_screened is not None:
+        on_screened(counts)
     records = encode_messages(read_drafts(spark, output_dir).where(F.col("status") == SENT))
     producer = topics.Producer(spark, "send_messages", output_dir, broker)
     return producer.append(records, [topics.NEW_MESSAGES], ["seq"]).select(
